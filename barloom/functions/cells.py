@@ -53,6 +53,11 @@ def typed_bar(cell: Callable[[str], Column], names: Sequence[str] = BAR_CELLS) -
     return {name: readers.get(name, cell_number)(cell(name)) for name in names}
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` behind a generator, so that Spark doesn't copy it into every later filter."""
+    return F.explode(F.array(value))
+
+
 def finite(number: Column) -> Column:
     """A double with NaN and the infinities turned into null."""
     # Infinity times zero is NaN. Unlike a CASE, this form lets Spark evaluate `number` once.

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that a file name cannot hold, with their escapes.
-_UNSAFE_IN_FILE_NAMES = {"/": "%2F", "\0": "%00"}
+# The escapes in file names and what each stands for; the percent sign is restored last.
+_ESCAPES = {"%2F": "/", "%00": "\0", "%2E": ".", "%-": "", "%25": "%"}
+# A name too long for one path segment is cut into folders, each ending with this.
+CONTINUED = "%+/"
+_MAX_SEGMENT_BYTES = 240
 
 
 def file_stem(ticker: Column | str) -> Column:
@@ -21,15 +24,17 @@ def percent_encode(text: Column) -> Column:
 
 
 def escape_file_name(name: Column) -> Column:
-    """Make a name from the data safe as one path segment. Ordinary tickers are unchanged."""
-    name = F.regexp_replace(name, r"%(?=2[5EF]|00)", "%25")
-    for character, escape in _UNSAFE_IN_FILE_NAMES.items():
-        name = F.replace(name, F.lit(character), F.lit(escape))
-    return F.regexp_replace(name, r"\A\.(?=\.?\z)", "%2E")
+    """Make any name from the data safe and legal in a path. Ordinary tickers are unchanged."""
+    escaped = F.regexp_replace(name, r"%(?=2[5EF]|00|[-+])", "%25")
+    for pattern, escape in (("/", "%2F"), (r"\x00", "%00"), (r"\.\z", "%2E"), (r"\A\z", "%-")):
+        escaped = F.regexp_replace(escaped, pattern, escape)
+    segment = rf"(?s).{{{_MAX_SEGMENT_BYTES // 4}}}(?=.)"
+    is_ordinary = name.rlike(rf"\A[\w.^=-]{{1,{_MAX_SEGMENT_BYTES}}}(?<!\.)\z")
+    return F.when(is_ordinary, name).otherwise(F.regexp_replace(escaped, segment, f"$0{CONTINUED}"))
 
 
 def unescape_file_name(name: Column) -> Column:
     """Undo ``escape_file_name``."""
-    for character, escape in {**_UNSAFE_IN_FILE_NAMES, ".": "%2E", "%": "%25"}.items():
-        name = F.replace(name, F.lit(escape), F.lit(character))
+    for escape, text in {CONTINUED: "", **_ESCAPES}.items():
+        name = F.replace(name, F.lit(escape), F.lit(text))
     return name

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barloom.functions.cells import cell_day, keep_numeric
 from barloom.operators.keyed import salted_join
 from barloom.operators.monthly import PCT
+from barloom.sources.scratch import stage
 
 DATE_COLUMNS = ("date", "month_start_date")
 
@@ -39,6 +40,37 @@ def choose_charts(requests: DataFrame, results: DataFrame) -> DataFrame:
     and percentages, ``multi_line`` for dated rows of several tickers, ``line`` for other dated
     rows, else ``bar``. It is null if the result is empty or lacks the columns for that kind.
     """
+    keys = ["statement_id", "wants_ranking"]
+    return salted_join(requests, _layouts(results), keys, "left", spread_by=requests.columns)
+
+
+def chart_points(charts: DataFrame, results: DataFrame) -> DataFrame:
+    """The (kind, series, x, y) of each chosen chart: one per result row whose y is a number."""
+    chosen = charts.where(F.col("kind").isNotNull())
+    rows = salted_join(
+        chosen, results, ["statement_id"], "inner", ["question_id"], rows_per_salt=_REQUESTS_PER_SALT
+    )
+    return _points(rows, "question_id")
+
+
+def chart_series(result: DataFrame, wants_ranking: bool = False) -> DataFrame:
+    """The points of the chart for one result; none if it cannot be charted."""
+    results = stage(as_cells(result)).withColumn("statement_id", F.lit(""))
+    layout = _layouts(results).where(F.col("wants_ranking") == wants_ranking)
+    return _points(results.join(F.broadcast(layout), "statement_id"))
+
+
+def _points(rows: DataFrame, *keep: str) -> DataFrame:
+    series, x, y = (F.get("cells", F.col(f"{axis}_at")) for axis in ("series", "x", "y"))
+    day = F.when(F.col("kind").isin("line", "multi_line"), cell_day(x).cast("string"))
+    points = rows.select(
+        *keep, "kind", series.alias("series"), F.coalesce(day, x).alias("x"), y.alias("y")
+    )
+    return keep_numeric(points, "y")
+
+
+def _layouts(results: DataFrame) -> DataFrame:
+    """At most two rows per statement: its chart if a ranking is wanted, and if not."""
     ticker_at, pct_at = _find(lambda name: name == "ticker"), _find(lambda name: name == PCT)
     date_at = _find(lambda name: name.isin(*DATE_COLUMNS))
     close_at = _find(lambda name: name.contains("close"))
@@ -55,39 +87,13 @@ def choose_charts(requests: DataFrame, results: DataFrame) -> DataFrame:
         .otherwise(_layout("bar", F.lit(0), second_at))
     )
     ticker = F.struct(F.get("cells", ticker_at))
-    layouts = (
+    return (
         results.groupBy("statement_id", "columns")
         .agg((F.min(ticker) != F.max(ticker)).alias("several_tickers"))
         .withColumn("wants_ranking", F.explode(F.lit([False, True])))
         .select("statement_id", "wants_ranking", F.inline(F.array(layout)))
         .where(F.col("y_at").isNotNull())
     )
-    keys = ["statement_id", "wants_ranking"]
-    return salted_join(requests, layouts, keys, "left", spread_by=requests.columns)
-
-
-def chart_points(charts: DataFrame, results: DataFrame, key: str = "question_id") -> DataFrame:
-    """The (kind, series, x, y) of each chosen chart: one per result row whose y is a number."""
-    chosen = charts.where(F.col("kind").isNotNull())
-    rows = salted_join(
-        chosen, results, ["statement_id"], "inner", [key], rows_per_salt=_REQUESTS_PER_SALT
-    )
-    series, x, y = (F.get("cells", F.col(f"{axis}_at")) for axis in ("series", "x", "y"))
-    day = F.when(F.col("kind").isin("line", "multi_line"), cell_day(x).cast("string"))
-    points = rows.select(
-        key, "kind", series.alias("series"), F.coalesce(day, x).alias("x"), y.alias("y")
-    )
-    return keep_numeric(points, "y")
-
-
-def chart_series(result: DataFrame, wants_ranking: bool = False) -> DataFrame:
-    """The points of the chart for one result. It is read more than once, so stage a costly one."""
-    statement_id = F.lit("").alias("statement_id")
-    results = as_cells(result).select(statement_id, "*")
-    request = result.sparkSession.range(0, 1, numPartitions=1).select(
-        "id", statement_id, F.lit(wants_ranking).alias("wants_ranking")
-    )
-    return chart_points(choose_charts(request, results), results, key="id").drop("id")
 
 
 def _find(test: Callable[[Column], Column]) -> Column:

@@ -21,7 +21,8 @@ from barloom.schemas import OHLC
 TOLERANCE = 0.01
 
 LINE = [*SERIES, "line_no", "date", *OHLC]
-_SERIES_DAY = [*SERIES, "date"]
+# The ticker leads because Spark sorts fastest when the first key tells most rows apart.
+_SERIES_DAY = ["ticker", "date", "country"]
 
 
 def normalize_lines(cells: DataFrame) -> DataFrame:

@@ -43,10 +43,10 @@ def freshness_counts(freshness: DataFrame) -> DataFrame:
     )
 
 
-def purge_stale(bars: DataFrame, freshness: DataFrame) -> DataFrame:
-    """The bars without any series that is stale."""
+def purge_stale(lines: DataFrame, freshness: DataFrame) -> DataFrame:
+    """A snapshot's lines without any series that is stale."""
     stale = freshness.where(~F.col("fresh")).select(SERIES)
-    return salted_join(bars, stale, SERIES, "anti", spread_by=bars.columns).select(bars.columns)
+    return salted_join(lines, stale, SERIES, "anti", spread_by=["line_no"])
 
 
 def coverage_summary(

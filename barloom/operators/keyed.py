@@ -10,40 +10,53 @@ from pyspark.sql import functions as F
 
 from barloom.sources.scratch import stage
 
-ROWS_PER_SALT = 100_000
+# A key with more rows than this is hot.
+HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of greatest ``order`` for each key. Rows that tie must be copies of each other.
-
-    This is an aggregation, so a hot key is reduced on the map side before the shuffle.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in others))
-
-
-def earliest(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of least ``order`` for each key; the counterpart of ``latest``."""
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.min_by(name, order).alias(name) for name in others))
-
-
 def first_n(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str = "rank"
 ) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in column ``name``.
 
-    For ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000) every map task
-    shuffles only its own first ``n`` rows of a key, however many it holds.
+    Spark plans this as a partial group limit: for ``n`` up to 1,000, every map task shuffles only
+    its own first ``n`` rows of a key, so the rows of a hot key never meet in one task.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, number).where(F.col(name) <= n)
 
 
+def earliest(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The row of least ``order`` for each key, reduced on the map side like ``first_n``.
+
+    Rows that tie must be copies. On wide rows this takes half the time of a ``min_by`` aggregate.
+    """
+    return first_n(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """The row of greatest ``order`` for each key, where null is least; see ``earliest``."""
+    return earliest(rows, keys, *map(F.desc, order))
+
+
+def replace_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``updates``, and the ``stored`` rows whose key they don't have."""
+    return updates.unionByName(stored.join(updates, list(keys), "anti"))
+
+
+def split_hot(
+    rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """All rows in two parts: those of ordinary keys, and those of keys with over ``hot_rows``."""
+    counted = _with_salts(rows, keys, _hot_keys(rows, keys, hot_rows))
+    is_hot = F.col("_salts").isNotNull()
+    return counted.where(~is_hot).select(rows.columns), counted.where(is_hot).select(rows.columns)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -51,34 +64,22 @@ def salted_join(
     how: str,
     spread_by: Sequence[str],
     sized_by: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int = HOT_ROWS,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the facts of hot keys over many tasks.
 
     A key gets one salt per ``rows_per_salt`` facts. Its facts pick a salt by the hash of
-    ``spread_by`` and its lookup rows are repeated for each, so ordinary keys cost nothing extra.
-    Only the ``MAX_HOT_KEYS`` largest keys are salted, which bounds the broadcast; any other key
-    holds less than that fraction of the facts, and is joined as it is. Keys are counted in
-    ``sized_by`` if that is a cheaper superset of ``facts``.
+    ``spread_by`` and its lookup rows are repeated for each, so ordinary keys are not repeated at
+    all. Keys are counted in ``sized_by`` if that is a cheaper superset of ``facts``.
     """
-    key = F.xxhash64(*keys).alias("_key")
-    hot = (
-        (facts if sized_by is None else sized_by)
-        .groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(MAX_HOT_KEYS)
-    )
+    hot = _hot_keys(facts if sized_by is None else sized_by, keys, rows_per_salt)
     salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        counted = rows.select("*", key).join(F.broadcast(hot), "_key", "left")
-        return counted.select(*rows.columns, salt.alias("_salt"))
-
-    spread = salted(facts, F.pmod(F.xxhash64(*spread_by), salts))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    own_salt = F.pmod(F.xxhash64(*spread_by), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    spread = _with_salts(facts, keys, hot).withColumn("_salt", own_salt)
+    repeated = _with_salts(lookup, keys, hot).withColumn("_salt", every_salt)
+    joined = spread.join(repeated, ["_key", "_salt", *keys], how).drop("_key", "_salt", "_salts")
+    return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 
 def null_safe_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -118,3 +119,18 @@ def group_medians(numbered: DataFrame, keys: Sequence[str], value: str) -> DataF
     middle = F.array(F.shiftright("ends", 1), F.shiftright(F.col("ends") + 1, 1))
     middles = known.groupBy(*keys).agg(ends).select(F.explode(middle).alias("position"))
     return known.join(middles, "position", "semi").groupBy(*keys).agg(F.avg(value).alias("median"))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The hashes of the hot keys, with the number of salts that each needs.
+
+    Taking the ``MAX_HOT_KEYS`` largest bounds the broadcast. Any further key holds less than one
+    in that many of the rows and is treated as ordinary, which changes no result.
+    """
+    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
+    counted = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(salts).where("_salts > 1")
+    return F.broadcast(counted.orderBy(F.desc("_salts"), "_key").limit(MAX_HOT_KEYS))
+
+
+def _with_salts(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    return rows.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")

@@ -99,7 +99,7 @@ def resolve_symbols(symbols: DataFrame, master: DataFrame) -> DataFrame:
     The first master row decides, by market order and then row order, even if a later one is active.
     """
     rows = master.select("ticker", "country", "row_no", "active")
-    first = earliest(rows, ["ticker"], F.struct(market_rank(), "row_no"))
+    first = earliest(rows, ["ticker"], market_rank(), "row_no")
     status = F.when(F.col("active"), "active").when(~F.col("active"), "inactive").otherwise("unknown")
     matched = distinct_tickers(symbols).join(first, "ticker", "left")
     return matched.select("ticker", status.alias("status"), "country", "row_no")

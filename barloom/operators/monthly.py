@@ -21,21 +21,20 @@ PCT = "monthly_change_pct"
 _CHANGE_AMOUNT = "monthly_close - prev_monthly_close AS monthly_change_amt"
 _CHANGE_PCT = f"try_divide(100 * (monthly_close - prev_monthly_close), prev_monthly_close) AS {PCT}"
 
-# The one definition behind both the DataFrame and the catalog view. The first step groups by
-# country too: with no text in its buffer it is a hash aggregation, so daily rows are never sorted.
+# The one definition behind both the DataFrame and the catalog view. Each month's closing row is
+# picked on the map side, so only monthly rows are shuffled.
 MONTHLY_CHANGE_QUERY = f"""
-WITH market_months AS (
-    SELECT ticker, country, trunc(date, 'month') AS month_start_date,
-           max(date) AS closed_on, CAST(max_by(close, date) AS DOUBLE) AS close
+WITH closes AS (
+    SELECT ticker, date, trunc(date, 'month') AS month_start_date, country, close
     FROM {{prices}}
     WHERE close IS NOT NULL
-    GROUP BY ticker, country, trunc(date, 'month')
-    DISTRIBUTE BY ticker
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, month_start_date ORDER BY date DESC) AS age
+    FROM closes
 ), months AS (
-    SELECT ticker, month_start_date,
-           max_by(country, closed_on) AS country, max_by(close, closed_on) AS monthly_close
-    FROM market_months
-    GROUP BY ticker, month_start_date
+    SELECT ticker, month_start_date, country, CAST(close AS DOUBLE) AS monthly_close
+    FROM ranked
+    WHERE age = 1
 ), paired AS (
     SELECT *, lag(monthly_close) OVER (PARTITION BY ticker ORDER BY month_start_date)
               AS prev_monthly_close

@@ -1,7 +1,7 @@
 """From daily bars to monthly ones.
 
-Every operator first aggregates, so a heavily redelivered ticker shrinks on the map side. The
-windows that follow see at most one row per calendar day of a ticker.
+Repeated deliveries are first reduced on the map side, so a heavily refetched ticker shrinks before
+it is shuffled. The windows that follow see at most one row per calendar day of a ticker.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def month_end_asof(bars: DataFrame, tie_break: str, keys: Sequence[str] = ("tick
     for which it stays the latest; ``source_date`` is its own date.
     """
     in_months = bars.withColumn("month", month_start("date"))
-    last_bars = latest(in_months, [*keys, "month"], F.struct("date", tie_break))
+    last_bars = latest(in_months, [*keys, "month"], "date", tie_break)
     next_month = F.lead("month").over(Window.partitionBy(*keys).orderBy("month"))
     final_month = F.when(F.col("date") == F.last_day("date"), F.col("month"))
     covered = F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))

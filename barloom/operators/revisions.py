@@ -6,21 +6,49 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.cells import with_finite_prices
+from barloom.operators.keyed import HOT_ROWS, split_hot
 from barloom.schemas import PRICE_KEY
 
-IDS_PER_CHUNK = 1 << 20
-
 _CHUNK = [*PRICE_KEY, "chunk"]
 
 
-def revision_history(deliveries: DataFrame, ids_per_chunk: int = IDS_PER_CHUNK) -> DataFrame:
+def revision_history(deliveries: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """A row per version of each (ticker, date): a run of deliveries with the same close.
 
-    A version is valid from its first delivery until the next version's. One day can be delivered
-    without limit, so its deliveries are never put in one window: runs are found within chunks of
-    consecutive ``bar_id``, and one summary row per chunk then says how the chunks fit together.
+    A version is valid from its first delivery until the next version's. Ordinary tickers take one
+    shuffle and one window. A day of a hot ticker can be delivered without limit, so its runs are
+    found within chunks of consecutive ``bar_id`` and then stitched together.
     """
-    runs = _runs_within_chunks(deliveries, ids_per_chunk)
+    closes = with_finite_prices(deliveries.select(*PRICE_KEY, "bar_id", "close", "fetched_at"))
+    ordinary, hot = split_hot(closes, ["ticker"], hot_rows)
+    chunked = hot.distinct().withColumn("chunk", F.floor(F.col("bar_id") / hot_rows))
+    versions = _runs(ordinary, PRICE_KEY).withColumnRenamed("run_no", "version_no")
+    return versions.unionByName(_stitch(_runs(chunked, _CHUNK)))
+
+
+def _runs(closes: DataFrame, keys: list[str]) -> DataFrame:
+    """The runs of equal closes within each key. Copies of a delivery share one place."""
+    in_order = Window.partitionBy(keys).orderBy("bar_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = (
+        closes.withColumn("carries_on", _carries_on("close", "close", in_order))
+        .withColumn("place", F.dense_rank().over(in_order))
+        .withColumn("end", F.max("place").over(whole) + 1)
+        .where("carries_on = 0")
+    )
+    length = F.coalesce(F.lead("place").over(in_order), "end") - F.col("place")
+    return starts.select(
+        *keys,
+        F.row_number().over(in_order).alias("run_no"),
+        "close",
+        length.cast("long").alias("deliveries"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"),
+    )
+
+
+def _stitch(runs: DataFrame) -> DataFrame:
+    """Number the runs across chunks, and join those that go on over a chunk's end."""
     placed = runs.join(_chunk_offsets(runs), _CHUNK).withColumns(
         {
             "version_no": (F.col("offset") + F.col("run_no")).cast("int"),
@@ -35,25 +63,6 @@ def revision_history(deliveries: DataFrame, ids_per_chunk: int = IDS_PER_CHUNK)
     )
 
 
-def _runs_within_chunks(deliveries: DataFrame, ids_per_chunk: int) -> DataFrame:
-    in_chunk = Window.partitionBy(_CHUNK)
-    by_delivery = in_chunk.orderBy("bar_id")
-    return (
-        with_finite_prices(deliveries.select(*PRICE_KEY, "bar_id", "close", "fetched_at"))
-        .distinct()
-        .withColumn("chunk", F.floor(F.col("bar_id") / ids_per_chunk))
-        .withColumn("starts", 1 - _carries_on("close", "close", by_delivery))
-        .withColumn("run_no", _running_sum(F.col("starts"), by_delivery))
-        .groupBy(*_CHUNK, "run_no")
-        .agg(
-            F.min_by("close", "bar_id").alias("close"),
-            F.count("*").alias("deliveries"),
-            F.min_by("fetched_at", "bar_id").alias("valid_from"),
-        )
-        .withColumn("valid_to", F.lead("valid_from").over(in_chunk.orderBy("run_no")))
-    )
-
-
 def _chunk_offsets(runs: DataFrame) -> DataFrame:
     """Per chunk: what to add to its run numbers to get versions, and when the next one starts."""
     by_chunk = Window.partitionBy(PRICE_KEY).orderBy("chunk")
@@ -66,7 +75,7 @@ def _chunk_offsets(runs: DataFrame) -> DataFrame:
     added = F.col("runs") - _carries_on("last_close", "first_close", by_chunk)
     return chunks.withColumn("added", added).select(
         *_CHUNK,
-        (_running_sum(F.col("added"), by_chunk) - F.col("runs")).alias("offset"),
+        (F.sum("added").over(by_chunk) - F.col("runs")).alias("offset"),
         F.lead("chunk_from").over(by_chunk).alias("next_chunk_from"),
     )
 
@@ -75,7 +84,3 @@ def _carries_on(before: str, now: str, window: WindowSpec) -> Column:
     """1 if there is a previous row and its ``before`` equals this row's ``now``, else 0."""
     # No close is NaN at this point, so that default makes the first row differ from anything.
     return F.lag(before, 1, float("nan")).over(window).eqNullSafe(F.col(now)).cast("int")
-
-
-def _running_sum(value: Column, window: WindowSpec) -> Column:
-    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))

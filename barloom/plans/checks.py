@@ -31,12 +31,11 @@ def check_staleness(
     input is never changed.
     """
     snapshot = scan.tree(NEW_TREE)
-    if purged_tree is not None:
-        snapshot = snapshot.staged()
     freshness = stage(coverage.series_freshness(snapshot.lines, run_day))
     store_report(freshness.where(~F.col("fresh")).drop("fresh"), f"{output}/stale", run_day)
     if purged_tree is not None:
-        write_series(coverage.purge_stale(snapshot.bars(), freshness), purged_tree, ["line_no"])
+        kept = stage(coverage.purge_stale(snapshot.bars(), freshness))
+        write_series(kept, purged_tree, order=["line_no"])
     return coverage.freshness_counts(freshness)
 
 

@@ -9,13 +9,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.markets import UNITED_STATES
+from barloom.operators.keyed import replace_rows
 from barloom.plans.answers import answer_questions
 from barloom.plans.checks import report_coverage
 from barloom.plans.comparison import compare_trees
 from barloom.plans.download import download_daily
 from barloom.plans.load import load_trees
 from barloom.plans.price_table import publish
-from barloom.plans.rule_index import build_rule_index
+from barloom.plans.rule_index import build_rule_index, read_rule_index
 from barloom.sources.csv_tree import NEW_TREE, CsvScan, locate_files, read_trees, scan_csv
 from barloom.sources.models import ChatModel, Embedder
 from barloom.sources.prices import PriceSource
@@ -46,55 +48,58 @@ class MonthlyRun:
     chat: ChatModel
     output: str
     run_day: date
+    country: str = UNITED_STATES
 
     def run(self, stop_after: str = STAGES[-1]) -> DataFrame:
         """Run the unfinished stages; return (stage_no, stage, items) for all finished ones."""
         spark = self.prices.spark
         finished = VersionedTable(spark, f"{self.output}/stages")
         items = finished.mark("items", [])
-        steps = (
-            self._download,
-            self._view,
-            self._compare,
-            self._check,
-            self._load,
-            self._index,
-            self._answer,
-        )
-        for stage, step in list(zip(STAGES, steps))[len(items) : STAGES.index(stop_after) + 1]:
-            items = [*items, step(f"{self.output}/{stage}")]
+        for name in STAGES[len(items) : STAGES.index(stop_after) + 1]:
+            items = [*items, getattr(self, name)()]
             finished.write(self._progress(items), marks={"items": items})
         return finished.read()
 
-    def _download(self, folder: str) -> int:
+    def download(self) -> int:
+        """Fetch the listed tickers and lay their files over the trees; count those saved."""
+        folder = f"{self.output}/download"
         tree = f"{folder}/{NEW_TREE}"
-        report = download_daily(self.symbols, self.source, tree, folder, self.run_day)
+        report = download_daily(
+            self.symbols, self.source, tree, folder, self.run_day, country=self.country
+        )
         downloaded = stage(read_trees(self.prices.spark, new=tree))
         given = locate_files(self.files).select(downloaded.columns)
-        store(given.join(downloaded, "path", "anti").unionByName(downloaded), f"{self.output}/trees")
+        store(replace_rows(given, downloaded, ["path"]), f"{self.output}/trees")
         return report.where(F.col("status") == "saved").count()
 
-    def _view(self, folder: str) -> int:
+    def view(self) -> int:
+        """Publish the view of monthly changes; count its rows before the load."""
         return publish(self.prices, self.database).count()
 
-    def _compare(self, folder: str) -> int:
-        verdicts = compare_trees(self._scan, folder, self.run_day)
+    def compare(self) -> int:
+        """Write the quality report; count the flagged series."""
+        verdicts = compare_trees(self._scan, f"{self.output}/compare", self.run_day)
         return verdicts.where(F.col("verdict") == "flagged").count()
 
-    def _check(self, folder: str) -> int:
-        coverage = report_coverage(self.master, self._scan, folder, self.run_day)
+    def check(self) -> int:
+        """Write the coverage report; count the fresh series."""
+        coverage = report_coverage(self.master, self._scan, f"{self.output}/check", self.run_day)
         return coverage.agg(F.sum("fresh")).first()[0]
 
-    def _load(self, folder: str) -> int:
-        return load_trees(self._scan, self.prices, folder).count()
+    def load(self) -> int:
+        """Load both trees, flagged and stale series included; count the table's rows."""
+        return load_trees(self._scan, self.prices, f"{self.output}/load").count()
 
-    def _index(self, folder: str) -> int:
-        return build_rule_index(self.rules, self.embedder, folder).count()
+    def index(self) -> int:
+        """Build the rule index; count its rules."""
+        return build_rule_index(self.rules, self.embedder, f"{self.output}/index").count()
 
-    def _answer(self, folder: str) -> int:
-        index = read_stored(self.prices.spark, f"{self.output}/index")
+    def answer(self) -> int:
+        """Answer the questions over the loaded table; count those that got rows."""
+        rules = read_rule_index(self.prices.spark, f"{self.output}/index", self.embedder)
+        folder = f"{self.output}/answer"
         answers = answer_questions(
-            self.questions, index, self.chat, self.prices.read(), folder, self.embedder
+            self.questions, rules, self.chat, self.prices.read(), folder, self.embedder
         )
         return answers.outcomes.where(F.col("status") == "rows").count()
 

@@ -12,7 +12,7 @@ from barloom.markets import SERIES, each_market
 from barloom.operators.fetch import Fetcher
 from barloom.operators.keyed import salted_join
 from barloom.operators.master import enrich_failures
-from barloom.session import run_together
+from barloom.schemas import BAR_VALUES
 from barloom.sources.csv_tree import write_series
 from barloom.sources.ledgers import DOWNLOAD_LEDGER, parse_ledgers, write_ledgers
 from barloom.sources.scratch import stage
@@ -38,27 +38,20 @@ def retry_failed(ledgers: DataFrame, fetcher: Fetcher, tree: str, output: str) -
     spark = ledgers.sparkSession
     entries = _entries(ledgers)
     attempts = VersionedTable(spark, f"{output}/attempts", "round_no")
-    month_ends = VersionedTable(spark, f"{output}/month_ends", "round_no")
     for round_no in range(attempts.mark("round_no", 0) + 1, DOWNLOAD_ROUNDS + 1):
-        before = attempts.read([round_no - 1]) if round_no > 1 else _targets(entries)
+        before = attempts.read([round_no - 1]).drop("months") if round_no > 1 else _targets(entries)
         statuses = _next_round(before, fetcher, round_no)
-        recovered = fetcher.month_ends(statuses).withColumn("round_no", F.lit(round_no))
-        month_ends.write(recovered, [round_no])
-        attempts.write(statuses, [round_no], marks={"round_no": round_no})
-
-    outcomes = stage(_outcomes(entries, attempts.read()))
-    recovered_series = outcomes.where("recovered").select(SERIES).distinct()
+        attempts.write(_with_months(statuses, fetcher), [round_no], marks={"round_no": round_no})
+
+    months = F.coalesce(F.array_size("months"), F.lit(0)).cast("long").alias("months_written")
+    outcomes = stage(_outcomes(entries, attempts.read(), months))
+    recovered = outcomes.where("recovered").select(SERIES).distinct()
+    series = attempts.read().join(recovered, "ticker").select(*SERIES, F.inline("months"))
+    write_series(series, tree)
+    # A ticker leaves its ledger only once its series is safely written.
     paths = ledgers.select(_ledger_path(ledgers))
-    run_together(
-        spark,
-        lambda: write_series(month_ends.read().join(recovered_series, "ticker"), tree),
-        lambda: write_ledgers(paths, outcomes.where("NOT recovered"), f"{output}/ledgers"),
-    )
-    months = month_ends.read().groupBy("ticker").count()
-    written = F.coalesce(F.when(F.col("recovered"), F.col("count")), F.lit(0))
-    return salted_join(outcomes, months, ["ticker"], "left", spread_by=["ledger_id"]).select(
-        "ledger_id", *SERIES, "recovered", "rounds_used", "last_status", written.alias("months_written")
-    )
+    write_ledgers(paths, outcomes.where("NOT recovered"), f"{output}/ledgers")
+    return outcomes.drop("path", "round_limit")
 
 
 def trial_retry(ledgers: DataFrame, fetcher: Fetcher) -> DataFrame:
@@ -130,8 +123,7 @@ def _ledger_path(ledgers: DataFrame) -> Column:
     """A ledger from a folder keeps its relative path; one from a table gets a folder of its own."""
     if "path" in ledgers.columns:
         return F.col("path")
-    name = F.coalesce(F.nullif(escape_file_name(F.col("file_name")), F.lit("")), F.lit("ledger.txt"))
-    return F.concat_ws("/", "ledger_id", name).alias("path")
+    return F.concat_ws("/", "ledger_id", escape_file_name(F.col("file_name"))).alias("path")
 
 
 def _entries(ledgers: DataFrame) -> DataFrame:
@@ -150,13 +142,20 @@ def _next_round(before: DataFrame, fetcher: Fetcher, round_no: int) -> DataFrame
     return fetcher.fetch(pending.withColumn("round_no", F.lit(round_no)), round_no)
 
 
-def _outcomes(entries: DataFrame, attempts: DataFrame) -> DataFrame:
+def _with_months(statuses: DataFrame, fetcher: Fetcher) -> DataFrame:
+    """Nest each reply's month-end rows, one per calendar month, so that a round is one commit."""
+    months = F.collect_list(F.struct("date", *BAR_VALUES)).alias("months")
+    return statuses.join(fetcher.month_ends(statuses).groupBy("ticker").agg(months), "ticker", "left")
+
+
+def _outcomes(entries: DataFrame, attempts: DataFrame, *details: Column) -> DataFrame:
     """Each entry with its ticker's successful round, or else the last round that its ledger has."""
     rounds = attempts.select(
         "ticker",
         (F.col("status") == "ok").alias("recovered"),
         F.col("round_no").alias("rounds_used"),
         F.coalesce("error", "status").alias("last_status"),
+        *details,
     )
     used, limit = F.col("rounds_used"), F.col("round_limit")
     tried = salted_join(entries, rounds, ["ticker"], "inner", spread_by=["ledger_id"])

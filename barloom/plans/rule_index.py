@@ -6,7 +6,7 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.keyed import salted_join
@@ -45,6 +45,15 @@ def build_rule_index(rules: DataFrame, embedder: Embedder, path: str) -> DataFra
     return index.read()
 
 
+def read_rule_index(spark: SparkSession, path: str, embedder: Embedder) -> DataFrame:
+    """The stored index, provided that it was built with ``embedder``."""
+    index = VersionedTable(spark, path)
+    rules = index.read()
+    if index.mark("model") != _identity(embedder):
+        raise ValueError(f"the index at {path} was built with {index.mark('model')}")
+    return rules
+
+
 def _identity(embedder: Embedder) -> str:
     return f"{embedder.name}/{embedder.dimensions}"
 

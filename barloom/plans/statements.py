@@ -24,7 +24,7 @@ from barloom.operators.guard import refusal
 from barloom.operators.keyed import salted_join
 from barloom.operators.monthly import monthly_change
 from barloom.schemas import CHANGE_VIEW, PRICE_TABLE
-from barloom.session import run_together
+from barloom.session import run_together, time_limit
 from barloom.sources.filesystem import make_folder
 from barloom.sources.scratch import stage
 
@@ -68,14 +68,14 @@ class SqlSandbox:
         self._session.catalog.dropGlobalTempView(shared)
 
 
-def with_statements(replies: DataFrame) -> DataFrame:
-    """Add ``sql_text``, the cleaned ``completion``, and ``statement_id``, its SHA-256."""
-    cleaned = replies.withColumn("sql_text", clean_sql(F.col("completion")))
-    return cleaned.withColumn("statement_id", F.sha2("sql_text", 256))
+def stage_statements(replies: DataFrame) -> DataFrame:
+    """Replace ``completion`` by its cleaned ``sql_text`` and that text's hash, ``statement_id``."""
+    cleaned = replies.withColumn("sql_text", clean_sql(F.col("completion"))).drop("completion")
+    return stage(cleaned.withColumn("statement_id", F.sha2("sql_text", 256)))
 
 
 def judge_statements(replies: DataFrame) -> DataFrame:
-    """Add ``allowed``, and the ``error`` that says why not, to rows from ``with_statements``."""
+    """Add ``allowed``, and the ``error`` that says why not, to rows from ``stage_statements``."""
     spark = replies.sparkSession
 
     def judge(statement: Row) -> dict:
@@ -86,20 +86,23 @@ def judge_statements(replies: DataFrame) -> DataFrame:
     return judged.withColumn("allowed", F.col("error").isNull())
 
 
-def run_statements(replies: DataFrame, prices: DataFrame, folder: str) -> DataFrame:
+def run_statements(
+    replies: DataFrame, prices: DataFrame, folder: str, max_seconds: float = 3600.0
+) -> DataFrame:
     """Run each distinct statement of ``replies``, storing its rows in the new ``folder``.
 
     Returns (statement_id, status, error, row_count); ``status`` is ``refused``, ``error``,
-    ``empty`` or ``rows``. The view is computed once for all statements, and a failing statement
-    doesn't affect the others.
+    ``empty`` or ``rows``. The view is computed once for all statements. One that fails, or runs for
+    more than ``max_seconds``, is an ``error`` and doesn't affect the others.
     """
     sandbox = SqlSandbox(prices, stage(monthly_change(prices)))
     make_folder(prices.sparkSession, folder)
 
     def run(statement: Row) -> dict:
         try:
-            rows = as_cells(sandbox.query(statement.sql_text))
-            rows.write.parquet(f"{folder}/statement_id={statement.statement_id}")
+            with time_limit(prices.sparkSession, max_seconds):
+                rows = as_cells(sandbox.query(statement.sql_text))
+                rows.write.parquet(f"{folder}/statement_id={statement.statement_id}")
         except RefusedStatement as reason:
             return {"status": "refused", "error": str(reason)}
         except (PySparkException, Py4JJavaError) as error:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.functions.cells import keep_numeric
 from barloom.functions.periods import previous_month_end
@@ -179,7 +178,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     primary = latest_deliveries(load_table(spark, data_dir, "daily_bars"))
     checked = check_payloads(load_table(spark, data_dir, "chart_payloads"))
     delivered = payload_bars(checked, keep=["ticker", "payload_id"])
-    fallback = latest(delivered, PRICE_KEY, F.struct("payload_id", "position"))
+    fallback = latest(delivered, PRICE_KEY, "payload_id", "position")
     return validation.reconcile_closes(primary, fallback)
 
 

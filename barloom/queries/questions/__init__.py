@@ -14,7 +14,7 @@ from barloom.operators.topics import cluster_questions
 from barloom.plans import answers
 from barloom.plans.intents import learn_intents
 from barloom.plans.rule_index import build_rule_index
-from barloom.plans.statements import SqlSandbox, judge_statements, with_statements
+from barloom.plans.statements import SqlSandbox, judge_statements, stage_statements
 from barloom.queries import common
 from barloom.queries.common import RUN_DAY
 from barloom.sources import models
@@ -96,12 +96,13 @@ def generate_sql(
 
 def clean_generated_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL in each model reply, stripped of labels, code fences and stray words."""
-    return with_statements(_questions(spark, data_dir)).select("question_id", "sql_text")
+    sql_text = language.clean_sql(F.col("completion")).alias("sql_text")
+    return _questions(spark, data_dir).select("question_id", sql_text)
 
 
 def sql_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each generated statement is safe to run against the price table and its view."""
-    statements = with_statements(_questions(spark, data_dir).select("question_id", "completion"))
+    statements = stage_statements(_questions(spark, data_dir).select("question_id", "completion"))
     return judge_statements(statements).select("question_id", "allowed")
 
 

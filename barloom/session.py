@@ -1,10 +1,13 @@
-"""The Spark session that the jobs are tuned for, and a way to run independent actions at once."""
+"""The Spark session that the jobs are tuned for, and control over how their actions run."""
 
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Mapping
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,7 +17,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
@@ -40,3 +43,23 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
             for action in actions
         ]
     return [action.result() for action in running]
+
+
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Cancel the Spark jobs that this thread starts in the block once ``seconds`` have passed."""
+    context, tag, ended = spark.sparkContext, uuid.uuid4().hex, threading.Event()
+
+    def cancel_when_due() -> None:
+        wait = seconds
+        while not ended.wait(wait):
+            context.cancelJobsWithTag(tag)
+            wait = 1.0
+
+    context.addJobTag(tag)
+    threading.Thread(target=cancel_when_due, daemon=True).start()
+    try:
+        yield
+    finally:
+        ended.set()
+        context.removeJobTag(tag)

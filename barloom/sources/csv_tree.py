@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.cells import typed_bar
-from barloom.functions.names import escape_file_name, unescape_file_name
+from barloom.functions.cells import evaluated_once, typed_bar
+from barloom.functions.names import CONTINUED, escape_file_name, unescape_file_name
 from barloom.markets import MARKETS, SERIES, market_rank
 from barloom.schemas import BAR_VALUES
 from barloom.sources.scratch import stage
@@ -90,7 +90,7 @@ def locate_files(files: DataFrame, markets: Sequence[str] | None = MARKETS) -> D
         return files
     folder = "[^/]+" if markets is None else "|".join(map(re.escape, markets))
     layout = rf"\A(?:{'|'.join(TREES)})/(?:{folder})/[^/]+(?=\.csv\z)"
-    parts = F.split(F.regexp_substr(F.col("path"), F.lit(layout)), "/")
+    parts = F.split(F.regexp_substr(F.replace("path", F.lit(CONTINUED)), F.lit(layout)), "/")
     return files.withColumns({name: F.get(parts, at) for at, name in enumerate(["tree", *SERIES])})
 
 
@@ -184,8 +184,10 @@ def write_series(
     cells = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns)
     if path is None:
         path = series_path(F.col("country"), stem=F.col("ticker"))
-    lines = bars.select(path.alias("path"), *order, F.concat_ws(",", *cells).alias("line"))
-    write_files(lines, root, [*order, "line"], ",".join(HEADERS[name] for name in columns))
+    total_order = list(dict.fromkeys([*order, *columns]))
+    header = ",".join(HEADERS[name] for name in columns)
+    rows = bars.select(path.alias("path"), *total_order)
+    write_files(rows, root, total_order, F.concat_ws(",", *cells), header)
 
 
 def _decode_gbk(contents: pa.Array) -> pa.Array:
@@ -206,7 +208,7 @@ def _parse_lines(files: DataFrame) -> DataFrame:
     date = F.when(F.size("cells") == F.col("width"), typed["date"])
     return (
         files.select("*", F.posexplode_outer("lines").alias("index", "line"))
-        .withColumn("cells", F.split("line", ","))
+        .withColumn("cells", evaluated_once(F.split("line", ",")))
         .withColumns({**typed, "date": date, "line_no": F.col("index") + 1})
         .withColumn("bad_line", F.when(F.col("date").isNull(), F.col("line")))
         .select(*_FILE, "line_no", *typed, "bad_line")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.cells import with_finite_prices
+from barloom.functions.cells import evaluated_once, with_finite_prices
 from barloom.functions.periods import utc_day
 from barloom.schemas import BAR_VALUES, OHLC
 
@@ -60,8 +60,7 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     )
     accepted = F.col("status") == OK
     zipped = F.arrays_zip(*(array.alias(name) for name, array in arrays.items()))
-    # Behind a generator, the parse is not copied into every filter on its result.
-    parsed = payloads.withColumn("envelope", F.explode(F.array(_parse())))
+    parsed = payloads.withColumn("envelope", evaluated_once(_parse()))
     return parsed.withColumn("status", status).select(
         *payloads.columns,
         "status",

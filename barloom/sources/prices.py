@@ -11,7 +11,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
+from threading import Lock
 from typing import ClassVar
 
 import pandas as pd
@@ -67,17 +68,21 @@ class PriceSource(ABC):
 
 @dataclass
 class _RecordedSource(PriceSource):
+    """The recording is boiled down once to a narrow log, from which all attempts are answered."""
+
     free_to_ask: ClassVar[bool] = True
 
+    _log: DataFrame | None = field(default=None, init=False, repr=False)
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False)
+
     @abstractmethod
     def _outcomes(self) -> DataFrame:
         """Every recorded call as ticker, reply_id, error and bar_count."""
 
-    @cached_property
-    def _log(self) -> DataFrame:
-        return stage(self._outcomes())
-
     def ask(self, requests: DataFrame, last_attempt: int) -> DataFrame:
+        with self._lock:
+            if self._log is None:
+                self._log = stage(self._outcomes())
         attempts = first_n(self._log, ["ticker"], ["reply_id"], last_attempt, "attempt")
         error = F.when(F.col("reply_id").isNull(), NO_REPLY).otherwise(F.col("error"))
         return requests.join(attempts, ["ticker", "attempt"], "left").withColumn("error", error)

@@ -15,3 +15,16 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, so that no job is spent on inference."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_any(spark: SparkSession, source: str) -> DataFrame:
+    """Read ``table:<catalog name>``, a ``.csv`` file with a header, or else Parquet.
+
+    A catalog table can be of any kind that Spark reads, JDBC included. CSV cells stay text, so a
+    ticker keeps its leading zeros.
+    """
+    if source.startswith("table:"):
+        return spark.table(source.removeprefix("table:"))
+    if source.endswith(".csv"):
+        return spark.read.csv(source, header=True, multiLine=True, escape='"')
+    return spark.read.parquet(source)

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.sources import filesystem
@@ -49,21 +49,26 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_files(lines: DataFrame, root: str, order: Sequence[str], header: str = "") -> None:
-    """Write each ``line`` to the UTF-8 file ``root/<path>``, sorted by the ``order`` columns.
+def write_files(
+    rows: DataFrame, root: str, order: Sequence[str], line: Column, header: str = ""
+) -> None:
+    """Write each row as a ``line`` of the UTF-8 file ``root/<path>``, sorted by ``order``.
 
     Only the named files are replaced, each by a rename, so none is ever seen half-written. Lines
     are range-partitioned: a very long file is sorted and written in pieces by many tasks, and the
     pieces are then joined byte for byte. Tasks can be retried at any point.
     """
-    spark = lines.sparkSession
+    spark = rows.sparkSession
     root = filesystem.qualify(spark, root)
     opening = f"{header}\n".encode() if header else b""
+    # Paths have long common prefixes, so sorting is much faster with their hash in front.
+    layout = ["_file", "path", *order]
     with filesystem.temporary_folder(spark, root, _DRAFTS) as drafts:
         pieces = (
-            lines.repartitionByRange("path", *order)
-            .sortWithinPartitions("path", *order)
-            .select("path", "line")
+            rows.withColumn("_file", F.xxhash64("path"))
+            .repartitionByRange(*layout)
+            .sortWithinPartitions(*layout)
+            .select("path", line.alias("line"))
             .mapInArrow(partial(_write_pieces, drafts, opening), "path string, piece string")
         )
         published = (

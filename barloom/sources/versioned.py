@@ -10,7 +10,7 @@ what a retention job may clear. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
@@ -27,6 +27,7 @@ _PARTITION = "part"
 
 @dataclass(frozen=True)
 class _Version:
+    number: int = 0
     schema: dict | None = None
     partition_by: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
@@ -38,24 +39,18 @@ class VersionedTable:
     """A Parquet table whose writes are all-or-nothing.
 
     ``partition_by`` is a SQL expression with few distinct values, such as a year; a partition is
-    the unit that writes replace. Files are sorted by ``sort_by`` so that filters skip row groups.
+    the unit that writes replace.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = filesystem.qualify(spark, path)
         self.partition_by = partition_by
-        self.sort_by = list(sort_by)
+        self._seen = 0
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return bool(self._version_names())
+        return self._newest() > 0
 
     def mark(self, name: str, default=None):
         """A progress value that was committed together with the data."""
@@ -80,6 +75,11 @@ class VersionedTable:
             return self.spark.range(0).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def size_in_bytes(self) -> int:
+        """The size of the files that hold the current rows."""
+        folders = self._folders(self._current())
+        return sum(filesystem.size_in_bytes(self.spark, folder) for folder in folders)
+
     def location(self) -> str:
         """One path, a glob if need be, from which any Parquet reader gets the current rows."""
         version = self._current()
@@ -94,7 +94,8 @@ class VersionedTable:
         """
         if not self.exists():
             folders = {WHOLE: filesystem.qualify(self.spark, start_from)} if start_from else {}
-            self._commit(_Version(StructType.fromDDL(schema).jsonValue(), self.partition_by, folders))
+            columns = StructType.fromDDL(schema).jsonValue()
+            self._commit(_Version(), schema=columns, partition_by=self.partition_by, folders=folders)
         return self
 
     def write(
@@ -119,13 +120,11 @@ class VersionedTable:
         if kept.keys() & written.keys():
             raise ValueError(f"rows for unnamed partitions {sorted(kept.keys() & written.keys())}")
         self._commit(
-            replace(
-                current,
-                schema=rows.schema.jsonValue(),
-                partition_by=self.partition_by,
-                folders={**kept, **written},
-                marks={**current.marks, **(marks or {})},
-            )
+            current,
+            schema=rows.schema.jsonValue(),
+            partition_by=self.partition_by,
+            folders={**kept, **written},
+            marks={**current.marks, **(marks or {})},
         )
 
     def merge(
@@ -153,7 +152,7 @@ class VersionedTable:
         if not self.spark.catalog.tableExists(name):
             schema = StructType.fromJson(version.schema).toNullable()
             self.spark.catalog.createTable(name, self.location(), "parquet", schema)
-        self._commit(replace(version, catalog_name=name))
+        self._commit(version, catalog_name=name)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the newest version doesn't use; readers of older ones still may."""
@@ -163,7 +162,7 @@ class VersionedTable:
 
     def start_over(self) -> None:
         """Commit a version without rows or schema, whatever state the newest one is in."""
-        self._commit(_Version())
+        self._commit(_Version(self._newest()))
 
     def _is_partitioned(self, version: _Version) -> bool:
         return version.partition_by == self.partition_by and WHOLE not in version.folders
@@ -172,10 +171,8 @@ class VersionedTable:
         folder = filesystem.unique_path("data", "rows")
         target = f"{self.path}/{folder}"
         split = {_PARTITION: F.expr(self.partition_by)} if self.partition_by else {}
-        if split or self.sort_by:
-            rows = rows.withColumns(split).sortWithinPartitions(*split, *self.sort_by)
         options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        rows.write.options(**options).parquet(target, partitionBy=list(split))
+        rows.withColumns(split).write.options(**options).parquet(target, partitionBy=list(split))
         if not split:
             return {WHOLE: folder}
         return {
@@ -192,21 +189,30 @@ class VersionedTable:
             if name in wanted
         ]
 
-    def _version_names(self) -> list[str]:
-        names = filesystem.list_names(self.spark, f"{self.path}/versions")
-        return [name for name in names if name.endswith(".json")]
+    def _pointer(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _newest(self) -> int:
+        """The newest version's number. The history is listed once; later calls only look ahead."""
+        if not self._seen:
+            names = filesystem.list_names(self.spark, f"{self.path}/versions")
+            self._seen = max((int(name[:10]) for name in names if name.endswith(".json")), default=0)
+        number = self._seen
+        while filesystem.exists(self.spark, self._pointer(number + 1)):
+            number += 1
+        self._seen = number
+        return number
 
     def _current(self) -> _Version:
-        names = self._version_names()
-        if not names:
+        number = self._newest()
+        if not number:
             return _Version()
-        text = filesystem.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
-        return _Version(**json.loads(text))
+        return _Version(**json.loads(filesystem.read_text(self.spark, self._pointer(number))))
 
-    def _commit(self, version: _Version) -> None:
-        names = self._version_names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        pointer = f"{self.path}/versions/{number:010d}.json"
+    def _commit(self, base: _Version, **changes) -> None:
+        """Add the version after ``base``. This fails if another writer got there first."""
+        version = replace(base, number=base.number + 1, **changes)
+        pointer = self._pointer(version.number)
         filesystem.create_text(self.spark, pointer, json.dumps(asdict(version)))
         if version.catalog_name and self.spark.catalog.tableExists(version.catalog_name):
             self.spark.sql(

@@ -6,15 +6,16 @@ nothing.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.cells import with_finite_prices
 from barloom.operators.compare import TOLERANCE
-from barloom.operators.keyed import latest
-from barloom.plans.price_table import merge_bars, open_price_table, refresh_monthly, table_by_period
+from barloom.operators.keyed import latest, replace_rows
+from barloom.plans.price_table import merge_bars, refresh_monthly, table_by_period
 from barloom.schemas import CHANGE_VIEW_SCHEMA, PRICE_KEY, PRICE_TABLE_SCHEMA
-from barloom.sources.versioned import VersionedTable
 from barloom.streaming.runner import StreamJob
 
 
@@ -23,12 +24,10 @@ class BarUpsert(StreamJob):
 
     input_table = "daily_bars"
 
-    def __init__(
-        self, spark: SparkSession, output: str, start_from: str | None = None, period: str = "year"
-    ):
+    def __init__(self, spark: SparkSession, output: str, start_from: str | None = None):
         super().__init__(spark, output)
         schema = f"{PRICE_TABLE_SCHEMA}, bar_id bigint"
-        self.prices = open_price_table(spark, f"{output}/prices", start_from, period, schema)
+        self.prices = table_by_period(spark, f"{output}/prices", schema, start_from)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         merge_bars(self.prices, batch, "bar_id")
@@ -46,10 +45,11 @@ class MonthlyChange(StreamJob):
 
     input_table = "daily_bars"
 
-    def __init__(self, spark: SparkSession, output: str, period: str = "year"):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.closes = table_by_period(spark, f"{output}/closes", period)
-        self.monthly = VersionedTable(spark, f"{output}/monthly").create_if_absent(CHANGE_VIEW_SCHEMA)
+        schema = "ticker string, date date, country string, close double, bar_id bigint"
+        self.closes = table_by_period(spark, f"{output}/closes", schema)
+        self.monthly = self._table("monthly").create_if_absent(CHANGE_VIEW_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_finite_prices(stream.select(*PRICE_KEY, "country", "close", "bar_id"))
@@ -69,14 +69,13 @@ class RevisionAlerts(StreamJob):
 
     _CLOSES = ["first_close", "latest_close", "min_close", "max_close"]
 
-    def __init__(
-        self, spark: SparkSession, output: str, tolerance: float = TOLERANCE, period: str = "year"
-    ):
+    def __init__(self, spark: SparkSession, output: str, tolerance: float = TOLERANCE):
         super().__init__(spark, output)
         self.tolerance = tolerance
-        self.ranges = table_by_period(spark, f"{output}/ranges", period)
-        self.alerts = table_by_period(spark, f"{output}/alerts", period).create_if_absent(
-            f"ticker string, date date, {', '.join(f'{name} double' for name in self._CLOSES)}"
+        alert = ", ".join(["ticker string, date date", *(f"{name} double" for name in self._CLOSES)])
+        self.alerts = table_by_period(spark, f"{output}/alerts", alert)
+        self.ranges = table_by_period(
+            spark, f"{output}/ranges", f"{alert}, first_id bigint, latest_id bigint"
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ class RevisionAlerts(StreamJob):
         periods = self.ranges.merge(batch, self._widen)
         disputed = F.col("max_close") - F.col("min_close") >= self.tolerance
         alerts = self.ranges.read(periods).where(disputed).select(*PRICE_KEY, *self._CLOSES)
-        self.alerts.write(alerts, periods)
+        self.alerts.merge(alerts, partial(replace_rows, keys=PRICE_KEY))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

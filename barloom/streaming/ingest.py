@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.language import tag_questions
@@ -10,12 +10,11 @@ from barloom.markets import SERIES
 from barloom.operators.retrieval import RuleRetriever
 from barloom.plans.download import latest_month_ends, stage_statuses
 from barloom.plans.load import ordered_bars
-from barloom.plans.price_table import merge_bars, open_price_table
+from barloom.plans.price_table import merge_bars, table_by_period
 from barloom.schemas import BAR_SCHEMA, PRICE_TABLE_SCHEMA
 from barloom.session import run_together
 from barloom.sources.csv_tree import scan_csv
 from barloom.sources.payloads import OK, rejected_payloads
-from barloom.sources.scratch import stage
 from barloom.streaming.runner import StreamJob
 
 
@@ -43,9 +42,8 @@ class PayloadIngest(StreamJob):
         statuses = stage_statuses(batch)
         run_together(
             self.spark,
-            lambda: self.month_ends.merge(stage(latest_month_ends(batch, statuses)), _newest_series),
             lambda: self._append("rejected", rejected_payloads(statuses), batch_id),
-            lambda: self._count(statuses, batch_id),
+            lambda: self._update_series(batch, statuses, batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -56,18 +54,22 @@ class PayloadIngest(StreamJob):
         )
         return self.tallies.read().join(stored, SERIES, "left").fillna({"months_stored": 0})
 
-    def _count(self, statuses: DataFrame, batch_id: int) -> None:
-        """Sums are not idempotent, so the batch id is committed with them and a repeat is skipped."""
-        if batch_id <= self.tallies.mark("batch_id", -1):
-            return
+    def _update_series(self, batch: DataFrame, statuses: DataFrame, batch_id: int) -> None:
+        """The tallies name each series' newest good payload, and only its months are kept."""
+        # Sums are not idempotent, so a batch that was counted before a stop counts for nothing.
+        weight = int(batch_id > self.tallies.mark("batch_id", -1))
         accepted = F.col("status") == OK
-        ones = statuses.select(
+        counts = statuses.select(
             *SERIES,
-            accepted.cast("long").alias("accepted"),
-            (~accepted).cast("long").alias("rejected"),
+            (accepted.cast("long") * weight).alias("accepted"),
+            ((~accepted).cast("long") * weight).alias("rejected"),
             F.when(accepted, F.col("payload_id")).alias("payload_id"),
         )
-        self.tallies.merge(ones, _add_tallies, marks={"batch_id": batch_id})
+        buckets = self.tallies.merge(counts, _add_tallies, marks={"batch_id": batch_id})
+        arrived = latest_month_ends(batch, statuses)
+        stored = self.month_ends.read(buckets).join(statuses, "payload_id", "anti")
+        current = arrived.unionByName(stored).join(self.tallies.read(buckets), "payload_id", "semi")
+        self.month_ends.write(current.select(arrived.columns), buckets)
 
 
 class CsvLoad(StreamJob):
@@ -78,10 +80,10 @@ class CsvLoad(StreamJob):
 
     input_table = "bar_files"
 
-    def __init__(self, spark: SparkSession, output: str, period: str = "year"):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = f"{PRICE_TABLE_SCHEMA}, tree string, load_order bigint"
-        self.prices = open_price_table(spark, f"{output}/prices", period=period, schema=schema)
+        self.prices = table_by_period(spark, f"{output}/prices", schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         scan = scan_csv(batch).staged()
@@ -128,10 +130,3 @@ def _add_tallies(stored: DataFrame, batch: DataFrame) -> DataFrame:
             F.max("payload_id").alias("payload_id"),
         )
     )
-
-
-def _newest_series(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Of a series' stored and new months, those of the greater payload; the new ones on a repeat."""
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-    newest_first = Window.partitionBy(SERIES).orderBy(F.desc("payload_id"), F.desc("is_new"))
-    return both.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("is_new", "age")

@@ -6,13 +6,15 @@ that changed. Those replace their earlier versions in a stored table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.cells import finite
 from barloom.markets import SERIES
 from barloom.operators.coverage import COVERAGE_PERCENT
-from barloom.operators.keyed import salted_join
+from barloom.operators.keyed import replace_rows, salted_join
 from barloom.sources.scratch import stage
 from barloom.sources.versioned import VersionedTable
 from barloom.streaming.runner import StreamJob
@@ -37,7 +39,7 @@ class SeriesFreshness(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _replace_rows(self.series, batch, SERIES)
+        _store_changes(self.series, batch, SERIES)
 
     def result(self) -> DataFrame:
         series = self.series.read()
@@ -69,7 +71,7 @@ class FetchFailureRate(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _replace_rows(self.hours, batch, ["country", "window_start"])
+        _store_changes(self.hours, batch, ["country", "window_start"])
 
     def result(self) -> DataFrame:
         calls, failures = F.col("calls"), F.col("failures")
@@ -81,6 +83,6 @@ class FetchFailureRate(StreamJob):
         )
 
 
-def _replace_rows(table: VersionedTable, batch: DataFrame, keys: list[str]) -> None:
+def _store_changes(table: VersionedTable, batch: DataFrame, keys: list[str]) -> None:
     """The batch is staged, so that the stateful aggregation behind it runs only once."""
-    table.merge(stage(batch), lambda old, new: new.unionByName(old.join(new, keys, "anti")))
+    table.merge(stage(batch), partial(replace_rows, keys=keys))

@@ -77,7 +77,7 @@ class StreamJob(ABC):
         stream = watch_folder(self.spark, landing.location(), table.schema, files_per_batch)
         return self.catch_up(stream)
 
-    def _table(self, name: str, partition_by: str) -> VersionedTable:
+    def _table(self, name: str, partition_by: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.output}/{name}", partition_by)
 
     def _append(self, name: str, rows: DataFrame, batch_id: int) -> None:
