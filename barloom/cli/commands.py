@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from barloom.cli.options import STREAM_JOBS, Inputs
 from barloom.operators.compare import snapshot_diff
-from barloom.operators.fetch import PRIMARY
 from barloom.plans.answers import Answers, answer_questions, chart_answers
 from barloom.plans.checks import check_staleness, report_coverage
 from barloom.plans.comparison import compare_trees, repair_snapshot
@@ -53,9 +52,9 @@ def command(*options: str) -> Callable[[Command], Command]:
 @command(*_TICKERS, *_PRIMARY, "--start", "--new", "--output")
 def download(args: Namespace, inputs: Inputs) -> DataFrame:
     """Download the daily history of every listed ticker into the new CSV tree."""
-    source = inputs.fetcher(PRIMARY).primary
+    symbols, source = inputs.symbols(), inputs.primary()
     return download_daily(
-        inputs.symbols(), source, args.new, args.output, args.run_day, args.start, args.market
+        symbols, source, args.new, args.output, args.run_day, args.start, args.market
     )
 
 
@@ -187,7 +186,7 @@ def monthly(args: Namespace, inputs: Inputs) -> DataFrame:
     """Run the monthly cycle: download, view, compare, check, load, index and answer."""
     cycle = MonthlyRun(
         symbols=inputs.symbols(),
-        source=inputs.fetcher(PRIMARY).primary,
+        source=inputs.primary(),
         files=read_trees(inputs.spark, args.old, args.new),
         master=inputs.master(),
         prices=inputs.prices(),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.periods import EPOCH, previous_month_end
 from barloom.markets import MARKETS, UNITED_STATES
 from barloom.operators.compare import TOLERANCE
-from barloom.operators.fetch import BOTH, SCHEDULES, Fetcher
+from barloom.operators.fetch import BOTH, FALLBACK, PRIMARY, SCHEDULES, Fetcher
 from barloom.operators.master import stack_sheets, unify_master, universe
 from barloom.operators.prompts import starter_rules
 from barloom.operators.resample import HISTORY_START
@@ -122,19 +122,23 @@ class Inputs:
         sheets = {market: read_any(self.spark, f"{folder}/{market}.csv") for market in MARKETS}
         return unify_master(stack_sheets(sheets))
 
-    def fetcher(self, mode: str | None = None) -> Fetcher:
-        """The primary source is asked through yesterday, the fallback through last month's end."""
-        args = self.args
-        shared = {"start": HISTORY_START, "connections": args.connections, "pause": args.pause}
-        primary = fallback = None
-        if args.history:
-            primary = LiveBars(args.history, end=args.run_day - timedelta(days=1), **shared)
-        if args.chart_endpoint:
-            fallback = LiveCharts(args.chart_endpoint, end=previous_month_end(args.run_day), **shared)
-        try:
-            return Fetcher(primary, fallback, SCHEDULES[mode or args.mode])
-        except ValueError as error:
-            raise ArgumentTypeError(f"{error}; see --history, --chart-endpoint and --mode") from error
+    def primary(self) -> LiveBars:
+        """The primary source, which is asked through the day before the run."""
+        if self.args.history is None:
+            raise ArgumentTypeError("this needs a primary source: pass --history")
+        return LiveBars(self.args.history, **self._calls_through(self.args.run_day - timedelta(1)))
+
+    def fallback(self) -> LiveCharts:
+        """The fallback source, which is asked through the previous month end."""
+        if self.args.chart_endpoint is None:
+            raise ArgumentTypeError("this needs a fallback source: pass --chart-endpoint")
+        month_end = previous_month_end(self.args.run_day)
+        return LiveCharts(self.args.chart_endpoint, **self._calls_through(month_end))
+
+    def fetcher(self) -> Fetcher:
+        schedule = SCHEDULES[self.args.mode]
+        primary = self.primary() if PRIMARY in schedule else None
+        return Fetcher(primary, self.fallback() if FALLBACK in schedule else None, schedule)
 
     def prices(self) -> VersionedTable:
         return open_price_table(self.spark, self.args.prices, self.args.start_from)
@@ -155,3 +159,7 @@ class Inputs:
             return {name: parsers.get(types[name], str)(text) for name, text in given.items()}
         except (KeyError, ValueError) as error:
             raise ArgumentTypeError(f"bad --set ({error}); this query takes {list(types)}") from error
+
+    def _calls_through(self, end: date) -> dict:
+        pacing = {"connections": self.args.connections, "pause": self.args.pause}
+        return {"start": HISTORY_START, "end": end, **pacing}

@@ -12,6 +12,7 @@ from barloom.operators.revisions import revision_history
 from barloom.operators.validation import validate_bars
 from barloom.plans.reports import store_report
 from barloom.sources.csv_tree import NEW_TREE, CsvScan, write_series
+from barloom.sources.filesystem import list_names
 from barloom.sources.scratch import stage
 from barloom.sources.versioned import VersionedTable, store
 
@@ -30,6 +31,8 @@ def check_staleness(
     Purging is opt-in: with ``purged_tree``, a new folder, the fresh series are written there. The
     input is never changed.
     """
+    if purged_tree is not None and list_names(scan.lines.sparkSession, purged_tree):
+        raise FileExistsError(f"the purged tree needs a new folder, but {purged_tree} is in use")
     snapshot = scan.tree(NEW_TREE)
     freshness = stage(coverage.series_freshness(snapshot.lines, run_day))
     store_report(freshness.where(~F.col("fresh")).drop("fresh"), f"{output}/stale", run_day)

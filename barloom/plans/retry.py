@@ -30,14 +30,15 @@ def retry_failed(ledgers: DataFrame, fetcher: Fetcher, tree: str, output: str) -
 
     A ticker is fetched once per round however many ledgers list it. Recovered series go to
     ``tree`` as month-end rows, and the ledgers are rewritten under ``output/ledgers`` with what
-    still fails. Each finished round is stored under ``output``, and a restart goes on after the
-    last one; so a new set of ledgers needs a new ``output``.
+    still fails. Each finished round is stored under ``output``, and a restart with the same
+    ledgers goes on after the last one; to try the same ledgers afresh, use a new ``output``.
 
     Returns a row per ledger, market and ticker.
     """
     spark = ledgers.sparkSession
     entries = _entries(ledgers)
-    attempts = VersionedTable(spark, f"{output}/attempts", "round_no")
+    this_retry = _fingerprint(ledgers, *fetcher.schedule)
+    attempts = VersionedTable(spark, f"{output}/attempts/{this_retry}", "round_no")
     for round_no in range(attempts.mark("round_no", 0) + 1, DOWNLOAD_ROUNDS + 1):
         before = attempts.read([round_no - 1]).drop("months") if round_no > 1 else _targets(entries)
         statuses = _next_round(before, fetcher, round_no)
@@ -106,8 +107,7 @@ def append_fail_list(
     fail_list = VersionedTable(ledgers.sparkSession, path, "batch")
     if start_from is not None and not fail_list.exists():
         fail_list.write(_fail_list_rows(start_from, "start", appended=False))
-    fingerprint = ledgers.agg(F.hex(F.bit_xor(F.xxhash64("ledger_id", "content")))).first()[0]
-    batch = f"{run_day:%Y%m%d}-{fingerprint}"
+    batch = f"{run_day:%Y%m%d}-{_fingerprint(ledgers)}"
     if batch not in fail_list.partitions():
         entries = enrich_failures(parse_ledgers(ledgers.select("ledger_id", "content")), master)
         dated = entries.withColumn("logged_on", F.lit(int(f"{run_day:%Y%m%d}")))
@@ -115,6 +115,12 @@ def append_fail_list(
     return fail_list.read().drop("batch")
 
 
+def _fingerprint(ledgers: DataFrame, *settings: str) -> str:
+    """A name for this set of ledgers, by which a restart is told from a new run."""
+    each = F.xxhash64("ledger_id", "file_name", "content", *map(F.lit, settings))
+    return ledgers.agg(F.hex(F.bit_xor(each))).first()[0] or "0"
+
+
 def _fail_list_rows(rows: DataFrame, batch: str, appended: bool) -> DataFrame:
     return rows.select(*FAIL_LIST_COLUMNS, F.lit(appended).alias("appended"), F.lit(batch).alias("batch"))
 

@@ -17,6 +17,7 @@ from barloom.queries import common
 from barloom.queries.common import RUN_DAY
 from barloom.schemas import PRICE_KEY
 from barloom.sources.csv_tree import NEW_TREE
+from barloom.sources.filesystem import unique_path
 from barloom.sources.payloads import check_payloads, payload_bars
 from barloom.sources.scratch import stage
 from barloom.sources.tables import load_table
@@ -157,7 +158,7 @@ def stale_purge_job(
     """List the series that don't end on the previous month end, and write a tree without them."""
     output = common.output_folder(spark, output, "purge")
     scan = common.csv_trees(spark, data_dir)
-    counts = checks.check_staleness(scan, output, run_day, f"{output}/purged/{run_day}")
+    counts = checks.check_staleness(scan, output, run_day, unique_path(output, "purged"))
     return counts.withColumnsRenamed({"fresh_rows": "rows_kept", "stale_rows": "rows_removed"})
 
 

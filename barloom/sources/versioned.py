@@ -109,23 +109,7 @@ class VersionedTable:
 
         A named partition for which ``rows`` has nothing becomes empty.
         """
-        current = self._current()
-        kept = {}
-        if partitions is not None:
-            if current.folders and not self._is_partitioned(current):
-                raise ValueError(f"{self.path} is not partitioned by {self.partition_by}")
-            replaced = set(map(str, partitions))
-            kept = {name: at for name, at in current.folders.items() if name not in replaced}
-        written = self._write_folders(rows, rows_per_file)
-        if kept.keys() & written.keys():
-            raise ValueError(f"rows for unnamed partitions {sorted(kept.keys() & written.keys())}")
-        self._commit(
-            current,
-            schema=rows.schema.jsonValue(),
-            partition_by=self.partition_by,
-            folders={**kept, **written},
-            marks={**current.marks, **(marks or {})},
-        )
+        self._replace(self._current(), rows, partitions, marks, rows_per_file)
 
     def merge(
         self,
@@ -143,7 +127,7 @@ class VersionedTable:
         current = self._current()
         scope = touched if self._is_partitioned(current) else None
         stored = self.read(scope) if current.schema else updates.where(F.lit(False))
-        self.write(combine(stored, updates), scope, marks)
+        self._replace(current, combine(stored, updates), scope, marks)
         return touched
 
     def register(self, name: str) -> None:
@@ -167,6 +151,31 @@ class VersionedTable:
     def _is_partitioned(self, version: _Version) -> bool:
         return version.partition_by == self.partition_by and WHOLE not in version.folders
 
+    def _replace(
+        self,
+        current: _Version,
+        rows: DataFrame,
+        partitions: Iterable | None,
+        marks: Mapping | None,
+        rows_per_file: int | None = None,
+    ) -> None:
+        kept = {}
+        if partitions is not None:
+            if current.folders and not self._is_partitioned(current):
+                raise ValueError(f"{self.path} is not partitioned by {self.partition_by}")
+            replaced = set(map(str, partitions))
+            kept = {name: at for name, at in current.folders.items() if name not in replaced}
+        written = self._write_folders(rows, rows_per_file)
+        if kept.keys() & written.keys():
+            raise ValueError(f"rows for unnamed partitions {sorted(kept.keys() & written.keys())}")
+        self._commit(
+            current,
+            schema=rows.schema.jsonValue(),
+            partition_by=self.partition_by,
+            folders={**kept, **written},
+            marks={**current.marks, **(marks or {})},
+        )
+
     def _write_folders(self, rows: DataFrame, rows_per_file: int | None) -> dict[str, str]:
         folder = filesystem.unique_path("data", "rows")
         target = f"{self.path}/{folder}"

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import math
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Callable
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.schemas import INPUT_TABLES
+from barloom.sources import filesystem
 from barloom.sources.tables import table_path
 
 
@@ -75,3 +84,43 @@ def settings(spark: SparkSession, values: dict):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_before_commit(table_name: str, nth: int = 1):
+    """Kill the job just before its nth commit to the table of this name, with the files written."""
+    create_text, commits = filesystem.create_text, count(1)
+
+    def create_or_stop(spark, path, text):
+        if f"/{table_name}/versions/" in path and next(commits) == nth:
+            raise Stop("stopped for the test")
+        create_text(spark, path, text)
+
+    with mock.patch.object(filesystem, "create_text", create_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped for the test"):
+            yield
+
+
+def call_log(path: Path) -> tuple[Callable[[str], int], Callable[[], Counter]]:
+    """A function with which tasks note a call and learn its number, and one that counts them all."""
+    path.touch()
+
+    def calls() -> Counter:
+        return Counter(path.read_text().splitlines())
+
+    def note(name: str) -> int:
+        with path.open("a") as log:
+            log.write(f"{name}\n")
+        return calls()[name]
+
+    return note, calls
