@@ -26,7 +26,8 @@ from barloom.sources.csv_tree import NEW_TREE, OLD_TREE, read_trees, scan_csv
 from barloom.sources.ledgers import read_ledgers
 from barloom.sources.tables import read_any
 from barloom.sources.versioned import read_stored
-from barloom.streaming.runner import watch_folder
+from barloom.streaming.ingest import CsvLoad
+from barloom.streaming.runner import watch_folder, watch_trees
 
 Command = Callable[[Namespace, Inputs], DataFrame]
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -86,6 +87,13 @@ def fail_list(args: Namespace, inputs: Inputs) -> DataFrame:
     return append_fail_list(ledgers, inputs.master(), f"{args.output}/fail_list", args.run_day)
 
 
+@command(*_TREES, "--manifest")
+def read(args: Namespace, inputs: Inputs) -> DataFrame:
+    """Read two CSV trees as one typed table of bars, or list their files."""
+    scan = scan_csv(read_trees(inputs.spark, args.old, args.new))
+    return scan.manifest() if args.manifest else scan.bars()
+
+
 @command(*_TREES, "--threshold", "--run-day", "--output")
 def compare(args: Namespace, inputs: Inputs) -> DataFrame:
     """Compare two CSV trees, and write the quality report and the ledger of flagged series."""
@@ -204,9 +212,12 @@ def monthly(args: Namespace, inputs: Inputs) -> DataFrame:
 
 @command("job", "--input", "--interval", "--output")
 def stream(args: Namespace, inputs: Inputs) -> DataFrame:
-    """Run a streaming job over the Parquet files that land in a folder."""
+    """Run a streaming job over the files that land in a folder."""
     job = STREAM_JOBS[args.job](inputs.spark, args.output)
-    arriving = watch_folder(inputs.spark, args.input, INPUT_TABLES[job.input_table])
+    if isinstance(job, CsvLoad):
+        arriving = watch_trees(inputs.spark, args.input)
+    else:
+        arriving = watch_folder(inputs.spark, args.input, INPUT_TABLES[job.input_table])
     job.start(arriving, args.interval).awaitTermination()
     return job.result()
 

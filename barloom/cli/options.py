@@ -77,6 +77,7 @@ OPTIONS = {
     "--master": _required(f"the symbol master: {_TABLE}, or sheets:FOLDER of <market>.csv exports"),
     "--old": _required("the folder of the old CSV tree"),
     "--new": _required("the folder of the new CSV tree"),
+    "--manifest": {"action": "store_true", "help": "list the files instead of their bars"},
     "--repaired": _required("the folder for the repaired CSV tree"),
     "--purge-to": _optional("a new folder for the tree without its stale series"),
     "--threshold": _optional("how many differences flag a series", 1, type=int),
@@ -97,7 +98,7 @@ OPTIONS = {
     "--questions": _required("question_id and question, as Parquet or table:NAME"),
     "--embedder": _optional("an Embedder; default: an offline one", CODE_POINT_EMBEDDER, **_PLUG_IN),
     "--chat": _required("a chat model, or a function from prompt to reply", **_PLUG_IN),
-    "--input": _required("the folder in which Parquet files land"),
+    "--input": _required("where Parquet files land; for csv-load, the folder of both CSV trees"),
     "--interval": _optional("keep running, with a batch per e.g. '1 minute'; default: catch up"),
     "--show": _optional("how many rows of the result to print", 20, type=int),
     "--save": _optional("a new folder for the whole result, as Parquet"),

@@ -43,11 +43,6 @@ def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     return earliest(rows, keys, *map(F.desc, order))
 
 
-def replace_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``updates``, and the ``stored`` rows whose key they don't have."""
-    return updates.unionByName(stored.join(updates, list(keys), "anti"))
-
-
 def split_hot(
     rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS
 ) -> tuple[DataFrame, DataFrame]:

@@ -69,8 +69,12 @@ def change_in_month(prices: DataFrame, month: date) -> DataFrame:
         F.max_by("close", "date").alias("monthly_close"),
         F.max_by("close", F.when(~within, F.col("date"))).alias("prev_monthly_close"),
     )
-    in_month = paired.where(F.col("month_start_date") == first_day)
-    return in_month.selectExpr("*", _CHANGE_AMOUNT, _CHANGE_PCT)
+    return with_change(paired.where(F.col("month_start_date") == first_day))
+
+
+def with_change(paired: DataFrame) -> DataFrame:
+    """Add the change from ``prev_monthly_close`` to ``monthly_close``, in amount and percent."""
+    return paired.selectExpr("*", _CHANGE_AMOUNT, _CHANGE_PCT)
 
 
 def slice_series(

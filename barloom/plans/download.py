@@ -113,11 +113,15 @@ def fetch_and_store(symbols: DataFrame, fetcher: Fetcher, output: str) -> DataFr
     return store(statuses, f"{output}/statuses")
 
 
+def newest_accepted(statuses: DataFrame) -> DataFrame:
+    """Each series' greatest ``payload_id`` among those that passed all checks."""
+    accepted = statuses.where(F.col("status") == OK)
+    return accepted.groupBy(SERIES).agg(F.max("payload_id").alias("payload_id"))
+
+
 def latest_month_ends(payloads: DataFrame, statuses: DataFrame) -> DataFrame:
     """The month-end rows of each series' latest accepted payload. Only those bodies are unpacked."""
-    accepted = statuses.where(F.col("status") == OK)
-    newest = accepted.groupBy(SERIES).agg(F.max("payload_id").alias("payload_id"))
-    chosen = check_payloads(payloads.join(newest.select("payload_id"), "payload_id", "semi"))
+    chosen = check_payloads(payloads.join(newest_accepted(statuses), "payload_id", "semi"))
     keys = [*SERIES, "payload_id"]
     sampled = month_end_last_valid(payload_bars(chosen, keys), "position", keys)
     return sampled.select(*SERIES, "date", *BAR_VALUES, "payload_id")

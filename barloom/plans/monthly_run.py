@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.markets import UNITED_STATES
-from barloom.operators.keyed import replace_rows
 from barloom.plans.answers import answer_questions
 from barloom.plans.checks import report_coverage
 from barloom.plans.comparison import compare_trees
@@ -68,8 +67,8 @@ class MonthlyRun:
             self.symbols, self.source, tree, folder, self.run_day, country=self.country
         )
         downloaded = stage(read_trees(self.prices.spark, new=tree))
-        given = locate_files(self.files).select(downloaded.columns)
-        store(replace_rows(given, downloaded, ["path"]), f"{self.output}/trees")
+        others = locate_files(self.files).join(downloaded, "path", "anti")
+        store(downloaded.unionByName(others.select(downloaded.columns)), f"{self.output}/trees")
         return report.where(F.col("status") == "saved").count()
 
     def view(self) -> int:

@@ -65,15 +65,12 @@ class VersionedTable:
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as they are now, or those of some partitions. Later writes don't affect them."""
+        return self._read(self._current(), partitions)
+
+    def snapshot(self) -> tuple[dict[str, str], DataFrame]:
+        """The partitions and the rows of one and the same version, even during writes."""
         version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        folders = self._folders(version, partitions)
-        if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*folders)
+        return version.folders, self._read(version)
 
     def size_in_bytes(self) -> int:
         """The size of the files that hold the current rows."""
@@ -87,13 +84,15 @@ class VersionedTable:
             return f"{self.path}/{{{','.join(sorted(version.folders.values()))}}}"
         return next(iter(self._folders(version)), f"{self.path}/empty")
 
-    def create_if_absent(self, schema: str, start_from: str | None = None) -> VersionedTable:
-        """Create the table, empty or holding the Parquet data at ``start_from``.
+    def create_if_absent(
+        self, schema: str, start_from: str | None = None, partition: str = WHOLE
+    ) -> VersionedTable:
+        """Create the table, empty or with the Parquet data at ``start_from`` as ``partition``.
 
         That data is neither copied nor ever changed; the first merge writes the table's own files.
         """
         if not self.exists():
-            folders = {WHOLE: filesystem.qualify(self.spark, start_from)} if start_from else {}
+            folders = {partition: filesystem.qualify(self.spark, start_from)} if start_from else {}
             columns = StructType.fromDDL(schema).jsonValue()
             self._commit(_Version(), schema=columns, partition_by=self.partition_by, folders=folders)
         return self
@@ -126,8 +125,7 @@ class VersionedTable:
         touched = sorted(row[0] for row in updates.select(partition).distinct().collect())
         current = self._current()
         scope = touched if self._is_partitioned(current) else None
-        stored = self.read(scope) if current.schema else updates.where(F.lit(False))
-        self._replace(current, combine(stored, updates), scope, marks)
+        self._replace(current, combine(self._read(current, scope), updates), scope, marks)
         return touched
 
     def register(self, name: str) -> None:
@@ -148,6 +146,16 @@ class VersionedTable:
         """Commit a version without rows or schema, whatever state the newest one is in."""
         self._commit(_Version(self._newest()))
 
+    def _read(self, version: _Version, partitions: Iterable | None = None) -> DataFrame:
+        if version.schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        schema = StructType.fromJson(version.schema)
+        folders = self._folders(version, partitions)
+        if not folders:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(0).select(*nulls).where(F.lit(False))
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _is_partitioned(self, version: _Version) -> bool:
         return version.partition_by == self.partition_by and WHOLE not in version.folders
 

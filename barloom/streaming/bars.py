@@ -1,22 +1,19 @@
-"""Streams of fetched bars, with their repeats, corrections and late arrivals.
-
-Every merge here takes the greatest or least ``bar_id`` or close, so repeating a batch changes
-nothing.
-"""
+"""Streams of fetched bars, with their repeats, corrections and late arrivals."""
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.cells import with_finite_prices
+from barloom.functions.periods import month_start
 from barloom.operators.compare import TOLERANCE
-from barloom.operators.keyed import latest, replace_rows
-from barloom.plans.price_table import merge_bars, refresh_monthly, table_by_period
+from barloom.operators.keyed import earliest, latest
+from barloom.operators.monthly import MONTH_KEY, with_change
+from barloom.operators.upsert import with_stored_prices
 from barloom.schemas import CHANGE_VIEW_SCHEMA, PRICE_KEY, PRICE_TABLE_SCHEMA
-from barloom.streaming.runner import StreamJob
+from barloom.sources.scratch import stage
+from barloom.streaming.runner import StreamJob, last_by
 
 
 class BarUpsert(StreamJob):
@@ -27,10 +24,13 @@ class BarUpsert(StreamJob):
     def __init__(self, spark: SparkSession, output: str, start_from: str | None = None):
         super().__init__(spark, output)
         schema = f"{PRICE_TABLE_SCHEMA}, bar_id bigint"
-        self.prices = table_by_period(spark, f"{output}/prices", schema, start_from)
+        self.prices = self._table("prices", schema, last_by(PRICE_KEY, "bar_id"), start_from)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return with_stored_prices(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        merge_bars(self.prices, batch, "bar_id")
+        self.prices.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.prices.read()
@@ -40,43 +40,70 @@ class MonthlyChange(StreamJob):
     """Keeps the table ``monthly`` of month-over-month changes current.
 
     All daily ``closes`` are kept, since a correction can withdraw a month's last close and the day
-    before must then take over.
+    before must then take over. A batch recomputes the closes of only the months it has bars for,
+    and the changes from each ticker's first such month on. A month that lost its last close stays
+    stored with a null one, which hides its earlier row.
     """
 
     input_table = "daily_bars"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = "ticker string, date date, country string, close double, bar_id bigint"
-        self.closes = table_by_period(spark, f"{output}/closes", schema)
-        self.monthly = self._table("monthly").create_if_absent(CHANGE_VIEW_SCHEMA)
+        self.closes = self._table(
+            "closes",
+            "ticker string, month_start_date date, date date, country string, close double, "
+            "bar_id bigint",
+            last_by([*MONTH_KEY, "date"], "bar_id"),
+        )
+        schema = f"{CHANGE_VIEW_SCHEMA}, batch_id bigint"
+        self.monthly = self._table("monthly", schema, last_by(MONTH_KEY, "batch_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_finite_prices(stream.select(*PRICE_KEY, "country", "close", "bar_id"))
+        month = month_start("date").alias("month_start_date")
+        return with_finite_prices(stream.select(*PRICE_KEY, month, "country", "close", "bar_id"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.closes.merge(batch, lambda old, new: latest(old.unionByName(new), PRICE_KEY, "bar_id"))
-        refresh_monthly(self.closes, self.monthly.path)
+        self.closes.merge(batch, batch_id)
+        days = self.closes.read(batch.select(MONTH_KEY))
+        closing = earliest(days, MONTH_KEY, F.isnull("close"), F.desc("date"))
+        touched = closing.withColumns({"monthly_close": F.col("close"), "batch_id": F.lit(batch_id)})
+        columns = [*MONTH_KEY, "country", "monthly_close", "batch_id"]
+        stored = self.monthly.read(batch.select("ticker")).select(columns)
+        months = latest(stored.unionByName(touched.select(columns)), MONTH_KEY, "batch_id")
+
+        by_month = Window.partitionBy("ticker").orderBy("month_start_date")
+        before = by_month.rowsBetween(Window.unboundedPreceding, -1)
+        paired = months.withColumns(
+            {
+                "prev_monthly_close": F.last("monthly_close", ignorenulls=True).over(before),
+                "batch_id": F.max("batch_id").over(by_month),
+            }
+        )
+        affected = with_change(paired.where(F.col("batch_id") == batch_id))
+        self.monthly.merge(stage(affected), batch_id)
 
     def result(self) -> DataFrame:
-        return self.monthly.read()
+        return self.monthly.read().dropna(subset="monthly_close").drop("batch_id")
 
 
 class RevisionAlerts(StreamJob):
-    """Keeps one row in ``alerts`` per day whose delivered closes differ by ``tolerance`` or more."""
+    """Keeps one row in ``alerts`` per day whose delivered closes differ by ``tolerance`` or more.
+
+    ``ranges`` holds every day's first, latest, least and greatest close. A batch widens the ranges
+    of its own days, and looks only at those for alerts.
+    """
 
     input_table = "daily_bars"
 
-    _CLOSES = ["first_close", "latest_close", "min_close", "max_close"]
+    _CLOSES = ("first_close", "latest_close", "min_close", "max_close")
 
     def __init__(self, spark: SparkSession, output: str, tolerance: float = TOLERANCE):
         super().__init__(spark, output)
         self.tolerance = tolerance
-        alert = ", ".join(["ticker string, date date", *(f"{name} double" for name in self._CLOSES)])
-        self.alerts = table_by_period(spark, f"{output}/alerts", alert)
-        self.ranges = table_by_period(
-            spark, f"{output}/ranges", f"{alert}, first_id bigint, latest_id bigint"
-        )
+        closes = ", ".join(f"{name} double" for name in self._CLOSES)
+        schema = f"ticker string, date date, first_id bigint, latest_id bigint, {closes}"
+        self.ranges = self._table("ranges", schema, _widest_ranges)
+        self.alerts = self._table("alerts", schema, _widest_ranges)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -90,25 +117,21 @@ class RevisionAlerts(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        periods = self.ranges.merge(batch, self._widen)
-        disputed = F.col("max_close") - F.col("min_close") >= self.tolerance
-        alerts = self.ranges.read(periods).where(disputed).select(*PRICE_KEY, *self._CLOSES)
-        self.alerts.merge(alerts, partial(replace_rows, keys=PRICE_KEY))
+        self.ranges.merge(batch, batch_id)
+        touched = self.ranges.read(batch.select(PRICE_KEY))
+        disputed = touched.where(F.col("max_close") - F.col("min_close") >= self.tolerance)
+        self.alerts.merge(stage(disputed), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
-
-    @staticmethod
-    def _widen(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(batch)
-            .groupBy(PRICE_KEY)
-            .agg(
-                F.min("first_id").alias("first_id"),
-                F.max("latest_id").alias("latest_id"),
-                F.min_by("first_close", "first_id").alias("first_close"),
-                F.max_by("latest_close", "latest_id").alias("latest_close"),
-                F.min("min_close").alias("min_close"),
-                F.max("max_close").alias("max_close"),
-            )
-        )
+        return self.alerts.read().select(*PRICE_KEY, *self._CLOSES)
+
+
+def _widest_ranges(ranges: DataFrame) -> DataFrame:
+    return ranges.groupBy(PRICE_KEY).agg(
+        F.min("first_id").alias("first_id"),
+        F.max("latest_id").alias("latest_id"),
+        F.min_by("first_close", "first_id").alias("first_close"),
+        F.max_by("latest_close", "latest_id").alias("latest_close"),
+        F.min("min_close").alias("min_close"),
+        F.max("max_close").alias("max_close"),
+    )

@@ -2,74 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.language import tag_questions
 from barloom.markets import SERIES
 from barloom.operators.retrieval import RuleRetriever
-from barloom.plans.download import latest_month_ends, stage_statuses
+from barloom.operators.upsert import with_stored_prices
+from barloom.plans.download import latest_month_ends, newest_accepted, stage_statuses
 from barloom.plans.load import ordered_bars
-from barloom.plans.price_table import merge_bars, table_by_period
-from barloom.schemas import BAR_SCHEMA, PRICE_TABLE_SCHEMA
+from barloom.schemas import BAR_SCHEMA, INPUT_TABLES, PRICE_KEY, PRICE_TABLE_SCHEMA
 from barloom.session import run_together
 from barloom.sources.csv_tree import scan_csv
 from barloom.sources.payloads import OK, rejected_payloads
-from barloom.streaming.runner import StreamJob
+from barloom.sources.scratch import stage
+from barloom.streaming.runner import StreamJob, last_by
 
 
 class PayloadIngest(StreamJob):
     """Keeps the ``month_ends`` of each series' latest good reply, and the ``rejected`` replies.
 
-    Series are replaced whole, so the tables are split by ticker into ``buckets``, and a batch
-    rewrites only the buckets of its own tickers.
+    A good reply without any close is stored as one row without a date, so that it too displaces
+    the series before it.
     """
 
     input_table = "chart_payloads"
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        bucket = f"pmod(xxhash64(ticker), {buckets})"
-        series = "country string, ticker string"
-        self.tallies = self._table("tallies", bucket).create_if_absent(
-            f"{series}, accepted bigint, rejected bigint, payload_id bigint"
-        )
-        self.month_ends = self._table("month_ends", bucket).create_if_absent(
-            f"{series}, {BAR_SCHEMA}, payload_id bigint"
-        )
+        reply = "country string, ticker string, payload_id bigint"
+        self.tallies = self._table("tallies", f"{reply}, accepted bigint, rejected bigint", _add_up)
+        self.month_ends = self._table("month_ends", f"{reply}, {BAR_SCHEMA}", _newest_series)
+        self.rejected = self._table("rejected", f"{INPUT_TABLES[self.input_table]}, reason string")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         statuses = stage_statuses(batch)
+        accepted = F.col("status") == OK
+        counts = statuses.withColumns(
+            {
+                "payload_id": F.when(accepted, F.col("payload_id")),
+                "accepted": accepted.cast("long"),
+                "rejected": (~accepted).cast("long"),
+            }
+        )
+        months = latest_month_ends(batch, statuses)
+        series = newest_accepted(statuses).join(months, [*SERIES, "payload_id"], "left")
         run_together(
             self.spark,
-            lambda: self._append("rejected", rejected_payloads(statuses), batch_id),
-            lambda: self._update_series(batch, statuses, batch_id),
+            lambda: self.month_ends.merge(stage(series), batch_id),
+            lambda: self.tallies.merge(counts, batch_id),
+            lambda: self.rejected.merge(rejected_payloads(statuses), batch_id),
         )
 
     def result(self) -> DataFrame:
-        stored = self.month_ends.read().groupBy(SERIES).agg(
-            F.count("*").alias("months_stored"),
+        series = self.month_ends.read().groupBy(SERIES)
+        stored = series.agg(
+            F.count("date").alias("months_stored"),
             F.max("date").alias("last_month_end"),
             F.max_by("close", "date").alias("last_close"),
         )
-        return self.tallies.read().join(stored, SERIES, "left").fillna({"months_stored": 0})
-
-    def _update_series(self, batch: DataFrame, statuses: DataFrame, batch_id: int) -> None:
-        """The tallies name each series' newest good payload, and only its months are kept."""
-        # Sums are not idempotent, so a batch that was counted before a stop counts for nothing.
-        weight = int(batch_id > self.tallies.mark("batch_id", -1))
-        accepted = F.col("status") == OK
-        counts = statuses.select(
-            *SERIES,
-            (accepted.cast("long") * weight).alias("accepted"),
-            ((~accepted).cast("long") * weight).alias("rejected"),
-            F.when(accepted, F.col("payload_id")).alias("payload_id"),
-        )
-        buckets = self.tallies.merge(counts, _add_tallies, marks={"batch_id": batch_id})
-        arrived = latest_month_ends(batch, statuses)
-        stored = self.month_ends.read(buckets).join(statuses, "payload_id", "anti")
-        current = arrived.unionByName(stored).join(self.tallies.read(buckets), "payload_id", "semi")
-        self.month_ends.write(current.select(arrived.columns), buckets)
+        tallies = self.tallies.read().select(*SERIES, "accepted", "rejected", "payload_id")
+        return tallies.join(stored, SERIES, "left").fillna({"months_stored": 0})
 
 
 class CsvLoad(StreamJob):
@@ -83,14 +76,17 @@ class CsvLoad(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = f"{PRICE_TABLE_SCHEMA}, tree string, load_order bigint"
-        self.prices = table_by_period(spark, f"{output}/prices", schema)
+        self.prices = self._table("prices", schema, last_by(PRICE_KEY, "load_order"))
+        self.rejects = self._table(
+            "rejects", "path string, problem string, line_no int, bad_line string"
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         scan = scan_csv(batch).staged()
         run_together(
             self.spark,
-            lambda: merge_bars(self.prices, ordered_bars(scan), "load_order"),
-            lambda: self._append("rejects", scan.rejects(), batch_id),
+            lambda: self.prices.merge(with_stored_prices(ordered_bars(scan)), batch_id),
+            lambda: self.rejects.merge(scan.rejects(), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -98,35 +94,38 @@ class CsvLoad(StreamJob):
 
 
 class QuestionRetrieval(StreamJob):
-    """Appends arriving ``questions`` with their tags and nearest rules, ready for the chat model."""
+    """Appends arriving ``questions`` with their tags and nearest rules, ready for a chat model."""
 
     input_table = "user_questions"
 
     def __init__(self, spark: SparkSession, output: str, retriever: RuleRetriever):
         super().__init__(spark, output)
         self.retriever = retriever
-        self.questions = self._table("questions", "batch_id").create_if_absent(
+        self.questions = self._table(
+            "questions",
             "question_id bigint, question string, rule_ids array<bigint>, wants_chart boolean, "
-            "wants_ranking boolean, subject string, batch_id bigint"
+            "wants_ranking boolean, subject string",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return tag_questions(stream.select("question_id", "question", "embedding"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._append("questions", self.retriever.attach(batch).drop("embedding"), batch_id)
+        self.questions.merge(self.retriever.attach(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.questions.read().drop("batch_id")
+        return self.questions.read()
 
 
-def _add_tallies(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(batch)
-        .groupBy(SERIES)
-        .agg(
-            F.sum("accepted").alias("accepted"),
-            F.sum("rejected").alias("rejected"),
-            F.max("payload_id").alias("payload_id"),
-        )
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(SERIES).agg(
+        F.max("payload_id").alias("payload_id"),
+        F.sum("accepted").alias("accepted"),
+        F.sum("rejected").alias("rejected"),
     )
+
+
+def _newest_series(month_ends: DataFrame) -> DataFrame:
+    """All rows of each series' greatest payload; the calendar bounds how many those are."""
+    age = F.rank().over(Window.partitionBy(SERIES).orderBy(F.desc("payload_id")))
+    return month_ends.withColumn("age", age).where("age = 1").drop("age")

@@ -6,31 +6,37 @@ that changed. Those replace their earlier versions in a stored table.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.cells import finite
 from barloom.markets import SERIES
 from barloom.operators.coverage import COVERAGE_PERCENT
-from barloom.operators.keyed import replace_rows, salted_join
+from barloom.operators.keyed import salted_join
 from barloom.sources.scratch import stage
-from barloom.sources.versioned import VersionedTable
-from barloom.streaming.runner import StreamJob
+from barloom.streaming.runner import StreamJob, last_by
+
+
+class _Monitor(StreamJob):
+    output_mode = "update"
 
+    def __init__(self, spark: SparkSession, output: str, name: str, schema: str, keys: list[str]):
+        super().__init__(spark, output)
+        self.totals = self._table(name, f"{schema}, batch_id bigint", last_by(keys, "batch_id"))
 
-class SeriesFreshness(StreamJob):
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """The batch is staged, so that the stateful aggregation behind it runs only once."""
+        self.totals.merge(stage(batch).withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+
+class SeriesFreshness(_Monitor):
     """Tracks each series' last close, and how far it lags behind the latest in its market."""
 
     input_table = "daily_bars"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.series = self._table("series", "crc32(country)").create_if_absent(
-            "country string, ticker string, last_date date, last_fetched_at timestamp"
-        )
+        schema = "country string, ticker string, last_date date, last_fetched_at timestamp"
+        super().__init__(spark, output, "series", schema, SERIES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         closed_on = F.when(finite(F.col("close")).isNotNull(), F.col("date"))
@@ -38,30 +44,23 @@ class SeriesFreshness(StreamJob):
             F.max(closed_on).alias("last_date"), F.max("fetched_at").alias("last_fetched_at")
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _store_changes(self.series, batch, SERIES)
-
     def result(self) -> DataFrame:
-        series = self.series.read()
+        series = self.totals.read().drop("batch_id")
         markets = series.groupBy("country").agg(F.max("last_date").alias("market_date"))
         lag = F.datediff("market_date", "last_date").alias("days_behind")
         beside = salted_join(series, markets, ["country"], "inner", spread_by=["ticker"])
         return beside.select(*series.columns, lag)
 
 
-class FetchFailureRate(StreamJob):
+class FetchFailureRate(_Monitor):
     """Tracks the share of failed calls per market and UTC hour."""
 
     input_table = "provider_calls"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, success_percent: int = COVERAGE_PERCENT):
-        super().__init__(spark, output)
+        schema = "country string, window_start timestamp, calls bigint, failures bigint"
+        super().__init__(spark, output, "hours", schema, ["country", "window_start"])
         self.success_percent = success_percent
-        week = "unix_seconds(window_start) DIV (7 * 24 * 3600)"
-        self.hours = self._table("hours", week).create_if_absent(
-            "country string, window_start timestamp, calls bigint, failures bigint"
-        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -70,19 +69,10 @@ class FetchFailureRate(StreamJob):
             .select("country", F.col("window.start").alias("window_start"), "calls", "failures")
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _store_changes(self.hours, batch, ["country", "window_start"])
-
     def result(self) -> DataFrame:
         calls, failures = F.col("calls"), F.col("failures")
-        return self.hours.read().withColumns(
-            {
-                "failure_rate": failures / calls,
-                "below_threshold": 100 * (calls - failures) < self.success_percent * calls,
-            }
-        )
-
-
-def _store_changes(table: VersionedTable, batch: DataFrame, keys: list[str]) -> None:
-    """The batch is staged, so that the stateful aggregation behind it runs only once."""
-    table.merge(stage(batch), partial(replace_rows, keys=keys))
+        rates = {
+            "failure_rate": failures / calls,
+            "below_threshold": 100 * (calls - failures) < self.success_percent * calls,
+        }
+        return self.totals.read().drop("batch_id").withColumns(rates)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barloom.operators.keyed import latest
+from barloom.sources.filesystem import qualify
 from barloom.sources.scratch import scratch_scope
 from barloom.sources.versioned import VersionedTable
+from barloom.streaming.table import Combine, StreamTable
 
 BACKFILL_BATCHES = 3
 
@@ -20,7 +24,7 @@ BACKFILL_BATCHES = 3
 class StreamJob(ABC):
     """A streaming job whose progress and tables lie together under ``output``.
 
-    Spark repeats the batch that a stop interrupted, so ``write_batch`` must be idempotent.
+    Spark repeats the batch that a stop interrupted, and each table skips it if it has it already.
     """
 
     input_table: ClassVar[str]
@@ -77,17 +81,37 @@ class StreamJob(ABC):
         stream = watch_folder(self.spark, landing.location(), table.schema, files_per_batch)
         return self.catch_up(stream)
 
-    def _table(self, name: str, partition_by: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output}/{name}", partition_by)
+    def _table(
+        self, name: str, schema: str, combine: Combine | None = None, start_from: str | None = None
+    ) -> StreamTable:
+        return StreamTable(self.spark, f"{self.output}/{name}", schema, combine, start_from)
 
-    def _append(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Append to a table as the batch's own partition, which a repeat merely replaces."""
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self._table(name, "batch_id").write(stamped, [batch_id])
+
+def last_by(keys: Sequence[str], order: str) -> Combine:
+    """The way of combining rows in which the greatest ``order`` wins each key."""
+    return lambda rows: latest(rows, keys, order)
 
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def watch_trees(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The files that land in the CSV trees under ``root``, as a stream for ``CsvLoad``.
+
+    Spark's file stream takes each path once, and passes over zero-byte files and names that start
+    with ``_`` or ``.``; a batch load takes those too.
+    """
+    files = spark.readStream.load(
+        root,
+        "binaryFile",
+        "path string, modificationTime timestamp, length bigint, content binary",
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+    )
+    below_root = F.substr("path", F.lit(len(qualify(spark, root)) + 2))
+    return files.select(below_root.alias("path"), "content")

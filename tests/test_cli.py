@@ -66,6 +66,7 @@ def test_downloading_and_following_up_on_failures(run, tmp_path):
 
 def test_checking_loading_and_asking(run, tmp_path):
     write_tree(tmp_path / "new", {"TSX/007.csv": csv_text([("2025-09-30", 8), ("2025-10-31", 12)])})
+    assert rows_of(run(f"read {TREES} --manifest"), "tree", "good_rows") == [("csv", 2), ("new_csv", 2)]
     assert rows_of(run(f"diff {TREES} {DAY} --ticker 007"), "old_close", "new_close") == [(11, 8)]
     assert rows_of(run(f"compare {TREES} {DAY} --output @/qc"), "flagged")[-1] == (1,)
     assert rows_of(run("show @/qc/series"), "ticker", "verdict") == [("007", "flagged")]

@@ -6,30 +6,34 @@ import pytest
 from barloom.queries.catalog import QUERIES
 from barloom.queries.expected import expected_sql
 from barloom.schemas import INPUT_TABLES
-from barloom.sources.versioned import read_stored
+from barloom.sources.versioned import VersionedTable, read_stored
+from barloom.streaming import table as stream_table
 from barloom.streaming.bars import MonthlyChange
-from barloom.streaming.ingest import PayloadIngest
-from barloom.streaming.runner import watch_folder
-from tests.inputs import AwkwardTables, bar, chart_body, payload, write_tables
+from barloom.streaming.ingest import CsvLoad, PayloadIngest
+from barloom.streaming.runner import last_by, watch_folder, watch_trees
+from barloom.streaming.table import StreamTable
+from tests.inputs import AwkwardTables, bar, chart_body, csv_text, payload, write_tables, write_tree
 from tests.support import arrow_table, assert_same_table, duckdb_over, rows_of, stop_before_commit
 
-# For each job, a commit in the middle of its second batch.
+# The table at whose third commit (after its creation and the first batch) each job is stopped.
 STOPS = {
-    "stream_bar_upsert": ("prices", 3),
-    "stream_monthly_change": ("monthly", 3),
-    "stream_revision_alerts": ("alerts", 3),
-    "stream_payload_ingest": ("month_ends", 3),
-    "stream_csv_load": ("rejects", 2),
-    "stream_ticker_freshness": ("series", 3),
-    "stream_fetch_failure_rate": ("hours", 3),
-    "stream_question_retrieval": ("questions", 3),
+    "stream_bar_upsert": "prices",
+    "stream_monthly_change": "monthly",
+    "stream_revision_alerts": "alerts",
+    "stream_payload_ingest": "month_ends",
+    "stream_csv_load": "rejects",
+    "stream_ticker_freshness": "series",
+    "stream_fetch_failure_rate": "hours",
+    "stream_question_retrieval": "questions",
 }
 
 
 @pytest.mark.parametrize("name", STOPS)
-def test_a_restart_loses_and_repeats_nothing(spark, tmp_path, out, name):
+def test_a_restart_loses_and_repeats_nothing(spark, tmp_path, out, monkeypatch, name):
+    # Every batch stays a layer of its own, as a small batch does on top of a large table.
+    monkeypatch.setattr(stream_table, "GROWTH", 0)
     folder = write_tables(tmp_path / "in", AwkwardTables(seed=6).build())
-    with stop_before_commit(*STOPS[name]):
+    with stop_before_commit(STOPS[name], nth=3):
         QUERIES[name](spark, folder, out)
     finished_batches = tmp_path / "out" / "progress" / "commits"
     assert len(list(finished_batches.glob("[0-9]*"))) == 1
@@ -74,3 +78,28 @@ def test_the_newest_good_payload_replaces_the_whole_series(spark, deliver, out):
     assert series_after(5, chart_body([("2025-01-31", None)] * 2)) == [(2, 1, 5, 0)]
     assert series_after(3, two_months) == [(3, 1, 5, 0)]
     assert rows_of(read_stored(spark, f"{out}/rejected"), "payload_id", "reason") == [(9, "bad_json")]
+
+
+def test_an_old_file_that_lands_late_only_adds_missing_dates(spark, tmp_path, out):
+    def closes_after(files):
+        trees = watch_trees(spark, write_tree(tmp_path / "the trees", files))
+        return rows_of(CsvLoad(spark, out).catch_up(trees), "ticker", "close", "tree")
+
+    assert closes_after({"new_csv/TSX/^Q.csv": csv_text([("20250228", 2)])}) == [("^Q", 2, "new_csv")]
+    late = {"csv/TSX/^Q.csv": csv_text([("20250131", 1), ("20250228", 9)]), "csv/TSX/B.csv": "junk"}
+    assert closes_after(late) == [("^Q", 1, "csv"), ("^Q", 2, "new_csv")]
+    assert rows_of(CsvLoad(spark, out).rejects.read(), "path") == [("csv/TSX/B.csv",)]
+
+
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, out):
+    table = StreamTable(spark, out, "id bigint, seen int", last_by(["id"], "seen"))
+    table.merge(spark.range(1000).selectExpr("id", "0 AS seen"), batch_id=0)
+    large = VersionedTable(spark, out).partitions()
+    for batch_id in range(1, 9):
+        table.merge(spark.range(2).selectExpr("id", f"{batch_id} AS seen"), batch_id)
+    table.merge(spark.range(2).selectExpr("id", "99 AS seen"), batch_id=8)
+
+    layers = VersionedTable(spark, out).partitions()
+    assert large.items() <= layers.items() and sorted(layers) == ["0", "1000", "1014"]
+    assert rows_of(table.read().groupBy("seen").count()) == [(0, 998), (8, 2)]
+    assert rows_of(table.read(spark.range(1, 3))) == [(1, 8), (2, 0)]
