@@ -96,7 +96,9 @@ OPTIONS = {
     "--rules": _optional("rule_id and text, as Parquet or table:NAME; default: a starter set"),
     "--index": _required("the folder of the rule index"),
     "--questions": _required("question_id and question, as Parquet or table:NAME"),
-    "--embedder": _optional("an Embedder; default: an offline one", CODE_POINT_EMBEDDER, **_PLUG_IN),
+    "--embedder": _optional(
+        "an Embedder; default: an offline one", CODE_POINT_EMBEDDER, **_PLUG_IN
+    ),
     "--chat": _required("a chat model, or a function from prompt to reply", **_PLUG_IN),
     "--input": _required("where Parquet files land; for csv-load, the folder of both CSV trees"),
     "--interval": _optional("keep running, with a batch per e.g. '1 minute'; default: catch up"),
@@ -145,7 +147,8 @@ class Inputs:
         return open_price_table(self.spark, self.args.prices, self.args.start_from)
 
     def rules(self) -> DataFrame:
-        return read_any(self.spark, self.args.rules) if self.args.rules else starter_rules(self.spark)
+        source = self.args.rules
+        return read_any(self.spark, source) if source else starter_rules(self.spark)
 
     def chat(self) -> ChatModel:
         return self.args.chat if hasattr(self.args.chat, "complete") else LiveChat(self.args.chat)
@@ -159,7 +162,9 @@ class Inputs:
             given = dict(setting.split("=", 1) for setting in self.args.set)
             return {name: parsers.get(types[name], str)(text) for name, text in given.items()}
         except (KeyError, ValueError) as error:
-            raise ArgumentTypeError(f"bad --set ({error}); this query takes {list(types)}") from error
+            raise ArgumentTypeError(
+                f"bad --set ({error}); this query takes {list(types)}"
+            ) from error
 
     def _calls_through(self, end: date) -> dict:
         pacing = {"connections": self.args.connections, "pause": self.args.pause}

@@ -48,7 +48,12 @@ def chart_points(charts: DataFrame, results: DataFrame) -> DataFrame:
     """The (kind, series, x, y) of each chosen chart: one per result row whose y is a number."""
     chosen = charts.where(F.col("kind").isNotNull())
     rows = salted_join(
-        chosen, results, ["statement_id"], "inner", ["question_id"], rows_per_salt=_REQUESTS_PER_SALT
+        chosen,
+        results,
+        ["statement_id"],
+        "inner",
+        ["question_id"],
+        rows_per_salt=_REQUESTS_PER_SALT,
     )
     return _points(rows, "question_id")
 

@@ -28,7 +28,8 @@ _SERIES_DAY = ["ticker", "date", "country"]
 def normalize_lines(cells: DataFrame) -> DataFrame:
     """Read ``date_text`` as ``date`` and the other cells as numbers, so they compare by value."""
     named = cells.withColumnRenamed("date_text", "date")
-    return named.withColumns(typed_bar(F.col, [name for name in BAR_CELLS if name in named.columns]))
+    present = [name for name in BAR_CELLS if name in named.columns]
+    return named.withColumns(typed_bar(F.col, present))
 
 
 def series_presence(new: DataFrame, old: DataFrame) -> DataFrame:

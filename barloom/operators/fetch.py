@@ -49,7 +49,7 @@ class Fetcher:
         The first attempt that doesn't fail is final: ``status`` is ``ok``, or ``too_short`` for
         fewer than two bars, and ``source``, ``reply_id`` and ``bar_count`` describe it. Otherwise
         it is ``failed``, with the last ``error``. ``primary_used`` and ``fallback_used`` count the
-        attempts made; pass rows of the result back, with the next ``round_no``, to go on from there.
+        attempts made; pass rows of the result back, with the next ``round_no``, to go on.
 
         A live source is asked one step at a time, for the tickers that still fail. Sources that
         are free to ask get the whole schedule at once, which saves a job per step.
@@ -85,13 +85,15 @@ class Fetcher:
 
     def _try(self, pending: DataFrame, wave: Sequence[str], round_no: int) -> DataFrame:
         """Stage each ticker's first success in ``wave``, or else its last failure."""
-        attempts = self._union(self._ask(pending, wave, name, round_no) for name in dict.fromkeys(wave))
+        sources = dict.fromkeys(wave)
+        attempts = self._union(self._ask(pending, wave, name, round_no) for name in sources)
         answered = F.col("error").isNull()
         precedence = F.when(answered, F.col("step")).otherwise(2 * len(wave) + 1 - F.col("step"))
-        status = (
-            F.when(~answered, "failed").when(F.col("bar_count") < MIN_BARS, "too_short").otherwise("ok")
-        )
-        reply = {name: F.when(answered, F.col(name)) for name in ("source", "reply_id", "bar_count")}
+        short = F.col("bar_count") < MIN_BARS
+        status = F.when(~answered, "failed").when(short, "too_short").otherwise("ok")
+        reply = {
+            name: F.when(answered, F.col(name)) for name in ("source", "reply_id", "bar_count")
+        }
         decided = earliest(attempts, ["ticker"], precedence).drop("step", "attempt")
         return stage(decided.withColumns({"status": status, **reply}))
 

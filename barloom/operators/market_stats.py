@@ -79,7 +79,9 @@ def approx_ticker_coverage(prices: DataFrame, precision: int = 14) -> DataFrame:
             F.count("*").alias("bars"),
         )
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.array(
+        F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")
+    )
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("country", "period")

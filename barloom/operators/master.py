@@ -60,7 +60,7 @@ def unify_master(
 
     def field(name: str) -> Column:
         by_market = [
-            F.when(F.col("country") == market, F.get("cells", at[name]) if name in at else F.lit(""))
+            F.when(F.col("country") == market, F.get("cells", at[name]) if name in at else "")
             for market, at in layouts.items()
         ]
         return F.coalesce(*by_market).alias(name)
@@ -86,9 +86,10 @@ def wanted_series(master: DataFrame) -> DataFrame:
 def ticker_file_keys(master: DataFrame) -> DataFrame:
     """Each series' file stem, and whether another ticker of its market would share the file."""
     series = master.where(F.col("ticker") != "").select(SERIES).distinct()
+    same_file = Window.partitionBy("file_stem", "country")
     return (
         series.withColumn("file_stem", file_stem("ticker"))
-        .withColumn("tickers_on_stem", F.count("*").over(Window.partitionBy("country", "file_stem")))
+        .withColumn("tickers_on_stem", F.count("*").over(same_file))
         .withColumn("collides", F.col("tickers_on_stem") > 1)
     )
 
@@ -100,7 +101,8 @@ def resolve_symbols(symbols: DataFrame, master: DataFrame) -> DataFrame:
     """
     rows = master.select("ticker", "country", "row_no", "active")
     first = earliest(rows, ["ticker"], market_rank(), "row_no")
-    status = F.when(F.col("active"), "active").when(~F.col("active"), "inactive").otherwise("unknown")
+    active = F.col("active")
+    status = F.when(active, "active").when(~active, "inactive").otherwise("unknown")
     matched = distinct_tickers(symbols).join(first, "ticker", "left")
     return matched.select("ticker", status.alias("status"), "country", "row_no")
 

@@ -55,11 +55,14 @@ class ExactIndex:
         """Add ``neighbours``, the best (id, score) in rank order; empty for a null ``vector``."""
         block, metric = self._block, self._metric
         if block is not None:
-            find = F.arrow_udf(lambda batch: best_matches(batch, block.value, metric, k), _NEIGHBOURS)
+            find = F.arrow_udf(
+                lambda batch: best_matches(batch, block.value, metric, k), _NEIGHBOURS
+            )
             # Marked so that the optimizer doesn't copy the search into filters on its result.
             return rows.withColumn("neighbours", find.asNondeterministic()(vector))
         queries = rows.select(F.col(key).alias("query_id"), vector.alias("vector")).dropna()
-        ranked = F.sort_array(F.collect_list(F.struct("rank", F.struct("id", "score").alias("hit"))))
+        hit = F.struct("id", "score").alias("hit")
+        ranked = F.sort_array(F.collect_list(F.struct("rank", hit)))
         lists = self.search(queries, k).groupBy(F.col("query_id").alias(key))
         found = rows.join(lists.agg(ranked["hit"].alias("neighbours")), key, "left")
         return found.withColumn("neighbours", F.coalesce("neighbours", F.array().cast(_NEIGHBOURS)))

@@ -68,8 +68,8 @@ def with_context(questions: DataFrame, retriever: RuleRetriever) -> DataFrame:
     lines = retriever.rules.select("rule_id", line)
     names = [f"_rule_{rank}" for rank in range(retriever.k)]
     for rank, name in enumerate(names):
-        lookup = lines.toDF("_rule_id", name)
-        found = found.join(lookup, F.get("rule_ids", rank) == F.col("_rule_id"), "left").drop("_rule_id")
+        at_rank = F.get("rule_ids", rank) == F.col("_rule_id")
+        found = found.join(lines.toDF("_rule_id", name), at_rank, "left").drop("_rule_id")
     return found.withColumn("context", F.concat_ws("", F.lit(CONTEXT_HEADING), *names)).drop(*names)
 
 

@@ -64,8 +64,8 @@ def argmax_row(rows: DataFrame, measure: str, date_column: str = "date") -> Data
 def ranking_series(rows: DataFrame, name: str, measure: str, unit: str = "%") -> DataFrame:
     """All rows ranked by falling ``measure``, with the direction and label of a bar chart."""
     values = rows.select(name, F.col(measure).cast("double").alias("value")).dropna(subset="value")
-    ranked = number_rows(values.withColumn("rounded", comparable("value")), [F.desc("rounded"), name])
-    return ranked.select(
+    rounded = values.withColumn("rounded", comparable("value"))
+    return number_rows(rounded, [F.desc("rounded"), name]).select(
         name,
         "position",
         "value",

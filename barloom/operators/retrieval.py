@@ -44,7 +44,10 @@ class RuleRetriever:
 
 
 def approx_rules(
-    questions: DataFrame, rules: DataFrame, k: int = RULES_PER_QUESTION, dimensions: int = DIMENSIONS
+    questions: DataFrame,
+    rules: DataFrame,
+    k: int = RULES_PER_QUESTION,
+    dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """Like ``RuleRetriever.retrieve``, but comparing a question with only part of the corpus."""
     queries = _vectors(questions, "question_id", "query_id", dimensions)

@@ -37,10 +37,10 @@ class Sparse:
     @staticmethod
     def pack(vectors: pa.Array) -> tuple:
         entries = vectors.flatten()
-        terms = np.asarray(entries.field("term"))
+        terms, weights = np.asarray(entries.field("term")), np.asarray(entries.field("weight"))
         rows = np.repeat(np.arange(len(vectors)), np.asarray(vectors.value_lengths()))
         by_term = np.argsort(terms, kind="stable")
-        return len(vectors), terms[by_term], rows[by_term], np.asarray(entries.field("weight"))[by_term]
+        return len(vectors), terms[by_term], rows[by_term], weights[by_term]
 
     @staticmethod
     def score(queries: pa.Array, packed: tuple) -> np.ndarray:

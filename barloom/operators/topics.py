@@ -46,4 +46,6 @@ def cluster_questions(
     k_centres = F.broadcast(assigned.groupBy("cluster").agg(centre))
     squares = F.zip_with(vector_to_array("features"), "centre", lambda x, y: (x - y) * (x - y))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(k_centres, "cluster").select("question_id", "cluster", distance.alias("distance"))
+    return assigned.join(k_centres, "cluster").select(
+        "question_id", "cluster", distance.alias("distance")
+    )

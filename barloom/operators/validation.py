@@ -49,7 +49,9 @@ def price_anomalies(bars: DataFrame, min_returns: int = 20, cutoff: float = 6.0)
     )
 
 
-def reconcile_closes(first: DataFrame, second: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def reconcile_closes(
+    first: DataFrame, second: DataFrame, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Per ticker, how often and how far two sources disagree on the days that both have a close.
 
     Each side has one bar per ticker and date.

@@ -18,7 +18,7 @@ from barloom.sources.versioned import VersionedTable, store
 
 
 def report_coverage(master: DataFrame, scan: CsvScan, output: str, run_day: date) -> DataFrame:
-    """Store and return this month's ``coverage``: series wanted, downloaded and fresh per market."""
+    """Store and return the month's ``coverage``: the series wanted, downloaded and fresh."""
     freshness = coverage.series_freshness(scan.tree(NEW_TREE).lines, run_day)
     return store_report(coverage.coverage_summary(master, freshness), f"{output}/coverage", run_day)
 

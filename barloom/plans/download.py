@@ -47,12 +47,8 @@ def download_daily(
     fetcher = Fetcher(source.within(start, run_day - timedelta(days=1)), schedule=[PRIMARY])
     fetched = fetcher.fetch(distinct_tickers(symbols))
     status = F.col("status")
-    statuses = fetched.withColumns(
-        {
-            "country": F.lit(country),
-            "file_stem": file_stem("ticker"),
-            "status": F.when(status == "ok", "saved").when(status == "failed", "error").otherwise(status),
-        }
+    statuses = fetched.replace({"ok": "saved", "failed": "error"}, subset="status").withColumns(
+        {"country": F.lit(country), "file_stem": file_stem("ticker")}
     )
     owner = F.max("ticker").over(Window.partitionBy("file_stem"))
     own_file = series_path(F.col("country"), stem=F.col("file_stem"))
@@ -120,7 +116,7 @@ def newest_accepted(statuses: DataFrame) -> DataFrame:
 
 
 def latest_month_ends(payloads: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The month-end rows of each series' latest accepted payload. Only those bodies are unpacked."""
+    """The month-end rows of each series' latest accepted payload; no other is unpacked."""
     chosen = check_payloads(payloads.join(newest_accepted(statuses), "payload_id", "semi"))
     keys = [*SERIES, "payload_id"]
     sampled = month_end_last_valid(payload_bars(chosen, keys), "position", keys)

@@ -122,7 +122,9 @@ def _fingerprint(ledgers: DataFrame, *settings: str) -> str:
 
 
 def _fail_list_rows(rows: DataFrame, batch: str, appended: bool) -> DataFrame:
-    return rows.select(*FAIL_LIST_COLUMNS, F.lit(appended).alias("appended"), F.lit(batch).alias("batch"))
+    return rows.select(
+        *FAIL_LIST_COLUMNS, F.lit(appended).alias("appended"), F.lit(batch).alias("batch")
+    )
 
 
 def _ledger_path(ledgers: DataFrame) -> Column:
@@ -134,7 +136,9 @@ def _ledger_path(ledgers: DataFrame) -> Column:
 
 def _entries(ledgers: DataFrame) -> DataFrame:
     limit = F.when(F.col("file_name") == DOWNLOAD_LEDGER, DOWNLOAD_ROUNDS).otherwise(OTHER_ROUNDS)
-    described = ledgers.select("ledger_id", _ledger_path(ledgers), limit.alias("round_limit"), "content")
+    described = ledgers.select(
+        "ledger_id", _ledger_path(ledgers), limit.alias("round_limit"), "content"
+    )
     return stage(parse_ledgers(described).drop("entry_no").distinct())
 
 
@@ -151,7 +155,8 @@ def _next_round(before: DataFrame, fetcher: Fetcher, round_no: int) -> DataFrame
 def _with_months(statuses: DataFrame, fetcher: Fetcher) -> DataFrame:
     """Nest each reply's month-end rows, one per calendar month, so that a round is one commit."""
     months = F.collect_list(F.struct("date", *BAR_VALUES)).alias("months")
-    return statuses.join(fetcher.month_ends(statuses).groupBy("ticker").agg(months), "ticker", "left")
+    series = fetcher.month_ends(statuses).groupBy("ticker").agg(months)
+    return statuses.join(series, "ticker", "left")
 
 
 def _outcomes(entries: DataFrame, attempts: DataFrame, *details: Column) -> DataFrame:

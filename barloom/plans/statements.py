@@ -121,7 +121,7 @@ def run_statements(
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that ``run_statements`` stored. A filter on ``statement_id`` reads just its files."""
+    """The rows that ``run_statements`` stored. They are partitioned by ``statement_id``."""
     return spark.read.schema(RESULT_SCHEMA).parquet(folder)
 
 
@@ -134,7 +134,9 @@ def _for_each_statement(replies: DataFrame, handle: Callable[[Row], dict]) -> Da
         rows = [{"statement_id": row.statement_id, **found} for row, found in zip(group, handled)]
         frame = spark.createDataFrame(pa.Table.from_pylist(rows, _OUTCOME))
         outcomes.append(stage(frame) if len(group) == STATEMENTS_PER_GROUP else frame)
-    return reduce(DataFrame.unionByName, outcomes or [spark.createDataFrame(_OUTCOME.empty_table())])
+    return reduce(
+        DataFrame.unionByName, outcomes or [spark.createDataFrame(_OUTCOME.empty_table())]
+    )
 
 
 def _first_line(error: Exception) -> str:

@@ -36,7 +36,9 @@ def slice_series(spark: SparkSession, data_dir: str) -> DataFrame:
             closes, tickers=["ZQV", "00990001.SZ"], month=date(2025, 9, 1)
         ),
         "market_in_year": monthly.slice_series(closes, country=CANADA, year=2024),
-        "month_of_any_year": monthly.slice_series(month_closes, country=UNITED_STATES, month_number=10),
+        "month_of_any_year": monthly.slice_series(
+            month_closes, country=UNITED_STATES, month_number=10
+        ),
     }
     named = (
         rows.select(F.lit(name).alias("slice"), "ticker", "date", F.col("close").cast("double"))
@@ -90,7 +92,7 @@ def top_movers_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 def trusted_top_movers(
     spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, n: int = 10
 ) -> DataFrame:
-    """Each market's top gainers among the series that are active, fresh and passed the comparison."""
+    """Each market's top gainers among the series that are active, fresh and unflagged."""
     new, old = common.snapshots(spark, data_dir)
     trusted = (
         monthly.change_in_month(_prices(spark, data_dir), previous_month_end(run_day))

@@ -25,5 +25,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
     for area in AREAS
     for name, member in vars(area).items()
-    if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
+    if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith(
+        "_"
+    )
 }

@@ -46,7 +46,8 @@ def csv_trees(spark: SparkSession, data_dir: str) -> CsvScan:
 def recorded_fetcher(spark: SparkSession, data_dir: str, mode: str = BOTH) -> Fetcher:
     """A fetcher over the recorded calls to both price services."""
     calls, deliveries, payloads = (
-        load_table(spark, data_dir, name) for name in ("provider_calls", "daily_bars", "chart_payloads")
+        load_table(spark, data_dir, name)
+        for name in ("provider_calls", "daily_bars", "chart_payloads")
     )
     return Fetcher(RecordedBars(calls, deliveries), RecordedCharts(payloads), SCHEDULES[mode])
 

@@ -103,10 +103,13 @@ def monthly_change_view(
 ) -> DataFrame:
     """Publish every ticker's month-over-month change as a view over the price table."""
     output = common.output_folder(spark, output, "catalog")
-    return publish(common.price_table(spark, data_dir, output), database or common.database_for(output))
+    prices = common.price_table(spark, data_dir, output)
+    return publish(prices, database or common.database_for(output))
 
 
-def monthly_change_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def monthly_change_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the fetched bars, refresh the stored monthly changes and list the rows that moved."""
     output = common.output_folder(spark, output, "refresh")
     prices = common.price_table(spark, data_dir, output)

@@ -82,7 +82,7 @@ def qc_summary(spark: SparkSession, data_dir: str, threshold: int = 1) -> DataFr
 def qc_report_write(
     spark: SparkSession, data_dir: str, output: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
-    """Store last month's report, this month's, and a stricter rerun that replaces only the latter."""
+    """Store last month's report, this month's, and a stricter rerun that replaces the latter."""
     output = common.output_folder(spark, output, "quality-report")
     new, old = common.snapshots(spark, data_dir)
     comparison.Comparison.of(new, old, previous_month_end(run_day)).write_report(output)
@@ -190,7 +190,9 @@ def bar_validation(spark: SparkSession, data_dir: str, output: str | None = None
     return failed.select("bar_id", *PRICE_KEY, "reason")
 
 
-def bar_revision_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def bar_revision_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store every version of each daily close, so that past reports can be reproduced."""
     output = common.output_folder(spark, output, "revisions")
     return checks.record_revisions(load_table(spark, data_dir, "daily_bars"), output)

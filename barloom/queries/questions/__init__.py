@@ -33,7 +33,9 @@ JOIN stock_monthly_change m ON m.ticker = d.ticker AND m.month_start_date = trun
 """
 
 
-def embed_texts(spark: SparkSession, data_dir: str, embedder: Embedder = CODE_POINT_EMBEDDER) -> DataFrame:
+def embed_texts(
+    spark: SparkSession, data_dir: str, embedder: Embedder = CODE_POINT_EMBEDDER
+) -> DataFrame:
     """A vector for every question, from an embedding model."""
     embedded = models.embed_texts(_questions(spark, data_dir), "question", embedder)
     return embedded.select("question_id", "embedding")
@@ -55,12 +57,16 @@ def retrieve_top_k(spark: SparkSession, data_dir: str, k: int = RULES_PER_QUESTI
     return RuleRetriever(_rules(spark, data_dir), k).retrieve(_questions(spark, data_dir))
 
 
-def approx_rule_retrieval(spark: SparkSession, data_dir: str, k: int = RULES_PER_QUESTION) -> DataFrame:
+def approx_rule_retrieval(
+    spark: SparkSession, data_dir: str, k: int = RULES_PER_QUESTION
+) -> DataFrame:
     """Near rules for each question, found without comparing it with the whole corpus."""
     return retrieval.approx_rules(_questions(spark, data_dir), _rules(spark, data_dir), k)
 
 
-def lexical_rule_retrieval(spark: SparkSession, data_dir: str, k: int = RULES_PER_QUESTION) -> DataFrame:
+def lexical_rule_retrieval(
+    spark: SparkSession, data_dir: str, k: int = RULES_PER_QUESTION
+) -> DataFrame:
     """The rules most similar to each question by wording, with no embedding service."""
     return retrieval.lexical_rules(_questions(spark, data_dir), _rules(spark, data_dir), k)
 
@@ -72,7 +78,8 @@ def similar_question_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rag_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's retrieved rules as the bulleted text that goes into its prompt."""
-    found = prompts.with_context(_questions(spark, data_dir), RuleRetriever(_rules(spark, data_dir)))
+    retriever = RuleRetriever(_rules(spark, data_dir))
+    found = prompts.with_context(_questions(spark, data_dir), retriever)
     return found.select("question_id", "context")
 
 
@@ -91,7 +98,9 @@ def generate_sql(
     prompt = prompts.question_prompt(F.col("question")).alias("prompt")
     asked = _questions(spark, data_dir).dropna(subset="question").select("question_id", prompt)
     replies = answers.generate_replies(asked, chat or LiveChat(digest_reply), f"{output}/replies")
-    return replies.select("question_id", "completion", F.col("error").isNotNull().alias("failed"), "error")
+    return replies.select(
+        "question_id", "completion", F.col("error").isNotNull().alias("failed"), "error"
+    )
 
 
 def clean_generated_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,12 +126,18 @@ def run_sql(spark: SparkSession, data_dir: str, sql: str = MONTH_END_REPORT) ->
     return SqlSandbox(_prices(spark, data_dir)).query(sql)
 
 
-def answer_questions_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def answer_questions_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Answer every question from its recorded reply: retrieve, prompt, clean, check and run."""
     output = common.output_folder(spark, output, "answers")
     questions = _questions(spark, data_dir)
     answered = answers.answer_questions(
-        questions, _rules(spark, data_dir), RecordedChat(questions), _prices(spark, data_dir), output
+        questions,
+        _rules(spark, data_dir),
+        RecordedChat(questions),
+        _prices(spark, data_dir),
+        output,
     )
     return answered.outcomes.select("question_id", "top_rule_id", "sql_text", "status", "row_count")
 
@@ -153,8 +168,11 @@ def question_charts_job(spark: SparkSession, data_dir: str, output: str | None =
     """The points of the chart for each question that asks for one."""
     output = common.output_folder(spark, output, "charts")
     wanted = language.tag_questions(_questions(spark, data_dir)).where("wants_chart")
-    replies = wanted.select("question_id", "question", "completion", F.lit(None).cast("string").alias("error"))
-    return answers.chart_answers(answers.execute_replies(replies, _prices(spark, data_dir), output), output)
+    replies = wanted.select(
+        "question_id", "question", "completion", F.lit(None).cast("string").alias("error")
+    )
+    answered = answers.execute_replies(replies, _prices(spark, data_dir), output)
+    return answers.chart_answers(answered, output)
 
 
 def chart_series(spark: SparkSession, data_dir: str, year: int = RUN_DAY.year) -> DataFrame:

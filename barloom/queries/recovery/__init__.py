@@ -23,10 +23,13 @@ from barloom.sources.tables import load_table
 
 def failure_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed tickers of each market, read out of text ledgers in any of their layouts."""
-    return parse_ledgers(load_table(spark, data_dir, "failure_ledgers").select("ledger_id", "content"))
+    ledgers = load_table(spark, data_dir, "failure_ledgers")
+    return parse_ledgers(ledgers.select("ledger_id", "content"))
 
 
-def failure_ledger_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def failure_ledger_write(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the ledger of tickers whose latest fetch failed; its lines, numbered by section."""
     output = common.output_folder(spark, output, "ledger")
     failing = stage(failures.currently_failing(load_table(spark, data_dir, "provider_calls")))
@@ -49,12 +52,15 @@ def retry_failed_job(
 def retry_progress(spark: SparkSession, data_dir: str, mode: str = FALLBACK) -> DataFrame:
     """How many failures each retry round recovers per market, to judge whether more would pay."""
     ledgers = load_table(spark, data_dir, "failure_ledgers")
-    return retry.retry_progress(retry.trial_retry(ledgers, common.recorded_fetcher(spark, data_dir, mode)))
+    fetcher = common.recorded_fetcher(spark, data_dir, mode)
+    return retry.retry_progress(retry.trial_retry(ledgers, fetcher))
 
 
 def enrich_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger entry with the two descriptive attributes of its master row."""
-    enriched = master.enrich_failures(failure_log_parse(spark, data_dir), common.master(spark, data_dir))
+    enriched = master.enrich_failures(
+        failure_log_parse(spark, data_dir), common.master(spark, data_dir)
+    )
     return enriched.select("ledger_id", "entry_no", *SERIES, "attr1", "attr2")
 
 

@@ -15,7 +15,9 @@ from barloom.sources.tables import load_table
 _SAMPLE = [*PRICE_KEY, "source_date", "country", *BAR_VALUES]
 
 
-def min_history_gate(spark: SparkSession, data_dir: str, min_bars: int = resample.MIN_BARS) -> DataFrame:
+def min_history_gate(
+    spark: SparkSession, data_dir: str, min_bars: int = resample.MIN_BARS
+) -> DataFrame:
     """The latest delivery of each bar, for the tickers that have enough history to use."""
     bars = resample.latest_deliveries(load_table(spark, data_dir, "daily_bars"))
     return resample.require_history(bars, min_bars)
@@ -46,4 +48,5 @@ def last_trading_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """True monthly bars, with each month's range and total volume."""
-    return resample.monthly_ohlcv(resample.latest_deliveries(load_table(spark, data_dir, "daily_bars")))
+    bars = resample.latest_deliveries(load_table(spark, data_dir, "daily_bars"))
+    return resample.monthly_ohlcv(bars)

@@ -1,4 +1,4 @@
-"""Backfills of the streaming jobs: a whole input table is replayed as a stream of several batches."""
+"""Backfills of the streaming jobs: a whole input table is replayed in several batches."""
 
 from __future__ import annotations
 
@@ -15,22 +15,28 @@ from barloom.streaming.runner import StreamJob
 
 
 def stream_bar_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the price table current from fetched bars with repeats, corrections and late arrivals."""
+    """Keep the price table current from bars with repeats, corrections and late arrivals."""
     output = output_folder(spark, output, "bar-upsert")
     return _backfill(BarUpsert(spark, output, table_path(data_dir, "stock_data")), data_dir)
 
 
-def stream_monthly_change(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_monthly_change(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the month-over-month changes current while daily bars and their corrections arrive."""
     return _backfill(MonthlyChange(spark, output_folder(spark, output, "monthly-change")), data_dir)
 
 
-def stream_revision_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_revision_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Raise an alert when deliveries of the same daily close disagree by a cent or more."""
     return _backfill(RevisionAlerts(spark, output_folder(spark, output, "alerts")), data_dir)
 
 
-def stream_payload_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_payload_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Validate JSON replies as they arrive, keeping each series' latest good month-end rows."""
     return _backfill(PayloadIngest(spark, output_folder(spark, output, "payloads")), data_dir)
 
@@ -40,17 +46,25 @@ def stream_csv_load(spark: SparkSession, data_dir: str, output: str | None = Non
     return _backfill(CsvLoad(spark, output_folder(spark, output, "csv-stream")), data_dir)
 
 
-def stream_ticker_freshness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_ticker_freshness(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Watch which series lag behind their market while bars arrive."""
     return _backfill(SeriesFreshness(spark, output_folder(spark, output, "freshness")), data_dir)
 
 
-def stream_fetch_failure_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_fetch_failure_rate(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Monitor the hourly failure rate of the price source per market."""
-    return _backfill(FetchFailureRate(spark, output_folder(spark, output, "failure-rate")), data_dir)
+    return _backfill(
+        FetchFailureRate(spark, output_folder(spark, output, "failure-rate")), data_dir
+    )
 
 
-def stream_question_retrieval(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_question_retrieval(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Tag arriving questions and attach their nearest rules, ready for the chat model."""
     retriever = RuleRetriever(load_table(spark, data_dir, "rule_docs"))
     job = QuestionRetrieval(spark, output_folder(spark, output, "questions"), retriever)

@@ -43,7 +43,10 @@ def resolve_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_plan(
-    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, endpoint: str = EXAMPLE_CHART_ENDPOINT
+    spark: SparkSession,
+    data_dir: str,
+    run_day: date = RUN_DAY,
+    endpoint: str = EXAMPLE_CHART_ENDPOINT,
 ) -> DataFrame:
     """One chart request per active ticker, for its history through the previous month end."""
     wanted = master.wanted_series(common.master(spark, data_dir))

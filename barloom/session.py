@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Retries and streams repeat the same plans, whose compiled code should stay cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +36,23 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for small data on one machine.
+
+    By default every sort takes a 64 MB page however few rows it has, and the JVM spends most of a
+    short job on growing its heap. Small pages and a fixed young generation avoid that.
+    """
+    small = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-Xmn512m -XX:+UseParallelGC",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(f"local[{cores}]", {**small, **(settings or {})})
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

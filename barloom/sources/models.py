@@ -48,7 +48,7 @@ class ChatModel(Protocol):
 
 @dataclass(frozen=True)
 class LiveChat:
-    """Calls ``reply(prompt)`` on the executors, at most ``connections`` at a time if that is set."""
+    """Calls ``reply(prompt)`` on the executors, at most ``connections`` at a time if set."""
 
     reply: Callable[[str], str]
     connections: int | None = None
@@ -70,8 +70,9 @@ class RecordedChat:
 
     def complete(self, prompts: DataFrame) -> DataFrame:
         """Add ``completion``, and an ``error`` where there is none."""
-        recorded = prompts.join(self.replies.select("question_id", "completion"), "question_id", "left")
-        return recorded.withColumn("error", F.when(F.col("completion").isNull(), "no reply on record"))
+        recorded = self.replies.select("question_id", "completion")
+        error = F.when(F.col("completion").isNull(), "no reply on record")
+        return prompts.join(recorded, "question_id", "left").withColumn("error", error)
 
 
 def hosted_embedder(base_url: str, model: str, dimensions: int, key_variable: str) -> Embedder:
@@ -93,7 +94,8 @@ def hosted_chat(base_url: str, model: str, key_variable: str, connections: int =
     """A chat model behind a ``/chat/completions`` endpoint, asked at temperature 0."""
 
     def reply(prompt: str) -> str:
-        request = {"model": model, "temperature": 0, "messages": [{"role": "user", "content": prompt}]}
+        messages = [{"role": "user", "content": prompt}]
+        request = {"model": model, "temperature": 0, "messages": messages}
         url = f"{base_url.rstrip('/')}/chat/completions"
         return post_json(url, request, os.getenv(key_variable))["choices"][0]["message"]["content"]
 

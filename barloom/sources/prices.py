@@ -60,7 +60,7 @@ class PriceSource(ABC):
 
     @abstractmethod
     def bars(self, replies: DataFrame) -> DataFrame:
-        """The bars of each (``ticker``, ``reply_id``); ``bar_no`` gives their order in the reply."""
+        """The bars of each (``ticker``, ``reply_id``); ``bar_no`` orders them in the reply."""
 
     def _covers(self, day: Column) -> Column:
         return day.between(self.start, self.end) if self.start and self.end else day.isNotNull()
@@ -101,7 +101,8 @@ class RecordedBars(_RecordedSource):
         return with_finite_prices(bars.select(_BAR)).distinct()
 
     def _outcomes(self) -> DataFrame:
-        sizes = self._delivered().groupBy("reply_id").agg(F.count_distinct("bar_no").alias("bar_count"))
+        bar_count = F.count_distinct("bar_no").alias("bar_count")
+        sizes = self._delivered().groupBy("reply_id").agg(bar_count)
         calls = self.calls.select("ticker", F.col("call_id").alias("reply_id"), "error")
         return calls.join(sizes, "reply_id", "left").fillna({"bar_count": 0})
 
@@ -176,7 +177,7 @@ class LiveBars(_LiveSource):
 
 @dataclass
 class LiveCharts(_LiveSource):
-    """Requests JSON charts from ``endpoint`` through ``get(url)``, which returns status and body."""
+    """Requests JSON charts from ``endpoint`` by ``get(url)``, which gives status and body."""
 
     endpoint: str
     get: Callable[[str], tuple[int | None, str | None]] = http_get

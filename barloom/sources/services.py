@@ -41,7 +41,9 @@ def call_per_row(
                 part = batch.slice(start, _REPLIES_PER_BATCH)
                 replies = [paced(value) for value in part[argument].to_pylist()]
                 columns = pa.RecordBatch.from_pylist(replies, reply_schema).columns
-                yield pa.record_batch(part.columns + columns, part.schema.names + reply_schema.names)
+                yield pa.record_batch(
+                    part.columns + columns, part.schema.names + reply_schema.names
+                )
 
     return rows.mapInArrow(answer, StructType(rows.schema.fields + added.fields))
 

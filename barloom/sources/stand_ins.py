@@ -37,7 +37,9 @@ def _code_point_histograms(texts: list[str]) -> np.ndarray:
 
 
 # Counts a text's code points by their remainder modulo 32, scaled to length 1.
-CODE_POINT_EMBEDDER = Embedder("code-points-32", DIMENSIONS, _code_point_histograms, batch_size=2048)
+CODE_POINT_EMBEDDER = Embedder(
+    "code-points-32", DIMENSIONS, _code_point_histograms, batch_size=2048
+)
 
 
 def digest_reply(prompt: str) -> str:

@@ -94,7 +94,9 @@ class VersionedTable:
         if not self.exists():
             folders = {partition: filesystem.qualify(self.spark, start_from)} if start_from else {}
             columns = StructType.fromDDL(schema).jsonValue()
-            self._commit(_Version(), schema=columns, partition_by=self.partition_by, folders=folders)
+            self._commit(
+                _Version(), schema=columns, partition_by=self.partition_by, folders=folders
+            )
         return self
 
     def write(
@@ -213,7 +215,8 @@ class VersionedTable:
         """The newest version's number. The history is listed once; later calls only look ahead."""
         if not self._seen:
             names = filesystem.list_names(self.spark, f"{self.path}/versions")
-            self._seen = max((int(name[:10]) for name in names if name.endswith(".json")), default=0)
+            pointers = [name for name in names if name.endswith(".json")]
+            self._seen = int(pointers[-1].removesuffix(".json")) if pointers else 0
         number = self._seen
         while filesystem.exists(self.spark, self._pointer(number + 1)):
             number += 1

@@ -66,7 +66,9 @@ class MonthlyChange(StreamJob):
         self.closes.merge(batch, batch_id)
         days = self.closes.read(batch.select(MONTH_KEY))
         closing = earliest(days, MONTH_KEY, F.isnull("close"), F.desc("date"))
-        touched = closing.withColumns({"monthly_close": F.col("close"), "batch_id": F.lit(batch_id)})
+        touched = closing.withColumns(
+            {"monthly_close": F.col("close"), "batch_id": F.lit(batch_id)}
+        )
         columns = [*MONTH_KEY, "country", "monthly_close", "batch_id"]
         stored = self.monthly.read(batch.select("ticker")).select(columns)
         months = latest(stored.unionByName(touched.select(columns)), MONTH_KEY, "batch_id")

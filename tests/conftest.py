@@ -3,22 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from barloom.session import build_session
+from barloom.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        },
-    )
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = local_session(8, {"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("OFF")
     return session
 

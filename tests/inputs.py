@@ -1,4 +1,4 @@
-"""Small, awkward inputs. All tickers, prices, replies and corrupted files are made up for the tests."""
+"""Small, awkward inputs. All prices, replies and corrupted files are made up for the tests."""
 
 from __future__ import annotations
 
@@ -22,7 +22,9 @@ day = date.fromisoformat
 
 
 def bar(bar_id: int, ticker: str, on: str, close, call_id: int = 1, **more) -> dict:
-    values = {"bar_id": bar_id, "call_id": call_id, "ticker": ticker, "date": day(on), "close": close}
+    values = {
+        "bar_id": bar_id, "call_id": call_id, "ticker": ticker, "date": day(on), "close": close
+    }
     return {"country": CANADA, "fetched_at": NOON + timedelta(minutes=bar_id), **values, **more}
 
 
@@ -48,7 +50,9 @@ def payload(payload_id: int, ticker: str, body, status=200, country: str = CANAD
 
 
 def csv_text(closes: list[tuple[str, object]]) -> str:
-    return "".join(f"{line}\n" for line in [HEADER, *(f"{on},1,2,0.5,{c},{c},7" for on, c in closes)])
+    return "".join(
+        f"{line}\n" for line in [HEADER, *(f"{on},1,2,0.5,{c},{c},7" for on, c in closes)]
+    )
 
 
 def write_tree(root: Path, files: dict[str, str | bytes]) -> str:
@@ -75,12 +79,18 @@ def write_tables(folder: Path, tables: dict[str, list]) -> str:
 class AwkwardTables:
     """Random tables drawn from few keys and many bad values, so that collisions and ties abound."""
 
-    TICKERS = ("A.B", "A_B", "a.b", " A", "^Q", "007", "_U", ".D", "x/y", "股", "", "ZQV", "00990001.SZ")
+    TICKERS = (
+        "A.B", "A_B", "a.b", " A", "^Q", "007", "_U", ".D", "x/y", "股", "", "ZQV", "00990001.SZ"
+    )
     COUNTRIES = (CANADA, CANADA, CHINA, UNITED_STATES, "Elsewhere")
     DAYS = ("2023-12-31", "2024-02-29", "2024-10-03", "2025-01-15", "2025-09-12", "2025-09-30")
     LAST_DAYS = ("2025-10-30", "2025-10-31", "2025-10-31", "2025-10-31", "2025-11-20")
-    PRICES = (1.0, 1.01, 10.0, 10.0, 10.0, 10.01, 2.0000005, 0.0, -3.0, None, math.nan, math.inf, 1e15)
-    CELLS = ("10", "10.00", "1e1", " 10 ", "10.005", "+10.5", ".5", "-0", "", "nan", "1e999", "1d", "0x1")
+    PRICES = (
+        1.0, 1.01, 10.0, 10.0, 10.0, 10.01, 2.0000005, 0.0, -3.0, None, math.nan, math.inf, 1e15
+    )
+    CELLS = (
+        "10", "10.00", "1e1", " 10 ", "10.005", "+10.5", ".5", "-0", "", "nan", "1e999", "1d", "0x1"
+    )
     REPLIES = (
         None,
         "",
@@ -89,7 +99,9 @@ class AwkwardTables:
         "DROP TABLE stock_data",
         "SELECT nothing FROM stock_data",
     )
-    TEXTS = (None, "", "x", "画出 'A.B' 的图表", "TOP '^Q' 前十 'ok' 📈📈", "**Top** ten\n{0} %s ***", "top TEN")
+    TEXTS = (
+        None, "", "x", "画出 'A.B' 的图表", "TOP '^Q' 前十 'ok' 📈📈", "**Top** ten\n{0} %s ***", "top TEN"
+    )
 
     def __init__(self, seed: int):
         self.random = random.Random(seed)
@@ -127,7 +139,9 @@ class AwkwardTables:
         for call_id in range(70):
             ticker, country = self.pick(self.TICKERS), self.pick(self.COUNTRIES)
             for on in self._several((*self.DAYS, *self.LAST_DAYS, "1969-12-31"), 9):
-                values = {name: self.pick(self.PRICES) for name in ("open", "high", "low", "adj_close")}
+                values = {
+                    name: self.pick(self.PRICES) for name in ("open", "high", "low", "adj_close")
+                }
                 values.update(country=country, volume=self.pick((5, 0, -1, None)))
                 bars.append(bar(len(bars), ticker, on, self.pick(self.PRICES), call_id, **values))
         return bars + self.random.sample(bars, 40)
@@ -141,7 +155,9 @@ class AwkwardTables:
 
         statuses = (200, 200, 200, 200, 404, None)
         return [
-            payload(n, self.pick(self.TICKERS), body(), self.pick(statuses), self.pick(self.COUNTRIES))
+            payload(
+                n, self.pick(self.TICKERS), body(), self.pick(statuses), self.pick(self.COUNTRIES)
+            )
             for n in range(120)
         ]
 
@@ -163,13 +179,21 @@ class AwkwardTables:
                 lines = [header, *(self._csv_line(header) for _ in range(self.random.randrange(7)))]
                 text = self.pick(("\n", "\r\n", "\n\n")).join(lines) + self.pick(("", "\n"))
                 path = f"{tree}/{self.pick(self.COUNTRIES)}/{self.pick(self.TICKERS)}.csv"
-                files[path] = text.encode(self.pick(("utf-8", "utf-8", "utf-8-sig", "gbk", "utf-16")))
+                files[path] = text.encode(
+                    self.pick(("utf-8", "utf-8", "utf-8-sig", "gbk", "utf-16"))
+                )
         return [(path, NOON, content) for path, content in files.items()]
 
     def snapshot_rows(self):
         cells = (*self.CELLS, None)
         return [
-            (self.pick(self.TICKERS), self.pick(self.COUNTRIES), snapshot, line_no, self._day_text())
+            (
+                self.pick(self.TICKERS),
+                self.pick(self.COUNTRIES),
+                snapshot,
+                line_no,
+                self._day_text(),
+            )
             + (self.pick(("1", "1.0", "2")), "2", None, self.pick(cells), "1", self.pick(cells))
             for line_no in range(400)
             for snapshot in [self.pick(("old", "old", "new", "new", "other"))]
@@ -182,18 +206,29 @@ class AwkwardTables:
 
         def section():
             heading = self.pick(MARKETS) + self.pick(labels) + self.pick(counts)
-            return "\n".join([heading, *(t + self.pick(endings) for t in self._several(self.TICKERS, 5))])
+            return "\n".join(
+                [heading, *(t + self.pick(endings) for t in self._several(self.TICKERS, 5))]
+            )
 
         names = ("failed.txt", "QC_failed.txt", "../odd", "")
         return [
-            (n, self.pick(names), day(self.pick(self.DAYS)), "\n".join(section() for _ in range(n % 5)))
+            (
+                n,
+                self.pick(names),
+                day(self.pick(self.DAYS)),
+                "\n".join(section() for _ in range(n % 5)),
+            )
             for n in range(30)
         ]
 
     def faillist_history(self):
-        days = (20241105, 20241231, 20250101, 20250215, 20250230, 20250401, 20250501, 20250601, 5, None)
+        days = (
+            20241105, 20241231, 20250101, 20250215, 20250230, 20250401, 20250501, 20250601, 5, None
+        )
         tickers = (*self.TICKERS[:5], None)
-        return [(self.pick(tickers), self.pick(MARKETS), "a", None, self.pick(days)) for _ in range(200)]
+        return [
+            (self.pick(tickers), self.pick(MARKETS), "a", None, self.pick(days)) for _ in range(200)
+        ]
 
     def rule_docs(self):
         return [(n, self.pick(self.TEXTS), self.pick(self.vectors)) for n in range(-5, 35)]
@@ -211,8 +246,13 @@ class AwkwardTables:
     def _day_text(self) -> str:
         on = self.pick((*self.DAYS[3:], *self.LAST_DAYS))
         spellings = (on, on, on, f"{on} 00:00:00+08:00", on.replace("-", ""))
-        return self.pick((*spellings, self.pick((f" {on}", f"{on}T00", "2025-02-30", "2025-1-5", ""))))
+        return self.pick(
+            (*spellings, self.pick((f" {on}", f"{on}T00", "2025-02-30", "2025-1-5", "")))
+        )
 
     def _csv_line(self, header: str) -> str:
-        cells = [self._day_text() if name == "Date" else self.pick(self.CELLS) for name in header.split(",")]
+        cells = [
+            self._day_text() if name == "Date" else self.pick(self.CELLS)
+            for name in header.split(",")
+        ]
         return ",".join(cells) + self.pick(("", "", "", "", ",extra"))

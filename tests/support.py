@@ -112,7 +112,7 @@ def stop_before_commit(table_name: str, nth: int = 1):
 
 
 def call_log(path: Path) -> tuple[Callable[[str], int], Callable[[], Counter]]:
-    """A function with which tasks note a call and learn its number, and one that counts them all."""
+    """A function by which tasks note a call and learn its number, and one that counts them."""
     path.touch()
 
     def calls() -> Counter:

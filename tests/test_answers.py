@@ -4,7 +4,6 @@ import hashlib
 import io
 import json
 import urllib.request
-from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -39,14 +38,18 @@ def prices(spark):
 
 def execute(spark, prices, out, *asked):
     schema = "question_id bigint, question string, completion string, error string"
-    return execute_replies(frame(spark, schema, [(at, *row) for at, row in enumerate(asked)]), prices, out)
+    return execute_replies(
+        frame(spark, schema, [(at, *row) for at, row in enumerate(asked)]), prices, out
+    )
 
 
 def counting_embedder(note, name="made-up"):
     def embed(texts):
         if "poison" in texts:
             raise ValueError("cannot embed this")
-        return [[note(text) * 0.0 + len(text), 1.0] for text in texts]
+        for text in texts:
+            note(text)
+        return [[len(text), 1.0] for text in texts]
 
     return Embedder(name, 2, embed)
 
@@ -56,7 +59,9 @@ def test_a_prompt_holds_schemas_context_and_question_verbatim(spark):
     rules = frame(spark, "rule_docs", [(2, "a\n{0} 100%", vector), (1, "***b** %s", vector)])
     question = "what's {context} %d?"
     questions = frame(spark, "user_questions", [(1, NOON, question, vector), (2, NOON, "", None)])
-    built = rows_of(with_prompt(questions, RuleRetriever(rules)), "question_id", "context", "prompt")
+    built = rows_of(
+        with_prompt(questions, RuleRetriever(rules)), "question_id", "context", "prompt"
+    )
 
     (_, context, prompt), unasked = built
     assert context == f"{CONTEXT_HEADING}\n- RAG Rule: *b %s\n- RAG Rule: a\n{{0}} 100%"
@@ -68,8 +73,12 @@ def test_a_prompt_holds_schemas_context_and_question_verbatim(spark):
 
 def test_a_model_failure_is_a_value(spark, tmp_path):
     texts = ["📈" * 1979, "📈" * 1980, "", None]
-    folder = write_tables(tmp_path, {"user_questions": [(at, NOON, text) for at, text in enumerate(texts)]})
-    digests = [hashlib.sha256(f"Question: {text}\nSQL Query:".encode()).hexdigest() for text in texts]
+    folder = write_tables(
+        tmp_path, {"user_questions": [(at, NOON, text) for at, text in enumerate(texts)]}
+    )
+    digests = [
+        hashlib.sha256(f"Question: {text}\nSQL Query:".encode()).hexdigest() for text in texts
+    ]
     assert rows_of(queries.generate_sql(spark, folder)) == [
         (0, f"SELECT '{digests[0]}'", False, None),
         (1, None, True, "ValueError: the prompt is longer than 2000 characters"),
@@ -103,7 +112,9 @@ def test_an_unreadable_index_is_rebuilt(spark, out, damaged):
 def test_a_failed_embedding_is_reported_and_the_rest_is_kept(spark, tmp_path, out):
     note, calls = call_log(tmp_path / "calls")
     with pytest.raises(RuntimeError, match="cannot embed this"):
-        build_rule_index(frame(spark, RULES, [(1, "a"), (2, "poison")]), counting_embedder(note), out)
+        build_rule_index(
+            frame(spark, RULES, [(1, "a"), (2, "poison")]), counting_embedder(note), out
+        )
     build_rule_index(frame(spark, RULES, [(1, "a")]), counting_embedder(note), out)
     assert calls() == {"a": 1}
 
@@ -145,7 +156,9 @@ def test_a_later_run_asks_only_about_questions_without_a_reply(spark, prices, tm
         return answers.outcomes.orderBy("question_id").collect()
 
     steady, flaky, unembedded, blank = ask("steady", "flaky", "poison", None)
-    assert (steady.row_count, flaky.error, blank.status) == (4, "TimeoutError: no answer", "no_reply")
+    assert (steady.row_count, flaky.error, blank.status) == (
+        4, "TimeoutError: no answer", "no_reply"
+    )
     assert steady.top_rule_id and unembedded.embedding_error and unembedded.status == "rows"
     assert [row.status for row in ask("steady", "flaky", "reworded")] == ["rows"] * 3
     assert calls() == {"steady": 1, "flaky": 2, "poison": 1, "reworded": 1}
@@ -189,7 +202,9 @@ def test_recorded_statements_end_as_they_do_in_another_engine(spark, data_dir):
         if sql is None:
             return "no_reply", None
         try:
-            [(rows,)] = connection.sql(f"SELECT count(*) FROM ({sql.removesuffix(';')}\n)").fetchall()
+            [(rows,)] = connection.sql(
+                f"SELECT count(*) FROM ({sql.removesuffix(';')}\n)"
+            ).fetchall()
         except (duckdb.ParserException, duckdb.CatalogException):
             return "refused", None
         except duckdb.BinderException:
@@ -198,10 +213,14 @@ def test_recorded_statements_end_as_they_do_in_another_engine(spark, data_dir):
 
     answers = queries.answer_questions_job(spark, data_dir).collect()
     expected = {sql: outcome(sql) for sql in {row.sql_text for row in answers}}
-    assert [(row.status, row.row_count) for row in answers] == [expected[row.sql_text] for row in answers]
-    assert len(Counter(row.status for row in answers)) == 5
+    assert [(row.status, row.row_count) for row in answers] == [
+        expected[row.sql_text] for row in answers
+    ]
+    assert len({row.status for row in answers}) == 5
 
-    allowed = {row.question_id: row.status != "refused" for row in answers if row.sql_text is not None}
+    allowed = {
+        row.question_id: row.status != "refused" for row in answers if row.sql_text is not None
+    }
     assert dict(queries.sql_guard(spark, data_dir).collect()) == allowed
     hits = connection.sql(expected_sql("retrieve_top_k")).fetchall()
     top_rules = {question: rule for question, rank, rule, _ in hits if rank == 1}
@@ -212,7 +231,9 @@ def test_hosted_models_speak_the_usual_json(monkeypatch):
     sent = []
 
     def urlopen(request, timeout):
-        sent.append((request.full_url, request.get_header("Authorization"), json.loads(request.data)))
+        sent.append(
+            (request.full_url, request.get_header("Authorization"), json.loads(request.data))
+        )
         vectors = [{"index": 1, "embedding": [2.0]}, {"index": 0, "embedding": [1.0]}]
         reply = {"data": vectors, "choices": [{"message": {"content": "SELECT 1"}}]}
         return io.BytesIO(json.dumps(reply).encode())
@@ -222,5 +243,7 @@ def test_hosted_models_speak_the_usual_json(monkeypatch):
     base = "https://models.invalid/v1"
     assert hosted_embedder(base, "small", 1, "MODEL_KEY").embed(["a", "b"]) == [[1.0], [2.0]]
     assert hosted_chat(base, "large", "MODEL_KEY").reply("why?") == "SELECT 1"
-    assert sent[0] == (f"{base}/embeddings", "Bearer made-up", {"model": "small", "input": ["a", "b"]})
+    assert sent[0] == (
+        f"{base}/embeddings", "Bearer made-up", {"model": "small", "input": ["a", "b"]}
+    )
     assert sent[1][0] == f"{base}/chat/completions" and sent[1][2]["temperature"] == 0

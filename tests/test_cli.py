@@ -17,6 +17,7 @@ SOURCE = f"--history services:history --pause 0 --connections 2 {DAY}"
 TICKERS = "--tickers @/tickers.csv --ticker-column Symbol --market TSX"
 MASTER = "--master sheets:@/sheets"
 TREES = "--old @/old --new @/new"
+RISERS = "SELECT ticker, monthly_change_pct FROM stock_monthly_change WHERE monthly_change_pct > 0"
 
 
 @pytest.fixture
@@ -29,7 +30,7 @@ def run(spark, tmp_path, monkeypatch):
         return pd.DataFrame({"Date": ["2025-09-30", "2025-10-31"], "Close": [10.0, 12.0]})
 
     def chat(prompt):
-        return "SELECT ticker, monthly_change_pct FROM stock_monthly_change WHERE monthly_change_pct > 0"
+        return RISERS
 
     monkeypatch.setitem(sys.modules, "services", SimpleNamespace(history=history, chat=chat))
     sheet = "No,Symbol,Name,currently use\n"
@@ -66,7 +67,9 @@ def test_downloading_and_following_up_on_failures(run, tmp_path):
 
 def test_checking_loading_and_asking(run, tmp_path):
     write_tree(tmp_path / "new", {"TSX/007.csv": csv_text([("2025-09-30", 8), ("2025-10-31", 12)])})
-    assert rows_of(run(f"read {TREES} --manifest"), "tree", "good_rows") == [("csv", 2), ("new_csv", 2)]
+    assert rows_of(run(f"read {TREES} --manifest"), "tree", "good_rows") == [
+        ("csv", 2), ("new_csv", 2)
+    ]
     assert rows_of(run(f"diff {TREES} {DAY} --ticker 007"), "old_close", "new_close") == [(11, 8)]
     assert rows_of(run(f"compare {TREES} {DAY} --output @/qc"), "flagged")[-1] == (1,)
     assert rows_of(run("show @/qc/series"), "ticker", "verdict") == [("007", "flagged")]
@@ -78,14 +81,18 @@ def test_checking_loading_and_asking(run, tmp_path):
 
     assert rows_of(run(f"load {TREES} --prices @/prices --output @/load")) == [(2, 4)]
     assert run("view --prices @/prices --database from_command_line").count() == 3
-    assert rows_of(run("sql 'SELECT max(close) AS top FROM stock_data' --prices @/prices")) == [(12,)]
+    highest = run("sql 'SELECT max(close) AS top FROM stock_data' --prices @/prices")
+    assert rows_of(highest) == [(12,)]
     run("index --index @/index")
-    answer = run("ask 'Who rose?' --prices @/prices --index @/index --chat services:chat --output @/ask")
+    answer = run(
+        "ask 'Who rose?' --prices @/prices --index @/index --chat services:chat --output @/ask"
+    )
     assert rows_of(answer) == [("007", "50.0")]
 
 
 def test_the_monthly_cycle_over_folders(spark, run, tmp_path):
-    frame(spark, "question_id bigint, question string", [(1, "Who rose?")]).write.parquet(f"{tmp_path}/q")
+    questions = frame(spark, "question_id bigint, question string", [(1, "Who rose?")])
+    questions.write.parquet(f"{tmp_path}/q")
     stages = run(
         f"monthly {TICKERS} {SOURCE} {TREES} {MASTER} --prices @/prices --database monthly_cycle "
         "--questions @/q --chat services:chat --output @/run"
@@ -97,7 +104,7 @@ def test_named_queries_and_streams(run, small_data_dir, tmp_path, capsys):
     main(["list"])
     assert "top_movers" in capsys.readouterr().out
     top = run(f"query top_movers --data {small_data_dir} --set n=2 --set month=2025-09-01")
-    assert [(rank, month.month) for rank, month in rows_of(top, "rank", "month_start_date")] == [(1, 9), (2, 9)]
+    assert rows_of(top.selectExpr("rank", "month(month_start_date)")) == [(1, 9), (2, 9)]
 
     payloads = table_path(small_data_dir, "chart_payloads")
     ingested = run(f"ingest --payloads {payloads} --new @/new --output @/ingest")

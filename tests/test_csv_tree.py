@@ -37,12 +37,16 @@ def files(spark, tmp_path):
 
 def test_the_manifest_of_a_folder_lists_every_file(files):
     manifest = scan_csv(files).manifest().drop("tree", "country", "ticker")
-    assert rows_of(manifest) == sorted((f"new_csv/{name}", *file[1:]) for name, file in FILES.items())
+    assert rows_of(manifest) == sorted(
+        (f"new_csv/{name}", *file[1:]) for name, file in FILES.items()
+    )
 
 
 def test_stems_and_text_come_back_exactly(files):
     assert rows_of(scan_csv(files).bars(), "ticker") == [("007",), ("^Q X%5E",), ("_HIDDEN",)]
-    assert rows_of(decode_files(files).where("encoding = 'gbk'"), "text") == [("名称,Date\n股票,2025-01-31\n",)]
+    assert rows_of(decode_files(files).where("encoding = 'gbk'"), "text") == [
+        ("名称,Date\n股票,2025-01-31\n",)
+    ]
 
 
 def test_columns_are_bound_by_each_files_own_header(spark):
@@ -64,8 +68,12 @@ def test_columns_are_bound_by_each_files_own_header(spark):
 
 def test_a_write_replaces_only_the_series_that_it_brings(spark, out):
     january, february = day("2025-01-31"), day("2025-02-28")
-    write_series(frame(spark, BARS, [("TSX", "A.TO", january, 1.0), ("TSX", "B", january, 2.0)]), out)
-    write_series(frame(spark, BARS, [("TSX", "B", february, None), ("TSX", "B", january, 3.5)]), out)
+    write_series(
+        frame(spark, BARS, [("TSX", "A.TO", january, 1.0), ("TSX", "B", january, 2.0)]), out
+    )
+    write_series(
+        frame(spark, BARS, [("TSX", "B", february, None), ("TSX", "B", january, 3.5)]), out
+    )
     assert read_tree(out) == {
         "TSX/A.TO.csv": "Date,Close\n2025-01-31,1.0\n",
         "TSX/B.csv": "Date,Close\n2025-01-31,3.5\n2025-02-28,\n",

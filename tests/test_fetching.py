@@ -20,7 +20,7 @@ from tests.support import call_log, frame, rows_of, stop_before_commit
 PERIOD = {"start": date(2020, 1, 1), "end": date(2025, 10, 31), "connections": 2}
 CLOSES = [("2025-01-30", 10.0), ("2025-03-03", 12.0)]
 
-# What each ticker's attempts at the primary and the fallback source give: bars, or a failure (None).
+# What each ticker's attempts at the primary and the fallback source give: bars, or None to fail.
 SCRIPT = {
     "FIRST": ([2], []),
     "SHORT": ([1, 2], [2]),
@@ -79,7 +79,8 @@ def test_live_sources_are_called_only_as_needed_and_agree_with_a_recording(spark
             ("THIRD", "ok", "primary", 3, 2),
             ("^ABSENT", "failed", None, 3, 3),
         ]
-        assert rows_of(fetcher.month_ends(statuses).where("ticker < 'T'"), "ticker", "date", "close") == [
+        sampled = fetcher.month_ends(statuses).where("ticker IN ('FIRST', 'SPARE')")
+        assert rows_of(sampled, "ticker", "date", "close") == [
             ("FIRST", day("2025-01-31"), 10.0),
             ("FIRST", day("2025-02-28"), 10.0),
             ("SPARE", day("2025-01-31"), 10.0),
@@ -92,7 +93,9 @@ def test_live_sources_are_called_only_as_needed_and_agree_with_a_recording(spark
 def test_a_later_round_goes_on_with_the_next_attempts(spark):
     fetcher = Fetcher(*recorded_sources(spark))
     second = fetcher.fetch(fetcher.fetch(tickers(spark, "SHORT", "NEVER")), round_no=2)
-    assert rows_of(second, "ticker", "status", "primary_used") == [("NEVER", "ok", 4), ("SHORT", "ok", 2)]
+    assert rows_of(second, "ticker", "status", "primary_used") == [
+        ("NEVER", "ok", 4), ("SHORT", "ok", 2)
+    ]
 
 
 def test_a_schedule_needs_its_sources(spark):
@@ -145,9 +148,13 @@ def test_only_symbols_whose_first_master_row_is_active_are_fetched(spark, out):
 
 def test_a_bad_payload_is_set_aside_and_displaces_nothing(spark, out):
     unordered = chart_body([("2025-01-30", 2.0), ("2025-01-05", 3.0), ("2025-01-31", None)])
-    payloads = [payload(1, "A", chart_body(CLOSES)), payload(2, "A", unordered), payload(3, "A", "{")]
+    payloads = [
+        payload(1, "A", chart_body(CLOSES)), payload(2, "A", unordered), payload(3, "A", "{")
+    ]
     download.ingest_payloads(frame(spark, "chart_payloads", payloads), f"{out}/tree", out)
-    assert read_tree(f"{out}/tree") == {"TSX/A.csv": f"{HEADER}\n2025-01-31,3.0,3.0,3.0,3.0,3.0,7\n"}
+    assert read_tree(f"{out}/tree") == {
+        "TSX/A.csv": f"{HEADER}\n2025-01-31,3.0,3.0,3.0,3.0,3.0,7\n"
+    }
     assert rows_of(read_stored(spark, f"{out}/rejected"), "body", "reason") == [("{", "bad_json")]
 
 
@@ -190,7 +197,9 @@ def test_other_ledgers_are_not_mistaken_for_a_restart(spark, out):
 
 def test_the_fail_list_takes_each_set_of_ledgers_once(spark, out):
     cells = [["", "A", "first"], ["", "A", "second", "", "", "x"]]
-    master = unify_master(frame(spark, "symbol_master", [(n, "TSX", None, c) for n, c in enumerate(cells)]))
+    master = unify_master(
+        frame(spark, "symbol_master", [(n, "TSX", None, c) for n, c in enumerate(cells)])
+    )
     history = frame(spark, "faillist_history", [(None, "TSX", None, None, None)] * 2)
 
     def append(text):

@@ -31,7 +31,9 @@ def test_a_day_ignores_time_and_offset_and_rejects_other_spellings(spark):
 
 def test_a_number_is_finite_ascii_decimal(spark):
     readable = {"10": 10.0, " 10.00 ": 10.0, "+1e1": 10.0, ".5": 0.5, "5.": 5.0, "-1E-2": -0.01}
-    unreadable = ["", "nan", "Infinity", "1e999", "1d", "0x1p3", "1,5", "\t1", "1\n", "٣", ".", None]
+    unreadable = [
+        "", "nan", "Infinity", "1e999", "1d", "0x1p3", "1,5", "\t1", "1\n", "٣", ".", None
+    ]
     check(spark, cells.cell_number, readable | dict.fromkeys(unreadable))
 
 
@@ -60,7 +62,9 @@ def test_percent_encoding(spark):
     check(spark, names.percent_encode, cases)
 
 
-NAME_PARTS = st.sampled_from(["%", "2F", "25", "00", "2E", "-", "+", "/", ".", "\0", "A" * 59, "📈" * 30])
+NAME_PARTS = st.sampled_from(
+    ["%", "2F", "25", "00", "2E", "-", "+", "/", ".", "\0", "A" * 59, "📈" * 30]
+)
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -68,7 +72,8 @@ NAME_PARTS = st.sampled_from(["%", "2F", "25", "00", "2E", "-", "+", "/", ".", "
 def test_any_name_makes_legal_path_segments_and_comes_back(spark, given_names):
     escaped = apply(spark, names.escape_file_name, given_names)
     for segment in (segment for name in escaped for segment in name.split("/")):
-        assert segment not in ("", ".", "..") and "\0" not in segment and len(segment.encode()) <= 251
+        assert segment not in ("", ".", "..") and "\0" not in segment
+        assert len(segment.encode()) <= 251
     assert apply(spark, names.unescape_file_name, escaped) == given_names
 
 

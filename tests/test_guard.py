@@ -16,7 +16,7 @@ ALLOWED = [
     "WITH a AS (SELECT * FROM stock_data), B AS (SELECT * FROM A) SELECT (SELECT 1 FROM b) FROM a",
     "WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 3) SELECT * FROM n",
     "(SELECT ticker FROM stock_data) EXCEPT (SELECT ticker FROM stock_monthly_change)",
-    "SELECT avg(close) OVER w, (SELECT 1 FROM stock_data) FROM stock_data WINDOW w AS (ORDER BY date)",
+    "SELECT rank() OVER w, (SELECT 1 FROM stock_data) FROM stock_data WINDOW w AS (ORDER BY date)",
     "SELECT * FROM range(3) JOIN VALUES (1) v(id) USING (id)",
     "TABLE stock_data",
 ]

@@ -72,8 +72,11 @@ def test_latest_keeps_null_values_and_ranks_a_null_order_last(spark):
 
 def test_positions_and_medians_span_partitions(spark):
     draw = random.Random(0)
-    groups = {size: [float(draw.randrange(40)) for _ in range(size)] for size in (1, 2, 3, 500, 501)}
-    rows = [(key, value) for key, values in groups.items() for value in values] + [(2, None), (9, None)]
+    groups = {
+        size: [float(draw.randrange(40)) for _ in range(size)] for size in (1, 2, 3, 500, 501)
+    }
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    rows += [(2, None), (9, None)]
     with settings(spark, MANY_PARTITIONS):
         numbered = keyed.number_rows(frame(spark, "key int, value double", rows), ["key", "value"])
     assert len(numbered.inputFiles()) > 1

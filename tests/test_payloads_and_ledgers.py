@@ -62,7 +62,9 @@ def test_bars_are_dated_in_utc_and_keep_their_position(spark):
 
 
 def test_every_ledger_layout_is_read(spark):
-    parsed = parse_ledgers(frame(spark, "ledger_id int, content string", enumerate(TICKERS_BY_LEDGER)))
+    parsed = parse_ledgers(
+        frame(spark, "ledger_id int, content string", enumerate(TICKERS_BY_LEDGER))
+    )
     assert rows_of(parsed) == [
         (ledger_id, entry_no, "TSX", ticker)
         for ledger_id, tickers in enumerate(TICKERS_BY_LEDGER.values())
@@ -73,7 +75,9 @@ def test_every_ledger_layout_is_read(spark):
 def test_a_written_ledger_replaces_the_last_and_reads_back(spark, out):
     schema = "country string, ticker string"
     write_ledger(frame(spark, schema, [("Snp500_Ru1000", "GONE")]), out, "failed.txt")
-    write_ledger(frame(spark, schema, [("TSX", "b"), ("TSX", "^A"), ("Mars", "M")]), out, "failed.txt")
+    write_ledger(
+        frame(spark, schema, [("TSX", "b"), ("TSX", "^A"), ("Mars", "M")]), out, "failed.txt"
+    )
     assert read_tree(out) == {
         "failed.txt": "Shanghai_Shenzhen\n下载失败数量: 0\nSnp500_Ru1000\n下载失败数量: 0\n"
         "TSX\n下载失败数量: 2\n^A\nb\n"

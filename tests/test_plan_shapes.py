@@ -9,20 +9,34 @@ from tests.support import plan_of
 
 # The most shuffles that a query may take.
 SHUFFLES = {
-    0: (
-        *("master_union", "payload_status", "chart_json_to_bars", "failure_log_parse", "csv_tree_scan"),
-        *("normalize_bars", "embed_texts", "retrieve_top_k", "build_prompts", "tag_questions"),
-    ),
-    1: ("last_trading_day_rows", "ticker_freshness", "universe_drift", "csv_file_manifest"),
-    2: (
-        *("monthly_change_view", "month_end_asof", "month_end_last_valid", "monthly_ohlcv"),
-        *("closed_period_bars", "yearly_performance", "price_anomaly_scores", "split_restatements"),
-    ),
-    3: ("top_movers", "top_movers_history"),
+    "master_union": 0,
+    "payload_status": 0,
+    "chart_json_to_bars": 0,
+    "failure_log_parse": 0,
+    "csv_tree_scan": 0,
+    "normalize_bars": 0,
+    "embed_texts": 0,
+    "retrieve_top_k": 0,
+    "build_prompts": 0,
+    "tag_questions": 0,
+    "last_trading_day_rows": 1,
+    "ticker_freshness": 1,
+    "universe_drift": 1,
+    "csv_file_manifest": 1,
+    "monthly_change_view": 2,
+    "month_end_asof": 2,
+    "month_end_last_valid": 2,
+    "monthly_ohlcv": 2,
+    "closed_period_bars": 2,
+    "yearly_performance": 2,
+    "price_anomaly_scores": 2,
+    "split_restatements": 2,
+    "top_movers": 3,
+    "top_movers_history": 3,
 }
 
 
-@pytest.mark.parametrize(("name", "most"), [(name, n) for n, names in SHUFFLES.items() for name in names])
+@pytest.mark.parametrize(("name", "most"), SHUFFLES.items())
 def test_shuffles_are_few_and_never_into_one_task(spark, small_data_dir, name, most):
     plan = plan_of(QUERIES[name](spark, small_data_dir))
     assert len(re.findall(r"\bExchange ", plan)) <= most
@@ -55,7 +69,9 @@ def test_filters_reach_the_scan(spark, small_data_dir, name, pushed):
     "name", ["top_movers", "monthly_change_view", "price_anomaly_scores", "split_restatements"]
 )
 def test_unused_columns_are_not_read(spark, small_data_dir, name):
-    scans = re.findall(r"ReadSchema: .*", plan_of(QUERIES[name](spark, small_data_dir), "formatted"))
+    scans = re.findall(
+        r"ReadSchema: .*", plan_of(QUERIES[name](spark, small_data_dir), "formatted")
+    )
     assert scans and not any("volume" in scan or "high" in scan for scan in scans)
 
 

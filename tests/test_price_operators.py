@@ -18,7 +18,9 @@ from tests.support import frame, rows_of
 @pytest.fixture
 def gappy(spark):
     """A null close on a month end, a month without bars and an unfinished last month."""
-    closes = [("2024-01-30", 10.0), ("2024-01-31", None), ("2024-02-27", 12.0), ("2024-04-10", 15.0)]
+    closes = [
+        ("2024-01-30", 10.0), ("2024-01-31", None), ("2024-02-27", 12.0), ("2024-04-10", 15.0)
+    ]
     return frame(spark, "daily_bars", [bar(n, "A", *close) for n, close in enumerate(closes)])
 
 
@@ -50,7 +52,9 @@ def test_one_months_change_equals_that_month_of_the_view(spark, month):
 
 def test_a_month_end_close_stays_null_though_the_view_uses_an_earlier_day(gappy):
     joined = monthly.month_end_close_with_change(gappy, 2024, ticker="A")
-    assert rows_of(joined)[:2] == [("A", day("2024-01-31"), None, None), ("A", day("2024-02-27"), 12, 20)]
+    assert rows_of(joined)[:2] == [
+        ("A", day("2024-01-31"), None, None), ("A", day("2024-02-27"), 12, 20)
+    ]
     assert rows_of(monthly.month_end_close_with_change(gappy, 2024, ticker="a")) == []
 
 
@@ -58,7 +62,9 @@ def test_a_month_end_close_stays_null_though_the_view_uses_an_earlier_day(gappy)
 def test_revision_history_is_the_same_however_it_is_chunked(spark, hot_rows):
     draw = random.Random(hot_rows)
     closes = (1.0, 1.0, 1.0, 1.0, 2.0, None, math.nan)
-    bars = [bar(n, draw.choice("AAAAB"), "2025-01-02", draw.choice(closes)) for n in range(-50, 150)]
+    bars = [
+        bar(n, draw.choice("AAAAB"), "2025-01-02", draw.choice(closes)) for n in range(-50, 150)
+    ]
     expected = []
     for ticker in "AB":
         own = [row for row in bars if row["ticker"] == ticker]
@@ -69,18 +75,22 @@ def test_revision_history_is_the_same_however_it_is_chunked(spark, hot_rows):
             expected.append((ticker, number, close, len(times), times[0], end))
 
     history = revision_history(frame(spark, "daily_bars", bars[::-1] + bars[::3]), hot_rows)
-    in_seconds = history.withColumns({name: F.unix_seconds(name) for name in ("valid_from", "valid_to")})
+    in_seconds = history.withColumns(
+        {name: F.unix_seconds(name) for name in ("valid_from", "valid_to")}
+    )
     assert rows_of(in_seconds.drop("date")) == expected
 
 
 def test_ticker_counts_are_within_five_percent(spark):
     many = spark.range(60_000).selectExpr(
-        "string(id % 25000) AS ticker", "date_add(DATE '2024-12-01', int(id % 77)) AS date", "1 AS close"
+        "string(id % 25000) AS ticker",
+        "date_add(DATE '2024-12-01', int(id % 77)) AS date",
+        "1 AS close",
     )
     awkward = frame(spark, "stock_data", AwkwardTables(seed=2).stock_data())
     prices = awkward.unionByName(many.withColumn("country", F.lit("Big")), allowMissingColumns=True)
     tickers = {}
-    for country, on, ticker in prices.dropna(subset="close").select("country", "date", "ticker").collect():
+    for country, on, ticker in rows_of(prices.dropna(subset="close"), "country", "date", "ticker"):
         for period in (f"{on:%Y-%m}", f"{on:%Y}", "all"):
             tickers.setdefault((country, period), []).append(ticker)
 
@@ -96,8 +106,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     prices = load_table(spark, data_dir, "stock_data").join(awkward, "ticker", "anti")
     changes = monthly.monthly_change(prices.unionByName(awkward))
     values = {}
-    for country, month, pct in rows_of(changes.dropna(), "country", "month_start_date", monthly.PCT):
-        values.setdefault((country, month.year), []).append(pct)
+    for row in changes.dropna().collect():
+        values.setdefault((row.country, row.month_start_date.year), []).append(row[monthly.PCT])
 
     estimates = market_stats.approx_change_quantiles(changes).collect()
     assert {row[:2] for row in estimates} == values.keys()

@@ -40,7 +40,9 @@ def lines(spark, rows):
 def snapshots(spark):
     new, old = [], []
     for case, (old_lines, new_line, _) in DIFF_CASES.items():
-        new += [("TSX", case, 1, "2025-01-31", *new_line), ("TSX", case, 2, "2025-10-31", "1", "99")]
+        new += [
+            ("TSX", case, 1, "2025-01-31", *new_line), ("TSX", case, 2, "2025-10-31", "1", "99")
+        ]
         old += [("TSX", case, at, "20250131", *line) for at, line in enumerate(old_lines)]
         old += [("TSX", case, 9, "2020-01-31", "1", "5")]
     return lines(spark, new), lines(spark, old)
@@ -52,7 +54,9 @@ def test_which_changes_count_as_differences(snapshots):
 
 
 def test_tolerance_run_day_and_ticker_are_parameters(snapshots):
-    diff = compare.snapshot_diff(*snapshots, date(2025, 12, 1), 0.001, "just under a cent in doubles")
+    diff = compare.snapshot_diff(
+        *snapshots, date(2025, 12, 1), 0.001, "just under a cent in doubles"
+    )
     assert rows_of(diff, "line_no", "kind") == [(1, "changed"), (2, "added")]
 
 
@@ -87,9 +91,13 @@ def test_purging_is_opt_in_and_changes_no_input(spark, tmp_path, out):
     scan = scan_csv(read_trees(spark, new=write_tree(tmp_path / "tree", files)))
     checks.check_staleness(scan, out, RUN_DAY)
     assert [path.name for path in Path(out).iterdir()] == ["stale"]
-    assert rows_of(read_stored(spark, f"{out}/stale"), "ticker") == [("EARLY",), ("LATE",), ("NOTHING",)]
+    assert rows_of(read_stored(spark, f"{out}/stale"), "ticker") == [
+        ("EARLY",), ("LATE",), ("NOTHING",)
+    ]
 
-    assert rows_of(checks.check_staleness(scan, out, RUN_DAY, f"{out}/purged"))[-1] == ("TSX", 4, 3, 3, 3)
+    assert rows_of(checks.check_staleness(scan, out, RUN_DAY, f"{out}/purged"))[-1] == (
+        "TSX", 4, 3, 3, 3
+    )
     purged = scan_csv(read_trees(spark, new=f"{out}/purged"))
     assert rows_of(checks.check_staleness(purged, out, RUN_DAY))[-1] == ("TSX", 1, 0, 3, 0)
     assert read_tree(tmp_path / "tree") == files
@@ -98,7 +106,9 @@ def test_purging_is_opt_in_and_changes_no_input(spark, tmp_path, out):
 
 
 def test_every_distinct_bar_is_stored_as_passed_or_failed(spark, out):
-    bars = [bar(1, "A", "2025-01-02", 10.0, high=9.995), bar(2, "A", "2025-01-02", 10.0, high=9.0)] * 2
+    bars = [
+        bar(1, "A", "2025-01-02", 10.0, high=9.995), bar(2, "A", "2025-01-02", 10.0, high=9.0)
+    ] * 2
     failed = checks.screen_bars(frame(spark, "daily_bars", bars), out)
     assert rows_of(failed, "bar_id", "reason") == [(2, "outside_range")]
     assert rows_of(VersionedTable(spark, f"{out}/bars").read(["passed"]), "bar_id") == [(1,)]
@@ -116,7 +126,9 @@ def replay_repair(connection) -> list[tuple]:
     def fetch_once(series):
         for source in ("primary", "fallback") * 3:
             used[series, source] += 1
-            reply_id, answered, bars = attempts.get((series[1], source, used[series, source]), [None] * 3)
+            reply_id, answered, bars = attempts.get(
+                (series[1], source, used[series, source]), [None] * 3
+            )
             if answered:
                 return (source, reply_id) if bars >= 2 else None
 
@@ -133,11 +145,15 @@ def replay_repair(connection) -> list[tuple]:
         if row["snapshot"] != "new" or (row["country"], row["ticker"]) not in recovered
     ]
     for line_no, (source, reply_id, *values) in enumerate(rows("reply_month_ends")):
-        for country, ticker in (key for key, reply in recovered.items() if reply == (source, reply_id)):
+        for country, ticker in (
+            key for key, reply in recovered.items() if reply == (source, reply_id)
+        ):
             repaired.append((ticker, country, "new", line_no, *map(str, values)))
     connection.register("snapshot_rows", arrow_table("snapshot_rows", repaired))
     after = Counter(rows("snapshot_diff", "country, ticker"))
-    return sorted((*key, count, recovered.get(key, [None])[0], after[key]) for key, count in before.items())
+    return sorted(
+        (*key, count, recovered.get(key, [None])[0], after[key]) for key, count in before.items()
+    )
 
 
 @pytest.mark.parametrize("awkward", [False, True])

@@ -65,7 +65,9 @@ def test_a_corpus_too_large_to_broadcast_gives_the_same_rules(awkward):
         small.attach(questions), "question_id", "rule_ids"
     )
     by_wording = rows_of(retrieval.lexical_rules(questions, rules))
-    assert by_wording and same(rows_of(retrieval.lexical_rules(questions, rules, **TILED)), by_wording)
+    assert by_wording and same(
+        rows_of(retrieval.lexical_rules(questions, rules, **TILED)), by_wording
+    )
 
 
 @pytest.mark.parametrize(("size", "noise"), [(3000, 0.4), (3000, 50.0), (5, 0.4), (2, 0.4)])
@@ -75,7 +77,9 @@ def test_approximate_search_finds_nine_in_ten_and_never_comes_back_short(spark,
     sides = vectors_frame(spark, "query_id", asked), vectors_frame(spark, "id", corpus)
     hits = rows_of(approx_search(*sides, k=3, tile_rows=400))
 
-    assert [hit[:2] for hit in hits] == [(q, rank + 1) for q in range(len(asked)) for rank in range(k)]
+    assert [hit[:2] for hit in hits] == [
+        (q, rank + 1) for q in range(len(asked)) for rank in range(k)
+    ]
     assert len({(query, member) for query, _, member, _ in hits}) == len(hits)
     assert all(same(score, float(scores[query, member])) for query, _, member, score in hits)
     worst_exact = np.sort(scores)[:, -k]
@@ -87,7 +91,9 @@ def test_approximate_retrieval_skips_unusable_rows_and_is_repeatable(awkward):
     found = rows_of(retrieval.approx_rules(questions, rules))
     exact = rows_of(retrieval.RuleRetriever(rules).retrieve(questions))
     assert [hit[:2] for hit in found] == [hit[:2] for hit in exact]
-    assert same(rows_of(retrieval.approx_rules(questions.repartition(5), rules.repartition(3))), found)
+    assert same(
+        rows_of(retrieval.approx_rules(questions.repartition(5), rules.repartition(3))), found
+    )
 
 
 def test_unanswered_questions_get_a_near_answered_one(spark, data_dir):
@@ -100,7 +106,8 @@ def test_unanswered_questions_get_a_near_answered_one(spark, data_dir):
     assert sorted(row.question_id for row in matches) == sorted(vectors.keys() - answered)
     assert {row.match_id for row in matches} <= answered
     assert all(same(score, float(vectors[one] @ vectors[other])) for one, other, score in matches)
-    assert np.mean([score >= (examples @ vectors[one]).max() - 0.02 for one, _, score in matches]) >= 0.9
+    near_best = [score >= (examples @ vectors[one]).max() - 0.02 for one, _, score in matches]
+    assert np.mean(near_best) >= 0.9
 
 
 def lloyd_cost(points: np.ndarray, k: int, seed: int) -> float:
@@ -121,7 +128,9 @@ def lloyd_cost(points: np.ndarray, k: int, seed: int) -> float:
 
 def test_clusters_are_tight_and_do_not_depend_on_the_layout(spark):
     vectors = clustered(1, 900, 0.5)
-    broken = frame(spark, "question_id bigint, embedding array<float>", [(-1, None), (-2, [0.0] * 32)])
+    broken = frame(
+        spark, "question_id bigint, embedding array<float>", [(-1, None), (-2, [0.0] * 32)]
+    )
     questions = vectors_frame(spark, "question_id", vectors, "embedding").union(broken)
     found = rows_of(cluster_questions(questions))
     ids, clusters, distances = map(np.array, zip(*found))
@@ -140,7 +149,8 @@ def test_intents_are_right_on_held_out_questions(spark, data_dir):
     questions = load_table(spark, data_dir, "user_questions")
     held_out = queries.question_intent_model(spark, data_dir).join(questions, "question_id")
     pairs = rows_of(held_out.where("split = 'test'"), "intent", "predicted_intent")
-    assert len(pairs) >= 40 and np.mean([intent == predicted for intent, predicted in pairs]) >= 0.85
+    assert len(pairs) >= 40
+    assert np.mean([intent == predicted for intent, predicted in pairs]) >= 0.85
 
 
 def test_the_stored_intent_model_knows_only_the_training_labels(spark, awkward, out):
@@ -159,4 +169,5 @@ def test_the_stored_intent_model_knows_only_the_training_labels(spark, awkward,
 def test_intents_with_one_label_or_no_training_rows(awkward, out):
     questions = awkward[0].withColumn("intent", F.lit(""))
     assert {row[-1] for row in rows_of(learn_intents(questions, NOON, out))} == {""}
-    assert {row[-1] for row in rows_of(learn_intents(questions, NOON - timedelta(9), out))} == {None}
+    before_any = NOON - timedelta(days=9)
+    assert {row[-1] for row in rows_of(learn_intents(questions, before_any, out))} == {None}

@@ -65,7 +65,9 @@ def test_a_merge_reads_only_the_partitions_that_it_touches(spark, table):
 
 def test_a_merge_fails_rather_than_undo_another_writer(spark, table, out):
     def combine(stored, updates):
-        VersionedTable(spark, out, "month").write(frame(spark, SCHEMA, [("2025/10", 7)]), ["2025/10"])
+        VersionedTable(spark, out, "month").write(
+            frame(spark, SCHEMA, [("2025/10", 7)]), ["2025/10"]
+        )
         return stored.union(updates)
 
     with pytest.raises(FileExistsError):

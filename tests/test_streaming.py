@@ -51,8 +51,12 @@ def deliver(spark, tmp_path, out):
 
     def land_and_run(job_class, *rows):
         table = job_class.input_table
-        pq.write_table(arrow_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
-        return job_class(spark, out).catch_up(watch_folder(spark, str(landing), INPUT_TABLES[table]))
+        pq.write_table(
+            arrow_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet"
+        )
+        return job_class(spark, out).catch_up(
+            watch_folder(spark, str(landing), INPUT_TABLES[table])
+        )
 
     return land_and_run
 
@@ -61,7 +65,11 @@ def test_a_correction_can_withdraw_a_close_and_a_late_bar_cannot_undo_it(deliver
     def changes_after(*bars):
         return rows_of(deliver(MonthlyChange, *bars), "monthly_close", "monthly_change_pct")
 
-    first = [bar(1, "A", "2024-12-30", 5.0), bar(2, "A", "2024-12-31", 10.0), bar(3, "A", "2025-02-03", 20.0)]
+    first = [
+        bar(1, "A", "2024-12-30", 5.0),
+        bar(2, "A", "2024-12-31", 10.0),
+        bar(3, "A", "2025-02-03", 20.0),
+    ]
     assert changes_after(*first) == [(10.0, None), (20.0, 100.0)]
     assert changes_after(bar(9, "A", "2024-12-31", float("nan"))) == [(5.0, None), (20.0, 300.0)]
     assert changes_after(bar(8, "A", "2024-12-31", 16.0)) == [(5.0, None), (20.0, 300.0)]
@@ -77,7 +85,8 @@ def test_the_newest_good_payload_replaces_the_whole_series(spark, deliver, out):
     assert series_after(9, "made-up junk") == [(1, 1, 2, 2)]
     assert series_after(5, chart_body([("2025-01-31", None)] * 2)) == [(2, 1, 5, 0)]
     assert series_after(3, two_months) == [(3, 1, 5, 0)]
-    assert rows_of(read_stored(spark, f"{out}/rejected"), "payload_id", "reason") == [(9, "bad_json")]
+    rejected = read_stored(spark, f"{out}/rejected")
+    assert rows_of(rejected, "payload_id", "reason") == [(9, "bad_json")]
 
 
 def test_an_old_file_that_lands_late_only_adds_missing_dates(spark, tmp_path, out):
@@ -85,7 +94,9 @@ def test_an_old_file_that_lands_late_only_adds_missing_dates(spark, tmp_path, ou
         trees = watch_trees(spark, write_tree(tmp_path / "the trees", files))
         return rows_of(CsvLoad(spark, out).catch_up(trees), "ticker", "close", "tree")
 
-    assert closes_after({"new_csv/TSX/^Q.csv": csv_text([("20250228", 2)])}) == [("^Q", 2, "new_csv")]
+    assert closes_after({"new_csv/TSX/^Q.csv": csv_text([("20250228", 2)])}) == [
+        ("^Q", 2, "new_csv")
+    ]
     late = {"csv/TSX/^Q.csv": csv_text([("20250131", 1), ("20250228", 9)]), "csv/TSX/B.csv": "junk"}
     assert closes_after(late) == [("^Q", 1, "csv"), ("^Q", 2, "new_csv")]
     assert rows_of(CsvLoad(spark, out).rejects.read(), "path") == [("csv/TSX/B.csv",)]
