@@ -5,6 +5,8 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from barloom.cli.commands import COMMANDS
 from barloom.cli.options import OPTIONS, Inputs
 from barloom.plans.statements import RefusedStatement
@@ -12,6 +14,9 @@ from barloom.queries.catalog import QUERIES
 from barloom.session import build_session
 from barloom.sources.scratch import scratch_scope
 
+# Errors that come from what the user asked for, and need a message rather than a traceback.
+_MISTAKES = (argparse.ArgumentTypeError, AnalysisException, FileExistsError, FileNotFoundError)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
@@ -39,8 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             result = run(args, Inputs(spark, args))
         except RefusedStatement as reason:
             parser.exit(1, f"barloom: refused, because {reason}\n")
-        except argparse.ArgumentTypeError as mistake:
-            parser.exit(2, f"barloom: {mistake}\n")
+        except _MISTAKES as mistake:
+            parser.exit(2, f"barloom: {str(mistake).splitlines()[0]}\n")
         if args.save:
             result.write.parquet(args.save)
             result = spark.read.parquet(args.save)

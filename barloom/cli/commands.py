@@ -22,7 +22,7 @@ from barloom.plans.rule_index import build_rule_index, read_rule_index
 from barloom.plans.statements import SqlSandbox
 from barloom.queries.catalog import QUERIES
 from barloom.schemas import INPUT_TABLES
-from barloom.sources.csv_tree import NEW_TREE, OLD_TREE, read_trees, scan_csv
+from barloom.sources.csv_tree import NEW_TREE, OLD_TREE, scan_csv
 from barloom.sources.ledgers import read_ledgers
 from barloom.sources.tables import read_any
 from barloom.sources.versioned import read_stored
@@ -90,14 +90,14 @@ def fail_list(args: Namespace, inputs: Inputs) -> DataFrame:
 @command(*_TREES, "--manifest")
 def read(args: Namespace, inputs: Inputs) -> DataFrame:
     """Read two CSV trees as one typed table of bars, or list their files."""
-    scan = scan_csv(read_trees(inputs.spark, args.old, args.new))
+    scan = scan_csv(inputs.trees(args.old))
     return scan.manifest() if args.manifest else scan.bars()
 
 
 @command(*_TREES, "--threshold", "--run-day", "--output")
 def compare(args: Namespace, inputs: Inputs) -> DataFrame:
     """Compare two CSV trees, and write the quality report and the ledger of flagged series."""
-    scan = scan_csv(read_trees(inputs.spark, args.old, args.new)).staged()
+    scan = scan_csv(inputs.trees(args.old)).staged()
     compare_trees(scan, args.output, args.run_day, args.threshold)
     summary = read_stored(inputs.spark, f"{args.output}/summary")
     return summary.orderBy(F.desc("report_month"), "country")
@@ -106,7 +106,7 @@ def compare(args: Namespace, inputs: Inputs) -> DataFrame:
 @command(*_TREES, "--ticker", "--tolerance", "--run-day")
 def diff(args: Namespace, inputs: Inputs) -> DataFrame:
     """Show the rows in which two CSV trees differ, without storing anything."""
-    scan = scan_csv(read_trees(inputs.spark, args.old, args.new)).staged()
+    scan = scan_csv(inputs.trees(args.old)).staged()
     new, old = scan.tree(NEW_TREE).lines, scan.tree(OLD_TREE).lines
     differences = snapshot_diff(new, old, args.run_day, args.tolerance, args.ticker)
     return differences.orderBy("country", "ticker", "line_no")
@@ -115,7 +115,7 @@ def diff(args: Namespace, inputs: Inputs) -> DataFrame:
 @command(*_TREES, "--repaired", "--threshold", *_SOURCES, "--output")
 def repair(args: Namespace, inputs: Inputs) -> DataFrame:
     """Refetch the series that a comparison flags, replace them and compare again."""
-    scan = scan_csv(read_trees(inputs.spark, args.old, args.new)).staged()
+    scan = scan_csv(inputs.trees(args.old)).staged()
     new, old = scan.tree(NEW_TREE).lines, scan.tree(OLD_TREE).lines
     return repair_snapshot(
         new, old, inputs.fetcher(), args.repaired, args.output, args.run_day, args.threshold
@@ -125,21 +125,21 @@ def repair(args: Namespace, inputs: Inputs) -> DataFrame:
 @command("--new", "--master", "--run-day", "--output")
 def coverage(args: Namespace, inputs: Inputs) -> DataFrame:
     """Report per market how many tickers are wanted, downloaded and up to date."""
-    scan = scan_csv(read_trees(inputs.spark, new=args.new))
+    scan = scan_csv(inputs.trees())
     return report_coverage(inputs.master(), scan, args.output, args.run_day).orderBy("country")
 
 
 @command("--new", "--purge-to", "--run-day", "--output")
 def stale(args: Namespace, inputs: Inputs) -> DataFrame:
     """List the stale series, and on request write a tree without them."""
-    scan = scan_csv(read_trees(inputs.spark, new=args.new))
+    scan = scan_csv(inputs.trees())
     return check_staleness(scan, args.output, args.run_day, args.purge_to).orderBy("country")
 
 
 @command(*_TREES, *_PRICES, "--resumable", "--output")
 def load(args: Namespace, inputs: Inputs) -> DataFrame:
     """Load both CSV trees into the price table, inserting or updating on ticker and date."""
-    files = read_trees(inputs.spark, args.old, args.new)
+    files = inputs.trees(args.old)
     if args.resumable:
         ResumableLoad(inputs.prices(), args.output).run(files)
     else:
@@ -195,7 +195,7 @@ def monthly(args: Namespace, inputs: Inputs) -> DataFrame:
     cycle = MonthlyRun(
         symbols=inputs.symbols(),
         source=inputs.primary(),
-        files=read_trees(inputs.spark, args.old, args.new),
+        files=inputs.trees(args.old),
         master=inputs.master(),
         prices=inputs.prices(),
         database=args.database,

@@ -20,6 +20,8 @@ from barloom.operators.prompts import starter_rules
 from barloom.operators.resample import HISTORY_START
 from barloom.plans.price_table import open_price_table
 from barloom.queries.catalog import QUERIES
+from barloom.sources import filesystem
+from barloom.sources.csv_tree import read_trees
 from barloom.sources.models import ChatModel, LiveChat
 from barloom.sources.prices import LiveBars, LiveCharts
 from barloom.sources.stand_ins import CODE_POINT_EMBEDDER
@@ -125,6 +127,13 @@ class Inputs:
         sheets = {market: read_any(self.spark, f"{folder}/{market}.csv") for market in MARKETS}
         return unify_master(stack_sheets(sheets))
 
+    def trees(self, old: str | None = None) -> DataFrame:
+        """The files of the new tree and of ``old``. One may be absent, as in a first month."""
+        folders = [folder for folder in (old, self.args.new) if folder]
+        if not any(filesystem.exists(self.spark, folder) for folder in folders):
+            raise FileNotFoundError(f"no CSV tree at {' or '.join(folders)}")
+        return read_trees(self.spark, old, self.args.new)
+
     def primary(self) -> LiveBars:
         """The primary source, which is asked through the day before the run."""
         if self.args.history is None:

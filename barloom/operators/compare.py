@@ -55,12 +55,18 @@ def universe_drift(new: DataFrame, old: DataFrame) -> DataFrame:
     return drift.where(F.col("side").isNotNull())
 
 
-def changed_rows(new: DataFrame, old: DataFrame, run_day: date) -> DataFrame:
+def unexpected(rows: DataFrame, run_day: date) -> DataFrame:
+    """The rows without those of the previous month end, which every run is expected to bring."""
+    return rows.where(F.col("date") != previous_month_end(run_day))
+
+
+def changed_rows(new: DataFrame, old: DataFrame, run_day: date | None) -> DataFrame:
     """The new lines of common series that no old line equals in date and OHLC, repeats kept.
 
-    Lines of the previous month end are expected to be new, and are never listed.
+    With a ``run_day``, lines of the month end before it are left out; see ``unexpected``.
     """
-    candidates = new.select(LINE).where(F.col("date") != previous_month_end(run_day))
+    dated = new.select(LINE).where(F.col("date").isNotNull())
+    candidates = unexpected(dated, run_day) if run_day else dated
     values = [*_SERIES_DAY, *OHLC]
     unmatched = null_safe_join(candidates, old.select(values).distinct(), values, "anti")
     old_series = old.select(SERIES).distinct()
@@ -70,7 +76,7 @@ def changed_rows(new: DataFrame, old: DataFrame, run_day: date) -> DataFrame:
 def snapshot_diff(
     new: DataFrame,
     old: DataFrame,
-    run_day: date,
+    run_day: date | None,
     tolerance: float = TOLERANCE,
     ticker: str | None = None,
 ) -> DataFrame:

@@ -44,28 +44,21 @@ class SqlSandbox:
     """A session of its own in which only the price table and its view are defined."""
 
     def __init__(self, prices: DataFrame, monthly: DataFrame | None = None):
-        parent = prices.sparkSession
-        self._session = parent.newSession()
-        for name, value in {**parent.conf.getAll, **_LOCKED_SETTINGS}.items():
-            if parent.conf.isModifiable(name):
+        self._caller = prices.sparkSession
+        self._session = self._caller.newSession()
+        for name, value in {**self._caller.conf.getAll, **_LOCKED_SETTINGS}.items():
+            if self._caller.conf.isModifiable(name):
                 self._session.conf.set(name, value)
-        self._expose(PRICE_TABLE, prices)
-        self._expose(CHANGE_VIEW, monthly_change(prices) if monthly is None else monthly)
+        monthly = monthly_change(prices) if monthly is None else monthly
+        _hand_over(prices, self._session).createTempView(PRICE_TABLE)
+        _hand_over(monthly, self._session).createTempView(CHANGE_VIEW)
 
     def query(self, sql: str) -> DataFrame:
         """The result of ``sql``. Raises ``RefusedStatement`` before anything unsafe is planned."""
         reason = refusal(self._session, sql)
         if reason:
             raise RefusedStatement(reason)
-        return self._session.sql(sql)
-
-    def _expose(self, name: str, rows: DataFrame) -> None:
-        """Hand a DataFrame over from its own session by way of a short-lived global view."""
-        shared = f"{name}_{uuid.uuid4().hex}"
-        rows.createGlobalTempView(shared)
-        database = self._session.conf.get("spark.sql.globalTempDatabase")
-        self._session.table(f"{database}.{shared}").createTempView(name)
-        self._session.catalog.dropGlobalTempView(shared)
+        return _hand_over(self._session.sql(sql), self._caller)
 
 
 def stage_statements(replies: DataFrame) -> DataFrame:
@@ -125,6 +118,16 @@ def read_results(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RESULT_SCHEMA).parquet(folder)
 
 
+def _hand_over(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same resolved plan in another session, by way of a short-lived global view."""
+    name = f"barloom_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def _for_each_statement(replies: DataFrame, handle: Callable[[Row], dict]) -> DataFrame:
     spark = replies.sparkSession
     distinct = replies.select("statement_id", "sql_text").dropna().distinct()

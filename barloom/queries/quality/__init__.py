@@ -84,11 +84,10 @@ def qc_report_write(
 ) -> DataFrame:
     """Store last month's report, this month's, and a stricter rerun that replaces the latter."""
     output = common.output_folder(spark, output, "quality-report")
-    new, old = common.snapshots(spark, data_dir)
-    comparison.Comparison.of(new, old, previous_month_end(run_day)).write_report(output)
-    this_month = comparison.Comparison.of(new, old, run_day)
-    for threshold in (3, 1):
-        this_month.write_report(output, threshold)
+    compared = comparison.Comparison.of(*common.snapshots(spark, data_dir))
+    compared.write_report(output, previous_month_end(run_day), threshold=1)
+    compared.write_report(output, run_day, threshold=3)
+    compared.write_report(output, run_day, threshold=1)
     return read_stored(spark, f"{output}/summary")
 
 

@@ -101,8 +101,14 @@ class RecordedBars(_RecordedSource):
         return with_finite_prices(bars.select(_BAR)).distinct()
 
     def _outcomes(self) -> DataFrame:
-        bar_count = F.count_distinct("bar_no").alias("bar_count")
-        sizes = self._delivered().groupBy("reply_id").agg(bar_count)
+        # An exact distinct count: a reply's ids lie close together, so 64 of them share one row.
+        sizes = (
+            self._delivered()
+            .groupBy("reply_id", F.shiftright("bar_no", 6))
+            .agg(F.expr("bit_or(shiftleft(1L, int(bar_no & 63))) AS ids"))
+            .groupBy("reply_id")
+            .agg(F.sum(F.bit_count("ids")).alias("bar_count"))
+        )
         calls = self.calls.select("ticker", F.col("call_id").alias("reply_id"), "error")
         return calls.join(sizes, "reply_id", "left").fillna({"bar_count": 0})
 

@@ -39,13 +39,21 @@ class VersionedTable:
     """A Parquet table whose writes are all-or-nothing.
 
     ``partition_by`` is a SQL expression with few distinct values, such as a year; a partition is
-    the unit that writes replace.
+    the unit that writes replace. If one write can span many partitions, set ``clustered``: rows are
+    then brought together by partition first, so that not every task leaves a small file in each.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        clustered: bool = False,
+    ):
         self.spark = spark
         self.path = filesystem.qualify(spark, path)
         self.partition_by = partition_by
+        self.clustered = clustered
         self._seen = 0
 
     def exists(self) -> bool:
@@ -191,7 +199,10 @@ class VersionedTable:
         target = f"{self.path}/{folder}"
         split = {_PARTITION: F.expr(self.partition_by)} if self.partition_by else {}
         options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        rows.withColumns(split).write.options(**options).parquet(target, partitionBy=list(split))
+        placed = rows.withColumns(split)
+        if self.clustered:
+            placed = placed.hint("rebalance", *split)
+        placed.write.options(**options).parquet(target, partitionBy=list(split))
         if not split:
             return {WHOLE: folder}
         return {

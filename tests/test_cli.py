@@ -119,6 +119,8 @@ def test_named_queries_and_streams(run, small_data_dir, tmp_path, capsys):
         ("query top_movers --data @ --set size=3", "this query takes"),
         (f"fetch A {MASTER} --new @/new --output @/out", "needs a primary source"),
         ("index --index @/index --embedder services:missing", "missing"),
+        ("show @/nowhere", "no table at"),
+        ("load --old @/typo --new @/typo --prices @/prices --output @/out", "no CSV tree at"),
     ],
 )
 def test_mistakes_end_with_a_message(run, capsys, line, message):

@@ -3,6 +3,7 @@
 import pytest
 
 from barloom.operators.guard import refusal
+from barloom.operators.monthly import month_end_close_with_change
 from barloom.plans.statements import RefusedStatement, SqlSandbox
 from tests.inputs import AwkwardTables
 from tests.support import frame, rows_of
@@ -84,3 +85,16 @@ def test_the_sandbox_is_apart_from_the_callers_session(spark):
     assert not spark.catalog.tableExists("stock_data")
     assert spark.catalog.listTables("global_temp") == []
     assert spark.conf.get("spark.sql.runSQLOnFiles") == "true"
+
+
+def test_postgres_habits_in_generated_sql_still_run(spark):
+    prices = frame(spark, "stock_data", AwkwardTables(seed=1).stock_data())
+    result = SqlSandbox(prices).query(
+        """SELECT Ticker, Date, Close, Monthly_Change_Pct
+           FROM stock_data bar JOIN stock_monthly_change USING (ticker)
+           WHERE month_start_date = date_trunc('month', date)
+             AND month_start_date >= '2024-01-01'::timestamp AND extract(year FROM date) < 2025
+             AND date IN (SELECT max(date) FROM stock_data other
+                          WHERE other.ticker = bar.ticker GROUP BY date_trunc('month', date))"""
+    )
+    assert rows_of(result) == rows_of(month_end_close_with_change(prices, 2024)) != []

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from barloom.operators import compare
+from barloom.operators.validation import price_anomalies
 from barloom.plans import checks, comparison
 from barloom.queries.expected import expected_sql
 from barloom.queries.quality import qc_repair_job
@@ -67,10 +68,10 @@ def test_a_snapshot_does_not_differ_from_itself(spark):
 
 
 def test_a_rerun_replaces_only_its_own_months_report(spark, snapshots, out):
-    comparison.Comparison.of(*snapshots, date(2025, 10, 15)).write_report(out)
-    this_month = comparison.Comparison.of(*snapshots, RUN_DAY)
+    compared = comparison.Comparison.of(*snapshots)
+    compared.write_report(out, date(2025, 10, 15))
     for threshold in (1, 2):
-        this_month.write_report(out, threshold)
+        compared.write_report(out, RUN_DAY, threshold)
 
     summary = read_stored(spark, f"{out}/summary").where("country = 'TSX'")
     assert rows_of(summary, "report_month", "flagged") == [("2025.09", 10), ("2025.10", 0)]
@@ -173,3 +174,41 @@ def test_the_repair_equals_a_replay_by_hand(spark, data_dir, tmp_path, out, awkw
     assert Counter(row for row in found if row[:2] not in replaced) == Counter(
         row for row in untouched if row[:2] not in replaced
     )
+
+
+def test_a_split_is_told_from_a_fault(spark):
+    new_closes = {
+        "split": ["5", "5.01", "5", ""],
+        "reverse split": ["40", "40", "40", "0"],
+        "uneven": ["5", "5", "5", "5.1"],
+        "too slight": ["9.6", "9.6", "9.6", "9.6"],
+        "too few dates": ["5", "5", "-5", "nan"],
+    }
+    new, old = [], []
+    for case, closes in new_closes.items():
+        for at, close in enumerate(closes, start=1):
+            on = f"2025-01-0{at}"
+            new += [("TSX", case, at, on, "1", close), ("TSX", case, at + 10, on, "1", "77")]
+            old += [("TSX", case, at, on, "1", "10")]
+    splits = compare.split_restatements(lines(spark, new), lines(spark, old))
+    assert rows_of(splits, "ticker", "matched_dates", "factor") == [
+        ("reverse split", 3, 0.25),
+        ("split", 3, pytest.approx((2 + 10 / 5.01 + 2) / 3)),
+    ]
+
+
+def test_a_misplaced_decimal_point_stands_out_from_a_tickers_own_moves(spark):
+    wobbly = [10.0 + at * at % 7 / 10 for at in range(25)]
+    histories = {
+        "SPIKE": [*wobbly[:12], 0.0, None, 1000.0, *wobbly[12:]],
+        "FLAT": [*[10.0] * 25, 1000.0],
+        "YOUNG": [*wobbly[:19], 1000.0],
+    }
+    bars = [
+        bar(at, ticker, f"2025-01-{at:02d}", close)
+        for ticker, closes in histories.items()
+        for at, close in enumerate(closes, start=1)
+    ]
+    flagged = price_anomalies(frame(spark, "daily_bars", bars))
+    directions = flagged.selectExpr("ticker", "day(date)", "score > 0")
+    assert rows_of(directions) == [("SPIKE", 15, True), ("SPIKE", 16, False)]
