@@ -35,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(f"{name:30}{query.__doc__}" for name, query in QUERIES.items()))
+        for name, query in QUERIES.items():
+            print(f"{name:30}{query.__doc__.splitlines()[0]}")
         return
     spark = build_session()
     run, _ = COMMANDS[args.command]

@@ -58,13 +58,15 @@ class Fetcher:
             {used: F.lit(0) for used in _USED.values() if used not in tickers.columns}
         )
         at_once = all(getattr(self, name).free_to_ask for name in self.schedule)
-        *early_waves, last_wave = [self.schedule] if at_once else [[name] for name in self.schedule]
-        settled = []
-        for wave in early_waves:
-            outcomes = self._try(pending, wave, round_no)
-            settled.append(outcomes.where(F.col("error").isNull()))
+        first_wave, *later_waves = [self.schedule] if at_once else [[s] for s in self.schedule]
+        outcomes, settled = self._try(pending, first_wave, round_no), []
+        for wave in later_waves:
             pending = outcomes.where(F.col("error").isNotNull()).drop(*_OUTCOME)
-        return reduce(DataFrame.unionByName, settled, self._try(pending, last_wave, round_no))
+            if pending.isEmpty():
+                break
+            settled.append(outcomes.where(F.col("error").isNull()))
+            outcomes = self._try(pending, wave, round_no)
+        return self._union([outcomes, *settled])
 
     def bars(self, statuses: DataFrame) -> DataFrame:
         """The daily bars of the tickers that ``fetch`` called ``ok``."""

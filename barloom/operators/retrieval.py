@@ -93,10 +93,16 @@ def _term(pair: Column) -> Column:
 
 
 def _term_vectors(rows: DataFrame, key: str, text: str, vocabulary: DataFrame) -> DataFrame:
-    """Each text's known terms and their weights, scaled to length 1. A group is one text."""
+    """Each text's known terms and their weights, scaled to length 1.
+
+    Texts are shuffled before they are exploded, and both groupings, which hold one text each,
+    reuse that. The staged vocabulary is broadcast if Spark finds it small; if not, adaptive
+    execution splits the partitions of common terms.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
     weights = (
         rows.select(key, text)
-        .repartition(key)
+        .repartition(tasks, key)
         .select(key, F.explode(bigrams(F.col(text))).alias("pair"))
         .groupBy(key, _term(F.col("pair")).alias("term"))
         .count()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.vectors import DIMENSIONS, is_usable
 from barloom.session import run_together
+from barloom.sources.scratch import checkpointed
 
 ROWS_PER_PARTITION = 25_000
 
@@ -35,8 +36,8 @@ def cluster_questions(
         .sortWithinPartitions("question_id")
         .select("question_id", array_to_vector("embedding").alias("raw"))
     )
-    points = Normalizer(inputCol="raw", outputCol="features").transform(laid_out).drop("raw")
-    points = points.checkpoint()
+    scaled = Normalizer(inputCol="raw", outputCol="features").transform(laid_out)
+    points = checkpointed(scaled.drop("raw"))
 
     runs = (KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster") for seed in range(restarts))
     models = run_together(questions.sparkSession, *(partial(run.fit, points) for run in runs))

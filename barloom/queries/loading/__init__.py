@@ -29,12 +29,18 @@ def csv_encoding_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file of the CSV trees with its status, encoding and numbers of good and bad lines."""
+    """Every file of the CSV trees with its status, encoding and numbers of good and bad lines.
+
+    ``barloom read --manifest`` does the same for folders.
+    """
     return common.csv_trees(spark, data_dir).manifest().drop("tree", *SERIES)
 
 
 def csv_tree_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV trees, with their mixed headers and encodings, as one typed table of bars."""
+    """The CSV trees, with their mixed headers and encodings, as one typed table of bars.
+
+    ``barloom read`` does the same for folders.
+    """
     return common.csv_trees(spark, data_dir).bars()
 
 
@@ -59,7 +65,10 @@ def snapshot_write(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def csv_load_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the old and the new CSV tree into the price table; the table afterwards."""
+    """Load the old and the new CSV tree into the price table; the table afterwards.
+
+    ``barloom load`` runs the same job over two folders, into a table at any location.
+    """
     output = common.output_folder(spark, output, "csv-load")
     scan = common.csv_trees(spark, data_dir).staged()
     return load.load_trees(scan, common.price_table(spark, data_dir, output), output)

@@ -98,7 +98,10 @@ def snapshot_compare_job(
     run_day: date = RUN_DAY,
     threshold: int = 1,
 ) -> DataFrame:
-    """Compare the CSV trees, and write the quality report and the ledger of flagged series."""
+    """Compare the CSV trees, and write the quality report and the ledger of flagged series.
+
+    ``barloom compare`` runs the same job over two folders.
+    """
     output = common.output_folder(spark, output, "compare")
     scan = common.csv_trees(spark, data_dir).staged()
     return comparison.compare_trees(scan, output, run_day, threshold)
@@ -144,7 +147,10 @@ def purge_stale(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) ->
 def coverage_report_job(
     spark: SparkSession, data_dir: str, output: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
-    """Store the month's report of how many tickers are wanted, downloaded and up to date."""
+    """Store the month's report of how many tickers are wanted, downloaded and up to date.
+
+    ``barloom coverage`` runs the same job over a folder.
+    """
     output = common.output_folder(spark, output, "coverage")
     master, scan = common.master(spark, data_dir), common.csv_trees(spark, data_dir)
     report = checks.report_coverage(master, scan, output, run_day)
@@ -154,7 +160,10 @@ def coverage_report_job(
 def stale_purge_job(
     spark: SparkSession, data_dir: str, output: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
-    """List the series that don't end on the previous month end, and write a tree without them."""
+    """List the series that don't end on the previous month end, and write a tree without them.
+
+    ``barloom stale`` runs the same job over a folder, and purges only with ``--purge-to``.
+    """
     output = common.output_folder(spark, output, "purge")
     scan = common.csv_trees(spark, data_dir)
     counts = checks.check_staleness(scan, output, run_day, unique_path(output, "purged"))

@@ -39,6 +39,9 @@ HEADERS = {
     "volume": "Volume",
 }
 
+LINES_PER_BLOCK = 10_000
+LARGE_TABLE_FILES_PER_CORE = 32
+
 _FILE = ["path", "tree", *SERIES, "status", "encoding"]
 
 
@@ -132,7 +135,7 @@ def decode_files(files: DataFrame) -> DataFrame:
 
 
 def scan_csv(files: DataFrame) -> CsvScan:
-    """Parse files given as (``path``, ``content``), without a shuffle. No file can fail the job."""
+    """Parse files given as (``path``, ``content``). No file can fail the job."""
     lines = F.array_remove(F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n"), "")
     opened = (
         decode_files(files)
@@ -158,7 +161,7 @@ def scan_csv(files: DataFrame) -> CsvScan:
             },
         }
     )
-    return CsvScan(_parse_lines(bound))
+    return CsvScan(_parse_lines(_in_blocks(bound)))
 
 
 def load_order() -> Column:
@@ -200,16 +203,32 @@ def _decode_gbk(contents: pa.Array) -> pa.Array:
     return pa.array(map(decode, contents.to_pylist()), pa.string())
 
 
-def _parse_lines(files: DataFrame) -> DataFrame:
+def _in_blocks(files: DataFrame) -> DataFrame:
+    """Deal each file's lines out in blocks, so that a very long file is parsed by many tasks.
+
+    This shuffle is skipped for a table so large that no one cell can be much of a core's work.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if len(files.inputFiles()) >= LARGE_TABLE_FILES_PER_CORE * cores:
+        return files.withColumn("first_line", F.lit(1))
+    last_line = F.greatest(F.array_size("lines"), F.lit(1))
+    starts = F.sequence(F.lit(1), last_line, F.lit(LINES_PER_BLOCK))
+    blocks = files.withColumn("first_line", F.explode(starts)).withColumn(
+        "lines", F.slice("lines", "first_line", LINES_PER_BLOCK)
+    )
+    return blocks.repartition("path", "first_line")
+
+
+def _parse_lines(blocks: DataFrame) -> DataFrame:
     def cell(name: str) -> Column:
         return F.get("cells", F.col(f"{name}_at"))
 
     typed = typed_bar(cell)
     date = F.when(F.size("cells") == F.col("width"), typed["date"])
     return (
-        files.select("*", F.posexplode_outer("lines").alias("index", "line"))
+        blocks.select("*", F.posexplode_outer("lines").alias("index", "line"))
         .withColumn("cells", evaluated_once(F.split("line", ",")))
-        .withColumns({**typed, "date": date, "line_no": F.col("index") + 1})
+        .withColumns({**typed, "date": date, "line_no": F.col("first_line") + F.col("index")})
         .withColumn("bad_line", F.when(F.col("date").isNull(), F.col("line")))
         .select(*_FILE, "line_no", *typed, "bad_line")
     )

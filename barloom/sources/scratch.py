@@ -57,3 +57,11 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "staged")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, for results whose partitions and row order must stay exactly as they are."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()

@@ -5,11 +5,17 @@ import pytest
 
 from barloom.session import local_session
 
+# The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.
+QUICK_START = {
+    "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     warehouse = str(tmp_path_factory.mktemp("warehouse"))
-    session = local_session(8, {"spark.sql.warehouse.dir": warehouse})
+    session = local_session(8, {**QUICK_START, "spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -102,7 +102,7 @@ def stop_before_commit(table_name: str, nth: int = 1):
     create_text, commits = filesystem.create_text, count(1)
 
     def create_or_stop(spark, path, text):
-        if f"/{table_name}/versions/" in path and next(commits) == nth:
+        if f"/{table_name}/" in path and next(commits) == nth:
             raise Stop("stopped for the test")
         create_text(spark, path, text)
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.sources import text_files
+from barloom.sources import csv_tree, text_files
 from barloom.sources.csv_tree import decode_files, read_trees, scan_csv, write_series
 from tests.inputs import HEADER, csv_text, day, read_tree, write_tree
 from tests.support import frame, rows_of, settings
@@ -66,6 +66,19 @@ def test_columns_are_bound_by_each_files_own_header(spark):
     ]
 
 
+@pytest.mark.parametrize("large_table", [False, True])
+def test_a_long_file_keeps_its_line_numbers_across_tasks(spark, monkeypatch, large_table):
+    monkeypatch.setattr(csv_tree, "LINES_PER_BLOCK", 10)
+    if large_table:
+        monkeypatch.setattr(csv_tree, "LARGE_TABLE_FILES_PER_CORE", 0)
+    content = csv_text([("20250131", at) for at in range(1, 202)]).encode()
+    files = frame(spark, "path string, content binary", [("csv/TSX/LONG.csv", content)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        bars = rows_of(scan_csv(files).bars().select("line_no", "close", F.spark_partition_id()))
+    assert [bar[:2] for bar in bars] == [(at, at) for at in range(1, 202)]
+    assert (len({task for *_, task in bars}) == 1) == large_table
+
+
 def test_a_write_replaces_only_the_series_that_it_brings(spark, out):
     january, february = day("2025-01-31"), day("2025-02-28")
     write_series(

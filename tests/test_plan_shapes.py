@@ -5,6 +5,7 @@ import re
 import pytest
 
 from barloom.queries.catalog import QUERIES
+from barloom.sources import csv_tree
 from tests.support import plan_of
 
 # The most shuffles that a query may take.
@@ -37,7 +38,9 @@ SHUFFLES = {
 
 
 @pytest.mark.parametrize(("name", "most"), SHUFFLES.items())
-def test_shuffles_are_few_and_never_into_one_task(spark, small_data_dir, name, most):
+def test_shuffles_are_few_and_never_into_one_task(spark, small_data_dir, monkeypatch, name, most):
+    # Plan the table of CSV files as the large table that it stands for.
+    monkeypatch.setattr(csv_tree, "LARGE_TABLE_FILES_PER_CORE", 0)
     plan = plan_of(QUERIES[name](spark, small_data_dir))
     assert len(re.findall(r"\bExchange ", plan)) <= most
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)
