@@ -18,12 +18,13 @@ from typing import ClassVar
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barloom.functions.cells import cell_day, typed_bar, with_finite_prices
 from barloom.functions.names import percent_encode
 from barloom.functions.periods import first_second, last_second
 from barloom.operators.keyed import first_n, salted_join
-from barloom.schemas import BAR_VALUES
+from barloom.schemas import BAR_SCHEMA, BAR_VALUES
 from barloom.sources.csv_tree import HEADERS
 from barloom.sources.payloads import OK, check_payloads, payload_bars
 from barloom.sources.scratch import stage
@@ -33,6 +34,7 @@ NO_REPLY = "no_reply"
 EXAMPLE_CHART_ENDPOINT = "https://quotes.example.invalid/chart"
 
 _BAR = ["ticker", "bar_no", "date", *BAR_VALUES]
+_BAR_SCHEMA = f"ticker string, bar_no bigint, {BAR_SCHEMA}"
 _OUTCOME = ["reply_id", "error", "bar_count"]
 
 
@@ -145,15 +147,22 @@ class _LiveSource(PriceSource):
     pause: float = 0.0
     _stored: list[DataFrame] = field(default_factory=list, init=False, repr=False)
 
+    def bars(self, replies: DataFrame) -> DataFrame:
+        if not self._stored:
+            return replies.where(F.lit(False)).to(StructType.fromDDL(_BAR_SCHEMA))
+        stored = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), self._stored)
+        chosen = stored.join(replies, ["ticker", "reply_id"], "semi")
+        return self._unpack(chosen).where(self._covers(F.col("date")))
+
     def _call(self, requests: DataFrame, argument: str, call: Callable, fields: str) -> DataFrame:
         numbered = requests.withColumn("reply_id", F.lit(len(self._stored)).cast("long"))
         spread = numbered.repartition(self.connections, "ticker")
         self._stored.append(stage(call_per_row(spread, argument, call, fields, self.pause)))
         return self._stored[-1]
 
-    def _chosen(self, replies: DataFrame) -> DataFrame:
-        stored = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), self._stored)
-        return stored.join(replies, ["ticker", "reply_id"], "semi")
+    @abstractmethod
+    def _unpack(self, stored: DataFrame) -> DataFrame:
+        """The bars in stored replies."""
 
 
 @dataclass
@@ -174,11 +183,10 @@ class LiveBars(_LiveSource):
         counted = stored.withColumn("bar_count", F.array_size(dated).cast("long"))
         return counted.select(*requests.columns, *_OUTCOME)
 
-    def bars(self, replies: DataFrame) -> DataFrame:
-        lines = self._chosen(replies).select("ticker", F.posexplode("lines").alias("at", "line"))
+    def _unpack(self, stored: DataFrame) -> DataFrame:
+        lines = stored.select("ticker", F.posexplode("lines").alias("at", "line"))
         typed = typed_bar(lambda name: F.col("line")[name])
-        bars = lines.withColumns({"bar_no": F.col("at").cast("long"), **typed})
-        return bars.select(_BAR).where(self._covers(F.col("date")))
+        return lines.withColumns({"bar_no": F.col("at").cast("long"), **typed}).select(_BAR)
 
 
 @dataclass
@@ -194,8 +202,8 @@ class LiveCharts(_LiveSource):
         stored = self._call(planned, "url", call, "http_status int, body string")
         return _chart_outcomes(stored).select(*requests.columns, *_OUTCOME)
 
-    def bars(self, replies: DataFrame) -> DataFrame:
-        return _chart_bars(self._chosen(replies)).where(self._covers(F.col("date")))
+    def _unpack(self, stored: DataFrame) -> DataFrame:
+        return _chart_bars(stored)
 
 
 def plan_requests(

@@ -162,8 +162,7 @@ class VersionedTable:
         schema = StructType.fromJson(version.schema)
         folders = self._folders(version, partitions)
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls).where(F.lit(False))
+            return self.spark.range(0).select().to(schema.toNullable()).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _is_partitioned(self, version: _Version) -> bool:

@@ -90,6 +90,13 @@ def test_live_sources_are_called_only_as_needed_and_agree_with_a_recording(spark
     assert calls()["fallback %5EABSENT"] == 3
 
 
+def test_the_fallback_is_left_alone_when_the_primary_serves_all(spark, tmp_path):
+    note, calls = call_log(tmp_path / "calls")
+    fetcher = Fetcher(*live_sources(note))
+    assert fetcher.month_ends(fetcher.fetch(tickers(spark, "FIRST"))).count() == 2
+    assert calls() == {"primary FIRST": 1}
+
+
 def test_a_later_round_goes_on_with_the_next_attempts(spark):
     fetcher = Fetcher(*recorded_sources(spark))
     second = fetcher.fetch(fetcher.fetch(tickers(spark, "SHORT", "NEVER")), round_no=2)
