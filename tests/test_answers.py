@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from barloom.operators.monthly import PCT
 from barloom.operators.prompts import CONTEXT_HEADING, starter_rules, with_prompt
 from barloom.operators.retrieval import RuleRetriever
 from barloom.plans.answers import Answers, answer_questions, chart_answers, execute_replies
@@ -20,7 +21,7 @@ from barloom.sources.models import Embedder, LiveChat, hosted_chat, hosted_embed
 from barloom.sources.stand_ins import CODE_POINT_EMBEDDER
 from barloom.sources.versioned import read_stored
 from tests.inputs import NOON, day, write_tables
-from tests.support import call_log, duckdb_over, frame, rows_of
+from tests.support import arrow_table, assert_same_table, call_log, duckdb_over, frame, rows_of
 
 RULES = "rule_id bigint, text string"
 
@@ -227,6 +228,47 @@ def test_recorded_statements_end_as_they_do_in_another_engine(spark, data_dir):
     assert all(row.top_rule_id == top_rules.get(row.question_id) for row in answers)
 
 
+def chart_by_hand(result, wants_ranking):
+    """The (kind, series, x, y) of one result, given as rows of lower-cased column names."""
+    names = list(result[0])
+    dates = [name for name in names if name in ("date", "month_start_date")]
+    if wants_ranking and {"ticker", PCT} <= set(names):
+        kind, x, choices = "ranking", "ticker", [PCT]
+    elif dates and len({row.get("ticker") for row in result}) > 1:
+        closes = [name for name in names if "close" in name]
+        kind, x, choices = "multi_line", dates[0], [PCT] if PCT in names else closes
+    elif dates:
+        kind, x, choices = "line", dates[0], [n for n in names if n not in (*dates, "ticker")]
+    else:
+        kind, x, choices = "bar", names[0], names[1:]
+    return [
+        (kind, row["ticker"] if kind == "multi_line" else None, str(row[x]), float(row[y]))
+        for y in choices[:1]
+        for row in result
+        if row[y] is not None
+    ]
+
+
+def test_recorded_questions_get_the_charts_worked_out_by_hand(spark, data_dir, out):
+    points = queries.question_charts_job(spark, data_dir, out).toArrow()
+    connection = duckdb_over(data_dir)
+    connection.sql(f"CREATE TABLE stock_monthly_change AS {expected_sql('monthly_change')}")
+    tags = connection.sql(expected_sql("tag_questions")).fetchall()
+    wants_ranking = {question: ranking for question, chart, ranking, _ in tags if chart}
+    outcomes = Answers.open(spark, out).outcomes.collect()
+    assert {outcome.question_id for outcome in outcomes} == wants_ranking.keys()
+
+    expected = []
+    for outcome in outcomes:
+        if outcome.status == "rows":
+            table = connection.sql(outcome.sql_text).to_arrow_table()
+            result = table.rename_columns([name.lower() for name in table.column_names]).to_pylist()
+            chart = chart_by_hand(result, wants_ranking[outcome.question_id])
+            expected += [(outcome.question_id, *point) for point in chart]
+    schema = "question_id bigint, kind string, series string, x string, y double"
+    assert_same_table(points, arrow_table(schema, expected))
+
+
 def test_hosted_models_speak_the_usual_json(monkeypatch):
     sent = []
 
