@@ -45,7 +45,10 @@ class StreamTable:
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch, unless it was committed before a stop. ``rows`` is read twice."""
-        if batch_id <= self._layers.mark("batch_id", -1):
+        last_batch = self._layers.mark("batch_id", -1)
+        if batch_id < last_batch:
+            raise ValueError(f"{self._layers.path} is ahead of the stream's saved progress")
+        if batch_id == last_batch:
             return
         layers = sorted(map(int, self._layers.partitions()))
         start = self._layers.mark("rows") or (self._layers.read().count() if layers else 0)

@@ -114,3 +114,5 @@ def test_small_batches_are_merged_without_rewriting_a_large_table(spark, out):
     assert large.items() <= layers.items() and sorted(layers) == ["0", "1000", "1014"]
     assert rows_of(table.read().groupBy("seen").count()) == [(0, 998), (8, 2)]
     assert rows_of(table.read(spark.range(1, 3))) == [(1, 8), (2, 0)]
+    with pytest.raises(ValueError, match="ahead of the stream"):
+        table.merge(table.read(), batch_id=0)
