@@ -80,14 +80,15 @@ def write_files(
         published.write.format("noop").mode("append").save()
 
 
-def _connect(uri: str) -> tuple[FileSystem, str]:
+def connect(uri: str) -> tuple[FileSystem, str]:
+    """For use in tasks: the file system of a qualified path, and the path within it."""
     scheme, _, place = uri.partition(":")
     scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
     return FileSystem.from_uri(f"{scheme}:{quote(place, safe='/:@')}")
 
 
 def _list_files(root: str, batches: Batches) -> Batches:
-    fs, base = _connect(root)
+    fs, base = connect(root)
     for batch in batches:
         for name in batch["name"].to_pylist():
             entry = fs.get_file_info(f"{base}/{name}")
@@ -98,7 +99,7 @@ def _list_files(root: str, batches: Batches) -> Batches:
 
 
 def _read_contents(root: str, batches: Batches) -> Batches:
-    fs, base = _connect(root)
+    fs, base = connect(root)
     schema = pa.schema({"path": pa.string(), "content": pa.binary()})
     files, size = [], 0
     for batch in batches:
@@ -127,7 +128,7 @@ def _blocks(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
 
 def _write_pieces(drafts: str, opening: bytes, batches: Batches) -> Batches:
     """Write this task's share of each file. Piece names sort in the order of the tasks."""
-    fs, base = _connect(drafts)
+    fs, base = connect(drafts)
     folder = f"{base}/{TaskContext.get().partitionId():010d}-{uuid.uuid4().hex}"
     fs.create_dir(folder)
     pieces = []
@@ -153,7 +154,7 @@ def _join_pieces(fs: FileSystem, pieces: list[str], opening_size: int) -> str:
 
 
 def _publish(root: str, opening_size: int, batches: Batches) -> Batches:
-    fs, base = _connect(root)
+    fs, base = connect(root)
     for batch in batches:
         targets = [f"{base}/{path}" for path in batch["path"].to_pylist()]
         for folder in set(map(posixpath.dirname, targets)):
