@@ -1,0 +1,50 @@
+from itertools import accumulate
+from random import Random
+
+from pyspark.sql import functions as F
+
+from barloom.llm.components import connected_components
+from barloom.llm.expressions import running_totals
+from barloom.llm.frames import look_up, settle, workspace
+from barloom.sources import filesystem
+from tests.llm.support import least_reachable
+from tests.support import frame, rows_of, settings
+
+
+def test_a_hot_key_is_spread_over_tasks_and_still_finds_its_group(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(30_000).withColumn("key", key)
+    groups = settle(rows.where("key != 7").groupBy("key").agg(F.count("*").alias("n_rows")))
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, plain):
+        found = look_up(rows, groups, ["key"], "group").withColumn("task", F.spark_partition_id())
+        found = found.select("key", "group.n_rows", "task").toPandas()
+    assert len(found) == 30_000
+    assert set(found.n_rows[found.key == -1]) == {10_000}
+    assert found.n_rows.isna().tolist() == (found.key == 7).tolist()
+    assert found.task.value_counts().max() < 5_000
+
+
+def test_a_workspace_removes_its_tables_but_not_its_result(spark):
+    with workspace(spark) as keep:
+        step = settle(spark.range(3))
+        files, result = step.inputFiles(), keep(step)
+    assert result.count() == 3
+    assert not any(filesystem.exists(spark, file) for file in files)
+
+
+def test_running_totals(spark):
+    arrays = [list(range(1, size + 1)) for size in (0, 1, 2, 7, 8, 9, 300)]
+    totals = frame(spark, "a array<int>", [(a,) for a in arrays]).select(running_totals(F.col("a")))
+    assert rows_of(totals) == [(list(accumulate(a)),) for a in arrays]
+
+
+def test_components_of_a_shuffled_chain_a_star_and_random_edges(spark):
+    rng = Random(1)
+    chain = rng.sample(range(-30, 30), 60)
+    edges = {*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 140))}
+    edges |= {tuple(rng.sample(range(200, 300), 2)) for _ in range(60)}
+    nodes = {node for edge in edges for node in edge}
+    expected = least_reachable(nodes, lambda a, b: (a, b) in edges or (b, a) in edges)
+    found = connected_components(frame(spark, "a long, b long", [*edges, (900, 900), (901, None)]))
+    assert dict(found.collect()) == expected
