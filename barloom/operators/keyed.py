@@ -8,14 +8,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.sources.scratch import stage
+from barloom.sources.scratch import settle, stage
 
 # A key with more rows than this is hot.
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
+# A looked-up group costs one broadcast row, so that pays for far smaller ones.
+BROADCAST_GROUP_ROWS = 1_000
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
-_PLACE_BITS = 33
+PLACE_BITS = 33
 
 
 def first_n(
@@ -88,6 +90,36 @@ def null_safe_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     return facts.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, groups: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the struct ``name``: the other columns of the row's group, or null if it has none.
+
+    ``groups`` is a settled table with one row per key, whose ``n_rows`` says how many rows have
+    that key. The hottest groups, at most ``MAX_HOT_KEYS``, are broadcast, and their rows are
+    scattered by their own hash, so that they don't meet in one task of the join for the others.
+    """
+    value = F.struct(*(column for column in groups.columns if column not in keys))
+    hot = groups.where(F.col("n_rows") > BROADCAST_GROUP_ROWS).orderBy(F.desc("n_rows"), *keys)
+    hot = F.broadcast(hot.limit(MAX_HOT_KEYS).select(*keys, value.alias("_hot")))
+    others = [f"_group_{key}" for key in keys]
+    cold = groups.select(*keys, value).toDF(*others, "_cold")
+    route = F.when(F.isnull("_hot"), F.xxhash64(*keys)).otherwise(F.xxhash64(*rows.columns))
+    matches = [route == F.xxhash64(*others), *(F.col(a) == F.col(b) for a, b in zip(keys, others))]
+    joined = rows.join(hot, list(keys), "left").join(cold, matches, "left")
+    return joined.select(*rows.columns, F.coalesce("_hot", "_cold").alias(name))
+
+
+def with_earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows whose key is repeated, with the key's least ``order`` as the struct ``earliest``.
+
+    This links a group of any size to one member without forming its pairs. ``rows`` is read twice.
+    """
+    groups = rows.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), F.min(F.struct(*order)).alias("least")
+    )
+    found = look_up(rows, settle(groups.where("n_rows > 1")), keys, "earliest")
+    return found.where(F.isnotnull("earliest")).withColumn("earliest", F.col("earliest.least"))
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, from 1 without gaps, without passing the rows through one task.
 
@@ -95,11 +127,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     partition plus the sizes of the earlier ones; only one count per partition is collected.
     """
     placed = stage(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    partition = F.shiftright("_place", _PLACE_BITS).cast("int")
+    partition = F.shiftright("_place", PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
     start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), partition)
-    place = F.col("_place").bitwiseAND(2**_PLACE_BITS - 1)
+    place = F.col("_place").bitwiseAND(2**PLACE_BITS - 1)
     return placed.withColumn("position", start + place).drop("_place")
 
 

@@ -26,12 +26,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    fs, location = _open(spark, path)
-    return fs.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are absent."""
     fs, location = _open(spark, path)
@@ -65,8 +59,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    _, target = _open(spark, path)
-    if fs.exists(target) or not fs.rename(draft, target):
+    publish(spark, draft.toString(), path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must not exist yet."""
+    (fs, source), (_, target) = _open(spark, draft), _open(spark, path)
+    if fs.exists(target) or not fs.rename(source, target):
         raise FileExistsError(path)
 
 

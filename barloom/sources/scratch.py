@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from barloom.sources.filesystem import temporary_folder, unique_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -59,6 +62,28 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, and free the shuffle files behind the table at once."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_RELEASE_SHUFFLES)
+    conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return stage(rows)
+    finally:
+        conf.set(_RELEASE_SHUFFLES, before)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables settled in the block when it ends.
+
+    The block gets a function like ``settle`` for the results that must outlive it.
+    """
+    outside = copy_context()
+    with scratch_scope(spark):
+        yield partial(outside.run, settle)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like ``stage``, for results whose partitions and row order must stay exactly as they are."""
     context = rows.sparkSession.sparkContext

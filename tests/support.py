@@ -99,18 +99,36 @@ class Stop(Exception):
 @contextmanager
 def stop_before_commit(table_name: str, nth: int = 1):
     """Kill the job just before its nth commit to the table of this name, with the files written."""
-    create_text, commits = filesystem.create_text, count(1)
+    publish, commits = filesystem.publish, count(1)
 
-    def create_or_stop(spark, path, text):
+    def publish_or_stop(spark, draft, path):
         if f"/{table_name}/" in path and next(commits) == nth:
             raise Stop("stopped for the test")
-        create_text(spark, path, text)
+        publish(spark, draft, path)
 
-    with mock.patch.object(filesystem, "create_text", create_or_stop):
+    with mock.patch.object(filesystem, "publish", publish_or_stop):
         with pytest.raises((Stop, StreamingQueryException), match="stopped for the test"):
             yield
 
 
+@contextmanager
+def unreadable(tables, spared: str):
+    """For a while, damage the files of all partitions but one, so that opening them fails."""
+    contents = {
+        file: file.read_bytes()
+        for table in tables
+        for name, folder in table.partitions().items()
+        if name != spared
+        for file in Path(table.path.removeprefix("file:"), folder).glob("*.parquet")
+    }
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def call_log(path: Path) -> tuple[Callable[[str], int], Callable[[], Counter]]:
     """A function by which tasks note a call and learn its number, and one that counts them."""
     path.touch()
@@ -124,3 +142,17 @@ def call_log(path: Path) -> tuple[Callable[[str], int], Callable[[], Counter]]:
         return calls()[name]
 
     return note, calls
+
+
+def least_reachable(nodes, is_linked) -> dict:
+    """For each node, the least one that it reaches, by trying every pair."""
+    least = {}
+    for start in sorted(nodes):
+        pending = [] if start in least else [start]
+        least.setdefault(start, start)
+        while pending:
+            node = pending.pop()
+            reached = [other for other in nodes if other not in least and is_linked(node, other)]
+            least.update(dict.fromkeys(reached, start))
+            pending += reached
+    return least

@@ -2,12 +2,16 @@
 
 import random
 import statistics
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.operators import keyed
-from tests.support import frame, plan_of, rows_of, settings
+from barloom.operators.components import connected_components
+from barloom.operators.keyed import look_up
+from barloom.sources.scratch import settle
+from tests.support import frame, least_reachable, plan_of, rows_of, settings
 
 MANY_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -83,3 +87,28 @@ def test_positions_and_medians_span_partitions(spark):
     assert [row[-1] for row in rows_of(numbered)] == list(range(1, len(rows) + 1))
     medians = dict(keyed.group_medians(numbered, ["key"], "value").collect())
     assert medians == {key: statistics.median(values) for key, values in groups.items()}
+
+
+def test_a_hot_key_is_spread_over_tasks_and_still_finds_its_group(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(30_000).withColumn("key", key)
+    groups = settle(rows.where("key != 7").groupBy("key").agg(F.count("*").alias("n_rows")))
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, plain):
+        found = look_up(rows, groups, ["key"], "group").withColumn("task", F.spark_partition_id())
+        found = found.select("key", "group.n_rows", "task").toPandas()
+    assert len(found) == 30_000
+    assert set(found.n_rows[found.key == -1]) == {10_000}
+    assert found.n_rows.isna().tolist() == (found.key == 7).tolist()
+    assert found.task.value_counts().max() < 5_000
+
+
+def test_components_of_a_shuffled_chain_a_star_and_random_edges(spark):
+    rng = Random(1)
+    chain = rng.sample(range(-30, 30), 60)
+    edges = {*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 140))}
+    edges |= {tuple(rng.sample(range(200, 300), 2)) for _ in range(60)}
+    nodes = {node for edge in edges for node in edge}
+    expected = least_reachable(nodes, lambda a, b: (a, b) in edges or (b, a) in edges)
+    found = connected_components(frame(spark, "a long, b long", [*edges, (900, 900), (901, None)]))
+    assert dict(found.collect()) == expected

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.session import run_together, time_limit
-from barloom.sources.scratch import scratch_scope, shared_folder, stage
+from barloom.sources import filesystem
+from barloom.sources.scratch import scratch_scope, settle, shared_folder, stage, workspace
 from barloom.sources.versioned import VersionedTable, read_stored, store
 from tests.support import frame, rows_of, stop_before_commit
 
@@ -109,3 +110,11 @@ def test_a_time_limit_cancels_only_its_own_jobs(spark):
         spark.range(10**15).agg(F.max(F.xxhash64("id"))).collect()
     assert time.monotonic() - started < 30
     assert spark.range(5).count() == 5
+
+
+def test_a_workspace_removes_its_tables_but_not_its_result(spark):
+    with workspace(spark) as keep:
+        step = settle(spark.range(3))
+        files, result = step.inputFiles(), keep(step)
+    assert result.count() == 3
+    assert not any(filesystem.exists(spark, file) for file in files)
