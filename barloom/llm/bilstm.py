@@ -15,8 +15,10 @@ import numpy as np
 
 from barloom.llm import crf
 
-# Bounded transitions let the decoder prove most characters to be outside any span.
+# Bounded transitions, and a small reward for a clear lead of the outside tag, let the decoder
+# prove nearly all plain text to be outside any span.
 MAX_TRANSITION = 1.5
+LEAD_WEIGHT = 0.02
 _MAX_GRADIENT_NORM = 5.0
 
 
@@ -69,16 +71,20 @@ def emissions(network: Network, symbols: np.ndarray, margin: int = 0) -> np.ndar
 
 
 def gradients(
-    network: Network, symbols: np.ndarray, tags: np.ndarray, state: np.ndarray | None = None
+    network: Network,
+    symbols: np.ndarray,
+    tags: np.ndarray,
+    state: np.ndarray | None = None,
+    lead_weight: float = 0.0,
 ) -> tuple[float, Network, np.ndarray]:
     """The loss of a batch, its gradient by backpropagation through time, and the final state."""
     state = _zero_state(network, symbols.shape[1]) if state is None else state
     trace = _Step(*map(np.stack, zip(*_run(network, symbols, state))))
     scores = network.output @ trace.hidden
-    loss, d_scores, d_transitions = crf.likelihood_gradients(
-        scores[:, 0] + scores[::-1, 1] + network.bias, network.transitions, tags
-    )
-    d_both = _both_ways(d_scores)
+    scores = scores[:, 0] + scores[::-1, 1] + network.bias
+    loss, d_scores, d_transitions = crf.likelihood_gradients(scores, network.transitions, tags)
+    hinge, d_hinge = crf.lead_gradients(scores, tags, crf.transition_gains(network.transitions) + 1)
+    loss, d_both = loss + lead_weight * hinge, _both_ways(d_scores + lead_weight * d_hinge)
     d_gates = _back_through_time(network, trace, network.output.swapaxes(1, 2) @ d_both)
     size = network.output.shape[2]
     d_embedded = network.gates[:, :, size:-1].swapaxes(1, 2) @ d_gates
@@ -108,7 +114,7 @@ def fit(
     means, squares = ([np.zeros_like(array) for array in network] for _ in range(2))
     state = None
     for number, (rate, (symbols, tags)) in enumerate(zip(rates, batches), 1):
-        _, slopes, state = gradients(network, symbols, tags, state)
+        _, slopes, state = gradients(network, symbols, tags, state, LEAD_WEIGHT)
         state[..., ::2] = 0
         norm = np.sqrt(sum(np.square(slope).sum() for slope in slopes))
         scale = 1 / max(symbols.shape[1], norm / _MAX_GRADIENT_NORM)

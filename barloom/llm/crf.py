@@ -46,17 +46,33 @@ def likelihood_gradients(
     return loss, (marginals - truth).astype(emissions.dtype), expected - seen
 
 
+def transition_gains(transitions: np.ndarray) -> np.ndarray:
+    """The most that each tag can gain over the outside tag by the moves into and out of it."""
+    into = (transitions - transitions[:, [OUTSIDE]]).max(axis=0)
+    return into + (transitions - transitions[OUTSIDE]).max(axis=1)
+
+
+def lead_gradients(
+    emissions: np.ndarray, tags: np.ndarray, lead: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """A hinge loss and its gradient: where the outside tag is right, it should ``lead``."""
+    shortfall = emissions + lead[:, None] - emissions[:, [OUTSIDE]]
+    slopes = ((shortfall > 0) & (tags == OUTSIDE)[:, None]).astype(emissions.dtype)
+    slopes[:, OUTSIDE] = 0
+    loss = (slopes * shortfall).sum()
+    slopes[:, OUTSIDE] = -slopes.sum(axis=1)
+    return loss, slopes
+
+
 def may_be_inside(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """False where the best path is certain to be outside, whatever the neighbouring tags.
 
-    That is where the outside tag leads each other tag by more than that tag could gain from the
-    transitions into and out of it. ``emissions`` is (step, tag, sequence).
+    That is where the outside tag leads each other tag by more than its ``transition_gains``.
+    ``emissions`` is (step, tag, sequence).
     """
-    into = (transitions - transitions[:, [OUTSIDE]]).max(axis=0)
-    out_of = (transitions - transitions[OUTSIDE]).max(axis=1)
     possible = np.zeros_like(emissions[:, OUTSIDE], bool)
-    for tag in range(1, len(transitions)):
-        possible |= emissions[:, tag] + (into[tag] + out_of[tag]) >= emissions[:, OUTSIDE]
+    for tag, gain in enumerate(transition_gains(transitions)[1:], 1):
+        possible |= emissions[:, tag] + gain >= emissions[:, OUTSIDE]
     return possible
 
 

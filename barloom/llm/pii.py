@@ -22,6 +22,8 @@ from barloom.operators.keyed import first_n
 
 EXAMPLES_PER_KIND = 1_000
 TRAINING_STEPS = 1_000
+# Nothing shorter, and no plain word, can be an address or a number that identifies somebody.
+MIN_ADDED_CHARS = 7
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -41,8 +43,7 @@ def find_personal_data(docs: DataFrame, model: Tagger | None = None) -> DataFram
     def find(cells: pa.Array) -> pa.Array:
         texts = cells.to_pylist()
         guesses = model.spans(texts) if model else ([] for _ in texts)
-        pairs = zip(map(pattern_spans, texts), guesses)
-        return pa.array([(exact, _combine(exact, guessed)) for exact, guessed in pairs], found)
+        return pa.array(list(map(_with_patterns, texts, guesses)), found)
 
     scanned = docs.withColumn("spans", find(text_or_empty()))
     return scanned.withColumns({name: F.col("spans")[name] for name in found.names})
@@ -66,23 +67,29 @@ def train_tagger(
     excerpts = rows.mapInArrow(_cut_excerpts, f"text string, spans {SPANS}").distinct()
     ranked = excerpts.withColumns({"kind": F.get("spans", 0)["kind"], "draw": F.xxhash64("*")})
     sample = first_n(ranked, ["kind"], ["draw"], examples_per_kind).select("draw", "text", "spans")
-    examples = [
-        Example(text, [Span(*span) for span in spans]) for _, text, spans in sorted(sample.collect())
-    ]
+    drawn = sorted(sample.collect())
+    examples = [Example(text, [Span(*span) for span in spans]) for _, text, spans in drawn]
     if not any(example.spans for example in examples):
         return None
     return tagger.train(varied(examples, Random(seed)), kinds, steps, seed)
 
 
-def _combine(exact: list[Span], guessed: list[Span]) -> list[Span]:
+def _with_patterns(text: str, guessed: list[Span]) -> tuple[list[Span], list[Span]]:
+    """The patterns' spans of a text, and those together with the plausible guesses."""
+    exact = pattern_spans(text)
+    guessed = [span for span in guessed if _is_plausible(text[span.start : span.end])]
     if not guessed:
-        return exact
+        return exact, exact
     taken = bytearray(max(span.end for span in exact + guessed))
     for span in exact:
         taken[span.start : span.end] = b"\1" * (span.end - span.start)
     added = [span for span in guessed if taken.find(1, span.start, span.end) < 0]
     rank = {kind: place for place, kind in enumerate(KINDS)}
-    return sorted(exact + added, key=lambda span: (rank.get(span.kind, len(rank)), span))
+    return exact, sorted(exact + added, key=lambda span: (rank.get(span.kind, len(rank)), span))
+
+
+def _is_plausible(value: str) -> bool:
+    return len(value) >= MIN_ADDED_CHARS and not value.isalpha()
 
 
 def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ SPELLINGS = {
     "email": ("W@W.com", "W.W@W.org", "W_WN@W.co.uk", "W-W@W.W.W", "W+W@W-W.de", "W[at]W.W"),
     "ip": ("N.N.N.N", "N[.]N[.]N[.]N"),
     "card": ("9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999", "9999999999999999"),
-    "phone": ("(999) 999-9999", "999-999-9999", "+99 99 9999 9999", "+9-999-999-9999", "+99999999999"),
+    "phone": ("(999) 999-9999", "999-999-9999", "+99 99 9999 9999", "+99999999999"),
 }
 HARMLESS = (
     *("N", "N.", "9999", "99999", "999999", "N N", "N%", "$N.99", "N,999", "N,999,999", "+N"),
@@ -28,6 +28,8 @@ HARMLESS = (
     *("W.com", "www.W.org", "https://W.W/W/N", "H", "K", "W=H", '"H"', "WP", "PW", "WPPP", "P"),
 )
 
+# What can follow a value; a long run of line feeds is how the tagger sees the end of a text.
+_ENDINGS = (". ", ", ", "\n", ".\n", "\n" * EXAMPLE_CHARS, "." + "\n" * EXAMPLE_CHARS)
 _RESPELLED_SHARE = 0.6
 _HARMLESS_SHARE = 0.7
 
@@ -52,14 +54,15 @@ def varied(excerpts: Sequence[Example], rng: Random) -> Iterator[Example]:
         kind, start, end = rng.choice(excerpt.spans)
         if start >= 0 and kind in SPELLINGS and rng.random() < _RESPELLED_SHARE:
             value = _fill(rng.choice(SPELLINGS[kind]), rng)
-            after = rng.choice(("", "", ".", ",", rng.choice(punctuation)))
+            after = rng.choice(("", "", "", rng.choice(punctuation), *_ENDINGS))
             excerpt, end = _replace(excerpt, start, end, value + after), start + len(value)
             excerpt = Example(excerpt.text, [*excerpt.spans, Span(kind, start, end)])
         yield _around(excerpt, start, end, rng)
 
         excerpt = rng.choice(plain)
         start = excerpt.text.find(" ", len(excerpt.text) // 2) + 1
-        value = _fill(rng.choice(HARMLESS) + " ", rng) if rng.random() < _HARMLESS_SHARE else ""
+        form = rng.choice(HARMLESS) + rng.choice((" ", " ", *_ENDINGS))
+        value = _fill(form, rng) if rng.random() < _HARMLESS_SHARE else ""
         yield _around(_replace(excerpt, start, start, value), start, start + len(value), rng)
 
 

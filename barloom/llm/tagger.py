@@ -35,10 +35,8 @@ _GROUPS = (
     *(letter + letter.upper() for letter in ascii_lowercase),
     *punctuation,
 )
-_SYMBOLS = np.array(
-    [next((n for n, group in enumerate(_GROUPS) if chr(c) in group), len(_GROUPS)) for c in range(256)],
-    np.uint8,
-)
+_GROUP_OF = {ord(member): number for number, group in enumerate(_GROUPS) for member in group}
+_SYMBOLS = np.array([_GROUP_OF.get(code, len(_GROUPS)) for code in range(256)], np.uint8)
 
 
 class Span(NamedTuple):
@@ -76,8 +74,8 @@ class Tagger:
         tags = crf.best_paths(scores, self.network.transitions, lengths)
         places, tags = places[tags != crf.OUTSIDE], tags[tags != crf.OUTSIDE]
 
-        kinds = (tags - 1) // 2
-        opens = (tags % 2 == 1) | (np.diff(places, prepend=-2) > 1) | (np.diff(kinds, prepend=0) != 0)
+        kinds, follows_gap = (tags - 1) // 2, np.diff(places, prepend=-2) > 1
+        opens = (tags % 2 == 1) | follows_gap | (np.diff(kinds, prepend=0) != 0)
         firsts, lengths = equal_runs(np.cumsum(opens))
         begins = np.cumsum(widths) - widths
         numbers = np.searchsorted(begins, places[firsts], "right") - 1
