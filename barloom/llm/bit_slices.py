@@ -38,7 +38,7 @@ def lanes_within(
     """
     digits = max(radius.bit_length(), 1)
     start = (1 << digits) - 1 - radius
-    counter = [np.full(len(probes), _ALL if start >> d & 1 else 0, np.uint64) for d in range(digits)]
+    counter = [np.full_like(lanes, _ALL if start >> digit & 1 else 0) for digit in range(digits)]
     result, running, alive = np.zeros_like(lanes), np.arange(len(probes)), lanes
     for first in range(0, BITS, _PLANES_PER_CHECK):
         for bit in range(first, first + _PLANES_PER_CHECK, 2):

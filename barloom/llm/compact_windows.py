@@ -83,7 +83,7 @@ def run_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
 
 
 def sliding_jaccard(a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
-    """The exact Jaccard similarity of ``a[i : i + length]`` and ``b[i : i + length]``, for all i."""
+    """The exact Jaccard similarity of every ``a[i : i + length]`` and ``b[i : i + length]``."""
     if np.array_equal(a, b):
         return np.ones(len(a) - length + 1)
     either = _sliding_distinct(np.c_[a, b], length)

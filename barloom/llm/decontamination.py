@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from barloom.llm import edit_distance
 from barloom.llm.arrays import blocks, code_points, expand
 from barloom.llm.expressions import text_or_empty
-from barloom.llm.frames import ROW_KEY, apply_findings, row_key, settle, workspace
+from barloom.llm.frames import ROW_KEY, apply_findings, row_key
 from barloom.operators.keyed import null_safe_join
+from barloom.sources.scratch import settle, workspace
 
 ERROR_RATE = 0.1
 MIN_ITEM_CHARS = 20
@@ -149,7 +150,8 @@ class PieceIndex:
             for part in blocks(self._n_uses[pieces], 2 * _HITS_AT_ONCE):
                 hit, use = expand(self._first_use[pieces[part]], self._n_uses[pieces[part]])
                 stretch, reach = self._uses[use].T
-                ends, lengths, edits = hit_ends[part][hit], self._length[stretch], self._edits[stretch]
+                lengths, edits = self._length[stretch], self._edits[stretch]
+                ends = hit_ends[part][hit]
                 starts = ends + 1 - reach
                 width = (lengths + 2 * edits).max()
                 near = edits >= edit_distance.best_distances(

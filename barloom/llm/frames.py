@@ -1,85 +1,21 @@
-"""DataFrame steps that the corpus operators share: storing, and joining around hot keys."""
+"""Carrying findings about documents back to their rows, whatever other columns those have."""
 
 from __future__ import annotations
 
-import contextvars
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.keyed import null_safe_join
-from barloom.sources.scratch import scratch_scope, stage
 
 # What tells one input row from another. Rows that agree in both are copies and fare alike.
 ROW_KEY = ("doc_id", "text_key")
 
-# A key with more rows than this is hot.
-HOT_ROWS = 1_000
-MAX_HOT_KEYS = 10_000
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def row_key() -> list[Column]:
     """The ``ROW_KEY`` columns of a document."""
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")]
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a table in the shared folder, and free the shuffle files behind it."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return stage(rows)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
-
-
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove the tables settled in the block when it ends.
-
-    The block gets a function like ``settle`` for the results that must outlive it.
-    """
-    outside = contextvars.copy_context()
-    with scratch_scope(spark):
-        yield partial(outside.run, settle)
-
-
-def look_up(rows: DataFrame, groups: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the struct ``name``: the other columns of the row's group, or null if it has none.
-
-    ``groups`` is a settled table with one row per key, whose ``n_rows`` says how many rows have
-    that key. The hottest groups, at most ``MAX_HOT_KEYS``, are broadcast, and their rows are
-    scattered by their own hash, so that they don't meet in one task of the join for the others.
-    """
-    value = F.struct(*(column for column in groups.columns if column not in keys))
-    hot = groups.where(F.col("n_rows") > HOT_ROWS).orderBy(F.desc("n_rows"), *keys)
-    hot = F.broadcast(hot.limit(MAX_HOT_KEYS).select(*keys, value.alias("_hot")))
-    others = [f"_group_{key}" for key in keys]
-    cold = groups.select(*keys, value).toDF(*others, "_cold")
-    route = F.when(F.isnull("_hot"), F.xxhash64(*keys)).otherwise(F.xxhash64(*rows.columns))
-    matches = [route == F.xxhash64(*others), *(F.col(a) == F.col(b) for a, b in zip(keys, others))]
-    joined = rows.join(hot, list(keys), "left").join(cold, matches, "left")
-    return joined.select(*rows.columns, F.coalesce("_hot", "_cold").alias(name))
-
-
-def with_earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows whose key is repeated, with the key's least ``order`` as the struct ``earliest``.
-
-    This links a group of any size to one member without forming its pairs. ``rows`` is read twice.
-    """
-    groups = rows.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"), F.min(F.struct(*order)).alias("least")
-    )
-    found = look_up(rows, settle(groups.where("n_rows > 1")), keys, "earliest")
-    return found.where(F.isnotnull("earliest")).withColumn("earliest", F.col("earliest.least"))
-
-
 def apply_findings(docs: DataFrame, findings: DataFrame, **columns: Column) -> DataFrame:
     """``docs`` with ``columns`` added or replaced.
 
@@ -92,8 +28,3 @@ def apply_findings(docs: DataFrame, findings: DataFrame, **columns: Column) -> D
         doc = doc.withField(name, value)
     joined = null_safe_join(packed, findings, ROW_KEY, "left")
     return joined.select(doc.alias("doc")).select("doc.*")
-
-
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, but later filters and projections can't copy ``value`` into their own."""
-    return rows.withColumn(name, F.explode(F.array(value)))

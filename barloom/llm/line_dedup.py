@@ -17,15 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.expressions import WHITE_SPACE, indices, let, without_ranges
-from barloom.llm.frames import (
-    ROW_KEY,
-    apply_findings,
-    look_up,
-    row_key,
-    settle,
-    with_earliest,
-    workspace,
-)
+from barloom.llm.frames import ROW_KEY, apply_findings, row_key
+from barloom.operators.keyed import look_up, with_earliest
+from barloom.sources.scratch import settle, workspace
 
 MIN_RUN = 3
 GRAM = 2

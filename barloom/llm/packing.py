@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.expressions import constant
-from barloom.llm.frames import ROW_KEY, row_key, settle
+from barloom.llm.frames import ROW_KEY, row_key
 from barloom.llm.tokens import Tokenizer
 from barloom.operators.keyed import null_safe_join, number_rows
+from barloom.sources.scratch import settle
 
 MAX_LENGTH = 4_096
 N_BUCKETS = 16
@@ -124,7 +125,8 @@ def _add_bucket(
         return cost[i] + lengths[j] * (rows[j] - rows[i])
 
     def is_hidden(a: int, b: int, c: int) -> bool:
-        return (cost[b] - cost[a]) * (rows[c] - rows[b]) >= (cost[c] - cost[b]) * (rows[b] - rows[a])
+        rise, next_rise = cost[b] - cost[a], cost[c] - cost[b]
+        return rise * (rows[c] - rows[b]) >= next_rise * (rows[b] - rows[a])
 
     best, previous, envelope = [0], [0], deque([0])
     for j in range(1, len(lengths)):
@@ -146,6 +148,6 @@ def _layout(histogram: Mapping[int, int], lengths: Sequence[int], batch_tokens:
     layout, row, batch = [], 1, 0
     for length, count in zip(lengths, counts):
         size = batch_tokens // length
-        layout.append({"length": length, "batch_size": size, "first_row": row, "first_batch": batch})
+        layout.append(dict(length=length, batch_size=size, first_row=row, first_batch=batch))
         row, batch = row + count, batch + -(-count // size)
     return layout

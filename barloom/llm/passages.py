@@ -89,17 +89,18 @@ def tiles_of(text: bytes, rule: PassageRule) -> list[bytes]:
 
 
 def verify(case: Mapping, rule: PassageRule) -> tuple[list, list]:
-    """The ``VERDICTS`` on a text's ``CANDIDATES``, given its ``tiles`` and the sources' ``excerpts``."""
+    """The ``VERDICTS`` on a text's ``CANDIDATES``, from its ``tiles`` and others' ``excerpts``."""
     own = np.frombuffer(b"".join(case["tiles"]), np.uint64)
     own_runs = run_hashes(own, rule.length)
     unexplained = np.zeros(len(own_runs), bool)
     for span in case["unanimous"]:
         unexplained[span["start"] : span["end"]] = True
-    excerpts = {(found["source"], found["tile"]): found["hashes"] for found in case["excerpts"] or ()}
+    excerpts = {(one["source"], one["tile"]): one["hashes"] for one in case["excerpts"] or ()}
     passages = []
     for alignment in case["alignments"]:
         source, shift, first, last = alignment.values()
-        low, high = (max(at + shift, 0) // TILE for at in (first - rule.length, last + 2 * rule.length))
+        low = max(first + shift - rule.length, 0) // TILE
+        high = max(last + shift + 2 * rule.length, 0) // TILE
         tiles = (excerpts.get((source, tile), b"") for tile in range(low, high + 1))
         theirs = np.frombuffer(b"".join(tiles), np.uint64)
         mine = own[first : last + rule.length]
@@ -117,7 +118,7 @@ def verify(case: Mapping, rule: PassageRule) -> tuple[list, list]:
 def _similarities(
     mine: np.ndarray, theirs: np.ndarray, shift: int, verbatim: np.ndarray, length: int
 ) -> np.ndarray:
-    """For each of my runs: 1 if it is verbatim, else its similarity to theirs ``shift`` places on."""
+    """For each of my runs: 1 if verbatim, else its similarity to theirs ``shift`` places on."""
     similarity = verbatim.astype(float)
     start, end = max(-shift, 0), min(len(mine), len(theirs) - shift)
     if end - start >= length and not verbatim.all():

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.cells import evaluated_once
 from barloom.llm.expressions import WORD, constant, indices, let, text_or_empty, total
-from barloom.llm.frames import settle, with_costly_column, workspace
 from barloom.llm.risk_control import TOP_LEVEL, choose_cutoffs, exceeded
+from barloom.sources.scratch import settle, workspace
 
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 5
@@ -92,7 +93,7 @@ def measure(docs: DataFrame) -> DataFrame:
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     measured = let(all_words, lambda words: let(worded_lines, lambda lines: signals(words, lines)))
-    return with_costly_column(docs, "signals", measured)
+    return docs.withColumn("signals", evaluated_once(measured))
 
 
 def fails_gate(signals: Column) -> Column:
@@ -177,7 +178,7 @@ def _number(stratum: Column, strata: list[str]) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Hashes tell cheaply that most texts repeat no window; the others are sorted by their words."""
+    """Hashes tell cheaply that most texts repeat no window; the others compare their words."""
     starts = indices(F.size(words) - (WINDOW_WORDS - 1))
 
     def window(at: Column) -> Column:

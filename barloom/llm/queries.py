@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from barloom.llm import pii, quality, secret_scan
 from barloom.llm.decontamination import flag_contaminated
 from barloom.llm.expressions import span_list
-from barloom.llm.frames import settle
 from barloom.llm.language_id import identify_languages, learn_prototypes
 from barloom.llm.line_dedup import remove_repeated_runs
 from barloom.llm.packing import plan_batches
@@ -19,7 +18,7 @@ from barloom.llm.substring_dedup import remove_repeated_passages
 from barloom.llm.tables import load_corpus_table
 from barloom.llm.tokens import Tokenizer
 from barloom.llm.warc import read_warc, write_warc
-from barloom.sources.scratch import scratch_folder
+from barloom.sources.scratch import scratch_folder, settle
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

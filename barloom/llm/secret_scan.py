@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.cells import evaluated_once
 from barloom.llm.expressions import constant, let, running_totals, text_or_empty
-from barloom.llm.frames import settle, with_costly_column
 from barloom.llm.randomness import battery
+from barloom.sources.scratch import settle
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,8 @@ class Shape:
 SHAPES = (
     Shape(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_chars=6,
     ),
@@ -71,7 +73,7 @@ def find_secrets(
         F.concat(*(_shaped_spans(text, shape) for shape in SHAPES)).alias("shaped"),
         _tested_tokens(text, min_token_chars).alias("tokens"),
     )
-    scanned = with_costly_column(docs.select("doc_id", "text"), "found", found)
+    scanned = docs.select("doc_id", evaluated_once(found).alias("found"))
     scanned = settle(scanned.select("doc_id", "found.*"))
     bars = dismissal_bars(scanned.select(F.inline("tokens")), false_discovery_rate)
 
@@ -107,7 +109,7 @@ def dismissal_bars(tokens: DataFrame, rate: float) -> list[int | None]:
 
 
 def located_matches(text: Column, pattern: str) -> Column:
-    """The leftmost matches of a pattern that matches no empty text: ``match``, ``start``, ``end``."""
+    """Each leftmost ``match``, ``start`` and ``end`` of a pattern that matches no empty text."""
 
     def locate(matches: Column) -> Column:
         def place(match: Column, end: Column) -> Column:

@@ -43,7 +43,11 @@ def shared_windows(texts: DataFrame, shingle_words: int, length: int, n_hashes:
 
 
 def _pack_windows(
-    shingle_words: int, length: int, n_hashes: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+    shingle_words: int,
+    length: int,
+    n_hashes: int,
+    n_buckets: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in blocks(pc.binary_length(batch["text"]).to_numpy(), _TEXT_AT_ONCE):

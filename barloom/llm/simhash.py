@@ -20,10 +20,11 @@ from xxhash import xxh64_intdigest
 
 from barloom.llm.arrays import blocks
 from barloom.llm.bit_slices import BITS, bit_matrix, bucket_roots
-from barloom.llm.components import connected_components
 from barloom.llm.expressions import text_or_empty
-from barloom.llm.frames import ROW_KEY, apply_findings, look_up, row_key, settle, workspace
-from barloom.operators.keyed import earliest
+from barloom.llm.frames import ROW_KEY, apply_findings, row_key
+from barloom.operators.components import connected_components
+from barloom.operators.keyed import earliest, look_up
+from barloom.sources.scratch import settle, workspace
 
 SHINGLE_WORDS = 3
 RADIUS = 2

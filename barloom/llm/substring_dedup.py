@@ -21,15 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from barloom.llm.expressions import SPACE, WORD, without_ranges
-from barloom.llm.frames import (
-    ROW_KEY,
-    apply_findings,
-    look_up,
-    row_key,
-    settle,
-    with_earliest,
-    workspace,
-)
+from barloom.llm.frames import ROW_KEY, apply_findings, row_key
 from barloom.llm.passages import (
     CANDIDATES,
     TILE,
@@ -40,7 +32,8 @@ from barloom.llm.passages import (
     verify,
 )
 from barloom.llm.shared_windows import shared_windows
-from barloom.operators.keyed import earliest
+from barloom.operators.keyed import earliest, look_up, with_earliest
+from barloom.sources.scratch import settle, workspace
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -100,8 +93,8 @@ def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
     @F.arrow_udf(from_arrow_type(CANDIDATES))
     def elect(links: pa.Array) -> pa.Array:
         table = np.column_stack([field.to_numpy() for field in links.flatten().flatten()])
-        ends = np.cumsum(links.value_lengths().to_numpy())
-        return pa.array([join_intervals(own, rule) for own in np.split(table, ends[:-1])], CANDIDATES)
+        by_text = np.split(table, np.cumsum(links.value_lengths().to_numpy())[:-1])
+        return pa.array([join_intervals(own, rule) for own in by_text], CANDIDATES)
 
     with workspace(texts.sparkSession) as keep:
         windows = settle(shared_windows(texts, rule.shingle_words, rule.length, rule.n_hashes))

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.llm.expressions import constant
-from barloom.llm.frames import settle, with_earliest, workspace
 from barloom.llm.warc_format import Page, decode_records, encode_record
+from barloom.operators.keyed import with_earliest
 from barloom.sources import filesystem
+from barloom.sources.scratch import settle, workspace
 from barloom.sources.text_files import connect
 from barloom.sources.versioned import read_stored, store
 

@@ -87,7 +87,9 @@ def decode_records(archive: BinaryIO) -> Iterator[Record]:
 def _checked_record(fields: Mapping[str, str], block: bytes) -> Record:
     http, _, payload = block.partition(_BLANK_LINE)
     is_response = fields["WARC-Type"] == RESPONSE
-    covered = {"WARC-Block-Digest": block} | ({"WARC-Payload-Digest": payload} if is_response else {})
+    covered = {"WARC-Block-Digest": block}
+    if is_response:
+        covered["WARC-Payload-Digest"] = payload
     for name, content in covered.items():
         if fields[name] != _DIGEST_LABEL + hashlib.sha256(content).hexdigest():
             raise ValueError(f"record {fields['WARC-Record-ID']} doesn't match its {name}")

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from barloom.llm.decontamination import drop_contaminated
 from barloom.llm.expressions import WORD
-from barloom.llm.frames import workspace
 from barloom.llm.line_dedup import remove_repeated_runs
 from barloom.llm.packing import plan_batches
 from barloom.llm.quality import drop_low_quality
 from barloom.llm.simhash import drop_near_duplicates
 from barloom.llm.tables import load_corpus_table
 from barloom.llm.tokens import Tokenizer
+from barloom.sources.scratch import workspace
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each to the last one's Parquet output. No rows give none."""
+    """Apply the stages to ``documents``, each to the last one's Parquet output, even if empty."""
     docs = load_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         with workspace(spark) as keep:

@@ -45,17 +45,3 @@ def prose(rng: Random, count: int) -> str:
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
-
-
-def least_reachable(nodes, is_linked) -> dict:
-    """For each node, the least one that it reaches, by trying every pair."""
-    least = {}
-    for start in sorted(nodes):
-        pending = [] if start in least else [start]
-        least.setdefault(start, start)
-        while pending:
-            node = pending.pop()
-            reached = [other for other in nodes if other not in least and is_linked(node, other)]
-            least.update(dict.fromkeys(reached, start))
-            pending += reached
-    return least

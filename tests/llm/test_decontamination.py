@@ -91,7 +91,8 @@ def test_odd_rows_and_a_benchmark_in_blocks(spark):
     matches = find_benchmark_matches(docs, benchmark, block_chars=450)
     assert rows_of(matches, "doc_id", "item_id", "distance") == [(None, 1, 0), (4, 2, 2), (4, 3, 2)]
     flagged = flag_contaminated(docs, benchmark).where("contaminated")
-    assert rows_of(flagged, "doc_id", "n_items", "closest_item_id") == [(None, 1, 1)] + [(4, 2, 2)] * 2
+    closest = rows_of(flagged, "doc_id", "n_items", "closest_item_id")
+    assert closest == [(None, 1, 1), (4, 2, 2), (4, 2, 2)]
     kept = drop_contaminated(docs, benchmark).collect()
     assert sorted(row.doc_id for row in kept) == [1, 2, 3, 5, 6]
     assert has_clashing_columns_intact(kept)

@@ -40,7 +40,8 @@ def test_winnowing_finds_every_repeated_run(spark, min_run, gram):
 
 
 def test_the_query_equals_brute_force(spark, data_dir):
-    expected = brute_force((row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents"))
+    rows = table_rows(data_dir, "documents")
+    expected = brute_force((row["doc_id"], row["text"]) for row in rows)
     assert any(removed for _, _, removed in expected)
     assert rows_of(queries.line_dedup(spark, data_dir)) == expected
 

@@ -27,8 +27,8 @@ def write_tables(folder, **rows):
 
 def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
     rng = Random(0)
-    footer, essay, item = "\n".join(prose(rng, 6) for _ in "abc"), prose(rng, 20_000), prose(rng, 30)
-    own = prose(rng, 20)
+    footer = "\n".join(prose(rng, 6) for _ in range(3))
+    essay, item, own = prose(rng, 20_000), prose(rng, 30), prose(rng, 20)
     texts = {n: prose(rng, 20) for n in range(100, 500)}
     texts |= {1: None, 2: "", 3: own.replace(" ", "## "), 4: prose(rng, 20).replace(" ", "$$ ")}
     texts |= {5: f"{prose(rng, 20)}\n{footer}", 6: f"{own}\n{footer}", 7: footer}

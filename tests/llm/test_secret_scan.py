@@ -18,7 +18,8 @@ from barloom.llm.secret_scan import dismissal_bars, find_secrets
 from tests.llm.support import documents, prose, table_rows, with_clashing_columns
 from tests.support import frame, rows_of
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGN = rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 
@@ -39,8 +40,8 @@ def run_battery(spark, tokens):
 
 def test_shapes_equal_plain_regular_expressions(spark):
     rng = Random(0)
-    pieces = ["ToKeN", "api_key", "ſecret", "=", " : ", '"', "AKIA", "X9Y8Z7W6", "0a1b2c3d", "😀", " "]
-    texts = ["".join(rng.choices(pieces, [2, 1, 1, 3, 1, 1, 2, 4, 6, 1, 1], k=60)) for _ in range(80)]
+    pieces = ["ToKeN", "api_key", "ſecret", "=", " : ", '"', "AKIA", "X9Y8Z7W6", "0a1b2c3d", "😀 "]
+    texts = ["".join(rng.choices(pieces, [2, 1, 1, 3, 1, 1, 2, 4, 6, 2], k=60)) for _ in range(80)]
     texts += ["token=token =abcdefgh", "é password=hunter22 " * 20_000]
     found = rows_of(find_secrets(documents(spark, texts)))
     assert [[tuple(s) for s in spans if s.kind != "random"] for _, spans in found] == [
@@ -51,18 +52,18 @@ def test_shapes_equal_plain_regular_expressions(spark):
 def test_statistics_of_one_token(spark):
     token = "3fa94c07be11d2680aa5e97c4b3d00f1"
     values, normal = [int(digit, 16) for digit in token], NormalDist()
-    changes = sum((a < 8) != (b < 8) for a, b in pairwise(values))
+    surplus = 31 - 2 * sum((a < 8) != (b < 8) for a, b in pairwise(values))
     serial = sum((a - 7.5) * (b - 7.5) for a, b in pairwise(values)) / (255 / 12)
     [found] = run_battery(spark, [token])
     assert found.encoding == "hex"
-    assert found.runs == pytest.approx(2 * normal.cdf(-abs(31 - 2 * changes) / math.sqrt(31)), 0.005)
+    assert found.runs == pytest.approx(2 * normal.cdf(-abs(surplus) / math.sqrt(31)), 0.005)
     assert found.serial == pytest.approx(2 * normal.cdf(-abs(serial) / math.sqrt(31)), 0.005)
 
 
 def test_random_keys_are_seldom_rejected_and_each_test_catches_its_own_flaw(spark):
     rng = Random(1)
     keys = ["".join(rng.choices("".join(e.classes), k=200)) for e in ENCODINGS for _ in range(100)]
-    flawed = ["05a7c2e9"[rng.randrange(8)] for _ in range(96)], sorted(keys[0]), "0f1e2d3c4b5a69" * 4
+    flawed = rng.choices("05a7c2e9", k=96), sorted(keys[0]), "0f1e2d3c4b5a69" * 4
     *random, uneven, ordered, alternating = run_battery(spark, keys + ["".join(f) for f in flawed])
     inferred = Counter(row.encoding for row in random)
     assert all(inferred[encoding.name] >= 95 for encoding in ENCODINGS)

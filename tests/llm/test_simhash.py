@@ -16,12 +16,11 @@ from barloom.llm.simhash import (
 from tests.llm.support import (
     documents,
     has_clashing_columns_intact,
-    least_reachable,
     prose,
     table_rows,
     with_clashing_columns,
 )
-from tests.support import frame, rows_of
+from tests.support import frame, least_reachable, rows_of
 
 
 def plain_fingerprint(text):
@@ -40,7 +39,9 @@ def clustered_prints(rng, count):
     return list(dict.fromkeys(prints))
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "one TWO", "É é\xa0x y z", "a b c d", "a\x1cb c " * 9])
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "one TWO", "É é\xa0x y z", "a b c d", "a\x1cb c " * 9]
+)
 def test_fingerprints(text):
     assert fingerprint(text.encode()) == plain_fingerprint(text)
 

@@ -80,7 +80,8 @@ def test_a_stopped_run_leaves_the_last_archive_and_damage_is_noticed(spark, out)
         write_warc(pages(spark, crawl(10)), out)
     assert read_warc(spark, out).count() == 4
     # The archive is corrupted on purpose.
-    file.write_bytes(gzip.compress(gzip.decompress(file.read_bytes()).replace(b"200 OK", b"200 ok")))
+    records = gzip.decompress(file.read_bytes())
+    file.write_bytes(gzip.compress(records.replace(b"200 OK", b"200 ok")))
     with pytest.raises(PythonException, match="WARC-Block-Digest"):
         read_warc(spark, out).collect()
 
