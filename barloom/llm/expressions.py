@@ -34,6 +34,14 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def elements(array: Column, start: Column, count: int) -> list[Column]:
+    """``count`` elements from ``start``, null beyond either end.
+
+    Inside a lambda ``slice`` copies the whole array for each call, which is quadratic in the text.
+    """
+    return [F.get(array, start + offset if offset else start) for offset in range(count)]
+
+
 def total(numbers: Column, kind: str = "long") -> Column:
     """The sum of an array, as the SQL type ``kind``."""
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)

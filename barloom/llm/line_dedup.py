@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.expressions import WHITE_SPACE, indices, let, without_ranges
+from barloom.llm.expressions import WHITE_SPACE, elements, indices, let, without_ranges
 from barloom.llm.frames import ROW_KEY, apply_findings, row_key
 from barloom.operators.keyed import look_up, with_earliest
 from barloom.sources.scratch import settle, workspace
@@ -76,12 +76,12 @@ def fingerprints(docs: DataFrame, min_run: int = MIN_RUN, gram: int = GRAM) -> D
 
     def winnow(lines: Column, grams: Column) -> Column:
         def least_from(start: Column) -> Column:
-            place = let(F.slice(grams, start + 1, window), _place_of_least)
+            place = let(F.array(*elements(grams, start, window)), _place_of_least)
             return start + place
 
         def describe(at: Column) -> Column:
-            first = F.greatest(at - (window - 1), F.lit(0))
-            around = F.slice(lines, first + 1, at + min_run - first)
+            reach = window - 1
+            around = F.array_compact(F.array(*elements(lines, at - reach, reach + min_run)))
             return F.struct(F.get(grams, at).alias("fingerprint"), around.alias("around"))
 
         picked = F.transform(indices(F.size(grams) - (window - 1)), least_from)
@@ -111,7 +111,7 @@ def _place_of_least(hashes: Column) -> Column:
 
 
 def _run_hash(lines: Column, start: Column, length: int) -> Column:
-    return F.xxhash64(F.slice(lines, start + 1, length)["hash"])
+    return F.xxhash64(*(line["hash"] for line in elements(lines, start, length)))
 
 
 def _extensions(around: Column, min_run: int) -> Column:
