@@ -23,6 +23,7 @@ BODY_SCHEMA = """struct<chart: struct<
 
 OK = "ok"
 
+_EMPTY_JSON = r"\A(?:false|-?0(?:\.0+)?(?:[eE][-+]?\d+)?|\{\s*\}|\[\s*\])\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,7 +36,8 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
     ``status`` names the first check that fails: ``http_error``, ``bad_json``, ``api_error``,
     ``no_result``, ``missing_data``, ``unequal_lengths`` or ``too_short``. Otherwise it is ``ok``,
-    and ``bars`` holds the first result's arrays zipped together.
+    and ``bars`` holds the first result's arrays zipped together. ``chart.error`` can have any type;
+    null, false, zero and an empty text, array or object are no error.
     """
     envelope = F.col("envelope")
     body = F.get(envelope["bodies"], 0)
@@ -51,7 +53,7 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     status = (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
         .when(~F.coalesce(well_formed, F.lit(False)), "bad_json")
-        .when(~chart["error"].rlike(r"\A(?:\{\s*\}|\[\s*\])?\z"), "api_error")
+        .when(_reports_error(chart["error"]), "api_error")
         .when(_size(chart["result"]) == 0, "no_result")
         .when(F.least(sizes["timestamp"], sizes["close"], sizes["adj_close"]) == 0, "missing_data")
         .when(F.least(*sizes.values()) != F.greatest(*sizes.values()), "unequal_lengths")
@@ -87,6 +89,13 @@ def rejected_payloads(checked: DataFrame) -> DataFrame:
     return rejected.drop("bar_count", "bars").withColumnRenamed("status", "reason")
 
 
+def _reports_error(error: Column) -> Column:
+    """``from_json`` gives any value as text, so the type is looked up where that leaves a doubt."""
+    value = F.try_variant_get(F.try_parse_json("body"), "$.chart.error", "variant")
+    is_text = F.schema_of_variant(value) == "STRING"
+    return F.when(error.rlike(_EMPTY_JSON), is_text).otherwise(error != "")
+
+
 def _seal() -> Column:
     return F.octet_length("body")
 

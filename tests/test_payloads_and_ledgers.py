@@ -8,8 +8,11 @@ from tests.support import frame, rows_of, settings
 TWO_DAYS = [("2025-01-30", 1.5), ("2025-01-31", None)]
 GOOD = chart_body(TWO_DAYS)
 
+NO_ERRORS = ('""', "{ }", "[]", "false", "0", "-0.0", "0e3")
+ERRORS = ('"busy"', '{"code": 1}', '"{}"', '"[]"', '"false"', '"0"', '" "', "true", "0.5", "[0]")
+
 BODIES_BY_STATUS = {
-    "ok": [GOOD, f" \n{GOOD}\n", *(GOOD.replace("null", empty, 1) for empty in ('""', "{ }"))],
+    "ok": [GOOD, f" \n{GOOD}\n", *(GOOD.replace("null", empty, 1) for empty in NO_ERRORS)],
     "bad_json": [
         *(None, "", " ", "<html>", "null", "7", GOOD[:-1], GOOD.replace('"', "'")),
         *(f"[{GOOD}]", f"{GOOD} x", f"{GOOD}{GOOD}", f"{GOOD},{GOOD}", f'{GOOD}],"seal":1}}'),
@@ -19,7 +22,7 @@ BODIES_BY_STATUS = {
         chart_body(TWO_DAYS, volume=[1, 1.5]),
         chart_body(TWO_DAYS, timestamp=[1, 2**63]),
     ],
-    "api_error": [GOOD.replace("null", error, 1) for error in ('"busy"', '{"code": 1}')],
+    "api_error": [GOOD.replace("null", error, 1) for error in ERRORS],
     "no_result": ["{}", '{"chart": null}', '{"chart": {"result": []}}'],
     "missing_data": [
         '{"chart": {"result": [null]}}',
@@ -50,7 +53,7 @@ def test_each_payload_gets_the_first_check_that_it_fails(spark):
     rows = [payload(at, status, body, code) for at, (status, body, code) in enumerate(cases)]
     checked = check_payloads(frame(spark, "chart_payloads", rows))
     assert rows_of(checked.where("status != ticker"), "body", "status") == []
-    assert rows_of(checked.dropna(subset="bar_count"), "status", "bar_count") == [("ok", 2)] * 4
+    assert rows_of(checked.dropna(subset="bar_count"), "status", "bar_count") == [("ok", 2)] * 9
 
 
 def test_bars_are_dated_in_utc_and_keep_their_position(spark):
