@@ -98,3 +98,14 @@ def test_postgres_habits_in_generated_sql_still_run(spark):
                           WHERE other.ticker = bar.ticker GROUP BY date_trunc('month', date))"""
     )
     assert rows_of(result) == rows_of(month_end_close_with_change(prices, 2024)) != []
+
+
+def test_a_very_long_union_is_judged_by_its_branches(spark):
+    union = " UNION ALL ".join(["SELECT close FROM stock_data"] * 1100)
+    assert refusal(spark, union) is None
+    assert refusal(spark, f"SELECT 1 FROM secrets UNION ALL {union}") == "it reads secrets"
+
+
+def test_a_statement_that_cannot_be_checked_is_refused_as_such(spark):
+    nested = "SELECT " + " + ".join("1" * 50_000)
+    assert refusal(spark, nested) == "it is nested too deeply to be checked"
