@@ -1,16 +1,16 @@
 """Approximate nearest neighbours, for corpora too large to compare with every query.
 
 This is an inverted-file index: the corpus is divided into cells around k-means centres, and a
-query visits only its nearest few cells. How many is measured rather than guessed: a sample of the
-queries is searched exactly, and the number that would have found ``recall`` of their true
-neighbours is used for all. Every member is indexed, every query is answered, and scores are true
-cosines; samples serve only to place the centres and to choose that number.
+query visits only its nearest few cells. The centres are fitted on every member: in each pass the
+tasks add up their own vectors by cell, and only those sums are combined. Every query is answered,
+and scores are true cosines.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,72 +22,81 @@ from barloom.operators.neighbours import TILE_ROWS, ExactIndex, search_tiles
 from barloom.operators.similarity import unit_rows
 from barloom.sources.scratch import stage
 
-MAX_CELLS = 4096
-TRAINING_ROWS_PER_CELL = 32
-TRAINING_PASSES = 10
-CALIBRATION_QUERIES = 500
+TRAINING_PASSES = 6
 
+_FIRST_PROBES = 2
 _ROWS_PER_PRODUCT = 1024
+# Vectors are summed as whole multiples of this, so the order of the rows cannot change a sum.
+_SUM_UNIT = 2.0**-24
 
 
 def approx_search(
-    queries: DataFrame, corpus: DataFrame, k: int, recall: float = 0.97, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int,
+    cells: int | None = None,
+    probes: int | None = None,
+    tolerance: float = 0.03,
+    passes: int = TRAINING_PASSES,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """``k`` near members of ``corpus`` for each query, in the form of ``ExactIndex.search``.
 
-    A query visits further cells until they hold ``k`` members, so none comes back short. Nothing
-    is random: a rerun gives the same rows.
+    ``cells`` is the number of centres, which every task holds; by default the square root of the
+    number of members. A query visits its nearest ``probes`` cells, and further ones until they hold
+    ``k`` members. By default the probes are doubled, for all queries, until that replaces at most
+    the share ``tolerance`` of the hits. A rerun gives the same rows.
     """
     # Of identical vectors only the k smallest ids can ever be returned.
     members = stage(first_n(corpus.select("id", "vector"), ["vector"], ["id"], k).drop("rank"))
-    exact, size = ExactIndex(members, tile_rows=tile_rows), members.count()
+    size = members.count()
     if size <= k:
-        return exact.search(queries, k)
-
-    cells = min(MAX_CELLS, math.isqrt(size))
-    centres = _fit_centres(_sample(members, "id", cells * TRAINING_ROWS_PER_CELL, size), cells)
-    sample = _sample(queries, "query_id", CALIBRATION_QUERIES, queries.count())
-    probes = _probes_needed(sample, exact.search(sample, k).join(members, "id"), centres, recall)
+        return ExactIndex(members, tile_rows=tile_rows).search(queries, k)
 
+    centres = _fit_centres(members, cells or math.isqrt(size), passes)
     home = F.arrow_udf(lambda batch: pa.array(_home_cells(unit_rows(batch), centres)), "bigint")
     placed = stage(members.withColumn("cell", home("vector")))
     counts = dict(placed.groupBy("cell").count().collect())
     sizes = np.array([counts.get(cell, 0) for cell in range(len(centres))])
 
-    route = F.arrow_udf(lambda batch: _routes(batch, centres, sizes, probes, k), "array<bigint>")
-    routed = stage(queries.withColumn("cells", route("vector")))
-    visits = routed.select("query_id", "vector", F.explode("cells").alias("cell"))
-    return search_tiles(visits, placed, k, tile_rows=tile_rows)
-
-
-def _sample(rows: DataFrame, key: str, wanted: int, total: int) -> DataFrame:
-    """About ``wanted`` of ``total`` rows, drawn by the hash of a unique key."""
-    draw = F.xxhash64(key, F.lit("sample")) / 2.0**64 + 0.5
-    return rows.withColumn("draw", draw).where(F.col("draw") <= wanted / max(total, 1))
-
-
-def _fit_centres(sample: DataFrame, cells: int) -> np.ndarray:
-    """Spherical k-means on the bounded training sample."""
-    points = unit_rows(sample.toArrow().sort_by("draw")["vector"].combine_chunks())
-    centres = points[:cells].copy()
-    for _ in range(TRAINING_PASSES):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _home_cells(points, centres), points)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, lengths, out=centres, where=lengths > 0)
+    def visit(done: int, wanted: int) -> DataFrame:
+        route = F.arrow_udf(
+            lambda batch: _routes(batch, centres, sizes, k, done, wanted), "array<bigint>"
+        )
+        routed = stage(queries.withColumn("cells", route("vector")))
+        visits = routed.select("query_id", "vector", F.explode("cells").alias("cell"))
+        return search_tiles(visits, placed, k, tile_rows=tile_rows).withColumn("done", F.lit(done))
+
+    reach = probes or _FIRST_PROBES
+    hits, replaced = visit(0, reach), 1.0
+    while not probes and replaced > tolerance and reach < len(centres):
+        both = hits.unionByName(visit(reach, 2 * reach))
+        hits = stage(first_n(both, ["query_id"], [F.round("score", 9).desc(), "id"], k))
+        replaced = hits.agg(F.avg((F.col("done") == reach).cast("int"))).first()[0] or 0.0
+        reach *= 2
+    return hits.drop("done")
+
+
+def _fit_centres(members: DataFrame, cells: int, passes: int) -> np.ndarray:
+    """Spherical k-means over all members, started from those of least hash."""
+    seeds = members.orderBy(F.xxhash64("id"), "id").limit(cells).toArrow().sort_by("id")
+    centres = unit_rows(seeds["vector"].combine_chunks())
+    totals = F.array(*(F.sum(F.col("sums")[at]) for at in range(centres.shape[1]))).alias("sums")
+    for _ in range(passes):
+        parts = members.mapInArrow(partial(_sum_cells, centres), "cell bigint, sums array<bigint>")
+        for cell, sums in parts.groupBy("cell").agg(totals).collect():
+            if length := math.hypot(*sums):
+                centres[cell] = np.divide(sums, length)
     return centres
 
 
-def _probes_needed(sample: DataFrame, hits: DataFrame, centres: np.ndarray, recall: float) -> int:
-    """How many cells a query must visit for ``recall`` of the sample's true hits to be found."""
-    asked = sample.select("query_id", F.col("vector").alias("asked"))
-    pairs = hits.join(asked, "query_id").select("asked", "vector").toArrow()
-    if not pairs.num_rows:
-        return 1
-    closeness = unit_rows(pairs["asked"].combine_chunks()) @ centres.T
-    homes = _home_cells(unit_rows(pairs["vector"].combine_chunks()), centres)
-    places = (closeness >= np.take_along_axis(closeness, homes[:, None], axis=1)).sum(axis=1)
-    return int(np.quantile(places, recall, method="higher"))
+def _sum_cells(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros(centres.shape, np.int64)
+    for batch in batches:
+        points = unit_rows(batch["vector"])
+        np.add.at(sums, _home_cells(points, centres), np.rint(points / _SUM_UNIT).astype(np.int64))
+    used = np.flatnonzero(sums.any(axis=1))
+    yield pa.record_batch({"cell": used, "sums": pa.array(list(sums[used]), pa.list_(pa.int64()))})
 
 
 def _closeness(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
@@ -100,14 +109,17 @@ def _home_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _routes(
-    vectors: pa.Array, centres: np.ndarray, sizes: np.ndarray, probes: int, k: int
+    vectors: pa.Array, centres: np.ndarray, sizes: np.ndarray, k: int, done: int, wanted: int
 ) -> pa.Array:
-    """Each query's nearest cells: ``probes`` of them, or as many more as hold ``k`` members."""
-    cells, lengths = [], []
+    """The cells that each query visits with ``wanted`` probes but didn't with ``done``."""
+    cells, lengths, places = [], [], np.arange(len(centres))
     for block in _closeness(unit_rows(vectors), centres):
         nearest = np.argsort(-block, axis=1, kind="stable")
-        length = np.maximum(probes, (sizes[nearest].cumsum(axis=1) < k).sum(axis=1) + 1)
-        cells.append(nearest[np.arange(len(centres)) < length[:, None]])
-        lengths.append(length)
+        fewest = (sizes[nearest].cumsum(axis=1) < k).sum(axis=1, keepdims=True) + 1
+        chosen = places < np.maximum(wanted, fewest)
+        if done:
+            chosen &= places >= np.maximum(done, fewest)
+        cells.append(nearest[chosen])
+        lengths.append(chosen.sum(axis=1))
     offsets = np.append(0, np.concatenate(lengths).cumsum())
     return pa.ListArray.from_arrays(offsets, np.concatenate(cells))

@@ -99,7 +99,7 @@ def _tiled(
         return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
     grid = shards(rows, "own").join(shards(other, "other"), "cell")
-    # Callers use a fixed, small number of cells, which bounds this broadcast.
+    # A row per cell: less than the centres, which every task holds anyway.
     return rows.join(F.broadcast(grid), "cell").select(
         F.col("cell").alias("cell"),
         F.pmod(F.xxhash64(key), F.col("own")).alias(own_shard),

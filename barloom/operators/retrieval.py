@@ -48,18 +48,22 @@ def approx_rules(
     rules: DataFrame,
     k: int = RULES_PER_QUESTION,
     dimensions: int = DIMENSIONS,
+    **index_options,
 ) -> DataFrame:
-    """Like ``RuleRetriever.retrieve``, but comparing a question with only part of the corpus."""
+    """Like ``RuleRetriever.retrieve``, but through ``approx_search`` with ``index_options``."""
     queries = _vectors(questions, "question_id", "query_id", dimensions)
-    return _as_rule_hits(approx_search(queries, _rule_vectors(rules, dimensions), k))
+    corpus = _rule_vectors(rules, dimensions)
+    return _as_rule_hits(approx_search(queries, corpus, k, **index_options))
 
 
-def similar_answered(questions: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def similar_answered(
+    questions: DataFrame, dimensions: int = DIMENSIONS, **index_options
+) -> DataFrame:
     """For each question without a ``completion``, a very similar one that has one."""
     answered = F.col("completion").isNotNull()
     queries = _vectors(questions.where(~answered), "question_id", "query_id", dimensions)
     examples = _vectors(questions.where(answered), "question_id", "id", dimensions)
-    return approx_search(queries, examples, k=1).select(
+    return approx_search(queries, examples, k=1, **index_options).select(
         F.col("query_id").alias("question_id"), F.col("id").alias("match_id"), "score"
     )
 

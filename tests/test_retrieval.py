@@ -96,7 +96,24 @@ def test_approximate_retrieval_skips_unusable_rows_and_is_repeatable(awkward):
     )
 
 
-def test_unanswered_questions_get_a_near_answered_one(spark, data_dir):
+def test_probing_every_cell_is_exact(awkward):
+    questions, rules = awkward
+    exact = rows_of(retrieval.RuleRetriever(rules).retrieve(questions))
+    assert same(rows_of(retrieval.approx_rules(questions, rules, cells=4, probes=4)), exact)
+
+
+def test_nine_in_ten_approximate_rules_are_among_the_best(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    exact = rows_of(queries.retrieve_top_k(spark, data_dir))
+    found = rows_of(queries.approx_rule_retrieval(spark, data_dir))
+    worst = {question: score for question, _, _, score in exact}
+    assert [hit[:2] for hit in found] == [hit[:2] for hit in exact]
+    assert np.mean([score >= worst[question] - 1e-6 for question, _, _, score in found]) >= 0.9
+    assert same(rows_of(queries.approx_rule_retrieval(spark, data_dir)), found)
+
+
+def test_unanswered_questions_get_a_near_answered_one(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
     table = load_table(spark, data_dir, "user_questions").where(is_usable(F.col("embedding")))
     vectors = {row.question_id: unit(row.embedding) for row in table.collect()}
     answered = {row.question_id for row in table.dropna(subset="completion").collect()}
@@ -108,6 +125,7 @@ def test_unanswered_questions_get_a_near_answered_one(spark, data_dir):
     assert all(same(score, float(vectors[one] @ vectors[other])) for one, other, score in matches)
     near_best = [score >= (examples @ vectors[one]).max() - 0.02 for one, _, score in matches]
     assert np.mean(near_best) >= 0.9
+    assert same(rows_of(queries.similar_question_lookup(spark, data_dir)), sorted(matches))
 
 
 def lloyd_cost(points: np.ndarray, k: int, seed: int) -> float:
