@@ -21,7 +21,7 @@ from barloom.functions.names import CONTINUED, escape_file_name, unescape_file_n
 from barloom.markets import MARKETS, SERIES, market_rank
 from barloom.schemas import BAR_VALUES
 from barloom.sources.scratch import stage
-from barloom.sources.text_files import read_files, write_files
+from barloom.sources.text_files import copy_files, read_files, write_files
 
 OLD_TREE = "csv"
 NEW_TREE = "new_csv"
@@ -40,7 +40,7 @@ HEADERS = {
 }
 
 LINES_PER_BLOCK = 10_000
-LARGE_TABLE_FILES_PER_CORE = 32
+LONG_FILE_BYTES = 4 << 20
 
 _FILE = ["path", "tree", *SERIES, "status", "encoding"]
 
@@ -111,7 +111,12 @@ def read_trees(
     ]
     if not trees:
         raise ValueError("name the folder of at least one tree")
-    located = locate_files(reduce(DataFrame.unionByName, trees), markets)
+    return locate_escaped(reduce(DataFrame.unionByName, trees), markets)
+
+
+def locate_escaped(files: DataFrame, markets: Sequence[str] | None = MARKETS) -> DataFrame:
+    """``locate_files`` for paths on a file system, where odd tickers have escaped names."""
+    located = locate_files(files, markets)
     return located.withColumns({name: unescape_file_name(F.col(name)) for name in SERIES})
 
 
@@ -135,39 +140,25 @@ def decode_files(files: DataFrame) -> DataFrame:
 
 
 def scan_csv(files: DataFrame) -> CsvScan:
-    """Parse files given as (``path``, ``content``). No file can fail the job."""
-    lines = F.array_remove(F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    opened = (
-        decode_files(files)
-        .withColumn("lines", lines)
-        .withColumn("header", F.split(F.get("lines", 0), ","))
-    )
-    readable = F.coalesce(F.array_contains("header", HEADERS["date"]), F.lit(False))
-    status = (
-        F.when(F.col("tree").isNull(), "ignored")
-        .when(~readable, "failed")
-        .when(F.size("lines") == 1, "empty")
-        .otherwise("loaded")
-    )
-    bound = opened.withColumns(
-        {
-            "status": status,
-            "encoding": F.when(readable, F.col("encoding")),
-            "lines": F.when(readable, F.slice("lines", 2, F.size("lines"))),
-            "width": F.size("header"),
-            **{
-                f"{name}_at": F.array_position("header", title).cast("int") - 1
-                for name, title in HEADERS.items()
-            },
-        }
-    )
-    return CsvScan(_parse_lines(_in_blocks(bound)))
+    """Parse files given as (``path``, ``content``). No file can fail the job.
+
+    An ordinary file is parsed where it is read. Only long ones are shuffled, in blocks of lines, so
+    that many tasks share the work. A ``size`` column spares reading a file to tell which it is.
+    """
+    size = F.col("size") if "size" in files.columns else F.length("content")
+    is_long = F.coalesce(size, F.lit(0)) > LONG_FILE_BYTES
+    whole = _bind_headers(files.where(~is_long)).withColumn("first_line", F.lit(1))
+    return CsvScan(_parse_lines(whole.unionByName(_in_blocks(_bind_headers(files.where(is_long))))))
 
 
-def load_order() -> Column:
-    """A number that orders scanned bars as a load applies them: by tree, market, then line."""
+def load_order(preferred: Column | bool = False) -> Column:
+    """A number that orders scanned bars as a load applies them: by tree, market, then line.
+
+    Within a tree and market, ``preferred`` bars come after all others.
+    """
     tree_rank = F.array_position(F.lit(list(TREES)), F.col("tree"))
-    return F.shiftleft(tree_rank, 48) + F.shiftleft(market_rank(), 32) + F.col("line_no")
+    line = F.shiftleft(F.lit(preferred).cast("long"), 31) + F.col("line_no")
+    return F.shiftleft(tree_rank, 48) + F.shiftleft(market_rank(), 32) + line
 
 
 def series_path(*folders: Column, stem: Column) -> Column:
@@ -193,6 +184,48 @@ def write_series(
     write_files(rows, root, total_order, F.concat_ws(",", *cells), header)
 
 
+def write_unchanged(originals: DataFrame, root: str) -> None:
+    """Write series to ``root`` as they came, with all their lines, readable or not.
+
+    ``originals`` are either located files, which are copied byte for byte, or lines of text cells
+    with a ``line_no`` and a ``date_text``.
+    """
+    if "content" in originals.columns:
+        in_tree = F.substr("path", F.length("tree") + 2)
+        copy_files(originals.withColumn("path", in_tree), root)
+    else:
+        write_series(originals.withColumnRenamed("date_text", "date"), root, order=["line_no"])
+
+
+def _bind_headers(files: DataFrame) -> DataFrame:
+    """Add each file's ``status``, its data ``lines``, and the place of each column in them."""
+    lines = F.array_remove(F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    opened = (
+        decode_files(files)
+        .withColumn("lines", lines)
+        .withColumn("header", F.split(F.get("lines", 0), ","))
+    )
+    readable = F.coalesce(F.array_contains("header", HEADERS["date"]), F.lit(False))
+    status = (
+        F.when(F.col("tree").isNull(), "ignored")
+        .when(~readable, "failed")
+        .when(F.size("lines") == 1, "empty")
+        .otherwise("loaded")
+    )
+    return opened.withColumns(
+        {
+            "status": status,
+            "encoding": F.when(readable, F.col("encoding")),
+            "lines": F.when(readable, F.slice("lines", 2, F.size("lines"))),
+            "width": F.size("header"),
+            **{
+                f"{name}_at": F.array_position("header", title).cast("int") - 1
+                for name, title in HEADERS.items()
+            },
+        }
+    )
+
+
 def _decode_gbk(contents: pa.Array) -> pa.Array:
     def decode(content: bytes | None) -> str | None:
         try:
@@ -204,13 +237,6 @@ def _decode_gbk(contents: pa.Array) -> pa.Array:
 
 
 def _in_blocks(files: DataFrame) -> DataFrame:
-    """Deal each file's lines out in blocks, so that a very long file is parsed by many tasks.
-
-    This shuffle is skipped for a table so large that no one cell can be much of a core's work.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) >= LARGE_TABLE_FILES_PER_CORE * cores:
-        return files.withColumn("first_line", F.lit(1))
     last_line = F.greatest(F.array_size("lines"), F.lit(1))
     starts = F.sequence(F.lit(1), last_line, F.lit(LINES_PER_BLOCK))
     blocks = files.withColumn("first_line", F.explode(starts)).withColumn(

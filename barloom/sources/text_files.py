@@ -27,15 +27,13 @@ from barloom.sources import filesystem
 
 _DRAFTS = "_drafts"
 _BATCH_BYTES = 16 << 20
+_LISTING = pa.schema({"path": pa.string(), "size": pa.int64()})
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` as (``path`` relative to it, ``content``).
-
-    An absent root gives no rows, and a file that cannot be read has a null ``content``.
-    """
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` as (``path`` relative to it, ``size``); none if it is absent."""
     root = filesystem.qualify(spark, root)
     names = [name for name in filesystem.list_names(spark, root) if not name.startswith(_DRAFTS)]
     tasks = spark.sparkContext.defaultParallelism
@@ -43,12 +41,47 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     return (
         spark.range(0, len(names), numPartitions=max(1, min(tasks, len(names))))
         .select(entry.alias("name"))
-        .mapInArrow(partial(_list_files, root), "path string")
-        .repartition(tasks, "path")
-        .mapInArrow(partial(_read_contents, root), "path string, content binary")
+        .mapInArrow(partial(_list_files, root), "path string, size bigint")
     )
 
 
+def with_contents(listed: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` of each ``path`` under ``root``; null if it cannot be read.
+
+    Spark applies later filters on the other columns first, so files that they drop aren't opened.
+    """
+    spark = listed.sparkSession
+    root = filesystem.qualify(spark, root)
+
+    @F.arrow_udf("binary")
+    def read(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _read_contents(root, paths)
+
+    spread = listed.repartition(spark.sparkContext.defaultParallelism, "path")
+    return spread.withColumn("content", read("path"))
+
+
+def read_files(spark: SparkSession, root: str) -> DataFrame:
+    """``list_files`` with their contents."""
+    return with_contents(list_files(spark, root), root)
+
+
+def read_file(spark: SparkSession, path: str) -> DataFrame:
+    """One file as a row of (``path``, ``content``). Its folder is not listed."""
+    folder, _, name = filesystem.qualify(spark, path).rpartition("/")
+    listed = spark.range(1).select(F.lit(name).alias("path"))
+    return with_contents(listed, f"{folder}/").withColumn("path", F.lit(path))
+
+
+def copy_files(files: DataFrame, root: str) -> None:
+    """Write each ``content`` to ``root/<path>`` byte for byte, replacing a file by a rename."""
+    root = filesystem.qualify(files.sparkSession, root)
+    with filesystem.temporary_folder(files.sparkSession, root, _DRAFTS) as drafts:
+        copy = partial(_copy_contents, drafts, root)
+        copied = files.select("path", "content").mapInArrow(copy, "path string")
+        copied.write.format("noop").mode("append").save()
+
+
 def write_files(
     rows: DataFrame, root: str, order: Sequence[str], line: Column, header: str = ""
 ) -> None:
@@ -94,27 +127,44 @@ def _list_files(root: str, batches: Batches) -> Batches:
             entry = fs.get_file_info(f"{base}/{name}")
             below = FileSelector(entry.path, allow_not_found=True, recursive=True)
             found = [entry] if entry.is_file else fs.get_file_info(below)
-            paths = [file.path[len(base) + 1 :] for file in found if file.is_file]
-            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+            sizes = {
+                file.path[len(base) + 1 :]: file.size
+                for file in found
+                if file.is_file and f"/{_DRAFTS}-" not in file.path[len(base) :]
+            }
+            yield pa.record_batch([list(sizes), list(sizes.values())], _LISTING)
 
 
-def _read_contents(root: str, batches: Batches) -> Batches:
+def _read_contents(root: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     fs, base = connect(root)
-    schema = pa.schema({"path": pa.string(), "content": pa.binary()})
-    files, size = [], 0
-    for batch in batches:
-        for path in batch["path"].to_pylist():
+    for paths in batches:
+        contents, size = [], 0
+        for number, path in enumerate(paths.to_pylist(), 1):
             try:
                 with fs.open_input_file(f"{base}/{path}") as file:
-                    content = file.read()
+                    contents.append(file.read())
             except OSError:
-                content = None
-            files.append({"path": path, "content": content})
-            size += len(path) + len(content or b"")
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(files, schema)
-                files, size = [], 0
-    yield pa.RecordBatch.from_pylist(files, schema)
+                contents.append(None)
+            size += len(contents[-1] or b"")
+            if size >= _BATCH_BYTES or number == len(paths):
+                yield pa.array(contents, pa.binary())
+                contents, size = [], 0
+
+
+def _copy_contents(drafts: str, root: str, batches: Batches) -> Batches:
+    (fs, drafts), (_, base) = connect(drafts), connect(root)
+    for batch in batches:
+        targets = [f"{base}/{path}" for path in batch["path"].to_pylist()]
+        for folder in {drafts, *map(posixpath.dirname, targets)}:
+            fs.create_dir(folder)
+        for target, content in zip(targets, batch["content"]):
+            if not content.is_valid:
+                raise OSError(f"the source of {target} could not be read")
+            draft = f"{drafts}/{uuid.uuid4().hex}"
+            with fs.open_output_stream(draft) as file:
+                file.write(content.as_py())
+            fs.move(draft, target)
+        yield batch.select(["path"])
 
 
 def _blocks(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:

@@ -66,17 +66,16 @@ def test_columns_are_bound_by_each_files_own_header(spark):
     ]
 
 
-@pytest.mark.parametrize("large_table", [False, True])
-def test_a_long_file_keeps_its_line_numbers_across_tasks(spark, monkeypatch, large_table):
+@pytest.mark.parametrize("is_long", [False, True])
+def test_a_long_file_keeps_its_line_numbers_across_tasks(spark, monkeypatch, is_long):
     monkeypatch.setattr(csv_tree, "LINES_PER_BLOCK", 10)
-    if large_table:
-        monkeypatch.setattr(csv_tree, "LARGE_TABLE_FILES_PER_CORE", 0)
-    content = csv_text([("20250131", at) for at in range(1, 202)]).encode()
+    padding = " " * (csv_tree.LONG_FILE_BYTES // 200) if is_long else ""
+    content = csv_text([(f"20250131{padding}", at) for at in range(1, 202)]).encode()
     files = frame(spark, "path string, content binary", [("csv/TSX/LONG.csv", content)])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         bars = rows_of(scan_csv(files).bars().select("line_no", "close", F.spark_partition_id()))
     assert [bar[:2] for bar in bars] == [(at, at) for at in range(1, 202)]
-    assert (len({task for *_, task in bars}) == 1) == large_table
+    assert (len({task for *_, task in bars}) > 1) == is_long
 
 
 def test_a_write_replaces_only_the_series_that_it_brings(spark, out):
