@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from barloom.functions.cells import cell_day
 from barloom.functions.periods import month_start
 from barloom.markets import SERIES
-from barloom.operators.keyed import latest
+from barloom.operators.fetch import FALLBACK, PRIMARY
+from barloom.operators.keyed import earliest, latest
 from barloom.operators.master import active_series
+from barloom.sources.payloads import OK
+from barloom.sources.scratch import stage
 
 
 def currently_failing(calls: DataFrame) -> DataFrame:
@@ -42,3 +45,40 @@ def chronic_failures(history: DataFrame, master: DataFrame, min_streak: int = 3)
     )
     active = active_series(master).withColumn("still_active", F.lit(True))
     return chronic.join(active, SERIES, "left").fillna({"still_active": False})
+
+
+def failure_causes(calls: DataFrame, checked_payloads: DataFrame) -> DataFrame:
+    """The failures of both price sources by ``source``, market and ``cause``.
+
+    An outage shows as many failures in one ``peak_hour``. A delisting shows in
+    ``tickers_unrecovered``: those that neither source has answered since they last failed so.
+    """
+    attempts = stage(_attempts(calls, checked_payloads))
+    group, failures = ["source", "country", "cause"], attempts.dropna(subset="cause")
+    successes = attempts.where(F.isnull("cause")).groupBy("ticker").agg(F.max("at").alias("worked"))
+    unrecovered = F.coalesce(F.col("worked") <= F.col("failed"), F.lit(True))
+    totals = (
+        failures.groupBy(*group, "ticker")
+        .agg(F.count("*").alias("failures"), F.max("at").alias("failed"))
+        .join(successes, "ticker", "left")
+        .groupBy(group)
+        .agg(
+            F.sum("failures").alias("failures"),
+            F.count("*").alias("tickers"),
+            F.count_if(unrecovered).alias("tickers_unrecovered"),
+        )
+    )
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("at") / 3600) * 3600).alias("peak_hour")
+    hours = failures.groupBy(*group, hour).agg(F.count("*").alias("peak_failures"))
+    return totals.join(earliest(hours, group, F.desc("peak_failures"), "peak_hour"), group)
+
+
+def _attempts(calls: DataFrame, checked_payloads: DataFrame) -> DataFrame:
+    """Every call to either source, with a null ``cause`` if it worked."""
+    first_line = F.btrim(F.substring_index("error", "\n", 1), F.lit(" \t\r"))
+    status, code = F.col("status"), F.col("http_status").cast("string")
+    http = F.coalesce(F.concat(F.lit("http_"), code), F.lit("timeout"))
+    verdict = F.when(status == "http_error", http).when(status != OK, status)
+    primary = calls.select(F.lit(PRIMARY), *SERIES, "called_at", first_line)
+    fallback = checked_payloads.select(F.lit(FALLBACK), *SERIES, "fetched_at", verdict)
+    return primary.union(fallback).toDF("source", *SERIES, "at", "cause")

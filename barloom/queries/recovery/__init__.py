@@ -17,6 +17,7 @@ from barloom.queries import common
 from barloom.queries.common import RUN_DAY
 from barloom.sources.csv_tree import NEW_TREE
 from barloom.sources.ledgers import DOWNLOAD_LEDGER, LINE_ORDER, parse_ledgers, write_ledger
+from barloom.sources.payloads import check_payloads
 from barloom.sources.scratch import stage
 from barloom.sources.tables import load_table
 
@@ -78,6 +79,12 @@ def faillist_append_job(
     )
 
 
+def failure_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of both price sources by cause and market, to tell outages from delistings."""
+    checked = check_payloads(load_table(spark, data_dir, "chart_payloads"))
+    return failures.failure_causes(load_table(spark, data_dir, "provider_calls"), checked)
+
+
 def chronic_failures(spark: SparkSession, data_dir: str, min_streak: int = 3) -> DataFrame:
     """The tickers that fail month after month, and whether the master still marks them active."""
     history = load_table(spark, data_dir, "faillist_history")
