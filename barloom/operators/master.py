@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -94,6 +94,34 @@ def ticker_file_keys(master: DataFrame) -> DataFrame:
     )
 
 
+def stem_candidates(master: DataFrame) -> DataFrame:
+    """Each ``stem`` under which a file can be saved, with each ``candidate`` ticker for it."""
+    tickers = master.where(F.col("ticker") != "").select("ticker").distinct()
+    stems = F.array_distinct(F.array("ticker", file_stem("ticker")))
+    return tickers.select(F.explode(stems).alias("stem"), F.col("ticker").alias("candidate"))
+
+
+def with_master_tickers(rows: DataFrame, master: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Take ``ticker`` as a file stem, and replace it by the one master ticker that it fits.
+
+    Adds ``source_stem`` and ``name_status``: ``listed`` or ``renamed``, or else ``ambiguous`` or
+    ``unlisted``, in which cases the stem stays.
+    """
+    fits = stem_candidates(master).groupBy(F.col("stem").alias("ticker"))
+    names = fits.agg(F.min("candidate").alias("candidate"), F.count("*").alias("candidates"))
+    stem, candidate, candidates = F.col("ticker"), F.col("candidate"), F.col("candidates")
+    status = (
+        F.when(candidates.isNull(), "unlisted")
+        .when(candidates > 1, "ambiguous")
+        .when(candidate == stem, "listed")
+        .otherwise("renamed")
+    )
+    ticker = F.when(candidates == 1, candidate).otherwise(stem)
+    named = salted_join(rows, names, ["ticker"], "left", spread_by)
+    resolved = named.withColumns({"source_stem": stem, "name_status": status, "ticker": ticker})
+    return resolved.drop("candidate", "candidates")
+
+
 def resolve_symbols(symbols: DataFrame, master: DataFrame) -> DataFrame:
     """Each requested ticker's market and ``status``: ``active``, ``inactive`` or ``unknown``.
 

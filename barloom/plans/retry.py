@@ -11,7 +11,7 @@ from barloom.functions.names import escape_file_name
 from barloom.markets import SERIES, each_market
 from barloom.operators.fetch import Fetcher
 from barloom.operators.keyed import salted_join
-from barloom.operators.master import enrich_failures
+from barloom.operators.master import enrich_failures, with_master_tickers
 from barloom.schemas import BAR_VALUES
 from barloom.sources.csv_tree import write_series
 from barloom.sources.ledgers import DOWNLOAD_LEDGER, parse_ledgers, write_ledgers
@@ -25,7 +25,9 @@ OTHER_ROUNDS = 3
 FAIL_LIST_COLUMNS = [*SERIES, "attr1", "attr2", "logged_on"]
 
 
-def retry_failed(ledgers: DataFrame, fetcher: Fetcher, tree: str, output: str) -> DataFrame:
+def retry_failed(
+    ledgers: DataFrame, fetcher: Fetcher, tree: str, output: str, master: DataFrame | None = None
+) -> DataFrame:
     """Refetch the tickers in ``ledgers`` in rounds, each round only those that still fail.
 
     A ticker is fetched once per round however many ledgers list it. Recovered series go to
@@ -33,11 +35,17 @@ def retry_failed(ledgers: DataFrame, fetcher: Fetcher, tree: str, output: str) -
     still fails. Each finished round is stored under ``output``, and a restart with the same
     ledgers goes on after the last one; to try the same ledgers afresh, use a new ``output``.
 
+    A comparison's ledger lists file stems. With a ``master``, each is retried as the ticker that it
+    stands for, so ``BRK_B`` as ``BRK.B``.
+
     Returns a row per ledger, market and ticker.
     """
     spark = ledgers.sparkSession
     entries = _entries(ledgers)
-    this_retry = _fingerprint(ledgers, *fetcher.schedule)
+    if master is not None:
+        named = with_master_tickers(entries, master, spread_by=["ledger_id"])
+        entries = stage(named.select(entries.columns).distinct())
+    this_retry = _fingerprint(ledgers, *fetcher.schedule, "stems" if master is None else "names")
     attempts = VersionedTable(spark, f"{output}/attempts/{this_retry}", "round_no")
     for round_no in range(attempts.mark("round_no", 0) + 1, DOWNLOAD_ROUNDS + 1):
         before = attempts.read([round_no - 1]).drop("months") if round_no > 1 else _targets(entries)
