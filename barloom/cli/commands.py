@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+import sys
+from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,22 +13,30 @@ from barloom.cli.options import STREAM_JOBS, Inputs
 from barloom.operators.compare import snapshot_diff
 from barloom.plans.answers import Answers, answer_questions, chart_answers
 from barloom.plans.checks import check_staleness, report_coverage
-from barloom.plans.comparison import compare_trees, repair_snapshot
+from barloom.plans.comparison import (
+    compare_trees,
+    compare_two_files,
+    promote_snapshot,
+    repair_snapshot,
+)
 from barloom.plans.download import download_daily, download_symbols, ingest_payloads
-from barloom.plans.load import ResumableLoad, load_trees
+from barloom.plans.load import ResumableLoad, load_trees, load_under_master_tickers
+from barloom.plans.mending import backfill_bars, merge_with_split_adjustment
 from barloom.plans.monthly_run import MonthlyRun
-from barloom.plans.price_table import publish
+from barloom.plans.price_table import change_period, publish, read_prices
 from barloom.plans.retry import append_fail_list, retry_failed, retry_progress
 from barloom.plans.rule_index import build_rule_index, read_rule_index
 from barloom.plans.statements import SqlSandbox
+from barloom.plans.table_audit import audit_table
 from barloom.queries.catalog import QUERIES
 from barloom.schemas import INPUT_TABLES
 from barloom.sources.csv_tree import NEW_TREE, OLD_TREE, scan_csv
+from barloom.sources.layout import Layout
 from barloom.sources.ledgers import read_ledgers
 from barloom.sources.tables import read_any
-from barloom.sources.versioned import read_stored
-from barloom.streaming.ingest import CsvLoad
-from barloom.streaming.runner import watch_folder, watch_trees
+from barloom.sources.versioned import VersionedTable, read_stored
+from barloom.streaming.ingest import FolderLoad
+from barloom.streaming.runner import ticks, watch_folder
 
 Command = Callable[[Namespace, Inputs], DataFrame]
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -36,8 +45,8 @@ _TICKERS = ("--tickers", "--ticker-column", "--market")
 _PRIMARY = ("--history", "--connections", "--pause", "--run-day")
 _SOURCES = (*_PRIMARY, "--chart-endpoint", "--mode")
 _TREES = ("--old", "--new")
-_PRICES = ("--prices", "--start-from")
-_ANSWERING = ("--prices", "--index", "--embedder", "--chat", "--output")
+_PRICES = ("--prices", "--start-from", "--period")
+_ANSWERING = ("--prices", "--index", "--embedder", "--chat", "--max-seconds", "--output")
 
 
 def command(*options: str) -> Callable[[Command], Command]:
@@ -72,11 +81,12 @@ def ingest(args: Namespace, inputs: Inputs) -> DataFrame:
     return ingest_payloads(read_any(inputs.spark, args.payloads), args.new, args.output)
 
 
-@command("--ledgers", *_SOURCES, "--new", "--output")
+@command("--ledgers", *_SOURCES, "--names-from", "--new", "--output")
 def retry(args: Namespace, inputs: Inputs) -> DataFrame:
     """Refetch the tickers in failure ledgers, and write ledgers of what still fails."""
     ledgers = read_ledgers(inputs.spark, args.ledgers)
-    outcomes = retry_failed(ledgers, inputs.fetcher(), args.new, args.output)
+    master = inputs.master(args.names_from) if args.names_from else None
+    outcomes = retry_failed(ledgers, inputs.fetcher(), args.new, args.output, master)
     return retry_progress(outcomes).orderBy("country", "round_no")
 
 
@@ -106,19 +116,39 @@ def compare(args: Namespace, inputs: Inputs) -> DataFrame:
 @command(*_TREES, "--ticker", "--tolerance", "--run-day")
 def diff(args: Namespace, inputs: Inputs) -> DataFrame:
     """Show the rows in which two CSV trees differ, without storing anything."""
-    scan = scan_csv(inputs.trees(args.old)).staged()
+    files = inputs.trees(args.old)
+    scan = scan_csv(files.where(F.col("ticker") == args.ticker) if args.ticker else files).staged()
     new, old = scan.tree(NEW_TREE).lines, scan.tree(OLD_TREE).lines
-    differences = snapshot_diff(new, old, args.run_day, args.tolerance, args.ticker)
+    differences = snapshot_diff(new, old, args.run_day, args.tolerance)
     return differences.orderBy("country", "ticker", "line_no")
 
 
+@command("new_file", "old_file", "--tolerance", "--run-day")
+def diff_files(args: Namespace, inputs: Inputs) -> DataFrame:
+    """Show the rows in which any two CSV files differ."""
+    differences, unreadable = compare_two_files(
+        inputs.spark, args.new_file, args.old_file, args.run_day, args.tolerance
+    )
+    for file in unreadable.collect():
+        print(f"barloom: cannot read {file.path}", file=sys.stderr)
+    return differences.orderBy("line_no")
+
+
+@command(*_TREES, "--baseline", "--threshold", "--run-day", "--output")
+def promote(args: Namespace, inputs: Inputs) -> DataFrame:
+    """Build next month's old CSV tree from the new series that pass, else from the old ones."""
+    files = inputs.trees(args.old)
+    return promote_snapshot(files, args.baseline, args.output, args.run_day, args.threshold)
+
+
 @command(*_TREES, "--repaired", "--threshold", *_SOURCES, "--output")
 def repair(args: Namespace, inputs: Inputs) -> DataFrame:
     """Refetch the series that a comparison flags, replace them and compare again."""
-    scan = scan_csv(inputs.trees(args.old)).staged()
+    files, fetcher = inputs.trees(args.old), inputs.fetcher()
+    scan, new_files = scan_csv(files).staged(), files.where(F.col("tree") == NEW_TREE)
     new, old = scan.tree(NEW_TREE).lines, scan.tree(OLD_TREE).lines
     return repair_snapshot(
-        new, old, inputs.fetcher(), args.repaired, args.output, args.run_day, args.threshold
+        new, old, new_files, fetcher, args.repaired, args.output, args.run_day, args.threshold
     )
 
 
@@ -136,17 +166,49 @@ def stale(args: Namespace, inputs: Inputs) -> DataFrame:
     return check_staleness(scan, args.output, args.run_day, args.purge_to).orderBy("country")
 
 
-@command(*_TREES, *_PRICES, "--resumable", "--output")
+@command(*_TREES, *_PRICES, "--resumable", "--names-from", "--output")
 def load(args: Namespace, inputs: Inputs) -> DataFrame:
     """Load both CSV trees into the price table, inserting or updating on ticker and date."""
     files = inputs.trees(args.old)
+    if args.resumable and args.names_from:
+        raise ArgumentTypeError("pass --resumable or --names-from, not both")
     if args.resumable:
         ResumableLoad(inputs.prices(), args.output).run(files)
+    elif args.names_from:
+        master = inputs.master(args.names_from)
+        load_under_master_tickers(scan_csv(files).staged(), master, inputs.prices(), args.output)
     else:
         load_trees(scan_csv(files).staged(), inputs.prices(), args.output)
     return read_stored(inputs.spark, f"{args.output}/audit")
 
 
+@command(*_TREES, "--prices", "--output")
+def audit(args: Namespace, inputs: Inputs) -> DataFrame:
+    """Check a stored price table against two CSV trees, series by series."""
+    scan = scan_csv(inputs.trees(args.old)).staged()
+    return audit_table(scan, read_stored(inputs.spark, args.prices), args.output)
+
+
+@command("--bars", "--payloads", "--output")
+def backfill(args: Namespace, inputs: Inputs) -> DataFrame:
+    """Fill missing and invalid daily bars from stored JSON replies."""
+    bars, payloads = read_any(inputs.spark, args.bars), read_any(inputs.spark, args.payloads)
+    return backfill_bars(bars, payloads, args.output)
+
+
+@command("--bars", *_PRICES, "--output")
+def adjust(args: Namespace, inputs: Inputs) -> DataFrame:
+    """Merge fetched bars into the price table, rescaling history that predates a split."""
+    merge_with_split_adjustment(inputs.prices(), read_any(inputs.spark, args.bars), args.output)
+    return read_stored(inputs.spark, f"{args.output}/splits")
+
+
+@command("period", "--prices")
+def repartition(args: Namespace, inputs: Inputs) -> DataFrame:
+    """Rewrite the price table into partitions of another period."""
+    return change_period(VersionedTable(inputs.spark, args.prices), args.period).read()
+
+
 @command(*_PRICES, "--database")
 def view(args: Namespace, inputs: Inputs) -> DataFrame:
     """Register the price table and the view of monthly changes in the catalog."""
@@ -156,7 +218,7 @@ def view(args: Namespace, inputs: Inputs) -> DataFrame:
 @command("statement", "--prices")
 def sql(args: Namespace, inputs: Inputs) -> DataFrame:
     """Run one read-only query over the price table and its view."""
-    return SqlSandbox(read_stored(inputs.spark, args.prices)).query(args.statement)
+    return SqlSandbox(read_prices(inputs.spark, args.prices)).query(args.statement)
 
 
 @command("--rules", "--embedder", "--index")
@@ -183,12 +245,22 @@ def ask(args: Namespace, inputs: Inputs) -> DataFrame:
     return answers.rows_of(1) if outcome.first().status == "rows" else outcome
 
 
+@command("question_id", "--output")
+def answer_rows(args: Namespace, inputs: Inputs) -> DataFrame:
+    """Show one question's stored result, with its own column types and row order."""
+    try:
+        return Answers.open(inputs.spark, args.output).rows_of(args.question_id)
+    except LookupError as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
 @command(
     *_TICKERS,
     *_PRIMARY,
     *_TREES,
     *_PRICES,
     *("--master", "--database", "--rules", "--embedder", "--questions", "--chat", "--output"),
+    "--max-seconds",
 )
 def monthly(args: Namespace, inputs: Inputs) -> DataFrame:
     """Run the monthly cycle: download, view, compare, check, load, index and answer."""
@@ -206,17 +278,19 @@ def monthly(args: Namespace, inputs: Inputs) -> DataFrame:
         output=args.output,
         run_day=args.run_day,
         country=args.market,
+        max_seconds=args.max_seconds,
     )
     return cycle.run()
 
 
-@command("job", "--input", "--interval", "--output")
+@command("job", "--input", "--interval", "--period", "--buckets", "--output")
 def stream(args: Namespace, inputs: Inputs) -> DataFrame:
     """Run a streaming job over the files that land in a folder."""
-    job = STREAM_JOBS[args.job](inputs.spark, args.output)
-    if isinstance(job, CsvLoad):
-        arriving = watch_trees(inputs.spark, args.input)
+    kind, layout = STREAM_JOBS[args.job], Layout(args.period, args.buckets)
+    if kind is FolderLoad:
+        job, arriving = kind(inputs.spark, args.output, args.input, layout), ticks(inputs.spark)
     else:
+        job = kind(inputs.spark, args.output, layout)
         arriving = watch_folder(inputs.spark, args.input, INPUT_TABLES[job.input_table])
     job.start(arriving, args.interval).awaitTermination()
     return job.result()
@@ -237,7 +311,9 @@ def show(args: Namespace, inputs: Inputs) -> DataFrame:
 
 def _answer(questions: DataFrame, args: Namespace, inputs: Inputs) -> Answers:
     rules = read_rule_index(inputs.spark, args.index, args.embedder)
-    prices = read_stored(inputs.spark, args.prices)
-    answers = answer_questions(questions, rules, inputs.chat(), prices, args.output, args.embedder)
+    prices, chat = read_prices(inputs.spark, args.prices), inputs.chat()
+    answers = answer_questions(
+        questions, rules, chat, prices, args.output, args.embedder, max_seconds=args.max_seconds
+    )
     chart_answers(answers, args.output)
     return answers

@@ -22,6 +22,7 @@ from barloom.plans.price_table import open_price_table
 from barloom.queries.catalog import QUERIES
 from barloom.sources import filesystem
 from barloom.sources.csv_tree import read_trees
+from barloom.sources.layout import PERIODS, Layout
 from barloom.sources.models import ChatModel, LiveChat
 from barloom.sources.prices import LiveBars, LiveCharts
 from barloom.sources.stand_ins import CODE_POINT_EMBEDDER
@@ -34,7 +35,7 @@ STREAM_JOBS = {
     "monthly-change": bars.MonthlyChange,
     "revision-alerts": bars.RevisionAlerts,
     "payload-ingest": ingest.PayloadIngest,
-    "csv-load": ingest.CsvLoad,
+    "csv-load": ingest.FolderLoad,
     "freshness": monitors.SeriesFreshness,
     "failure-rate": monitors.FetchFailureRate,
 }
@@ -67,6 +68,10 @@ OPTIONS = {
     "statement": {"help": "one query over stock_data and stock_monthly_change"},
     "question": {"help": "a question in Chinese or English"},
     "path": {"help": "the folder of a table that a job has stored"},
+    "new_file": {"help": "the newer CSV file"},
+    "old_file": {"help": "the older CSV file"},
+    "period": {"choices": PERIODS, "help": "the span of time in each partition"},
+    "question_id": {"type": int},
     "--data": _required("the folder of input tables"),
     "--set": _optional("a parameter of the query", [], action="append", metavar="NAME=VALUE"),
     "--output": _required("the folder for the job's results and progress"),
@@ -77,14 +82,17 @@ OPTIONS = {
     "--market": _optional("the market that they belong to", UNITED_STATES, choices=MARKETS),
     "--ticker": _optional("compare only this ticker"),
     "--master": _required(f"the symbol master: {_TABLE}, or sheets:FOLDER of <market>.csv exports"),
+    "--names-from": _optional("a symbol master, by which file stems are read as its tickers"),
     "--old": _required("the folder of the old CSV tree"),
     "--new": _required("the folder of the new CSV tree"),
     "--manifest": {"action": "store_true", "help": "list the files instead of their bars"},
     "--repaired": _required("the folder for the repaired CSV tree"),
+    "--baseline": _required("the folder for next month's old CSV tree"),
     "--purge-to": _optional("a new folder for the tree without its stale series"),
     "--threshold": _optional("how many differences flag a series", 1, type=int),
     "--tolerance": _optional("closes nearer than this are the same", TOLERANCE, type=float),
     "--payloads": _required("JSON replies: Parquet or table:NAME"),
+    "--bars": _required("fetched daily bars: Parquet or table:NAME"),
     "--ledgers": _required("the folder of failure ledgers"),
     "--history": _optional("the primary source: history(ticker, start, end)", **_PLUG_IN),
     "--chart-endpoint": _optional("the URL of the fallback source"),
@@ -93,6 +101,8 @@ OPTIONS = {
     "--pause": _optional("seconds of rest after each call", 0.5, type=float),
     "--prices": _required("the folder of the price table"),
     "--start-from": _optional("Parquet data that a new price table starts out with"),
+    "--period": _optional("the span of a new table's partitions", Layout.period, choices=PERIODS),
+    "--buckets": _optional("a new table's partitions per period", Layout.buckets, type=int),
     "--resumable": {"action": "store_true", "help": "skip files that --output records as loaded"},
     "--database": _optional("the catalog database of the table and its view", "barloom"),
     "--rules": _optional("rule_id and text, as Parquet or table:NAME; default: a starter set"),
@@ -102,6 +112,7 @@ OPTIONS = {
         "an Embedder; default: an offline one", CODE_POINT_EMBEDDER, **_PLUG_IN
     ),
     "--chat": _required("a chat model, or a function from prompt to reply", **_PLUG_IN),
+    "--max-seconds": _optional("cancel a statement after this long; default: never", type=float),
     "--input": _required("where Parquet files land; for csv-load, the folder of both CSV trees"),
     "--interval": _optional("keep running, with a batch per e.g. '1 minute'; default: catch up"),
     "--show": _optional("how many rows of the result to print", 20, type=int),
@@ -120,10 +131,11 @@ class Inputs:
         table = read_any(self.spark, self.args.tickers)
         return universe(table, self.args.ticker_column, self.args.market)
 
-    def master(self) -> DataFrame:
-        kind, _, folder = self.args.master.partition(":")
+    def master(self, source: str | None = None) -> DataFrame:
+        source = source or self.args.master
+        kind, _, folder = source.partition(":")
         if kind != "sheets":
-            return unify_master(read_any(self.spark, self.args.master))
+            return unify_master(read_any(self.spark, source))
         sheets = {market: read_any(self.spark, f"{folder}/{market}.csv") for market in MARKETS}
         return unify_master(stack_sheets(sheets))
 
@@ -153,7 +165,8 @@ class Inputs:
         return Fetcher(primary, self.fallback() if FALLBACK in schedule else None, schedule)
 
     def prices(self) -> VersionedTable:
-        return open_price_table(self.spark, self.args.prices, self.args.start_from)
+        args = self.args
+        return open_price_table(self.spark, args.prices, args.start_from, args.period)
 
     def rules(self) -> DataFrame:
         source = self.args.rules

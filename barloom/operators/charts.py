@@ -1,8 +1,7 @@
 """From query results of any shape to the points of a chart.
 
-Results of different statements share one table: a row has its ``statement_id``, its place
-``row_no``, the names of its ``columns`` and its ``cells`` as text. So all results are charted in
-one plan, however many statements there are.
+All statements' results share one table, that of ``operators.results``, so they are charted in one
+plan however many there are.
 """
 
 from __future__ import annotations
@@ -12,25 +11,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.cells import cell_day, keep_numeric
-from barloom.operators.keyed import salted_join
+from barloom.functions.cells import cell_day, keep_numeric, two_decimals
+from barloom.operators.keyed import number_rows, salted_join
 from barloom.operators.monthly import PCT
+from barloom.operators.rankings import comparable
+from barloom.operators.results import as_cells, for_each_question
 from barloom.sources.scratch import stage
 
 DATE_COLUMNS = ("date", "month_start_date")
+POINT = ["kind", "series", "x", "y"]
 
-# Each request fans out into all the points of its statement, so few go to one task.
-_REQUESTS_PER_SALT = 10_000
-
-
-def as_cells(result: DataFrame) -> DataFrame:
-    """Any result as (``row_no``, ``columns``, ``cells``); ``row_no`` rises in its own order."""
-    positional = result.toDF(*(f"c{at}" for at in range(len(result.columns))))
-    return positional.select(
-        F.monotonically_increasing_id().alias("row_no"),
-        F.lit(result.columns).alias("columns"),
-        F.array(*(F.col(name).cast("string") for name in positional.columns)).alias("cells"),
-    )
+_CHART = ["statement_id", "wants_ranking"]
 
 
 def choose_charts(requests: DataFrame, results: DataFrame) -> DataFrame:
@@ -40,22 +31,39 @@ def choose_charts(requests: DataFrame, results: DataFrame) -> DataFrame:
     and percentages, ``multi_line`` for dated rows of several tickers, ``line`` for other dated
     rows, else ``bar``. It is null if the result is empty or lacks the columns for that kind.
     """
-    keys = ["statement_id", "wants_ranking"]
-    return salted_join(requests, _layouts(results), keys, "left", spread_by=requests.columns)
+    return salted_join(requests, _layouts(results), _CHART, "left", spread_by=requests.columns)
 
 
 def chart_points(charts: DataFrame, results: DataFrame) -> DataFrame:
-    """The (kind, series, x, y) of each chosen chart: one per result row whose y is a number."""
+    """The points of each question's chosen chart, one per result row whose y is a number.
+
+    Besides ``POINT`` they have the question's ``subject``, the ``measure`` that gave y, and what
+    drawing needs. ``position`` counts from 1: bars by falling value, lines by series and x.
+    ``is_up`` and ``label`` are null only on a line of something other than percentages. A chart is
+    laid out once, however many questions share it.
+    """
     chosen = charts.where(F.col("kind").isNotNull())
-    rows = salted_join(
-        chosen,
-        results,
-        ["statement_id"],
-        "inner",
-        ["question_id"],
-        rows_per_salt=_REQUESTS_PER_SALT,
+    layouts = chosen.select(*_CHART, "kind", "series_at", "x_at", "y_at").distinct()
+    rows = salted_join(results, layouts, ["statement_id"], "inner", spread_by=["row_no"])
+    measured = rows.withColumn("measure", F.lower(F.get("columns", F.col("y_at"))))
+    kind, y = F.col("kind"), F.col("y")
+    height = F.when(kind.isin("ranking", "bar"), comparable("y")).desc()
+    order = [*_CHART, height, F.asc_nulls_last("series"), F.asc_nulls_last("x"), y]
+    numbered = number_rows(_points(measured, *_CHART, "measure"), order)
+    firsts = numbered.groupBy(_CHART).agg(F.min("position").alias("first"))
+    asked = salted_join(
+        chosen.select("question_id", "subject", *_CHART), firsts, _CHART, "inner", ["question_id"]
+    )
+
+    in_percent = kind.isin("ranking", "multi_line") | F.col("measure").contains("pct")
+    unit = F.when(in_percent, "%").when(kind == "bar", "")
+    return for_each_question(stage(asked), numbered, _CHART).select(
+        "question_id",
+        (F.col("position") - F.col("first") + 1).alias("position"),
+        *("kind", "subject", "measure", "series", "x", "y"),
+        F.when(unit.isNotNull(), y > 0).alias("is_up"),
+        F.concat(two_decimals(y), unit).alias("label"),
     )
-    return _points(rows, "question_id")
 
 
 def chart_series(result: DataFrame, wants_ranking: bool = False) -> DataFrame:

@@ -115,3 +115,10 @@ def trading_day_gaps(bars: DataFrame) -> DataFrame:
         (F.col("day_no") - F.lag("day_no").over(in_series) - 1).cast("long").alias("missing_days"),
     )
     return steps.where(F.col("missing_days") > 0)
+
+
+def missing_trading_days(bars: DataFrame) -> DataFrame:
+    """The days of ``trading_day_gaps`` one by one, as (country, ticker, date)."""
+    day = F.explode(F.sequence("gap_start", "gap_end")).alias("date")
+    calendar = bars.select("country", "date").distinct()
+    return trading_day_gaps(bars).select(*SERIES, day).join(calendar, ["country", "date"], "semi")

@@ -6,25 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.markets import MARKETS
+from barloom.operators.monthly import monthly_change
 from barloom.operators.retrieval import RuleRetriever
-from barloom.schemas import CHANGE_VIEW, CHANGE_VIEW_SCHEMA, PRICE_TABLE, PRICE_TABLE_SCHEMA
+from barloom.schemas import CHANGE_VIEW, PRICE_TABLE
 
 # The heading of a context ("context retrieved by RAG") and the start of each rule's line.
 CONTEXT_HEADING = "RAG 检索到的上下文:"
 RULE_BULLET = "\n- RAG Rule: "
 
-INSTRUCTIONS = f"""Write a single Spark SQL query that answers the question at the end.
-
-You can read one table and one view:
-- {PRICE_TABLE} ({PRICE_TABLE_SCHEMA}): a price bar per ticker and date.
-- {CHANGE_VIEW} ({CHANGE_VIEW_SCHEMA}): a row per ticker and month, for anything about monthly \
-closes and changes.
-
-The market is in country. Write column names in lower case, without quotes. Include the ticker and \
-the date in the result. Sort by date descending to get the latest rows. Reply with that one SQL \
-query and nothing else, and never change any data.
-
-"""
+_TASK = "Write a single Spark SQL query that answers the question at the end."
+_CONVENTIONS = (
+    f"{PRICE_TABLE} has a price bar per ticker and date. {CHANGE_VIEW} has a row per ticker and "
+    "month, for anything about monthly closes and changes. The market is in country. Write column "
+    "names in lower case, without quotes. Include the ticker and the date in the result. Sort by "
+    "date descending to get the latest rows. Reply with that one SQL query and nothing else, and "
+    "never change any data."
+)
 
 # A starting corpus for teams that have not written rules of their own.
 STARTER_RULES = (
@@ -52,6 +49,28 @@ def starter_rules(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(enumerate(STARTER_RULES, 1)), "rule_id bigint, text string")
 
 
+def schema_text(name: str, rows: DataFrame) -> str:
+    """How a prompt describes the price table or its view: by the columns that it really has."""
+    columns = ", ".join(f"{column.lower()} {kind.lower()}" for column, kind in rows.dtypes)
+    return f"The {'view' if name == CHANGE_VIEW else 'table'} {name} ({columns})"
+
+
+def describe_columns(name: str, rows: DataFrame) -> DataFrame:
+    """A row per column of the price table or its view, each with the ``schema_text``."""
+    described = [F.struct(*(F.lit(text.lower()) for text in column)) for column in rows.dtypes]
+    return rows.sparkSession.range(1).select(
+        F.lit(name).alias("object_name"),
+        F.inline(F.array(*described)).alias("column_name", "column_type"),
+        F.lit(schema_text(name, rows)).alias("schema_text"),
+    )
+
+
+def instructions_for(prices: DataFrame) -> str:
+    """The opening of every prompt about this price table."""
+    table, view = schema_text(PRICE_TABLE, prices), schema_text(CHANGE_VIEW, monthly_change(prices))
+    return f"{_TASK}\n\nYou can read:\n- {table}\n- {view}\n\n{_CONVENTIONS}\n\n"
+
+
 def question_prompt(question: Column) -> Column:
     """The closing part of every prompt; on its own, the prompt for a model that needs no rules."""
     return F.concat(F.lit("Question: "), question, F.lit("\nSQL Query:"))
@@ -73,9 +92,7 @@ def with_context(questions: DataFrame, retriever: RuleRetriever) -> DataFrame:
     return found.withColumn("context", F.concat_ws("", F.lit(CONTEXT_HEADING), *names)).drop(*names)
 
 
-def with_prompt(
-    questions: DataFrame, retriever: RuleRetriever, instructions: str = INSTRUCTIONS
-) -> DataFrame:
+def with_prompt(questions: DataFrame, retriever: RuleRetriever, instructions: str) -> DataFrame:
     """Add the context and ``prompt``, which is null for a null or empty question.
 
     Texts are concatenated, never formatted, so nothing in them is interpreted.

@@ -33,7 +33,7 @@ def check_staleness(
     """
     if purged_tree is not None and list_names(scan.lines.sparkSession, purged_tree):
         raise FileExistsError(f"the purged tree needs a new folder, but {purged_tree} is in use")
-    snapshot = scan.tree(NEW_TREE)
+    snapshot = scan.tree(NEW_TREE) if purged_tree is None else scan.tree(NEW_TREE).staged()
     freshness = stage(coverage.series_freshness(snapshot.lines, run_day))
     store_report(freshness.where(~F.col("fresh")).drop("fresh"), f"{output}/stale", run_day)
     if purged_tree is not None:

@@ -9,13 +9,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.periods import report_month
 from barloom.markets import UNITED_STATES
-from barloom.plans.answers import answer_questions
+from barloom.plans.answers import REPLY_COMMITS, answer_questions
 from barloom.plans.checks import report_coverage
 from barloom.plans.comparison import compare_trees
 from barloom.plans.download import download_daily
 from barloom.plans.load import load_trees
-from barloom.plans.price_table import publish
+from barloom.plans.price_table import publish, read_prices
 from barloom.plans.rule_index import build_rule_index, read_rule_index
 from barloom.sources.csv_tree import NEW_TREE, CsvScan, locate_files, read_trees, scan_csv
 from barloom.sources.models import ChatModel, Embedder
@@ -32,7 +33,8 @@ class MonthlyRun:
 
     ``files`` are the two CSV trees. They are not changed: downloads are laid over a stored copy,
     which the later stages read. Stages share nothing but stored results, so a restart with the same
-    ``output`` goes on at the first unfinished one.
+    ``output`` goes on at the first unfinished one. Progress is kept by report month, so next
+    month's run can use the same ``output``.
     """
 
     symbols: DataFrame
@@ -48,11 +50,12 @@ class MonthlyRun:
     output: str
     run_day: date
     country: str = UNITED_STATES
+    reply_commits: int = REPLY_COMMITS
+    max_seconds: float | None = None
 
     def run(self, stop_after: str = STAGES[-1]) -> DataFrame:
         """Run the unfinished stages; return (stage_no, stage, items) for all finished ones."""
-        spark = self.prices.spark
-        finished = VersionedTable(spark, f"{self.output}/stages")
+        finished = VersionedTable(self.prices.spark, self._this_month("stages"))
         items = finished.mark("items", [])
         for name in STAGES[len(items) : STAGES.index(stop_after) + 1]:
             items = [*items, getattr(self, name)()]
@@ -61,14 +64,14 @@ class MonthlyRun:
 
     def download(self) -> int:
         """Fetch the listed tickers and lay their files over the trees; count those saved."""
-        folder = f"{self.output}/download"
+        folder = self._this_month("download")
         tree = f"{folder}/{NEW_TREE}"
         report = download_daily(
             self.symbols, self.source, tree, folder, self.run_day, country=self.country
         )
-        downloaded = stage(read_trees(self.prices.spark, new=tree))
+        downloaded = stage(read_trees(self.prices.spark, new=tree).drop("size"))
         others = locate_files(self.files).join(downloaded, "path", "anti")
-        store(downloaded.unionByName(others.select(downloaded.columns)), f"{self.output}/trees")
+        store(downloaded.unionByName(others.select(downloaded.columns)), self._this_month("trees"))
         return report.where(F.col("status") == "saved").count()
 
     def view(self) -> int:
@@ -87,7 +90,7 @@ class MonthlyRun:
 
     def load(self) -> int:
         """Load both trees, flagged and stale series included; count the table's rows."""
-        return load_trees(self._scan, self.prices, f"{self.output}/load").count()
+        return load_trees(self._scan, self.prices, self._this_month("load")).count()
 
     def index(self) -> int:
         """Build the rule index; count its rules."""
@@ -96,15 +99,24 @@ class MonthlyRun:
     def answer(self) -> int:
         """Answer the questions over the loaded table; count those that got rows."""
         rules = read_rule_index(self.prices.spark, f"{self.output}/index", self.embedder)
-        folder = f"{self.output}/answer"
         answers = answer_questions(
-            self.questions, rules, self.chat, self.prices.read(), folder, self.embedder
+            self.questions,
+            rules,
+            self.chat,
+            read_prices(self.prices.spark, self.prices.path),
+            f"{self.output}/answer",
+            self.embedder,
+            self.reply_commits,
+            self.max_seconds,
         )
         return answers.outcomes.where(F.col("status") == "rows").count()
 
+    def _this_month(self, name: str) -> str:
+        return f"{self.output}/{name}/{report_month(self.run_day)}"
+
     @cached_property
     def _scan(self) -> CsvScan:
-        return scan_csv(read_stored(self.prices.spark, f"{self.output}/trees")).staged()
+        return scan_csv(read_stored(self.prices.spark, self._this_month("trees"))).staged()
 
     def _progress(self, items: list[int]) -> DataFrame:
         at = F.col("id").cast("int")

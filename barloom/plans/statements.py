@@ -7,33 +7,42 @@ an ordinary distributed query whose rows go straight to storage.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Callable
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from functools import cache, partial, reduce
 from itertools import batched
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.language import clean_sql
-from barloom.operators.charts import as_cells
-from barloom.operators.guard import refusal
+from barloom.operators.guard import is_ordered, refusal
 from barloom.operators.keyed import salted_join
 from barloom.operators.monthly import monthly_change
+from barloom.operators.results import as_cells
 from barloom.schemas import CHANGE_VIEW, PRICE_TABLE
 from barloom.session import run_together, time_limit
 from barloom.sources.filesystem import make_folder
 from barloom.sources.scratch import stage
 
 STATEMENTS_PER_GROUP = 1000
+# From this many statements on the monthly view, computing it once beats filtering it for each.
+VIEW_SHARED_FROM = 4
 RESULT_SCHEMA = "row_no bigint, columns array<string>, cells array<string>, statement_id string"
 
 # Untrusted SQL must not read files by path or expand environment variables.
 _LOCKED_SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
-_OUTCOME = pa.schema({"statement_id": pa.string(), "status": pa.string(), "error": pa.string()})
+_OUTCOME = pa.schema(
+    {
+        **dict.fromkeys(["statement_id", "status", "error"], pa.string()),
+        **dict.fromkeys(["column_names", "column_types"], pa.list_(pa.string())),
+    }
+)
 
 
 class RefusedStatement(ValueError):
@@ -71,44 +80,54 @@ def judge_statements(replies: DataFrame) -> DataFrame:
     """Add ``allowed``, and the ``error`` that says why not, to rows from ``stage_statements``."""
     spark = replies.sparkSession
 
-    def judge(statement: Row) -> dict:
-        return {"error": refusal(spark, statement.sql_text)}
+    def judge(texts: Sequence[str]) -> list[dict]:
+        return [{"error": reason} for reason in _refusals(spark, texts)]
 
-    verdicts = _for_each_statement(replies, judge).drop("status")
+    verdicts = _for_each_group(replies, judge).select("statement_id", "error")
     judged = salted_join(replies, verdicts, ["statement_id"], "inner", spread_by=["question_id"])
     return judged.withColumn("allowed", F.col("error").isNull())
 
 
 def run_statements(
-    replies: DataFrame, prices: DataFrame, folder: str, max_seconds: float = 3600.0
+    replies: DataFrame, prices: DataFrame, folder: str, max_seconds: float | None = None
 ) -> DataFrame:
     """Run each distinct statement of ``replies``, storing its rows in the new ``folder``.
 
-    Returns (statement_id, status, error, row_count); ``status`` is ``refused``, ``error``,
-    ``empty`` or ``rows``. The view is computed once for all statements. One that fails, or runs for
-    more than ``max_seconds``, is an ``error`` and doesn't affect the others.
+    Returns (statement_id, status, error, column_names, column_types, row_count); ``status`` is
+    ``refused``, ``error``, ``empty`` or ``rows``. A statement that fails doesn't affect the others.
+    Statements run to their end, unless ``max_seconds`` is set: a longer one is then an ``error``.
     """
-    sandbox = SqlSandbox(prices, stage(monthly_change(prices)))
-    make_folder(prices.sparkSession, folder)
+    spark = prices.sparkSession
+    make_folder(spark, folder)
 
-    def run(statement: Row) -> dict:
+    @cache
+    def sandbox(shares_view: bool) -> SqlSandbox:
+        return SqlSandbox(prices, stage(monthly_change(prices)) if shares_view else None)
+
+    def run(box: SqlSandbox, sql: str) -> dict:
         try:
-            with time_limit(prices.sparkSession, max_seconds):
-                rows = as_cells(sandbox.query(statement.sql_text))
-                rows.write.parquet(f"{folder}/statement_id={statement.statement_id}")
-        except RefusedStatement as reason:
-            return {"status": "refused", "error": str(reason)}
+            with nullcontext() if max_seconds is None else time_limit(spark, max_seconds):
+                result = box.query(sql)
+                own_folder = f"{folder}/statement_id={hashlib.sha256(sql.encode()).hexdigest()}"
+                as_cells(result, is_ordered(spark, sql)).write.parquet(own_folder)
         except (PySparkException, Py4JJavaError) as error:
             return {"status": "error", "error": _first_line(error)}
-        return {}
+        return {"column_names": result.columns, "column_types": [kind for _, kind in result.dtypes]}
+
+    def run_group(texts: Sequence[str]) -> list[dict]:
+        reasons = dict(zip(texts, _refusals(spark, texts)))
+        allowed = [sql for sql in texts if reasons[sql] is None]
+        box = sandbox(sum(CHANGE_VIEW in sql.lower() for sql in allowed) >= VIEW_SHARED_FROM)
+        ran = dict(zip(allowed, run_together(spark, *(partial(run, box, sql) for sql in allowed))))
+        return [ran.get(sql, {"status": "refused", "error": reasons[sql]}) for sql in texts]
 
-    outcomes = _for_each_statement(replies, run)
+    outcomes = _for_each_group(replies, run_group)
     sizes = read_results(prices.sparkSession, folder).groupBy("statement_id").count()
     ran, count = F.col("status").isNull(), F.col("count")
     return outcomes.join(sizes, "statement_id", "left").select(
         "statement_id",
         F.coalesce("status", F.when(count > 0, "rows").otherwise("empty")).alias("status"),
-        "error",
+        *("error", "column_names", "column_types"),
         F.when(ran, F.coalesce(count, F.lit(0))).alias("row_count"),
     )
 
@@ -128,12 +147,16 @@ def _hand_over(rows: DataFrame, session: SparkSession) -> DataFrame:
         session.catalog.dropGlobalTempView(name)
 
 
-def _for_each_statement(replies: DataFrame, handle: Callable[[Row], dict]) -> DataFrame:
+def _refusals(spark: SparkSession, texts: Sequence[str]) -> list[str | None]:
+    return run_together(spark, *(partial(refusal, spark, sql) for sql in texts))
+
+
+def _for_each_group(replies: DataFrame, handle: Callable[[list[str]], list[dict]]) -> DataFrame:
     spark = replies.sparkSession
     distinct = replies.select("statement_id", "sql_text").dropna().distinct()
     outcomes = []
     for group in batched(distinct.toLocalIterator(), STATEMENTS_PER_GROUP):
-        handled = run_together(spark, *(partial(handle, statement) for statement in group))
+        handled = handle([statement.sql_text for statement in group])
         rows = [{"statement_id": row.statement_id, **found} for row, found in zip(group, handled)]
         frame = spark.createDataFrame(pa.Table.from_pylist(rows, _OUTCOME))
         outcomes.append(stage(frame) if len(group) == STATEMENTS_PER_GROUP else frame)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from barloom.operators.master import unify_master
 from barloom.plans.price_table import open_price_table
 from barloom.sources.csv_tree import CsvScan, scan_csv
 from barloom.sources.prices import RecordedBars, RecordedCharts
-from barloom.sources.scratch import scratch_folder
+from barloom.sources.scratch import scratch_folder, stage
 from barloom.sources.tables import load_table, table_path
 from barloom.sources.versioned import VersionedTable
 
@@ -32,15 +33,25 @@ def master(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify_master(load_table(spark, data_dir, "symbol_master"))
 
 
-def snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The typed lines of the new and the old snapshot."""
+def snapshots(
+    spark: SparkSession, data_dir: str, staged: Sequence[str] = (), ticker: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The typed lines of the new and the old snapshot, or of one ``ticker`` in them.
+
+    For a job that reads them several times, name the columns to be ``staged``: parsed just once.
+    """
     lines = normalize_lines(load_table(spark, data_dir, "snapshot_rows"))
+    if ticker is not None:
+        lines = lines.where(F.col("ticker") == ticker)
+    if staged:
+        lines = stage(lines.select("snapshot", *staged))
     return lines.where(F.col("snapshot") == "new"), lines.where(F.col("snapshot") == "old")
 
 
-def csv_trees(spark: SparkSession, data_dir: str) -> CsvScan:
-    """The parsed files of both CSV trees."""
-    return scan_csv(load_table(spark, data_dir, "bar_files"))
+def csv_trees(spark: SparkSession, data_dir: str, only: str | None = None) -> CsvScan:
+    """The parsed files of both CSV trees, or ``only`` of one."""
+    files = load_table(spark, data_dir, "bar_files")
+    return scan_csv(files.where(F.col("path").startswith(f"{only}/")) if only else files)
 
 
 def recorded_fetcher(spark: SparkSession, data_dir: str, mode: str = BOTH) -> Fetcher:

@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.markets import SERIES
-from barloom.operators.upsert import upsert_actions
 from barloom.plans import load
+from barloom.plans.mending import merge_with_split_adjustment
 from barloom.plans.monthly_run import MonthlyRun
-from barloom.plans.price_table import merge_bars, open_price_table, publish, refresh_monthly
+from barloom.plans.price_table import (
+    merge_and_report,
+    merge_bars,
+    open_price_table,
+    publish,
+    refresh_monthly,
+)
+from barloom.plans.table_audit import audit_table
 from barloom.queries import common
 from barloom.queries.common import RUN_DAY
-from barloom.schemas import OHLC, PRICE_KEY, PRICE_TABLE
+from barloom.schemas import OHLC, PRICE_TABLE
 from barloom.sources.csv_tree import OLD_TREE, decode_files, read_trees, scan_csv, write_series
 from barloom.sources.models import RecordedChat
 from barloom.sources.stand_ins import CODE_POINT_EMBEDDER
@@ -74,6 +81,37 @@ def csv_load_job(spark: SparkSession, data_dir: str, output: str | None = None)
     return load.load_trees(scan, common.price_table(spark, data_dir, output), output)
 
 
+def master_ticker_load_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the CSV trees under their master tickers, so that two file names make one series.
+
+    ``barloom load --names-from`` runs the same job over two folders.
+    """
+    output = common.output_folder(spark, output, "master-load")
+    scan, master = common.csv_trees(spark, data_dir).staged(), common.master(spark, data_dir)
+    prices = common.price_table(spark, data_dir, output)
+    return load.load_under_master_tickers(scan, master, prices, output)
+
+
+def month_end_price_table_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Check the price table against the CSV trees, series by series, before and after their load.
+
+    ``barloom audit`` checks any stored table against two folders.
+    """
+    output = common.output_folder(spark, output, "table-audit")
+    scan = common.csv_trees(spark, data_dir).staged()
+    prices = common.price_table(spark, data_dir, output)
+    states = {"before": prices.read(), "after": load.load_trees(scan, prices, f"{output}/load")}
+    before, after = (
+        audit_table(scan, table, f"{output}/{state}").select(F.lit(state).alias("state"), "*")
+        for state, table in states.items()
+    )
+    return before.union(after)
+
+
 def csv_load_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The audit of a load that stops after the old tree and is then restarted twice."""
     output = common.output_folder(spark, output, "csv-resume")
@@ -91,10 +129,14 @@ def csv_load_resume(spark: SparkSession, data_dir: str, output: str | None = Non
 def upsert_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the fetched daily bars into the price table; the table, with each row's action."""
     prices = common.price_table(spark, data_dir, common.output_folder(spark, output, "upsert"))
-    deliveries = load_table(spark, data_dir, "daily_bars")
-    actions = upsert_actions(prices.read(), deliveries)
-    merge_bars(prices, deliveries, "bar_id")
-    return prices.read().join(actions, PRICE_KEY)
+    return merge_and_report(prices, load_table(spark, data_dir, "daily_bars"), "bar_id")
+
+
+def split_adjust_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the fetched bars, rescaling stored history that predates a split; that history."""
+    output = common.output_folder(spark, output, "splits")
+    prices = common.price_table(spark, data_dir, output)
+    return merge_with_split_adjustment(prices, load_table(spark, data_dir, "daily_bars"), output)
 
 
 def register_tables(
@@ -146,5 +188,6 @@ def monthly_run_job(
         chat=RecordedChat(questions),
         output=output,
         run_day=run_day,
+        reply_commits=1,
     )
     return cycle.run()

@@ -5,23 +5,27 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.functions.cells import keep_numeric
 from barloom.functions.periods import previous_month_end
 from barloom.markets import SERIES
 from barloom.operators import compare, coverage, validation
+from barloom.operators.duplicates import group_duplicate_series
 from barloom.operators.keyed import latest
+from barloom.operators.monthly import monthly_change
 from barloom.operators.resample import latest_deliveries
 from barloom.plans import checks, comparison
+from barloom.plans.mending import backfill_bars
 from barloom.queries import common
 from barloom.queries.common import RUN_DAY
-from barloom.schemas import PRICE_KEY
-from barloom.sources.csv_tree import NEW_TREE
+from barloom.schemas import BAR_VALUES, PRICE_KEY
+from barloom.sources.csv_tree import NEW_TREE, OLD_TREE, locate_files
 from barloom.sources.filesystem import unique_path
 from barloom.sources.payloads import check_payloads, payload_bars
 from barloom.sources.scratch import stage
 from barloom.sources.tables import load_table
-from barloom.sources.versioned import read_stored
+from barloom.sources.versioned import read_stored, store
 
 
 def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def universe_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_rows(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The new snapshot's rows that have no identical row in the old one."""
-    return compare.changed_rows(*common.snapshots(spark, data_dir), run_day)
+    return compare.changed_rows(*common.snapshots(spark, data_dir, compare.LINE), run_day)
 
 
 def snapshot_diff(
@@ -59,7 +63,8 @@ def snapshot_diff(
     ticker: str | None = None,
 ) -> DataFrame:
     """The dates on which the new snapshot adds to or really changes the old one."""
-    return compare.snapshot_diff(*common.snapshots(spark, data_dir), run_day, tolerance, ticker)
+    new, old = common.snapshots(spark, data_dir, compare.LINE, ticker)
+    return compare.snapshot_diff(new, old, run_day, tolerance)
 
 
 def flag_tickers(spark: SparkSession, data_dir: str, threshold: int = 1) -> DataFrame:
@@ -74,9 +79,9 @@ def flagged_diff_rows(spark: SparkSession, data_dir: str, threshold: int = 3) ->
 
 def qc_summary(spark: SparkSession, data_dir: str, threshold: int = 1) -> DataFrame:
     """Per market, how many series are new, gone, compared and flagged."""
-    presence = compare.series_presence(*common.snapshots(spark, data_dir))
-    verdicts = compare.series_verdicts(presence, snapshot_diff(spark, data_dir), threshold)
-    return compare.verdict_summary(verdicts)
+    new, old = common.snapshots(spark, data_dir, compare.LINE)
+    presence, diff = compare.series_presence(new, old), compare.snapshot_diff(new, old, RUN_DAY)
+    return compare.verdict_summary(compare.series_verdicts(presence, diff, threshold))
 
 
 def qc_report_write(
@@ -84,7 +89,7 @@ def qc_report_write(
 ) -> DataFrame:
     """Store last month's report, this month's, and a stricter rerun that replaces the latter."""
     output = common.output_folder(spark, output, "quality-report")
-    compared = comparison.Comparison.of(*common.snapshots(spark, data_dir))
+    compared = comparison.Comparison.of(*common.snapshots(spark, data_dir, compare.LINE))
     compared.write_report(output, previous_month_end(run_day), threshold=1)
     compared.write_report(output, run_day, threshold=3)
     compared.write_report(output, run_day, threshold=1)
@@ -112,9 +117,46 @@ def qc_repair_job(
 ) -> DataFrame:
     """Refetch the flagged series until no more recover, replace them and compare again."""
     output = common.output_folder(spark, output, "repair")
-    new, old = common.snapshots(spark, data_dir)
-    fetcher = common.recorded_fetcher(spark, data_dir)
-    return comparison.repair_snapshot(new, old, fetcher, f"{output}/{NEW_TREE}", output, run_day)
+    new, old = common.snapshots(spark, data_dir, [*SERIES, "line_no", "date", *BAR_VALUES])
+    cells = load_table(spark, data_dir, "snapshot_rows").where(F.col("snapshot") == "new")
+    fetcher, tree = common.recorded_fetcher(spark, data_dir), f"{output}/{NEW_TREE}"
+    return comparison.repair_snapshot(new, old, cells, fetcher, tree, output, run_day)
+
+
+def snapshot_promote_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_day: date = RUN_DAY,
+    threshold: int = 1,
+) -> DataFrame:
+    """Close the month: next month's old tree takes the new series that pass, else the old ones.
+
+    ``barloom promote`` runs the same job over two folders.
+    """
+    output = common.output_folder(spark, output, "promote")
+    files = locate_files(load_table(spark, data_dir, "bar_files"))
+    return comparison.promote_snapshot(files, f"{output}/{OLD_TREE}", output, run_day, threshold)
+
+
+def file_pair_compare(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_day: date = RUN_DAY,
+    watched: str = "new_csv/Snp500_Ru1000/^QZX.csv",
+) -> DataFrame:
+    """Compare the ``watched`` file, and files that moved or were respelled, with their old copies.
+
+    Files that cannot be read are stored as ``unreadable``. ``barloom diff-files`` compares any two.
+    """
+    output = common.output_folder(spark, output, "file-pairs")
+    files = load_table(spark, data_dir, "bar_files")
+    pairs = comparison.same_stem_pairs(locate_files(files))
+    wanted = pairs.where(~F.col("same_series") | (F.col("new_path") == watched))
+    differences, unreadable = comparison.compare_file_pairs(files, wanted, run_day)
+    store(unreadable, f"{output}/unreadable")
+    return differences
 
 
 def split_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +194,7 @@ def coverage_report_job(
     ``barloom coverage`` runs the same job over a folder.
     """
     output = common.output_folder(spark, output, "coverage")
-    master, scan = common.master(spark, data_dir), common.csv_trees(spark, data_dir)
+    master, scan = common.master(spark, data_dir), common.csv_trees(spark, data_dir, NEW_TREE)
     report = checks.report_coverage(master, scan, output, run_day)
     return report.select("country", "report_month", "active", "threshold", "downloaded", "fresh")
 
@@ -165,14 +207,14 @@ def stale_purge_job(
     ``barloom stale`` runs the same job over a folder, and purges only with ``--purge-to``.
     """
     output = common.output_folder(spark, output, "purge")
-    scan = common.csv_trees(spark, data_dir)
+    scan = common.csv_trees(spark, data_dir, NEW_TREE)
     counts = checks.check_staleness(scan, output, run_day, unique_path(output, "purged"))
     return counts.withColumnsRenamed({"fresh_rows": "rows_kept", "stale_rows": "rows_removed"})
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Files matched to the master: wanted tickers that are missing or stale, and unwanted files."""
-    files = common.csv_trees(spark, data_dir).tree(NEW_TREE).lines
+    files = common.csv_trees(spark, data_dir, NEW_TREE).tree(NEW_TREE).lines
     freshness = coverage.series_freshness(files, run_day)
     return coverage.coverage_gaps(common.master(spark, data_dir), freshness, run_day)
 
@@ -198,6 +240,18 @@ def bar_validation(spark: SparkSession, data_dir: str, output: str | None = None
     return failed.select("bar_id", *PRICE_KEY, "reason")
 
 
+def bar_backfill_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fill the primary source's missing and invalid days from the fallback source; those days."""
+    output = common.output_folder(spark, output, "backfill")
+    payloads = load_table(spark, data_dir, "chart_payloads")
+    return backfill_bars(load_table(spark, data_dir, "daily_bars"), payloads, output)
+
+
+def duplicate_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of tickers that hold the same price history under different names."""
+    return group_duplicate_series(monthly_change(load_table(spark, data_dir, "stock_data")))
+
+
 def bar_revision_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

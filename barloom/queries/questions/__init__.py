@@ -13,13 +13,15 @@ from barloom.operators.retrieval import RULES_PER_QUESTION, RuleRetriever
 from barloom.operators.topics import cluster_questions
 from barloom.plans import answers
 from barloom.plans.intents import learn_intents
+from barloom.plans.price_table import add_columns, publish
 from barloom.plans.rule_index import build_rule_index
 from barloom.plans.statements import SqlSandbox, judge_statements, stage_statements
 from barloom.queries import common
 from barloom.queries.common import RUN_DAY
+from barloom.schemas import CHANGE_VIEW, PRICE_TABLE
 from barloom.sources import models
 from barloom.sources.models import ChatModel, Embedder, LiveChat, RecordedChat
-from barloom.sources.stand_ins import CODE_POINT_EMBEDDER, digest_reply, keyword_reply
+from barloom.sources.stand_ins import CODE_POINT_EMBEDDER, digest_reply
 from barloom.sources.tables import load_table
 
 MONTH_END_REPORT = """
@@ -86,10 +88,29 @@ def rag_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The context and the whole prompt of every question that has a text."""
     asked = _questions(spark, data_dir).where(F.col("question") != "")
-    built = prompts.with_prompt(asked, RuleRetriever(_rules(spark, data_dir)))
+    instructions = prompts.instructions_for(_prices(spark, data_dir))
+    built = prompts.with_prompt(asked, RuleRetriever(_rules(spark, data_dir)), instructions)
     return built.select("question_id", "context", "prompt")
 
 
+def prompt_schema_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What prompts say of the registered table and view, before and after a column is added."""
+    output = common.output_folder(spark, output, "schema-text")
+    prices, database = common.price_table(spark, data_dir, output), common.database_for(output)
+
+    def describe(state: str) -> DataFrame:
+        table, view = (
+            prompts.describe_columns(name, spark.table(f"{database}.{name}"))
+            for name in (PRICE_TABLE, CHANGE_VIEW)
+        )
+        return table.union(view).select(F.lit(state).alias("state"), "*")
+
+    publish(prices, database)
+    initial = describe("initial")
+    add_columns(prices, "dividends double")
+    return initial.union(describe("extended"))
+
+
 def generate_sql(
     spark: SparkSession, data_dir: str, output: str | None = None, chat: ChatModel | None = None
 ) -> DataFrame:
@@ -127,9 +148,12 @@ def run_sql(spark: SparkSession, data_dir: str, sql: str = MONTH_END_REPORT) ->
 
 
 def answer_questions_job(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, max_seconds: float = 0.0
 ) -> DataFrame:
-    """Answer every question from its recorded reply: retrieve, prompt, clean, check and run."""
+    """Answer every question from its recorded reply: retrieve, prompt, clean, check and run.
+
+    A positive ``max_seconds`` limits each statement.
+    """
     output = common.output_folder(spark, output, "answers")
     questions = _questions(spark, data_dir)
     answered = answers.answer_questions(
@@ -138,6 +162,8 @@ def answer_questions_job(
         RecordedChat(questions),
         _prices(spark, data_dir),
         output,
+        commits=1,
+        max_seconds=max_seconds or None,
     )
     return answered.outcomes.select("question_id", "top_rule_id", "sql_text", "status", "row_count")
 
@@ -149,12 +175,15 @@ def answer_questions_live(
     embedder: Embedder = CODE_POINT_EMBEDDER,
     chat: ChatModel | None = None,
 ) -> DataFrame:
-    """Answer new questions by calling your own embedding and chat models; else with stand-ins."""
+    """Answer new questions by calling your own embedding and chat models.
+
+    Without them, the offline embedder and the recorded replies stand in.
+    """
     output = common.output_folder(spark, output, "live-answers")
     answered = answers.answer_questions(
         _questions(spark, data_dir).select("question_id", "question"),
         rule_index_build(spark, data_dir, output, embedder),
-        chat or LiveChat(keyword_reply),
+        chat or RecordedChat(_questions(spark, data_dir)),
         _prices(spark, data_dir),
         output,
         embedder,
@@ -164,15 +193,25 @@ def answer_questions_live(
     )
 
 
-def question_charts_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The points of the chart for each question that asks for one."""
+def answer_rows_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every cell of every question's result, with its row, column name and type.
+
+    ``barloom answer-rows`` gives one question's stored result as a typed table.
+    """
+    output = common.output_folder(spark, output, "answer-rows")
+    return _run_recorded(_questions(spark, data_dir), data_dir, output).cells()
+
+
+def chart_layout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The points of each requested chart with their order, direction, label and subject."""
     output = common.output_folder(spark, output, "charts")
     wanted = language.tag_questions(_questions(spark, data_dir)).where("wants_chart")
-    replies = wanted.select(
-        "question_id", "question", "completion", F.lit(None).cast("string").alias("error")
-    )
-    answered = answers.execute_replies(replies, _prices(spark, data_dir), output)
-    return answers.chart_answers(answered, output)
+    return answers.chart_answers(_run_recorded(wanted, data_dir, output), output)
+
+
+def question_charts_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The points of the chart for each question that asks for one."""
+    return chart_layout(spark, data_dir, output).select("question_id", *charts.POINT)
 
 
 def chart_series(spark: SparkSession, data_dir: str, year: int = RUN_DAY.year) -> DataFrame:
@@ -198,6 +237,12 @@ def question_clusters(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     return cluster_questions(_questions(spark, data_dir), k)
 
 
+def _run_recorded(questions: DataFrame, data_dir: str, output: str) -> answers.Answers:
+    no_error = F.lit(None).cast("string").alias("error")
+    replies = questions.select("question_id", "question", "completion", no_error)
+    return answers.execute_replies(replies, _prices(questions.sparkSession, data_dir), output)
+
+
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "user_questions")
 

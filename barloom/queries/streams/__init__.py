@@ -17,7 +17,8 @@ from barloom.streaming.runner import StreamJob
 def stream_bar_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the price table current from bars with repeats, corrections and late arrivals."""
     output = output_folder(spark, output, "bar-upsert")
-    return _backfill(BarUpsert(spark, output, table_path(data_dir, "stock_data")), data_dir)
+    job = BarUpsert(spark, output, start_from=table_path(data_dir, "stock_data"))
+    return _backfill(job, data_dir)
 
 
 def stream_monthly_change(

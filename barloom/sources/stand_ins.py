@@ -7,26 +7,10 @@ import hashlib
 import numpy as np
 
 from barloom.functions.vectors import DIMENSIONS
-from barloom.markets import MARKETS
 from barloom.sources.models import Embedder
 
 MAX_PROMPT_LENGTH = 2000
 
-# Words that select a statement, and the statement for the market that the question names.
-_MARKET_STATEMENTS = (
-    (
-        ("highest", "record", "最高", "最贵"),
-        "SELECT ticker, date, close FROM stock_data WHERE country = '{market}' "
-        "AND close IS NOT NULL ORDER BY close DESC, ticker, date LIMIT 1",
-    ),
-    (
-        ("best", "top", "led", "rank", "排名", "前十"),
-        "SELECT ticker, month_start_date, monthly_change_pct FROM stock_monthly_change "
-        "WHERE country = '{market}' AND monthly_change_pct IS NOT NULL "
-        "ORDER BY month_start_date DESC, monthly_change_pct DESC, ticker LIMIT 10",
-    ),
-)
-
 
 def _code_point_histograms(texts: list[str]) -> np.ndarray:
     code_points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4")
@@ -47,13 +31,3 @@ def digest_reply(prompt: str) -> str:
     if len(prompt) > MAX_PROMPT_LENGTH:
         raise ValueError(f"the prompt is longer than {MAX_PROMPT_LENGTH} characters")
     return f"SELECT '{hashlib.sha256(prompt.encode()).hexdigest()}'"
-
-
-def keyword_reply(prompt: str) -> str:
-    """SQL for a question about a market's highest close or latest top gainers; fails on others."""
-    question = prompt.rpartition("Question:")[2].lower()
-    for market in MARKETS:
-        for words, statement in _MARKET_STATEMENTS:
-            if market.lower() in question and any(word in question for word in words):
-                return f"```sql\n{statement.format(market=market)}\n```"
-    raise ValueError("the stand-in model only answers questions about a whole market")

@@ -22,7 +22,8 @@ from barloom.sources import filesystem
 
 WHOLE = "*"
 
-_PARTITION = "part"
+# Files lie in data/<WRITE>=<id>/<PARTITION>=<value>, so both can be read as partition columns.
+WRITE, PARTITION = "write_id", "part"
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,6 @@ class _Version:
     partition_by: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
     marks: dict = field(default_factory=dict)
-    catalog_name: str | None = None
 
 
 class VersionedTable:
@@ -56,6 +56,24 @@ class VersionedTable:
         self.clustered = clustered
         self._seen = 0
 
+    @classmethod
+    def open_or_create(
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str,
+        start_from: str | None = None,
+    ) -> VersionedTable:
+        """The table as it is partitioned; ``partition_by`` counts only for a new one."""
+        table = cls(spark, path, partition_by, clustered=True).create_if_absent(schema, start_from)
+        table.partition_by = table.stored_partitioning() or partition_by
+        return table
+
+    def stored_partitioning(self) -> str | None:
+        """The ``partition_by`` of the newest version."""
+        return self._current().partition_by
+
     def exists(self) -> bool:
         """Whether anything was ever committed."""
         return self._newest() > 0
@@ -64,6 +82,12 @@ class VersionedTable:
         """A progress value that was committed together with the data."""
         return self._current().marks.get(name, default)
 
+    def set_mark(self, name: str, value) -> None:
+        """Commit a mark by itself."""
+        version = self._current()
+        if version.marks.get(name) != value:
+            self._commit(version, marks={**version.marks, name: value})
+
     def partitions(self) -> dict[str, str]:
         """The folder of each partition that holds rows. Rewriting a partition changes its folder.
 
@@ -75,16 +99,6 @@ class VersionedTable:
         """The rows as they are now, or those of some partitions. Later writes don't affect them."""
         return self._read(self._current(), partitions)
 
-    def snapshot(self) -> tuple[dict[str, str], DataFrame]:
-        """The partitions and the rows of one and the same version, even during writes."""
-        version = self._current()
-        return version.folders, self._read(version)
-
-    def size_in_bytes(self) -> int:
-        """The size of the files that hold the current rows."""
-        folders = self._folders(self._current())
-        return sum(filesystem.size_in_bytes(self.spark, folder) for folder in folders)
-
     def location(self) -> str:
         """One path, a glob if need be, from which any Parquet reader gets the current rows."""
         version = self._current()
@@ -92,15 +106,13 @@ class VersionedTable:
             return f"{self.path}/{{{','.join(sorted(version.folders.values()))}}}"
         return next(iter(self._folders(version)), f"{self.path}/empty")
 
-    def create_if_absent(
-        self, schema: str, start_from: str | None = None, partition: str = WHOLE
-    ) -> VersionedTable:
-        """Create the table, empty or with the Parquet data at ``start_from`` as ``partition``.
+    def create_if_absent(self, schema: str, start_from: str | None = None) -> VersionedTable:
+        """Create the table, empty or with the Parquet data at ``start_from``.
 
         That data is neither copied nor ever changed; the first merge writes the table's own files.
         """
         if not self.exists():
-            folders = {partition: filesystem.qualify(self.spark, start_from)} if start_from else {}
+            folders = {WHOLE: filesystem.qualify(self.spark, start_from)} if start_from else {}
             columns = StructType.fromDDL(schema).jsonValue()
             self._commit(
                 _Version(), schema=columns, partition_by=self.partition_by, folders=folders
@@ -120,6 +132,11 @@ class VersionedTable:
         """
         self._replace(self._current(), rows, partitions, marks, rows_per_file)
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which some rows fall."""
+        partition = F.expr(self.partition_by).cast("string")
+        return sorted(row[0] for row in rows.select(partition).distinct().collect())
+
     def merge(
         self,
         updates: DataFrame,
@@ -131,20 +148,19 @@ class VersionedTable:
         Only those partitions are read and rewritten, so ``partition_by`` must depend on key
         columns alone. A table that is laid out differently is rewritten as a whole, once.
         """
-        partition = F.expr(self.partition_by).cast("string")
-        touched = sorted(row[0] for row in updates.select(partition).distinct().collect())
+        touched = self.partitions_of(updates)
         current = self._current()
         scope = touched if self._is_partitioned(current) else None
         self._replace(current, combine(self._read(current, scope), updates), scope, marks)
         return touched
 
-    def register(self, name: str) -> None:
-        """Create the catalog table ``name`` if absent, and keep it pointed at the newest rows."""
+    def add_columns(self, columns: str) -> None:
+        """Extend the schema. No file is rewritten; stored rows read as null in these columns."""
         version = self._current()
-        if not self.spark.catalog.tableExists(name):
-            schema = StructType.fromJson(version.schema).toNullable()
-            self.spark.catalog.createTable(name, self.location(), "parquet", schema)
-        self._commit(version, catalog_name=name)
+        extended = StructType([*StructType.fromJson(version.schema), *StructType.fromDDL(columns)])
+        if len({name.lower() for name in extended.names}) < len(extended):
+            raise ValueError(f"{self.path} already has one of {columns}")
+        self._commit(version, schema=extended.jsonValue())
 
     def unused_folders(self) -> list[str]:
         """Data folders that the newest version doesn't use; readers of older ones still may."""
@@ -194,9 +210,9 @@ class VersionedTable:
         )
 
     def _write_folders(self, rows: DataFrame, rows_per_file: int | None) -> dict[str, str]:
-        folder = filesystem.unique_path("data", "rows")
+        folder = filesystem.unique_path("data", f"{WRITE}=rows")
         target = f"{self.path}/{folder}"
-        split = {_PARTITION: F.expr(self.partition_by)} if self.partition_by else {}
+        split = {PARTITION: F.expr(self.partition_by)} if self.partition_by else {}
         options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         placed = rows.withColumns(split)
         if self.clustered:
@@ -207,7 +223,7 @@ class VersionedTable:
         return {
             unquote(name.partition("=")[2]): f"{folder}/{name}"
             for name in filesystem.list_names(self.spark, target)
-            if name.startswith(f"{_PARTITION}=")
+            if name.startswith(f"{PARTITION}=")
         }
 
     def _folders(self, version: _Version, partitions: Iterable | None = None) -> list[str]:
@@ -244,11 +260,6 @@ class VersionedTable:
         version = replace(base, number=base.number + 1, **changes)
         pointer = self._pointer(version.number)
         filesystem.create_text(self.spark, pointer, json.dumps(asdict(version)))
-        if version.catalog_name and self.spark.catalog.tableExists(version.catalog_name):
-            self.spark.sql(
-                "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location",
-                {"name": version.catalog_name, "location": self.location()},
-            )
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -259,5 +270,8 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that a job has stored."""
-    return VersionedTable(spark, path).read()
+    """The current rows of a table that a job has stored, or of a stream's log."""
+    table = VersionedTable(spark, path)
+    if not table.exists() and filesystem.exists(spark, f"{table.path}/batch_id=0"):
+        return spark.read.parquet(table.path)
+    return table.read()

@@ -2,6 +2,6 @@
 
 A correction can come years late and must still count, so no job uses a watermark. State that is
 small (a row per series or per hour) lives in Spark's state store. State that is as large as the
-price history lives in Parquet, as a ``StreamTable``. Results never depend on arrival order or on
+price history lives in Parquet, as a ``KeyedTable``. Results never depend on arrival order or on
 batch boundaries.
 """

@@ -9,9 +9,10 @@ from barloom.functions.cells import with_finite_prices
 from barloom.functions.periods import month_start
 from barloom.operators.compare import TOLERANCE
 from barloom.operators.keyed import earliest, latest
-from barloom.operators.monthly import MONTH_KEY, with_change
+from barloom.operators.monthly import MONTH_KEY, PCT, with_change
 from barloom.operators.upsert import with_stored_prices
 from barloom.schemas import CHANGE_VIEW_SCHEMA, PRICE_KEY, PRICE_TABLE_SCHEMA
+from barloom.sources.layout import Layout, bucket_of
 from barloom.sources.scratch import stage
 from barloom.streaming.runner import StreamJob, last_by
 
@@ -21,10 +22,21 @@ class BarUpsert(StreamJob):
 
     input_table = "daily_bars"
 
-    def __init__(self, spark: SparkSession, output: str, start_from: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        layout: Layout = Layout(),
+        start_from: str | None = None,
+    ):
         super().__init__(spark, output)
-        schema = f"{PRICE_TABLE_SCHEMA}, bar_id bigint"
-        self.prices = self._table("prices", schema, last_by(PRICE_KEY, "bar_id"), start_from)
+        self.prices = self._table(
+            "prices",
+            f"{PRICE_TABLE_SCHEMA}, bar_id bigint",
+            layout.by_ticker_and_time("date"),
+            last_by(PRICE_KEY, "bar_id"),
+            start_from,
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_stored_prices(stream)
@@ -41,22 +53,24 @@ class MonthlyChange(StreamJob):
 
     All daily ``closes`` are kept, since a correction can withdraw a month's last close and the day
     before must then take over. A batch recomputes the closes of only the months it has bars for,
-    and the changes from each ticker's first such month on. A month that lost its last close stays
-    stored with a null one, which hides its earlier row.
+    and the changes of those months and the next ones. Earlier periods are read only for a ticker
+    that has no later month to tell its previous close.
     """
 
     input_table = "daily_bars"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, layout: Layout = Layout()):
         super().__init__(spark, output)
+        by_month = layout.by_ticker_and_time("month_start_date")
         self.closes = self._table(
             "closes",
             "ticker string, month_start_date date, date date, country string, close double, "
             "bar_id bigint",
+            by_month,
             last_by([*MONTH_KEY, "date"], "bar_id"),
         )
         schema = f"{CHANGE_VIEW_SCHEMA}, batch_id bigint"
-        self.monthly = self._table("monthly", schema, last_by(MONTH_KEY, "batch_id"))
+        self.monthly = self._table("monthly", schema, by_month, _months_with_a_close)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         month = month_start("date").alias("month_start_date")
@@ -66,26 +80,39 @@ class MonthlyChange(StreamJob):
         self.closes.merge(batch, batch_id)
         days = self.closes.read(batch.select(MONTH_KEY))
         closing = earliest(days, MONTH_KEY, F.isnull("close"), F.desc("date"))
-        touched = closing.withColumns(
-            {"monthly_close": F.col("close"), "batch_id": F.lit(batch_id)}
+        close = F.col("close").alias("monthly_close")
+        touched = stage(closing.select(*MONTH_KEY, "country", close))
+        stored = self._months_around(touched).drop("monthly_change_amt", PCT)
+        both = stored.unionByName(
+            touched.withColumn("batch_id", F.lit(batch_id)), allowMissingColumns=True
         )
-        columns = [*MONTH_KEY, "country", "monthly_close", "batch_id"]
-        stored = self.monthly.read(batch.select("ticker")).select(columns)
-        months = latest(stored.unionByName(touched.select(columns)), MONTH_KEY, "batch_id")
 
         by_month = Window.partitionBy("ticker").orderBy("month_start_date")
         before = by_month.rowsBetween(Window.unboundedPreceding, -1)
-        paired = months.withColumns(
-            {
-                "prev_monthly_close": F.last("monthly_close", ignorenulls=True).over(before),
-                "batch_id": F.max("batch_id").over(by_month),
-            }
+        is_new = F.col("batch_id") == batch_id
+        opening = F.min_by("prev_monthly_close", F.when(~is_new, F.col("month_start_date")))
+        opened = both.withColumn("opening", opening.over(Window.partitionBy("ticker")))
+        previous = F.coalesce(F.last("monthly_close", ignorenulls=True).over(before), "opening")
+        paired = latest(opened, MONTH_KEY, "batch_id").withColumns(
+            {"prev_monthly_close": previous, "moved": is_new | F.lag(is_new).over(by_month)}
         )
-        affected = with_change(paired.where(F.col("batch_id") == batch_id))
-        self.monthly.merge(stage(affected), batch_id)
+        moved = with_change(paired.where("moved")).withColumn("batch_id", F.lit(batch_id))
+        self.monthly.merge(stage(moved), batch_id)
 
     def result(self) -> DataFrame:
-        return self.monthly.read().dropna(subset="monthly_close").drop("batch_id")
+        return self.monthly.read().drop("batch_id")
+
+    def _months_around(self, touched: DataFrame) -> DataFrame:
+        """The touched tickers' stored months, from their bucket's first touched period on."""
+        table, tickers = self.monthly.stored, touched.select("ticker").distinct()
+        first_touched = {bucket_of(name): name for name in reversed(table.partitions_of(touched))}
+        in_buckets = [name for name in table.partitions() if bucket_of(name) in first_touched]
+        earlier = {name for name in in_buckets if name < first_touched[bucket_of(name)]}
+        months = table.read(set(in_buckets) - earlier).join(tickers, "ticker", "semi")
+        unplaced = tickers.join(months, "ticker", "anti")
+        if not earlier or unplaced.isEmpty():
+            return months
+        return months.unionByName(table.read(earlier).join(unplaced, "ticker", "semi"))
 
 
 class RevisionAlerts(StreamJob):
@@ -99,13 +126,20 @@ class RevisionAlerts(StreamJob):
 
     _CLOSES = ("first_close", "latest_close", "min_close", "max_close")
 
-    def __init__(self, spark: SparkSession, output: str, tolerance: float = TOLERANCE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        layout: Layout = Layout(),
+        tolerance: float = TOLERANCE,
+    ):
         super().__init__(spark, output)
         self.tolerance = tolerance
         closes = ", ".join(f"{name} double" for name in self._CLOSES)
         schema = f"ticker string, date date, first_id bigint, latest_id bigint, {closes}"
-        self.ranges = self._table("ranges", schema, _widest_ranges)
-        self.alerts = self._table("alerts", schema, _widest_ranges)
+        by_day = layout.by_ticker_and_time("date")
+        self.ranges = self._table("ranges", schema, by_day, _widest_ranges)
+        self.alerts = self._table("alerts", schema, by_day, _widest_ranges)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -128,6 +162,10 @@ class RevisionAlerts(StreamJob):
         return self.alerts.read().select(*PRICE_KEY, *self._CLOSES)
 
 
+def _months_with_a_close(months: DataFrame) -> DataFrame:
+    return latest(months, MONTH_KEY, "batch_id").dropna(subset="monthly_close")
+
+
 def _widest_ranges(ranges: DataFrame) -> DataFrame:
     return ranges.groupBy(PRICE_KEY).agg(
         F.min("first_id").alias("first_id"),

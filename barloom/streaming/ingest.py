@@ -13,9 +13,11 @@ from barloom.plans.download import latest_month_ends, newest_accepted, stage_sta
 from barloom.plans.load import ordered_bars
 from barloom.schemas import BAR_SCHEMA, INPUT_TABLES, PRICE_KEY, PRICE_TABLE_SCHEMA
 from barloom.session import run_together
-from barloom.sources.csv_tree import scan_csv
+from barloom.sources.csv_tree import locate_escaped, scan_csv
+from barloom.sources.layout import Layout
 from barloom.sources.payloads import OK, rejected_payloads
 from barloom.sources.scratch import stage
+from barloom.sources.text_files import list_files, with_contents
 from barloom.streaming.runner import StreamJob, last_by
 
 
@@ -28,12 +30,13 @@ class PayloadIngest(StreamJob):
 
     input_table = "chart_payloads"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, layout: Layout = Layout()):
         super().__init__(spark, output)
-        reply = "country string, ticker string, payload_id bigint"
-        self.tallies = self._table("tallies", f"{reply}, accepted bigint, rejected bigint", _add_up)
-        self.month_ends = self._table("month_ends", f"{reply}, {BAR_SCHEMA}", _newest_series)
-        self.rejected = self._table("rejected", f"{INPUT_TABLES[self.input_table]}, reason string")
+        reply, bucket = "country string, ticker string, payload_id bigint", layout.by_ticker()
+        tally, bar = f"{reply}, accepted bigint, rejected bigint", f"{reply}, {BAR_SCHEMA}"
+        self.tallies = self._table("tallies", tally, bucket, _add_up)
+        self.month_ends = self._table("month_ends", bar, bucket, _newest_series)
+        self.rejected = self._log("rejected", f"{INPUT_TABLES[self.input_table]}, reason string")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         statuses = stage_statuses(batch)
@@ -51,7 +54,7 @@ class PayloadIngest(StreamJob):
             self.spark,
             lambda: self.month_ends.merge(stage(series), batch_id),
             lambda: self.tallies.merge(counts, batch_id),
-            lambda: self.rejected.merge(rejected_payloads(statuses), batch_id),
+            lambda: self.rejected.append(rejected_payloads(statuses), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -73,11 +76,15 @@ class CsvLoad(StreamJob):
 
     input_table = "bar_files"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, layout: Layout = Layout()):
         super().__init__(spark, output)
-        schema = f"{PRICE_TABLE_SCHEMA}, tree string, load_order bigint"
-        self.prices = self._table("prices", schema, last_by(PRICE_KEY, "load_order"))
-        self.rejects = self._table(
+        self.prices = self._table(
+            "prices",
+            f"{PRICE_TABLE_SCHEMA}, tree string, load_order bigint",
+            layout.by_ticker_and_time("date"),
+            last_by(PRICE_KEY, "load_order"),
+        )
+        self.rejects = self._log(
             "rejects", "path string, problem string, line_no int, bad_line string"
         )
 
@@ -86,13 +93,32 @@ class CsvLoad(StreamJob):
         run_together(
             self.spark,
             lambda: self.prices.merge(with_stored_prices(ordered_bars(scan)), batch_id),
-            lambda: self.rejects.merge(scan.rejects(), batch_id),
+            lambda: self.rejects.append(scan.rejects(), batch_id),
         )
 
     def result(self) -> DataFrame:
         return self.prices.read().drop("load_order")
 
 
+class FolderLoad(CsvLoad):
+    """``CsvLoad`` of the files that land in the CSV trees under ``root``; start it on ``ticks``.
+
+    Spark's file stream passes over zero-byte files and names that start with ``_`` or ``.``, such
+    as ``_DJI.csv``. So each batch lists the trees itself, logs the paths that are new as its
+    ``arrivals``, and loads those. A path is taken once, so files must land by a rename.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, root: str, layout: Layout = Layout()):
+        super().__init__(spark, output, layout)
+        self.root = root
+        self.arrivals = self._log("arrivals", "path string, size bigint")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        new = list_files(self.spark, self.root).join(self.arrivals.read(), "path", "anti")
+        arrived = self.arrivals.append(new, batch_id)
+        super().write_batch(locate_escaped(with_contents(arrived, self.root)), batch_id)
+
+
 class QuestionRetrieval(StreamJob):
     """Appends arriving ``questions`` with their tags and nearest rules, ready for a chat model."""
 
@@ -101,7 +127,7 @@ class QuestionRetrieval(StreamJob):
     def __init__(self, spark: SparkSession, output: str, retriever: RuleRetriever):
         super().__init__(spark, output)
         self.retriever = retriever
-        self.questions = self._table(
+        self.questions = self._log(
             "questions",
             "question_id bigint, question string, rule_ids array<bigint>, wants_chart boolean, "
             "wants_ranking boolean, subject string",
@@ -111,7 +137,7 @@ class QuestionRetrieval(StreamJob):
         return tag_questions(stream.select("question_id", "question", "embedding"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.questions.merge(self.retriever.attach(batch), batch_id)
+        self.questions.append(self.retriever.attach(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.questions.read()

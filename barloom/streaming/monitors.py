@@ -13,16 +13,17 @@ from barloom.functions.cells import finite
 from barloom.markets import SERIES
 from barloom.operators.coverage import COVERAGE_PERCENT
 from barloom.operators.keyed import salted_join
+from barloom.sources.layout import Layout, period_start
 from barloom.sources.scratch import stage
 from barloom.streaming.runner import StreamJob, last_by
+from barloom.streaming.table import KeyedTable
+
+_UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(window_start) / 86400)))"
 
 
 class _Monitor(StreamJob):
     output_mode = "update"
-
-    def __init__(self, spark: SparkSession, output: str, name: str, schema: str, keys: list[str]):
-        super().__init__(spark, output)
-        self.totals = self._table(name, f"{schema}, batch_id bigint", last_by(keys, "batch_id"))
+    totals: KeyedTable
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The batch is staged, so that the stateful aggregation behind it runs only once."""
@@ -34,9 +35,15 @@ class SeriesFreshness(_Monitor):
 
     input_table = "daily_bars"
 
-    def __init__(self, spark: SparkSession, output: str):
-        schema = "country string, ticker string, last_date date, last_fetched_at timestamp"
-        super().__init__(spark, output, "series", schema, SERIES)
+    def __init__(self, spark: SparkSession, output: str, layout: Layout = Layout()):
+        super().__init__(spark, output)
+        self.totals = self._table(
+            "series",
+            "country string, ticker string, last_date date, last_fetched_at timestamp, "
+            "batch_id bigint",
+            layout.by_ticker(),
+            last_by(SERIES, "batch_id"),
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         closed_on = F.when(finite(F.col("close")).isNotNull(), F.col("date"))
@@ -57,9 +64,21 @@ class FetchFailureRate(_Monitor):
 
     input_table = "provider_calls"
 
-    def __init__(self, spark: SparkSession, output: str, success_percent: int = COVERAGE_PERCENT):
-        schema = "country string, window_start timestamp, calls bigint, failures bigint"
-        super().__init__(spark, output, "hours", schema, ["country", "window_start"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        layout: Layout = Layout(),
+        success_percent: int = COVERAGE_PERCENT,
+    ):
+        super().__init__(spark, output)
+        self.totals = self._table(
+            "hours",
+            "country string, window_start timestamp, calls bigint, failures bigint, "
+            "batch_id bigint",
+            period_start(_UTC_DAY, layout.period),
+            last_by(["country", "window_start"], "batch_id"),
+        )
         self.success_percent = success_percent
 
     def transform(self, stream: DataFrame) -> DataFrame:

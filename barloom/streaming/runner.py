@@ -8,15 +8,13 @@ from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from barloom.operators.keyed import latest
-from barloom.sources.filesystem import qualify
 from barloom.sources.scratch import scratch_scope
 from barloom.sources.versioned import VersionedTable
-from barloom.streaming.table import Combine, StreamTable
+from barloom.streaming.table import Combine, KeyedTable, Log
 
 BACKFILL_BATCHES = 3
 
@@ -25,6 +23,7 @@ class StreamJob(ABC):
     """A streaming job whose progress and tables lie together under ``output``.
 
     Spark repeats the batch that a stop interrupted, and each table skips it if it has it already.
+    A job's ``layout`` counts only when its tables are created.
     """
 
     input_table: ClassVar[str]
@@ -82,9 +81,19 @@ class StreamJob(ABC):
         return self.catch_up(stream)
 
     def _table(
-        self, name: str, schema: str, combine: Combine | None = None, start_from: str | None = None
-    ) -> StreamTable:
-        return StreamTable(self.spark, f"{self.output}/{name}", schema, combine, start_from)
+        self,
+        name: str,
+        schema: str,
+        partition_by: str,
+        combine: Combine,
+        start_from: str | None = None,
+    ) -> KeyedTable:
+        path = f"{self.output}/{name}"
+        stored = VersionedTable.open_or_create(self.spark, path, schema, partition_by, start_from)
+        return KeyedTable(stored, combine)
+
+    def _log(self, name: str, schema: str) -> Log:
+        return Log(self.spark, f"{self.output}/{name}", schema)
 
 
 def last_by(keys: Sequence[str], order: str) -> Combine:
@@ -100,18 +109,6 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-def watch_trees(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that land in the CSV trees under ``root``, as a stream for ``CsvLoad``.
-
-    Spark's file stream takes each path once, and passes over zero-byte files and names that start
-    with ``_`` or ``.``; a batch load takes those too.
-    """
-    files = spark.readStream.load(
-        root,
-        "binaryFile",
-        "path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-    )
-    below_root = F.substr("path", F.lit(len(qualify(spark, root)) + 2))
-    return files.select(below_root.alias("path"), "content")
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row per trigger, for a job that looks for its input by itself."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

@@ -1,71 +1,67 @@
-"""Merging batch after batch into a stored table without rewriting all of it each time.
-
-One batch can hold today's bar for every ticker and ten years of bars for a few, so it touches every
-partition of any layout by time or by ticker. The table is therefore kept in layers, by age. A batch
-is merged with the newest layers as long as they are of about its own size, and larger ones are left
-alone until enough has piled up on top of them. So there are only logarithmically many layers, and a
-row is rewritten only logarithmically often.
-"""
+"""Stored tables that take each batch of a stream exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from barloom.sources.versioned import VersionedTable
+from pyspark.sql.types import StructType
 
-# A layer is merged with the newer rows once it is at most this many times their size.
-GROWTH = 4
+from barloom.sources import filesystem
+from barloom.sources.versioned import WHOLE, VersionedTable
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
-class StreamTable:
-    """A table that takes each batch of a stream exactly once.
+class KeyedTable:
+    """A table with one result per key, in which a batch touches only the partitions of its keys.
 
-    ``combine`` reduces rows to one result per key, and must give the same whether it sees them at
-    once or in parts. Without it rows are only appended. ``start_from`` is Parquet data that a new
-    table starts out with.
+    ``combine`` reduces stored and new rows to those results. The table's partitioning must depend
+    on key columns alone.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        combine: Combine | None = None,
-        start_from: str | None = None,
-    ):
-        self._combine = combine or (lambda rows: rows)
-        # A layer is named after the number of rows that the table had taken in before it.
-        self._layers = VersionedTable(spark, path, "layer")
-        self._layers.create_if_absent(f"{schema}, layer bigint", start_from, partition="0")
+    def __init__(self, stored: VersionedTable, combine: Combine):
+        self.stored = stored
+        self._combine = combine
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one batch, unless it was committed before a stop. ``rows`` is read twice."""
-        last_batch = self._layers.mark("batch_id", -1)
+        """Merge one batch, unless it was committed before a stop.
+
+        The key columns of ``rows`` are read twice, the first time to find the partitions.
+        """
+        last_batch = self.stored.mark("batch_id", -1)
         if batch_id < last_batch:
-            raise ValueError(f"{self._layers.path} is ahead of the stream's saved progress")
-        if batch_id == last_batch:
-            return
-        layers = sorted(map(int, self._layers.partitions()))
-        start = self._layers.mark("rows") or (self._layers.read().count() if layers else 0)
-        end = start + rows.count()
-        absorbed = []
-        while layers and start - layers[-1] <= GROWTH * (end - start):
-            start = layers.pop()
-            absorbed.append(start)
-        stored = self._layers.read(absorbed).drop("layer")
-        merged = self._combine(stored.unionByName(rows.select(stored.columns)))
-        layer = merged.select(*stored.columns, F.lit(start).cast("long").alias("layer"))
-        self._layers.write(layer, absorbed, marks={"batch_id": batch_id, "rows": end})
+            raise ValueError(f"{self.stored.path} is ahead of the stream's saved progress")
+        if batch_id > last_batch:
+            self.stored.merge(rows, self._merged, {"batch_id": batch_id})
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The merged rows, or only those that match ``keys``, which has some of the key columns."""
-        layers, rows = self._layers.snapshot()
-        rows = rows.drop("layer")
-        if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "semi").select(rows.columns)
-        return self._combine(rows).select(rows.columns) if len(layers) > 1 else rows
+        """All rows, or those that match ``keys``, which has the columns of the partitioning."""
+        if keys is None:
+            return self.stored.read()
+        rows = self.stored.read([WHOLE, *self.stored.partitions_of(keys)])
+        return rows.join(keys.distinct(), keys.columns, "semi").select(rows.columns)
+
+    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return self._combine(stored.unionByName(rows.select(stored.columns))).select(stored.columns)
+
+
+class Log:
+    """Plain Parquet to which each batch adds a folder, ``batch_id=<n>``, whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path, self._schema = spark, path, schema
+        filesystem.make_folder(spark, path)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add one batch, unless it was added before a stop; return that batch as stored."""
+        folder = f"{self._path}/batch_id={batch_id}"
+        if not filesystem.exists(self._spark, folder):
+            with filesystem.temporary_folder(self._spark, self._path, "_draft") as draft:
+                rows.select(StructType.fromDDL(self._schema).names).write.parquet(draft)
+                filesystem.publish(self._spark, draft, folder)
+        return self._spark.read.schema(self._schema).parquet(folder)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self._spark.read.schema(self._schema).parquet(self._path).drop("batch_id")

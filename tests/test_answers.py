@@ -4,13 +4,17 @@ import hashlib
 import io
 import json
 import urllib.request
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 
+from barloom.operators.charts import POINT
 from barloom.operators.monthly import PCT
-from barloom.operators.prompts import CONTEXT_HEADING, starter_rules, with_prompt
+from barloom.operators.prompts import CONTEXT_HEADING, instructions_for, starter_rules, with_prompt
 from barloom.operators.retrieval import RuleRetriever
 from barloom.plans.answers import Answers, answer_questions, chart_answers, execute_replies
 from barloom.plans.rule_index import build_rule_index, read_rule_index
@@ -21,7 +25,16 @@ from barloom.sources.models import Embedder, LiveChat, hosted_chat, hosted_embed
 from barloom.sources.stand_ins import CODE_POINT_EMBEDDER
 from barloom.sources.versioned import read_stored
 from tests.inputs import NOON, day, write_tables
-from tests.support import arrow_table, assert_same_table, call_log, duckdb_over, frame, rows_of
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    call_log,
+    duckdb_over,
+    frame,
+    rows_of,
+    settings,
+    stop_before_commit,
+)
 
 RULES = "rule_id bigint, text string"
 
@@ -55,19 +68,20 @@ def counting_embedder(note, name="made-up"):
     return Embedder(name, 2, embed)
 
 
-def test_a_prompt_holds_schemas_context_and_question_verbatim(spark):
+def test_a_prompt_holds_schemas_context_and_question_verbatim(spark, prices):
     vector = [1.0] * 32
     rules = frame(spark, "rule_docs", [(2, "a\n{0} 100%", vector), (1, "***b** %s", vector)])
     question = "what's {context} %d?"
     questions = frame(spark, "user_questions", [(1, NOON, question, vector), (2, NOON, "", None)])
-    built = rows_of(
-        with_prompt(questions, RuleRetriever(rules)), "question_id", "context", "prompt"
-    )
+    opening = instructions_for(prices.selectExpr("*", "0D AS Dividends"))
+    prompts = with_prompt(questions, RuleRetriever(rules), opening)
+    built = rows_of(prompts, "question_id", "context", "prompt")
 
     (_, context, prompt), unasked = built
     assert context == f"{CONTEXT_HEADING}\n- RAG Rule: *b %s\n- RAG Rule: a\n{{0}} 100%"
     instructions, _, ending = prompt.partition(context)
     assert all(name in instructions for name in (*PRICE_COLUMNS, CHANGE_VIEW_SCHEMA, "stock_data"))
+    assert "volume bigint, dividends double)" in instructions
     assert ending == f"\n\nQuestion: {question}\nSQL Query:"
     assert unasked == (2, CONTEXT_HEADING, None)
 
@@ -165,6 +179,99 @@ def test_a_later_run_asks_only_about_questions_without_a_reply(spark, prices, tm
     assert calls() == {"steady": 1, "flaky": 2, "poison": 1, "reworded": 1}
 
 
+def test_a_stopped_run_repeats_no_committed_call(spark, prices, tmp_path, out):
+    note, calls = call_log(tmp_path / "calls")
+    chat = LiveChat(lambda prompt: f"SELECT {note(prompt.splitlines()[-2].split()[-1])}")
+    questions = spark.range(20).selectExpr("id AS question_id", "string(id) AS question")
+    rules = build_rule_index(starter_rules(spark), CODE_POINT_EMBEDDER, f"{out}/index")
+
+    def run():
+        return answer_questions(questions, rules, chat, prices, out, CODE_POINT_EMBEDDER, commits=4)
+
+    with stop_before_commit("replies", nth=3):
+        run()
+    committed = rows_of(read_stored(spark, f"{out}/replies"), "question")
+    assert 0 < len(committed) < len(calls()) < 20
+    assert rows_of(run().outcomes, "status") == [("rows",)] * 20
+    assert all(calls()[question] == 1 for (question,) in committed)
+
+
+def test_a_time_limit_on_request_stops_only_the_slow_statement(spark, prices, out):
+    asked = [(0, "SELECT max(xxhash64(id)) FROM range(0, 1000000000000000, 1, 1)"), (1, "SELECT 1")]
+    replies = frame(spark, "question_id bigint, completion string, error string", asked)
+    outcomes = execute_replies(replies, prices, out, max_seconds=5).outcomes
+    assert rows_of(outcomes, "question_id", "status") == [(0, "error"), (1, "rows")]
+
+
+def test_results_keep_their_types_and_get_a_definite_order(spark, prices, out):
+    nested = "SELECT map('a', 1.5) AS m, array(date) AS d, null AS none FROM stock_data LIMIT 1"
+    unordered = "SELECT nullif(id, 0) N, date '2025-01-02' d, true b FROM range(0, 12, 1, 3)"
+    ordered = "WITH t AS (SELECT id FROM range(12)) SELECT id FROM t ORDER BY id DESC"
+    empty = "SELECT close FROM stock_data WHERE false"
+    asked = [("?", sql) for sql in (nested, unordered, ordered, empty)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        answers = execute(spark, prices, out, *asked)
+    types = [kind for _, kind in answers.rows_of(0).dtypes]
+    assert types == ["map<string,decimal(2,1)>", "array<date>", "void"]
+    assert answers.rows_of(0).first().m == {"a": 1.5}
+    assert answers.rows_of(3).dtypes == [("close", "decimal(18,6)")]
+
+    cells = rows_of(answers.cells().where("question_id > 0"))
+    assert cells[:3] == [
+        (1, 1, 1, "n", "bigint", None, 1, None),
+        (1, 1, 2, "d", "date", None, None, day("2025-01-02")),
+        (1, 1, 3, "b", "boolean", "true", None, None),
+    ]
+    numbers = [(cell[1], cell[6]) for cell in cells]
+    assert numbers[:36:3] == list(enumerate([*range(1, 12), None], 1))
+    assert numbers[36:] == list(enumerate(range(11, -1, -1), 1))
+
+
+def test_five_everyday_questions_give_typed_rows_and_ordered_points(spark, prices, out):
+    changes = f"SELECT ticker, month_start_date, {PCT} FROM stock_monthly_change"
+    month_ends = (
+        f"SELECT ticker, date, close, {PCT} "
+        "FROM stock_data JOIN stock_monthly_change USING (ticker) "
+        "WHERE ticker = 'A' AND trunc(date, 'month') = month_start_date ORDER BY date DESC"
+    )
+    answers = execute(
+        spark,
+        prices,
+        out,
+        ("How did 'A' do lately?", f"{changes} WHERE ticker = 'A' ORDER BY 2 DESC LIMIT 6"),
+        ("画出 'TSX' 十月排名", f"{changes} WHERE month(month_start_date) = 10 ORDER BY 3 LIMIT 10"),
+        ("画出 'B' 一年走势", f"{changes} WHERE ticker = 'B' ORDER BY 2 DESC LIMIT 12"),
+        ("画出 'A' 月末收盘价", month_ends),
+        ("画出 'A' 和 'B' 的对比", f"{changes} ORDER BY 2 DESC, 1 DESC"),
+    )
+    assert [tuple(row) for row in answers.rows_of(0).collect()] == [
+        ("A", day("2025-10-01"), 50.0),
+        ("A", day("2025-09-01"), None),
+    ]
+    types = [kind for _, kind in answers.rows_of(3).dtypes]
+    assert types == ["string", "date", "decimal(18,6)", "double"]
+    assert rows_of(chart_answers(answers, out)) == [
+        (1, 1, "ranking", "TSX", PCT, None, "A", 50.0, True, "50.00%"),
+        (1, 2, "ranking", "TSX", PCT, None, "B", -50.0, False, "-50.00%"),
+        (2, 1, "line", "B", PCT, None, "2025-10-01", -50.0, False, "-50.00%"),
+        (3, 1, "line", "A", "close", None, "2025-09-30", 10.0, None, None),
+        (3, 2, "line", "A", "close", None, "2025-10-31", 15.0, None, None),
+        (4, 1, "multi_line", "A", PCT, "A", "2025-10-01", 50.0, True, "50.00%"),
+        (4, 2, "multi_line", "A", PCT, "B", "2025-10-01", -50.0, False, "-50.00%"),
+    ]
+
+
+def test_the_schema_text_follows_the_registered_table(spark, small_data_dir):
+    rows = queries.prompt_schema_text(spark, small_data_dir).collect()
+    texts = {(row.state, row.object_name): row.schema_text for row in rows}
+    assert len(rows) == 9 + 7 + 10 + 7
+    assert all(f"{row.column_name} {row.column_type}" in row.schema_text for row in rows)
+    assert texts["extended", "stock_data"].endswith("volume bigint, dividends double)")
+    assert "dividends" not in texts["initial", "stock_data"]
+    view = f"The view stock_monthly_change ({CHANGE_VIEW_SCHEMA})"
+    assert {text for (_, name), text in texts.items() if name != "stock_data"} == {view}
+
+
 def test_each_shape_of_result_gets_its_kind_of_chart(spark, prices, out):
     changes = "SELECT Ticker, Month_Start_Date, Monthly_Change_Pct FROM stock_monthly_change"
     answers = execute(
@@ -181,7 +288,7 @@ def test_each_shape_of_result_gets_its_kind_of_chart(spark, prices, out):
         ("画出", "DROP TABLE stock_data"),
         ("no chart, please", changes),
     )
-    assert rows_of(chart_answers(answers, out)) == [
+    assert rows_of(chart_answers(answers, out), "question_id", *POINT) == [
         (0, "ranking", None, "A", 50.0),
         (0, "ranking", None, "B", -50.0),
         (1, "multi_line", "A", "2025-10-01", 50.0),
@@ -218,6 +325,10 @@ def test_recorded_statements_end_as_they_do_in_another_engine(spark, data_dir):
         expected[row.sql_text] for row in answers
     ]
     assert len({row.status for row in answers}) == 5
+    live = queries.answer_questions_live(spark, data_dir)
+    assert rows_of(live, "question_id", "status", "row_count") == sorted(
+        (row.question_id, *expected[row.sql_text]) for row in answers
+    )
 
     allowed = {
         row.question_id: row.status != "refused" for row in answers if row.sql_text is not None
@@ -228,6 +339,24 @@ def test_recorded_statements_end_as_they_do_in_another_engine(spark, data_dir):
     assert all(row.top_rule_id == top_rules.get(row.question_id) for row in answers)
 
 
+def test_recorded_questions_get_the_cells_of_another_engine(spark, data_dir, out):
+    cells = rows_of(queries.answer_rows_job(spark, data_dir, out))
+    connection = duckdb_over(data_dir)
+    connection.sql(f"CREATE TABLE stock_monthly_change AS {expected_sql('monthly_change')}")
+    answered = Answers.open(spark, out).outcomes.where("status = 'rows'")
+    statements = dict(rows_of(answered, "question_id", "sql_text"))
+    assert {cell[0] for cell in cells} == statements.keys()
+    for question, own in groupby(cells, itemgetter(0)):
+        expected = connection.sql(statements[question]).to_arrow_table()
+        rows = {
+            row_no: [next((v for v in cell[5:] if v is not None), None) for cell in row]
+            for row_no, row in groupby(own, itemgetter(1))
+        }
+        assert list(rows) == list(range(1, expected.num_rows + 1))
+        found = pa.table(list(map(list, zip(*rows.values()))), expected.column_names)
+        assert_same_table(found, expected.cast(found.schema))
+
+
 def chart_by_hand(result, wants_ranking):
     """The (kind, series, x, y) of one result, given as rows of lower-cased column names."""
     names = list(result[0])

@@ -87,17 +87,57 @@ def test_checking_loading_and_asking(run, tmp_path):
     answer = run(
         "ask 'Who rose?' --prices @/prices --index @/index --chat services:chat --output @/ask"
     )
-    assert rows_of(answer) == [("007", "50.0")]
+    assert rows_of(answer) == rows_of(run("answer-rows 1 --output @/ask")) == [("007", 50.0)]
+    assert run("repartition day --prices @/prices").count() == 3
+    audit = run(f"audit {TREES} --prices @/prices --output @/audit")
+    assert rows_of(audit, "file_rows", "superseded", "verdict") == [(4, 1, "ok")]
+
+
+def test_a_dotted_ticker_stays_one_series_through_download_retry_and_load(run, tmp_path):
+    old = csv_text([("2025-08-31", 9), ("2025-09-30", 99)])
+    write_tree(tmp_path, {"tickers.csv": "Symbol\nB.TO\n", "old/TSX/B_TO.csv": old})
+    run(f"download {TICKERS} {SOURCE} --new @/new --output @/download")
+    run(f"compare {TREES} {DAY} --output @/qc")
+    names = "--names-from sheets:@/sheets"
+    run(f"retry --ledgers @/qc/ledgers {names} {SOURCE} --mode primary --new @/new --output @/re")
+    assert sorted(read_tree(tmp_path / "new")) == ["TSX/B.TO.csv", "TSX/B_TO.csv"]
+    run(f"load {TREES} {names} --prices @/prices --output @/load")
+    loaded = run("show @/prices").where("ticker != '007'")
+    assert rows_of(loaded, "ticker", "close") == [("B.TO", n) for n in (9, 10, 12)]
+
+
+def test_files_are_compared_and_passed_on_byte_for_byte(run, tmp_path, capsys):
+    # The last line is broken on purpose.
+    odd = "Close,Date,名称\r\n5.00,20250930,甲\r\n6,20251031,甲\r\n7,".encode("gbk")
+    write_tree(tmp_path / "new", {"TSX/_ODD.csv": odd, "TSX/007.csv": "junk"})
+    differences = run(f"diff-files @/new/TSX/_ODD.csv @/old/TSX/007.csv {DAY}")
+    assert rows_of(differences, "kind", "new_close", "old_close") == [("changed", 5, 11)]
+    assert run(f"diff-files @/old/TSX/007.csv @/old/TSX/007.csv {DAY}").isEmpty()
+    assert run(f"diff-files @/old/TSX/007.csv @/absent.csv {DAY}").count() == 2
+    assert "absent.csv" in capsys.readouterr().err
+
+    run(f"repair {TREES} --repaired @/fixed {SOURCE} --mode primary --output @/qc")
+    decisions = run(f"promote {TREES} --baseline @/next {DAY} --output @/qc")
+    assert rows_of(decisions, "ticker", "decision") == [("007", "stale"), ("_ODD", "promoted")]
+    assert rows_of(run("show @/qc/held_back"), "ticker") == [("007",)]
+    for copy, source in (("fixed", "new"), ("next", "old")):
+        copied = {file.name: file.read_bytes() for file in (tmp_path / copy).rglob("*.*")}
+        original = (tmp_path / source / "TSX/007.csv").read_bytes()
+        assert copied == {"_ODD.csv": odd, "007.csv": original}
 
 
 def test_the_monthly_cycle_over_folders(spark, run, tmp_path):
     questions = frame(spark, "question_id bigint, question string", [(1, "Who rose?")])
     questions.write.parquet(f"{tmp_path}/q")
-    stages = run(
+    november = (
         f"monthly {TICKERS} {SOURCE} {TREES} {MASTER} --prices @/prices --database monthly_cycle "
         "--questions @/q --chat services:chat --output @/run"
     )
-    assert [items for *_, items in rows_of(stages)] == [1, 0, 1, 1, 3, 13, 1]
+    assert [items for *_, items in rows_of(run(november))] == [1, 0, 1, 1, 3, 13, 1]
+    december = run(november.replace("2025-11-15", "2025-12-15"))
+    assert [items for *_, items in rows_of(december)] == [1, 3, 1, 0, 3, 13, 1]
+    reports = rows_of(run("show @/run/compare/summary"), "report_month")
+    assert set(reports) == {("2025.10",), ("2025.11",)}
 
 
 def test_named_queries_and_streams(run, small_data_dir, tmp_path, capsys):

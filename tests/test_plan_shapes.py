@@ -14,7 +14,7 @@ SHUFFLES = {
     "payload_status": 0,
     "chart_json_to_bars": 0,
     "failure_log_parse": 0,
-    "csv_tree_scan": 0,
+    "csv_tree_scan": 1,
     "normalize_bars": 0,
     "embed_texts": 0,
     "retrieve_top_k": 0,
@@ -23,7 +23,7 @@ SHUFFLES = {
     "last_trading_day_rows": 1,
     "ticker_freshness": 1,
     "universe_drift": 1,
-    "csv_file_manifest": 1,
+    "csv_file_manifest": 2,
     "monthly_change_view": 2,
     "month_end_asof": 2,
     "month_end_last_valid": 2,
@@ -38,9 +38,7 @@ SHUFFLES = {
 
 
 @pytest.mark.parametrize(("name", "most"), SHUFFLES.items())
-def test_shuffles_are_few_and_never_into_one_task(spark, small_data_dir, monkeypatch, name, most):
-    # Plan the table of CSV files as the large table that it stands for.
-    monkeypatch.setattr(csv_tree, "LARGE_TABLE_FILES_PER_CORE", 0)
+def test_shuffles_are_few_and_never_into_one_task(spark, small_data_dir, name, most):
     plan = plan_of(QUERIES[name](spark, small_data_dir))
     assert len(re.findall(r"\bExchange ", plan)) <= most
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)
@@ -50,7 +48,7 @@ def test_shuffles_are_few_and_never_into_one_task(spark, small_data_dir, monkeyp
     "name", ["monthly_change_view", "month_end_asof", "closed_period_bars", "price_anomaly_scores"]
 )
 def test_repeated_keys_are_reduced_before_the_first_shuffle(spark, small_data_dir, name):
-    map_side = plan_of(QUERIES[name](spark, small_data_dir)).rpartition("Exchange")[2]
+    map_side = plan_of(QUERIES[name](spark, small_data_dir)).rpartition(" Exchange")[2]
     assert re.search(r"WindowGroupLimit .* 1, Partial", map_side)
 
 
@@ -62,6 +60,7 @@ def test_repeated_keys_are_reduced_before_the_first_shuffle(spark, small_data_di
         ("closed_period_bars", "LessThanOrEqual(date,2025-10-31)"),
         ("slice_series", "GreaterThanOrEqual(date,2024-01-01)"),
         ("ticker_freshness", "EqualTo(snapshot,new)"),
+        ("coverage_gaps", "StringStartsWith(path,new_csv/)"),
     ],
 )
 def test_filters_reach_the_scan(spark, small_data_dir, name, pushed):
@@ -80,3 +79,13 @@ def test_unused_columns_are_not_read(spark, small_data_dir, name):
 
 def test_each_json_body_is_parsed_once(spark, small_data_dir):
     assert plan_of(QUERIES["source_reconciliation"](spark, small_data_dir)).count("from_json") == 1
+
+
+def test_only_long_csv_files_are_shuffled(spark, small_data_dir):
+    _, shuffled = plan_of(QUERIES["csv_tree_scan"](spark, small_data_dir)).split("Exchange")
+    assert shuffled.count("FileScan") == 1 and f"> {csv_tree.LONG_FILE_BYTES}" in shuffled
+
+
+@pytest.mark.parametrize("name", ["changed_rows", "snapshot_diff", "qc_summary"])
+def test_comparisons_work_on_cells_that_were_parsed_once(spark, small_data_dir, name):
+    assert not re.search("date_text|RLIKE", plan_of(QUERIES[name](spark, small_data_dir)))

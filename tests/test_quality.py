@@ -159,21 +159,25 @@ def replay_repair(connection) -> list[tuple]:
 
 @pytest.mark.parametrize("awkward", [False, True])
 def test_the_repair_equals_a_replay_by_hand(spark, data_dir, tmp_path, out, awkward):
-    folder = write_tables(tmp_path / "in", AwkwardTables(seed=4).build()) if awkward else data_dir
+    tables = AwkwardTables(seed=4).build()
+    tables["snapshot_rows"].append(("UNDATED", "TSX", "new", 1, "soon", "1.50", "N/A"))
+    folder = write_tables(tmp_path / "in", tables) if awkward else data_dir
     repaired = rows_of(qc_repair_job(spark, folder, out))
     assert repaired == replay_repair(duckdb_over(folder))
     assert {"primary", "fallback"} <= {row[3] for row in repaired}
 
     flagged = read_stored(spark, f"{out}/series").where("verdict = 'flagged'")
     assert rows_of(flagged, "country", "ticker") == [row[:2] for row in repaired if row[4]]
-    written = scan_csv(read_trees(spark, new=f"{out}/new_csv", markets=None)).bars()
+    written = scan_csv(read_trees(spark, new=f"{out}/new_csv", markets=None)).lines
     replaced = {row[:2] for row in repaired if row[3]}
     given = duckdb_over(folder).sql(expected_sql("normalize_bars")).fetchall()
-    untouched = [(*row[1:3], *row[4:]) for row in given if row[0] == "new" and row[4]]
+    untouched = [(*row[1:3], *row[4:]) for row in given if row[0] == "new"]
     found = rows_of(written, "country", "ticker", "date", "open", "high", "low", "close")
     assert Counter(row for row in found if row[:2] not in replaced) == Counter(
         row for row in untouched if row[:2] not in replaced
     )
+    if awkward:
+        assert Path(out, "new_csv/TSX/UNDATED.csv").read_text().endswith("\nsoon,1.50,N/A,,,,\n")
 
 
 def test_a_split_is_told_from_a_fault(spark):

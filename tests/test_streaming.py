@@ -3,19 +3,29 @@
 import pyarrow.parquet as pq
 import pytest
 
+from barloom.plans.load import load_trees
+from barloom.plans.price_table import open_price_table, read_prices
+from barloom.plans.statements import SqlSandbox
 from barloom.queries.catalog import QUERIES
 from barloom.queries.expected import expected_sql
-from barloom.schemas import INPUT_TABLES
+from barloom.schemas import INPUT_TABLES, PRICE_COLUMNS
+from barloom.sources.csv_tree import read_trees, scan_csv
 from barloom.sources.versioned import VersionedTable, read_stored
-from barloom.streaming import table as stream_table
-from barloom.streaming.bars import MonthlyChange
-from barloom.streaming.ingest import CsvLoad, PayloadIngest
-from barloom.streaming.runner import last_by, watch_folder, watch_trees
-from barloom.streaming.table import StreamTable
+from barloom.streaming.bars import BarUpsert, MonthlyChange, RevisionAlerts
+from barloom.streaming.ingest import FolderLoad, PayloadIngest
+from barloom.streaming.runner import ticks, watch_folder
 from tests.inputs import AwkwardTables, bar, chart_body, csv_text, payload, write_tables, write_tree
-from tests.support import arrow_table, assert_same_table, duckdb_over, rows_of, stop_before_commit
-
-# The table at whose third commit (after its creation and the first batch) each job is stopped.
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    duckdb_over,
+    rows_of,
+    stop_before_commit,
+    unreadable,
+)
+
+# The table at whose second batch each job is stopped. Except for logs, creation is a commit.
+LOGS = ("rejects", "questions")
 STOPS = {
     "stream_bar_upsert": "prices",
     "stream_monthly_change": "monthly",
@@ -26,14 +36,20 @@ STOPS = {
     "stream_fetch_failure_rate": "hours",
     "stream_question_retrieval": "questions",
 }
+KEYS = {
+    "prices": "ticker date",
+    "monthly": "ticker month_start_date",
+    "alerts": "ticker date",
+    "month_ends": "country ticker date",
+    "series": "country ticker",
+    "hours": "country window_start",
+}
 
 
 @pytest.mark.parametrize("name", STOPS)
-def test_a_restart_loses_and_repeats_nothing(spark, tmp_path, out, monkeypatch, name):
-    # Every batch stays a layer of its own, as a small batch does on top of a large table.
-    monkeypatch.setattr(stream_table, "GROWTH", 0)
+def test_a_restart_loses_and_repeats_nothing(spark, tmp_path, out, name):
     folder = write_tables(tmp_path / "in", AwkwardTables(seed=6).build())
-    with stop_before_commit(STOPS[name], nth=3):
+    with stop_before_commit(STOPS[name], nth=2 if STOPS[name] in LOGS else 3):
         QUERIES[name](spark, folder, out)
     finished_batches = tmp_path / "out" / "progress" / "commits"
     assert len(list(finished_batches.glob("[0-9]*"))) == 1
@@ -41,6 +57,10 @@ def test_a_restart_loses_and_repeats_nothing(spark, tmp_path, out, monkeypatch,
     result = QUERIES[name](spark, folder, out).toArrow()
     assert len(list(finished_batches.glob("[0-9]*"))) == 3
     assert_same_table(result, duckdb_over(folder).sql(expected_sql(name)).to_arrow_table())
+    for table, key in KEYS.items():
+        if (tmp_path / "out" / table).exists():
+            keys = rows_of(read_stored(spark, f"{out}/{table}"), *key.split())
+            assert len(keys) == len(set(keys)) > 0
 
 
 @pytest.fixture
@@ -89,30 +109,58 @@ def test_the_newest_good_payload_replaces_the_whole_series(spark, deliver, out):
     assert rows_of(rejected, "payload_id", "reason") == [(9, "bad_json")]
 
 
-def test_an_old_file_that_lands_late_only_adds_missing_dates(spark, tmp_path, out):
-    def closes_after(files):
-        trees = watch_trees(spark, write_tree(tmp_path / "the trees", files))
-        return rows_of(CsvLoad(spark, out).catch_up(trees), "ticker", "close", "tree")
-
-    assert closes_after({"new_csv/TSX/^Q.csv": csv_text([("20250228", 2)])}) == [
-        ("^Q", 2, "new_csv")
-    ]
-    late = {"csv/TSX/^Q.csv": csv_text([("20250131", 1), ("20250228", 9)]), "csv/TSX/B.csv": "junk"}
-    assert closes_after(late) == [("^Q", 1, "csv"), ("^Q", 2, "new_csv")]
-    assert rows_of(CsvLoad(spark, out).rejects.read(), "path") == [("csv/TSX/B.csv",)]
-
-
-def test_small_batches_are_merged_without_rewriting_a_large_table(spark, out):
-    table = StreamTable(spark, out, "id bigint, seen int", last_by(["id"], "seen"))
-    table.merge(spark.range(1000).selectExpr("id", "0 AS seen"), batch_id=0)
-    large = VersionedTable(spark, out).partitions()
-    for batch_id in range(1, 9):
-        table.merge(spark.range(2).selectExpr("id", f"{batch_id} AS seen"), batch_id)
-    table.merge(spark.range(2).selectExpr("id", "99 AS seen"), batch_id=8)
-
-    layers = VersionedTable(spark, out).partitions()
-    assert large.items() <= layers.items() and sorted(layers) == ["0", "1000", "1014"]
-    assert rows_of(table.read().groupBy("seen").count()) == [(0, 998), (8, 2)]
-    assert rows_of(table.read(spark.range(1, 3))) == [(1, 8), (2, 0)]
-    with pytest.raises(ValueError, match="ahead of the stream"):
-        table.merge(table.read(), batch_id=0)
+def test_a_month_in_a_new_period_finds_its_previous_close(deliver):
+    deliver(MonthlyChange, bar(1, "A", "2022-05-31", 4.0), bar(2, "A", "2023-06-30", 5.0))
+    changes = deliver(MonthlyChange, bar(3, "A", "2025-01-02", 10.0))
+    assert rows_of(changes, "monthly_close", "prev_monthly_close") == [(4, None), (5, 4), (10, 5)]
+
+
+def test_the_folder_stream_equals_the_batch_load(spark, tmp_path, out):
+    root = tmp_path / "the trees"
+
+    def prices_after(files):
+        return FolderLoad(spark, out, write_tree(root, files)).catch_up(ticks(spark))
+
+    february = csv_text([("20250228", 2)])
+    first = {f"new_csv/TSX/{stem}.csv": february for stem in ("^Q", "_DJI", ".X", "A%2FB")}
+    assert prices_after(first).count() == 4
+    late = {"csv/TSX/^Q.csv": csv_text([("20250131", 1), ("20250228", 9)])}
+    streamed = prices_after(late | {"csv/TSX/B.csv": "junk", "csv/TSX/EMPTY.csv": ""})
+    assert rows_of(streamed.where("ticker = '^Q'"), "close", "tree") == [(1, "csv"), (2, "new_csv")]
+
+    scan = scan_csv(read_trees(spark, f"{root}/csv", f"{root}/new_csv")).staged()
+    loaded = load_trees(scan, open_price_table(spark, f"{tmp_path}/prices"), f"{tmp_path}/batch")
+    assert rows_of(streamed, *PRICE_COLUMNS) == rows_of(loaded)
+    for folder in (out, f"{tmp_path}/batch"):
+        rejects = rows_of(read_stored(spark, f"{folder}/rejects"), "path")
+        assert rejects == [("csv/TSX/B.csv",), ("csv/TSX/EMPTY.csv",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "close"),
+    [
+        (BarUpsert, ["prices"], "close"),
+        (MonthlyChange, ["monthly", "closes"], "monthly_close"),
+        (RevisionAlerts, ["alerts", "ranges"], "latest_close"),
+    ],
+)
+def test_a_correction_reads_and_rewrites_only_its_own_partition(
+    spark, deliver, out, job, tables, close
+):
+    days = [(ticker, f"{year}-06-30") for ticker in "ABCDEF" for year in (2023, 2024, 2025)]
+    deliver(job, *(bar(at, *day, 1.0 + at) for at, day in enumerate(days * 2)))
+    stored = [VersionedTable(spark, f"{out}/{name}") for name in tables]
+    before = [table.partitions() for table in stored]
+    bucket = spark.sql("SELECT pmod(xxhash64('A'), 4)").first()[0]
+    own = f"{bucket}_2025-01-01"
+    with unreadable(stored, spared=own):
+        deliver(job, bar(99, "A", "2025-06-30", 99.0))
+
+    for table, folders in zip(stored, before):
+        assert len(folders) > 3
+        assert {name for name, _ in table.partitions().items() ^ folders.items()} == {own}
+    closes = rows_of(stored[0].read(), close)
+    assert len(closes) == len(days) and closes[-1] == (99,)
+    if job is BarUpsert:
+        sql = "SELECT max(monthly_close) FROM stock_monthly_change"
+        assert rows_of(SqlSandbox(read_prices(spark, f"{out}/prices")).query(sql)) == [(99,)]
