@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 
 from barloom.llm import tagger
 from barloom.llm.expressions import text_or_empty
-from barloom.llm.pii_examples import cut_examples, varied
-from barloom.llm.pii_patterns import KINDS, pattern_spans
+from barloom.llm.pii_examples import cut_examples, is_unambiguous, varied
+from barloom.llm.pii_patterns import KINDS, could_be, pattern_spans
 from barloom.llm.tagger import Example, Span, Tagger
 from barloom.operators.keyed import first_n
 
 EXAMPLES_PER_KIND = 1_000
 TRAINING_STEPS = 1_000
-# Nothing shorter, and no plain word, can be an address or a number that identifies somebody.
-MIN_ADDED_CHARS = 7
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -33,8 +31,10 @@ def find_personal_data(docs: DataFrame, model: Tagger | None = None) -> DataFram
     """``docs`` with ``pattern_spans``, and with ``spans``: those and the model's besides.
 
     A span has a ``kind`` and a ``start`` and exclusive ``end`` in code points; both arrays are
-    ordered by kind as in ``KINDS`` and then by start. A span of the model that touches one of the
-    patterns' gives way to it. Without a model the result is labelled data for ``train_tagger``.
+    ordered by kind as in ``KINDS`` and then by start. A span of the model is added if it passes the
+    arithmetic of its kind, such as the Luhn check, and touches none of the patterns'. Without a
+    model the result is labelled data for ``train_tagger``.
+
     Null and empty texts have no spans, every row is returned, and no rows give no rows.
     """
     found = pa.struct({"pattern_spans": _ARROW_SPANS, "spans": _ARROW_SPANS})
@@ -77,7 +77,7 @@ def train_tagger(
 def _with_patterns(text: str, guessed: list[Span]) -> tuple[list[Span], list[Span]]:
     """The patterns' spans of a text, and those together with the plausible guesses."""
     exact = pattern_spans(text)
-    guessed = [span for span in guessed if _is_plausible(text[span.start : span.end])]
+    guessed = [span for span in guessed if could_be(span.kind, text[span.start : span.end])]
     if not guessed:
         return exact, exact
     taken = bytearray(max(span.end for span in exact + guessed))
@@ -88,14 +88,11 @@ def _with_patterns(text: str, guessed: list[Span]) -> tuple[list[Span], list[Spa
     return exact, sorted(exact + added, key=lambda span: (rank.get(span.kind, len(rank)), span))
 
 
-def _is_plausible(value: str) -> bool:
-    return len(value) >= MIN_ADDED_CHARS and not value.isalpha()
-
-
 def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     excerpt = pa.struct({"text": pa.string(), "spans": _ARROW_SPANS})
     for batch in batches:
         found = []
         for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-            found += cut_examples(text, [Span(**span) for span in spans or ()], Random(len(text)))
+            cut = cut_examples(text, [Span(**span) for span in spans or ()], Random(len(text)))
+            found += filter(is_unambiguous, cut)
         yield pa.RecordBatch.from_struct_array(pa.array(found, excerpt))

@@ -45,6 +45,14 @@ def cut_examples(text: str, spans: Sequence[Span], rng: Random) -> Iterator[Exam
         yield _excerpt(Example(text, near), start, 2 * EXAMPLE_CHARS)
 
 
+def is_unambiguous(excerpt: Example) -> bool:
+    """False with an unlabelled long number, which only a checksum tells from a labelled one."""
+    return all(
+        any(span.start <= number.start() < span.end for span in excerpt.spans)
+        for number in re.finditer("[0-9]{12,}", excerpt.text)
+    )
+
+
 def varied(excerpts: Sequence[Example], rng: Random) -> Iterator[Example]:
     """An endless supply of examples, half of them from excerpts without a span."""
     marked = [excerpt for excerpt in excerpts if excerpt.spans]

@@ -26,11 +26,26 @@ def pattern_spans(text: str) -> list[Span]:
     matches = {"email": _emails(text) if "@" in text else ()}
     if any(digit in text for digit in "0123456789"):
         matches["ip"] = (m for m in _IP.finditer(text) if all(map(_is_byte, m[0].split("."))))
-        matches["card"] = (m for m in _CARD.finditer(text) if _is_card(_digits(m[0])))
+        matches["card"] = (m for m in _CARD.finditer(text) if _is_card(m[0], min_digits=16))
         matches["phone"] = (m for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15)
     return [Span(kind, *match.span()) for kind, found in matches.items() for match in found]
 
 
+def could_be(kind: str, value: str) -> bool:
+    """Whether a value in any spelling passes the arithmetic of its kind, which no tagger learns."""
+    match kind:
+        case "email":
+            return "." in value and ("@" in value or "[at]" in value)
+        case "ip":
+            parts = re.findall("[0-9]+", value)
+            return len(parts) == 4 and all(map(_is_byte, parts))
+        case "card":
+            return _is_card(value, min_digits=13)
+        case "phone":
+            return 8 <= len(_digits(value)) <= 15
+    return True
+
+
 def _emails(text: str) -> Iterator[re.Match]:
     """A leftmost match starts a word or follows the last match; other starts needn't be tried."""
     at = 0
@@ -40,7 +55,7 @@ def _emails(text: str) -> Iterator[re.Match]:
 
 
 def _digits(text: str) -> list[int]:
-    return [int(character) for character in text if character.isdigit()]
+    return [int(character) for character in text if "0" <= character <= "9"]
 
 
 def _is_byte(number: str) -> bool:
@@ -48,6 +63,7 @@ def _is_byte(number: str) -> bool:
     return len(significant) <= 3 and int(significant or 0) <= 255
 
 
-def _is_card(digits: list[int]) -> bool:
+def _is_card(value: str, min_digits: int) -> bool:
+    digits = _digits(value)
     doubled = sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return 16 <= len(digits) <= 19 and (sum(digits[::-2]) + doubled) % 10 == 0
+    return min_digits <= len(digits) <= 19 and (sum(digits[::-2]) + doubled) % 10 == 0
