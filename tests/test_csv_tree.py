@@ -1,15 +1,18 @@
 """Reading and writing CSV trees. The broken files are made up for these tests."""
 
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.queries.expected import expected_sql
+from barloom.queries.loading import csv_encoding_fallback
 from barloom.sources import csv_tree, text_files
 from barloom.sources.csv_tree import decode_files, read_trees, scan_csv, write_series
 from tests.inputs import HEADER, csv_text, day, read_tree, write_tree
-from tests.support import frame, rows_of, settings
+from tests.support import duckdb_over, frame, plan_of, rows_of, settings
 
 BARS = "country string, ticker string, date date, close double"
 
@@ -126,3 +129,25 @@ def test_publishing_can_be_repeated_by_a_retried_task(tmp_path, out):
     for _ in range(2):
         list(text_files._publish(f"file:{out}", 2, iter([batch])))
     assert read_tree(out) == {"m/a": "h\n1\n", "m/b": "h\n2\n3\n"}
+
+
+def test_encodings_and_lengths_equal_pythons_own_decoders(spark, data_dir):
+    def decode(content):
+        for encoding, codec in (("utf-8", "utf-8-sig"), ("gbk", "gbk")):
+            with suppress(UnicodeDecodeError):
+                return encoding, len(content.decode(codec))
+        return None, None
+
+    series = f"SELECT path, content FROM bar_files SEMI JOIN ({expected_sql('series_files')})"
+    files = duckdb_over(data_dir).sql(f"{series} USING (path)").fetchall()
+    expected = sorted((path, *decode(content)) for path, content in files)
+    assert {encoding for _, encoding, _ in expected} == {"utf-8", "gbk", None}
+    assert rows_of(csv_encoding_fallback(spark, data_dir)) == expected
+
+
+def test_files_are_filtered_by_ticker_before_they_are_opened(spark, tmp_path):
+    files = read_trees(spark, new=write_tree(tmp_path, {"TSX/A.csv": "a", "TSX/B.csv": "b"}))
+    wanted = files.where("ticker = 'A'")
+    above_reader, _, below_reader = plan_of(wanted).partition("ArrowEvalPython")
+    assert "Filter" in below_reader and "Filter" not in above_reader
+    assert rows_of(wanted, "content") == [(b"a",)]
