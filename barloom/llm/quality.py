@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.cells import evaluated_once
-from barloom.llm.expressions import WORD, constant, indices, let, text_or_empty, total
+from barloom.llm.expressions import WORD, constant, elements, indices, let, text_or_empty, total
 from barloom.llm.risk_control import TOP_LEVEL, choose_cutoffs, exceeded
 from barloom.sources.scratch import settle, workspace
 
@@ -181,8 +181,8 @@ def _repeat_words(words: Column) -> Column:
     """Hashes tell cheaply that most texts repeat no window; the others compare their words."""
     starts = indices(F.size(words) - (WINDOW_WORDS - 1))
 
-    def window(at: Column) -> Column:
-        return F.slice(words, at + 1, WINDOW_WORDS)
+    def window(at: Column) -> list[Column]:
+        return elements(words, at, WINDOW_WORDS)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:
@@ -200,11 +200,11 @@ def _repeat_words(words: Column) -> Column:
 
     def count(hashes: Column) -> Column:
         def entry(own: Column, at: Column) -> Column:
-            key = F.struct(own.alias("hash"), window(at).alias("words"))
+            key = F.struct(own.alias("hash"), F.array(window(at)).alias("words"))
             return F.struct(key.alias("key"), at.alias("at"))
 
         found = let(F.sort_array(F.transform(hashes, entry)), repeated_starts)
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(let(found, covered))
 
-    return let(F.transform(starts, lambda at: F.xxhash64(window(at))), count)
+    return let(F.transform(starts, lambda at: F.xxhash64(*window(at))), count)
