@@ -15,8 +15,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_or_empty() -> Column:
-    """The column ``text``, with null read as the empty text."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    """The column ``text``, with null read as the empty text and broken UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -53,10 +53,12 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = DIMENSIONS) -> Proto
     """
     if dimensions < 8 or dimensions % 8:
         raise ValueError("dimensions must be a positive multiple of 8")
-    rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
+    rows = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     if labelled.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    partial_sums = rows.mapInArrow(partial(_sum_texts, dimensions), "lang string, sums array<long>")
+    partial_sums = rows.dropna(subset="lang").mapInArrow(
+        partial(_sum_texts, dimensions), "lang string, sums array<long>"
+    )
     cells = partial_sums.select("lang", F.posexplode("sums").alias("place", "value"))
     sums = cells.groupBy("lang", "place").agg(F.sum("value").alias("value")).toArrow()
     sums = sums.sort_by([("lang", "ascending"), ("place", "ascending")])

@@ -62,7 +62,7 @@ class Tokenizer:
             for texts in batches:
                 yield pa.array([result(ids(cell.as_py() or "")) for cell in texts], kind)
 
-        return encode(text)
+        return encode(F.make_valid_utf8(text))
 
 
 def _parts(text: str) -> Iterator[str]:

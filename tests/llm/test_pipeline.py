@@ -1,6 +1,7 @@
 import inspect
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -57,3 +58,15 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
+def test_broken_utf8_fails_no_job(spark, tmp_path, query):
+    # The text is corrupted on purpose.
+    broken = pa.array([prose(Random(0), 60).encode() + b" \xff\xc3"]).view(pa.string())
+    folder = write_tables(tmp_path, benchmark=[(0, prose(Random(1), 30))])
+    for name, column in (("documents", "text"), ("pages", "html")):
+        row = arrow_table(CORPUS_TABLES[name], [(1, "x", "en")])
+        row = row.set_column(row.column_names.index(column), column, broken)
+        pq.write_table(row, table_path(folder, name))
+    assert len(query(spark, folder).drop("text").collect()) == 1
