@@ -62,14 +62,16 @@ def salted_join(
     spread_by: Sequence[str],
     sized_by: DataFrame | None = None,
     rows_per_salt: int = HOT_ROWS,
+    weight: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the facts of hot keys over many tasks.
 
     A key gets one salt per ``rows_per_salt`` facts. Its facts pick a salt by the hash of
     ``spread_by`` and its lookup rows are repeated for each, so ordinary keys are not repeated at
-    all. Keys are counted in ``sized_by`` if that is a cheaper superset of ``facts``.
+    all. Keys are counted in ``sized_by`` if that is a cheaper superset of ``facts``, or a table
+    whose column ``weight`` already counts them.
     """
-    hot = _hot_keys(facts if sized_by is None else sized_by, keys, rows_per_salt)
+    hot = _hot_keys(facts if sized_by is None else sized_by, keys, rows_per_salt, weight)
     salts = F.coalesce("_salts", F.lit(1))
     own_salt = F.pmod(F.xxhash64(*spread_by), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
@@ -148,13 +150,15 @@ def group_medians(numbered: DataFrame, keys: Sequence[str], value: str) -> DataF
     return known.join(middles, "position", "semi").groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+def _hot_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_salt: int, weight: str | None = None
+) -> DataFrame:
     """The hashes of the hot keys, with the number of salts that each needs.
 
     Taking the ``MAX_HOT_KEYS`` largest bounds the broadcast. Any further key holds less than one
     in that many of the rows and is treated as ordinary, which changes no result.
     """
-    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
+    salts = F.ceil((F.sum(weight) if weight else F.count("*")) / rows_per_salt).alias("_salts")
     counted = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(salts).where("_salts > 1")
     return F.broadcast(counted.orderBy(F.desc("_salts"), "_key").limit(MAX_HOT_KEYS))
 

@@ -57,7 +57,7 @@ def download_daily(
         "ticker", F.when(F.col("ticker") == owner, own_file).otherwise(spare_file).alias("file")
     )
     bars = stage(fetcher.bars(fetched))
-    placed = salted_join(bars, files, ["ticker"], "inner", spread_by=["bar_no"])
+    placed = salted_join(bars, files, ["ticker"], "inner", ["bar_no"], fetched, weight="bar_count")
     failed = statuses.where(status != "saved").select(*SERIES, "status", "error")
     run_together(
         symbols.sparkSession,

@@ -81,11 +81,14 @@ class _RecordedSource(PriceSource):
     def _outcomes(self) -> DataFrame:
         """Every recorded call as ticker, reply_id, error and bar_count."""
 
-    def ask(self, requests: DataFrame, last_attempt: int) -> DataFrame:
+    def _calls(self) -> DataFrame:
         with self._lock:
             if self._log is None:
                 self._log = stage(self._outcomes())
-        attempts = first_n(self._log, ["ticker"], ["reply_id"], last_attempt, "attempt")
+        return self._log
+
+    def ask(self, requests: DataFrame, last_attempt: int) -> DataFrame:
+        attempts = first_n(self._calls(), ["ticker"], ["reply_id"], last_attempt, "attempt")
         error = F.when(F.col("reply_id").isNull(), NO_REPLY).otherwise(F.col("error"))
         return requests.join(attempts, ["ticker", "attempt"], "left").withColumn("error", error)
 
@@ -99,7 +102,8 @@ class RecordedBars(_RecordedSource):
 
     def bars(self, replies: DataFrame) -> DataFrame:
         chosen = replies.select("ticker", "reply_id")
-        bars = salted_join(self._delivered(), chosen, ["reply_id"], "inner", spread_by=["bar_no"])
+        sizes = {"sized_by": self._calls(), "weight": "bar_count"}
+        bars = salted_join(self._delivered(), chosen, ["reply_id"], "inner", ["bar_no"], **sizes)
         return with_finite_prices(bars.select(_BAR)).distinct()
 
     def _outcomes(self) -> DataFrame:
