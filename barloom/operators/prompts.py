@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.markets import MARKETS
+from barloom.operators.keyed import salted_join
 from barloom.operators.monthly import monthly_change
 from barloom.operators.retrieval import RuleRetriever
 from barloom.schemas import CHANGE_VIEW, PRICE_TABLE
+from barloom.sources.scratch import stage
 
 # The heading of a context ("context retrieved by RAG") and the start of each rule's line.
 CONTEXT_HEADING = "RAG 检索到的上下文:"
 RULE_BULLET = "\n- RAG Rule: "
 
+BROADCAST_RULE_BYTES = 32 << 20
+
 _TASK = "Write a single Spark SQL query that answers the question at the end."
 _CONVENTIONS = (
     f"{PRICE_TABLE} has a price bar per ticker and date. {CHANGE_VIEW} has a row per ticker and "
@@ -76,20 +80,29 @@ def question_prompt(question: Column) -> Column:
     return F.concat(F.lit("Question: "), question, F.lit("\nSQL Query:"))
 
 
-def with_context(questions: DataFrame, retriever: RuleRetriever) -> DataFrame:
+def with_context(
+    questions: DataFrame, retriever: RuleRetriever, broadcast_bytes: int = BROADCAST_RULE_BYTES
+) -> DataFrame:
     """Add ``rule_ids`` and ``context``: the heading, then each rule without its bold markers.
 
-    There is one lookup per rank rather than an explode and a regroup, so with a corpus small
-    enough to broadcast the questions are never shuffled.
+    There is one lookup per rank rather than an explode and a regroup, so with at most
+    ``broadcast_bytes`` of rules the questions are never shuffled. With more, the lookups are salted
+    for popular rules and for questions that have none.
     """
-    found = retriever.attach(questions)
     line = F.concat(F.lit(RULE_BULLET), F.replace(F.col("text"), F.lit("**")))
-    lines = retriever.rules.select("rule_id", line)
-    names = [f"_rule_{rank}" for rank in range(retriever.k)]
+    fits = (retriever.rules.agg(F.sum(F.octet_length(line))).first()[0] or 0) <= broadcast_bytes
+    found = retriever.attach(questions) if fits else stage(retriever.attach(questions))
+    rows, names = found, [f"_rule_{rank}" for rank in range(retriever.k)]
     for rank, name in enumerate(names):
-        at_rank = F.get("rule_ids", rank) == F.col("_rule_id")
-        found = found.join(lines.toDF("_rule_id", name), at_rank, "left").drop("_rule_id")
-    return found.withColumn("context", F.concat_ws("", F.lit(CONTEXT_HEADING), *names)).drop(*names)
+        at_rank = F.get("rule_ids", rank).alias("_rule_id")
+        lines = retriever.rules.select("rule_id", line).toDF("_rule_id", name)
+        asked, sizes = rows.select("*", at_rank), found.select(at_rank)
+        if fits:
+            rows = asked.join(F.broadcast(lines), "_rule_id", "left")
+        else:
+            rows = salted_join(asked, lines, ["_rule_id"], "left", ["question_id"], sizes)
+        rows = rows.drop("_rule_id")
+    return rows.withColumn("context", F.concat_ws("", F.lit(CONTEXT_HEADING), *names)).drop(*names)
 
 
 def with_prompt(questions: DataFrame, retriever: RuleRetriever, instructions: str) -> DataFrame:

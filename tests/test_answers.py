@@ -14,7 +14,13 @@ import pytest
 
 from barloom.operators.charts import POINT
 from barloom.operators.monthly import PCT
-from barloom.operators.prompts import CONTEXT_HEADING, instructions_for, starter_rules, with_prompt
+from barloom.operators.prompts import (
+    CONTEXT_HEADING,
+    instructions_for,
+    starter_rules,
+    with_context,
+    with_prompt,
+)
 from barloom.operators.retrieval import RuleRetriever
 from barloom.plans.answers import Answers, answer_questions, chart_answers, execute_replies
 from barloom.plans.rule_index import build_rule_index, read_rule_index
@@ -84,6 +90,8 @@ def test_a_prompt_holds_schemas_context_and_question_verbatim(spark, prices):
     assert "volume bigint, dividends double)" in instructions
     assert ending == f"\n\nQuestion: {question}\nSQL Query:"
     assert unasked == (2, CONTEXT_HEADING, None)
+    joined = with_context(questions, RuleRetriever(rules), broadcast_bytes=0)
+    assert rows_of(joined, "question_id", "context") == [row[:2] for row in built]
 
 
 def test_a_model_failure_is_a_value(spark, tmp_path):
