@@ -7,6 +7,7 @@ Spark expression, and each text is measured once, within its own row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
+_START_BITS = 31
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -178,33 +181,42 @@ def _number(stratum: Column, strata: list[str]) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Hashes tell cheaply that most texts repeat no window; the others compare their words."""
-    starts = indices(F.size(words) - (WINDOW_WORDS - 1))
+    """Sorting brings equal windows together: all by hash, and then the few suspects by their words.
+
+    A window's start rides in the same number or string as its key, since structs sort far slower.
+    """
 
-    def window(at: Column) -> list[Column]:
-        return elements(words, at, WINDOW_WORDS)
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*elements(words, at, WINDOW_WORDS)), _START_BITS) + at
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (own["key"] == before["key"]) | (own["key"] == after["key"])
+    def spelled(entry: Column) -> Column:
+        at = entry.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.concat_ws(" ", *elements(words, at, WINDOW_WORDS), at)
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+    def covered(starts: Column) -> Column:
+        steps = F.transform(starts, lambda at, place: at - F.get(starts, place - 1))
+        return total(F.transform(steps, lambda step: F.least(step, F.lit(WINDOW_WORDS))))
 
-    def covered(found: Column) -> Column:
-        return total(
-            F.transform(
-                found, lambda at, place: F.least(at - F.get(found, place - 1), F.lit(WINDOW_WORDS))
-            )
-        )
+    windows = F.transform(indices(F.size(words) - (WINDOW_WORDS - 1)), hashed)
+    suspects = _with_twins(windows, lambda entry: F.shiftright(entry, _START_BITS))
+    repeated = _with_twins(
+        F.transform(suspects, spelled), lambda entry: F.substring_index(entry, " ", WINDOW_WORDS)
+    )
+    starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
+    return let(F.sort_array(starts), covered)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key``, a leading part of them, with another."""
+
+    def keep(ordered: Column, keys: Column) -> Column:
+        def has_twin(_: Column, place: Column) -> Column:
+            own = F.get(keys, place)
+            return (own == F.get(keys, place - 1)) | (own == F.get(keys, place + 1))
 
-    def count(hashes: Column) -> Column:
-        def entry(own: Column, at: Column) -> Column:
-            key = F.struct(own.alias("hash"), F.array(window(at)).alias("words"))
-            return F.struct(key.alias("key"), at.alias("at"))
+        return F.filter(ordered, has_twin)
 
-        found = let(F.sort_array(F.transform(hashes, entry)), repeated_starts)
-        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(all_differ, 0).otherwise(let(found, covered))
+    def of_ordered(ordered: Column) -> Column:
+        return let(F.transform(ordered, key), lambda keys: keep(ordered, keys))
 
-    return let(F.transform(starts, lambda at: F.xxhash64(*window(at))), count)
+    return let(F.sort_array(entries), of_ordered)
