@@ -272,6 +272,6 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that a job has stored, or of a stream's log."""
     table = VersionedTable(spark, path)
-    if not table.exists() and filesystem.exists(spark, f"{table.path}/batch_id=0"):
+    if any(name.startswith("batch_id=") for name in filesystem.list_names(spark, table.path)):
         return spark.read.parquet(table.path)
     return table.read()

@@ -114,9 +114,10 @@ class FolderLoad(CsvLoad):
         self.arrivals = self._log("arrivals", "path string, size bigint")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = list_files(self.spark, self.root).join(self.arrivals.read(), "path", "anti")
-        arrived = self.arrivals.append(new, batch_id)
-        super().write_batch(locate_escaped(with_contents(arrived, self.root)), batch_id)
+        new = stage(list_files(self.spark, self.root).join(self.arrivals.read(), "path", "anti"))
+        if self.arrivals.has(batch_id) or not new.isEmpty():
+            arrived = self.arrivals.append(new, batch_id)
+            super().write_batch(locate_escaped(with_contents(arrived, self.root)), batch_id)
 
 
 class QuestionRetrieval(StreamJob):

@@ -53,10 +53,14 @@ class Log:
         self._spark, self._path, self._schema = spark, path, schema
         filesystem.make_folder(spark, path)
 
+    def has(self, batch_id: int) -> bool:
+        """Whether this batch was added."""
+        return filesystem.exists(self._spark, self._folder(batch_id))
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add one batch, unless it was added before a stop; return that batch as stored."""
-        folder = f"{self._path}/batch_id={batch_id}"
-        if not filesystem.exists(self._spark, folder):
+        folder = self._folder(batch_id)
+        if not self.has(batch_id):
             with filesystem.temporary_folder(self._spark, self._path, "_draft") as draft:
                 rows.select(StructType.fromDDL(self._schema).names).write.parquet(draft)
                 filesystem.publish(self._spark, draft, folder)
@@ -65,3 +69,6 @@ class Log:
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
         return self._spark.read.schema(self._schema).parquet(self._path).drop("batch_id")
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/batch_id={batch_id}"

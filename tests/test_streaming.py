@@ -125,7 +125,10 @@ def test_the_folder_stream_equals_the_batch_load(spark, tmp_path, out):
     first = {f"new_csv/TSX/{stem}.csv": february for stem in ("^Q", "_DJI", ".X", "A%2FB")}
     assert prices_after(first).count() == 4
     late = {"csv/TSX/^Q.csv": csv_text([("20250131", 1), ("20250228", 9)])}
-    streamed = prices_after(late | {"csv/TSX/B.csv": "junk", "csv/TSX/EMPTY.csv": ""})
+    with stop_before_commit("prices"):
+        prices_after(late | {"csv/TSX/B.csv": "junk"})
+    prices_after({"csv/TSX/EMPTY.csv": ""})
+    streamed = prices_after({})
     assert rows_of(streamed.where("ticker = '^Q'"), "close", "tree") == [(1, "csv"), (2, "new_csv")]
 
     scan = scan_csv(read_trees(spark, f"{root}/csv", f"{root}/new_csv")).staged()
