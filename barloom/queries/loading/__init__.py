@@ -103,8 +103,8 @@ def month_end_price_table_audit(
     """
     output = common.output_folder(spark, output, "table-audit")
     scan = common.csv_trees(spark, data_dir).staged()
-    prices = common.price_table(spark, data_dir, output)
-    states = {"before": prices.read(), "after": load.load_trees(scan, prices, f"{output}/load")}
+    loaded = load.load_trees(scan, common.price_table(spark, data_dir, output), f"{output}/load")
+    states = {"before": load_table(spark, data_dir, "stock_data"), "after": loaded}
     before, after = (
         audit_table(scan, table, f"{output}/{state}").select(F.lit(state).alias("state"), "*")
         for state, table in states.items()

@@ -21,6 +21,7 @@ from barloom.queries.common import RUN_DAY
 from barloom.schemas import CHANGE_VIEW, PRICE_TABLE
 from barloom.sources import models
 from barloom.sources.models import ChatModel, Embedder, LiveChat, RecordedChat
+from barloom.sources.scratch import scratch_folder
 from barloom.sources.stand_ins import CODE_POINT_EMBEDDER, digest_reply
 from barloom.sources.tables import load_table
 
@@ -93,10 +94,10 @@ def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return built.select("question_id", "context", "prompt")
 
 
-def prompt_schema_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prompt_schema_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What prompts say of the registered table and view, before and after a column is added."""
-    output = common.output_folder(spark, output, "schema-text")
-    prices, database = common.price_table(spark, data_dir, output), common.database_for(output)
+    copy = scratch_folder(spark, "schema-text")
+    prices, database = common.price_table(spark, data_dir, copy), common.database_for(copy)
 
     def describe(state: str) -> DataFrame:
         table, view = (
