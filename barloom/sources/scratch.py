@@ -65,12 +65,13 @@ def stage(rows: DataFrame) -> DataFrame:
 def settle(rows: DataFrame) -> DataFrame:
     """Like ``stage``, and free the shuffle files behind the table at once."""
     conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
+    if conf.get(_RELEASE_SHUFFLES) == "true":
+        return stage(rows)
     conf.set(_RELEASE_SHUFFLES, "true")
     try:
         return stage(rows)
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        conf.set(_RELEASE_SHUFFLES, "false")
 
 
 @contextmanager
