@@ -1,23 +1,24 @@
 import inspect
+from functools import partial
 from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 import corpus_pipeline
 from barloom.llm import queries
 from barloom.llm.tables import CORPUS_TABLES, load_corpus_table
+from barloom.session import run_together
 from barloom.sources.scratch import settle
 from barloom.sources.tables import table_path
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import arrow_table
 
-QUERIES = [
-    query
+JOBS = {"pipeline": corpus_pipeline.run} | {
+    name: query
     for name, query in inspect.getmembers(queries, inspect.isfunction)
     if query.__module__ == queries.__name__ and not name.startswith("_")
-]
+}
 
 
 def write_tables(folder, **rows):
@@ -26,6 +27,15 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def row_counts(spark, folder):
+    """Run all jobs side by side, since each leaves most cores idle."""
+
+    def count(job):
+        return job(spark, folder).toArrow().num_rows
+
+    return dict(zip(JOBS, run_together(spark, *(partial(count, job) for job in JOBS.values()))))
+
+
 def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
     rng = Random(0)
     footer = "\n".join(prose(rng, 6) for _ in range(3))
@@ -55,13 +65,11 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == left
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, write_tables(tmp_path)).collect() == []
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    assert row_counts(spark, write_tables(tmp_path)) == dict.fromkeys(JOBS, 0)
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
-def test_broken_utf8_fails_no_job(spark, tmp_path, query):
+def test_broken_utf8_fails_no_job(spark, tmp_path):
     # The text is corrupted on purpose.
     broken = pa.array([prose(Random(0), 60).encode() + b" \xff\xc3"]).view(pa.string())
     folder = write_tables(tmp_path, benchmark=[(0, prose(Random(1), 30))])
@@ -69,4 +77,4 @@ def test_broken_utf8_fails_no_job(spark, tmp_path, query):
         row = arrow_table(CORPUS_TABLES[name], [(1, "x", "en")])
         row = row.set_column(row.column_names.index(column), column, broken)
         pq.write_table(row, table_path(folder, name))
-    assert len(query(spark, folder).drop("text").collect()) == 1
+    assert row_counts(spark, folder) == dict.fromkeys(JOBS, 1)
