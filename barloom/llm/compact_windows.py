@@ -11,7 +11,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh32_intdigest
 
 # Odd multipliers, which permute the integers of their width.
 _SPREAD_64 = np.uint64(0x9E3779B97F4A7C15)
@@ -30,11 +30,15 @@ class Windows(NamedTuple):
     right: np.ndarray
 
 
-def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
-    """A 64-bit hash of each run of words in UTF-8 text, with A to Z lower-cased."""
-    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 32-bit hash of each word in UTF-8 text, with A to Z lower-cased."""
+    return np.fromiter(map(xxh32_intdigest, text.lower().split()), np.uint32)
+
+
+def shingle_hashes(words: np.ndarray, shingle_words: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``shingle_words`` word hashes."""
     count = max(len(words) - shingle_words + 1, 0)
-    hashes = words[:count]
+    hashes = words[:count].astype(np.uint64)
     for place in range(1, shingle_words):
         hashes = hashes * _SPREAD_64 + words[place : place + count]
     return _mix(hashes)

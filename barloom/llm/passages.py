@@ -7,16 +7,22 @@ the document ``source``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from barloom.llm.arrays import true_runs
-from barloom.llm.compact_windows import overlap_counts, run_hashes, shingle_hashes, sliding_jaccard
+from barloom.llm.compact_windows import (
+    overlap_counts,
+    run_hashes,
+    shingle_hashes,
+    sliding_jaccard,
+    word_hashes,
+)
 
-# Sources are fetched for verification in tiles of this many shingles.
+# Sources are fetched for verification in tiles of this many words.
 TILE = 256
 
 
@@ -82,15 +88,15 @@ def join_intervals(links: np.ndarray, rule: PassageRule) -> tuple[list, list]:
     return merged, true_runs(votes >= rule.n_hashes)
 
 
-def tiles_of(text: bytes, rule: PassageRule) -> list[bytes]:
-    """The shingle hashes of a text, in tiles."""
-    hashes = shingle_hashes(text, rule.shingle_words)
+def tiles_of(text: bytes) -> list[bytes]:
+    """The word hashes of a text, in tiles."""
+    hashes = word_hashes(text)
     return [hashes[at : at + TILE].tobytes() for at in range(0, len(hashes), TILE)]
 
 
 def verify(case: Mapping, rule: PassageRule) -> tuple[list, list]:
     """The ``VERDICTS`` on a text's ``CANDIDATES``, from its ``tiles`` and others' ``excerpts``."""
-    own = np.frombuffer(b"".join(case["tiles"]), np.uint64)
+    own = _shingles(case["tiles"], rule)
     own_runs = run_hashes(own, rule.length)
     unexplained = np.zeros(len(own_runs), bool)
     for span in case["unanimous"]:
@@ -99,10 +105,10 @@ def verify(case: Mapping, rule: PassageRule) -> tuple[list, list]:
     passages = []
     for alignment in case["alignments"]:
         source, shift, first, last = alignment.values()
-        low = max(first + shift - rule.length, 0) // TILE
-        high = max(last + shift + 2 * rule.length, 0) // TILE
+        low = max(first + shift - rule.min_words, 0) // TILE
+        high = max(last + shift + 2 * rule.min_words, 0) // TILE
         tiles = (excerpts.get((source, tile), b"") for tile in range(low, high + 1))
-        theirs = np.frombuffer(b"".join(tiles), np.uint64)
+        theirs = _shingles(tiles, rule)
         mine = own[first : last + rule.length]
         verbatim = np.isin(own_runs[first : last + 1], run_hashes(theirs, rule.length))
         unexplained[first : last + 1] &= ~verbatim
@@ -115,6 +121,10 @@ def verify(case: Mapping, rule: PassageRule) -> tuple[list, list]:
     return passages, list(zip(starts.tolist(), own_runs[starts].view(np.int64).tolist()))
 
 
+def _shingles(tiles: Iterable[bytes], rule: PassageRule) -> np.ndarray:
+    return shingle_hashes(np.frombuffer(b"".join(tiles), np.uint32), rule.shingle_words)
+
+
 def _similarities(
     mine: np.ndarray, theirs: np.ndarray, shift: int, verbatim: np.ndarray, length: int
 ) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import blocks, equal_runs
-from barloom.llm.compact_windows import compact_windows, rehash, shingle_hashes
+from barloom.llm.compact_windows import compact_windows, rehash, shingle_hashes, word_hashes
 
 _COLUMNS = {"min_hash": "i8", "doc_id": "i8", "pivot": "i4", "before": "i2", "after": "i2"}
 _SCHEMA = "min_hash long, doc_id long, pivot int, before short, after short"
@@ -67,7 +67,7 @@ def _pack_windows(
 def _windows(
     batch: pa.RecordBatch, shingle_words: int, length: int, n_hashes: int
 ) -> Iterator[np.ndarray]:
-    by_text = [shingle_hashes(text, shingle_words) for text in batch["text"].to_pylist()]
+    by_text = [shingle_hashes(word_hashes(text.as_py()), shingle_words) for text in batch["text"]]
     tokens, sizes = np.concatenate(by_text), np.array([len(own) for own in by_text])
     for function in range(n_hashes):
         nodes = compact_windows(rehash(tokens, function), sizes, length)

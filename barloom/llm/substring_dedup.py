@@ -118,14 +118,14 @@ def _verdicts(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> Dat
 
     @F.arrow_udf("array<binary>")
     def tiled(cells: pa.Array) -> pa.Array:
-        return pa.array([tiles_of(cell.as_py(), rule) for cell in cells], pa.list_(pa.binary()))
+        return pa.array([tiles_of(cell.as_py()) for cell in cells], pa.list_(pa.binary()))
 
     @F.arrow_udf(from_arrow_type(VERDICTS))
     def judge(cases: pa.Array) -> pa.Array:
         return pa.array([verify(case.as_py(), rule) for case in cases], VERDICTS)
 
     with workspace(texts.sparkSession) as keep:
-        needs = settle(_needed_tiles(candidates, rule.length))
+        needs = settle(_needed_tiles(candidates, rule.min_words))
         involved = candidates.select("doc_id").union(needs.select("source")).distinct()
         own = earliest(texts.join(involved, "doc_id", "semi"), ROW_KEY, "text_key")
         hashed = settle(own.select(*ROW_KEY, tiled("text").alias("tiles")))
