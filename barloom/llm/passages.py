@@ -98,29 +98,36 @@ def verify(case: Mapping, rule: PassageRule) -> tuple[list, list]:
     """The ``VERDICTS`` on a text's ``CANDIDATES``, from its ``tiles`` and others' ``excerpts``."""
     own = _shingles(case["tiles"], rule)
     own_runs = run_hashes(own, rule.length)
-    unexplained = np.zeros(len(own_runs), bool)
-    for span in case["unanimous"]:
-        unexplained[span["start"] : span["end"]] = True
     excerpts = {(one["source"], one["tile"]): one["hashes"] for one in case["excerpts"] or ()}
-    passages = []
+    passages, explained = [], np.zeros(len(own_runs), bool)
     for alignment in case["alignments"]:
         source, shift, first, last = alignment.values()
+        if explained[first : last + 1].all():
+            continue
         low = max(first + shift - rule.min_words, 0) // TILE
         high = max(last + shift + 2 * rule.min_words, 0) // TILE
         tiles = (excerpts.get((source, tile), b"") for tile in range(low, high + 1))
-        theirs = _shingles(tiles, rule)
-        mine = own[first : last + rule.length]
-        verbatim = np.isin(own_runs[first : last + 1], run_hashes(theirs, rule.length))
-        unexplained[first : last + 1] &= ~verbatim
+        mine, theirs = own[first : last + rule.length], _shingles(tiles, rule)
+        verbatim = _among(own_runs[first : last + 1], run_hashes(theirs, rule.length))
+        explained[first : last + 1] |= verbatim
         similarity = _similarities(mine, theirs, first + shift - low * TILE, verbatim, rule.length)
         passages += [
             (first + start, first + end, source, least)
             for start, end, least in _passages(mine, theirs, similarity, rule)
         ]
-    starts = np.flatnonzero(unexplained)
+    unanimous = np.zeros_like(explained)
+    for span in case["unanimous"]:
+        unanimous[span["start"] : span["end"]] = True
+    starts = np.flatnonzero(unanimous & ~explained)
     return passages, list(zip(starts.tolist(), own_runs[starts].view(np.int64).tolist()))
 
 
+def _among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
+    """``np.isin``, without its cost per call."""
+    pool = np.sort(pool)
+    return pool.searchsorted(values, "right") > pool.searchsorted(values)
+
+
 def _shingles(tiles: Iterable[bytes], rule: PassageRule) -> np.ndarray:
     return shingle_hashes(np.frombuffer(b"".join(tiles), np.uint32), rule.shingle_words)
 
@@ -142,9 +149,10 @@ def _passages(
     mine: np.ndarray, theirs: np.ndarray, similarity: np.ndarray, rule: PassageRule
 ) -> Iterator[tuple[int, int, float]]:
     """Each chain of matching runs as words, without the shingles at its ends that are only mine."""
-    if not (chains := true_runs(similarity >= rule.similarity)):
+    if similarity.min() == 1:
+        yield 0, len(mine) + rule.shingle_words - 1, 1.0
         return
-    is_common = np.isin(mine, theirs)
-    for start, end in chains:
+    is_common = _among(mine, theirs)
+    for start, end in true_runs(similarity >= rule.similarity):
         common = start + np.flatnonzero(is_common[start : end + rule.length - 1])
         yield common[0], common[-1] + rule.shingle_words, similarity[start:end].min()

@@ -74,7 +74,8 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
 
     Letters A to Z match in either case. Null and short texts have no passages, and rows without
     an id take no part. Repeated rows are one document; so are different texts under one id, whose
-    passages are still verified but may be missed.
+    passages are still verified but may be missed. ``docs`` is read several times and in blocks, so
+    pass a stored table, whose rows a retried task sees in the same order.
     """
     texts = docs.select(*row_key(), F.col("text").cast("binary")).dropna(subset=["doc_id", "text"])
     with workspace(docs.sparkSession) as keep:
