@@ -90,16 +90,19 @@ def sliding_jaccard(a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
     """The exact Jaccard similarity of every ``a[i : i + length]`` and ``b[i : i + length]``."""
     if np.array_equal(a, b):
         return np.ones(len(a) - length + 1)
-    either = _sliding_distinct(np.c_[a, b], length)
+    either = _sliding_distinct(np.stack([a, b], axis=1), length)
     both = _sliding_distinct(a[:, None], length) + _sliding_distinct(b[:, None], length) - either
     return both / either
 
 
 def _sliding_distinct(rows: np.ndarray, length: int) -> np.ndarray:
     """A value counts in the runs of rows that hold it but not its previous occurrence."""
+    ordered = np.sort(rows, axis=None)
+    if (ordered[1:] != ordered[:-1]).all():
+        return np.full(len(rows) - length + 1, length * rows.shape[1])
     order = np.argsort(rows.ravel(), kind="stable")
-    values, at = rows.ravel()[order], order // rows.shape[1]
-    previous = np.append(-1, np.where(values[1:] == values[:-1], at[:-1], -1))
+    at = order // rows.shape[1]
+    previous = np.append(-1, np.where(ordered[1:] == ordered[:-1], at[:-1], -1))
     return overlap_counts(np.maximum(previous, at - length) + 1, at)[: len(rows) - length + 1]
 
 

@@ -99,6 +99,8 @@ def verify(case: Mapping, rule: PassageRule) -> tuple[list, list]:
     own = _shingles(case["tiles"], rule)
     own_runs = run_hashes(own, rule.length)
     excerpts = {(one["source"], one["tile"]): one["hashes"] for one in case["excerpts"] or ()}
+    is_first = np.zeros(len(own), bool)
+    is_first[np.unique(own, return_index=True)[1]] = True
     passages, explained = [], np.zeros(len(own_runs), bool)
     for alignment in case["alignments"]:
         source, shift, first, last = alignment.values()
@@ -110,11 +112,15 @@ def verify(case: Mapping, rule: PassageRule) -> tuple[list, list]:
         mine, theirs = own[first : last + rule.length], _shingles(tiles, rule)
         verbatim = _among(own_runs[first : last + 1], run_hashes(theirs, rule.length))
         explained[first : last + 1] |= verbatim
-        similarity = _similarities(mine, theirs, first + shift - low * TILE, verbatim, rule.length)
-        passages += [
-            (first + start, first + end, source, least)
-            for start, end, least in _passages(mine, theirs, similarity, rule)
-        ]
+        if verbatim.all():
+            passages.append((first, first + len(mine) + rule.shingle_words - 1, source, 1.0))
+            continue
+        is_common = _among(mine, theirs)
+        if _may_match(is_first[first : last + rule.length] & ~is_common, rule):
+            offset = first + shift - low * TILE
+            similarity = _similarities(mine, theirs, offset, verbatim, rule.length)
+            for start, end, least in _chains(similarity, is_common, rule):
+                passages.append((first + start, first + end, source, least))
     unanimous = np.zeros_like(explained)
     for span in case["unanimous"]:
         unanimous[span["start"] : span["end"]] = True
@@ -124,8 +130,17 @@ def verify(case: Mapping, rule: PassageRule) -> tuple[list, list]:
 
 def _among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
     """``np.isin``, without its cost per call."""
+    if not len(pool):
+        return np.zeros(len(values), bool)
     pool = np.sort(pool)
-    return pool.searchsorted(values, "right") > pool.searchsorted(values)
+    return pool.take(pool.searchsorted(values), mode="clip") == values
+
+
+def _may_match(is_foreign: np.ndarray, rule: PassageRule) -> bool:
+    """False if every run has too many different shingles that the source lacks."""
+    counts = np.concatenate([[0], is_foreign.cumsum()])
+    fewest = (counts[rule.length :] - counts[: -rule.length]).min()
+    return (rule.length - fewest) / rule.length >= rule.similarity
 
 
 def _shingles(tiles: Iterable[bytes], rule: PassageRule) -> np.ndarray:
@@ -138,21 +153,17 @@ def _similarities(
     """For each of my runs: 1 if verbatim, else its similarity to theirs ``shift`` places on."""
     similarity = verbatim.astype(float)
     start, end = max(-shift, 0), min(len(mine), len(theirs) - shift)
-    if end - start >= length and not verbatim.all():
+    if end - start >= length:
         aligned = sliding_jaccard(mine[start:end], theirs[start + shift : end + shift], length)
         runs = slice(start, start + len(aligned))
         similarity[runs] = np.maximum(similarity[runs], aligned)
     return similarity
 
 
-def _passages(
-    mine: np.ndarray, theirs: np.ndarray, similarity: np.ndarray, rule: PassageRule
+def _chains(
+    similarity: np.ndarray, is_common: np.ndarray, rule: PassageRule
 ) -> Iterator[tuple[int, int, float]]:
-    """Each chain of matching runs as words, without the shingles at its ends that are only mine."""
-    if similarity.min() == 1:
-        yield 0, len(mine) + rule.shingle_words - 1, 1.0
-        return
-    is_common = _among(mine, theirs)
+    """Each chain of matching runs as words, from its first common shingle to its last."""
     for start, end in true_runs(similarity >= rule.similarity):
         common = start + np.flatnonzero(is_common[start : end + rule.length - 1])
         yield common[0], common[-1] + rule.shingle_words, similarity[start:end].min()
