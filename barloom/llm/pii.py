@@ -18,7 +18,7 @@ from barloom.llm.expressions import text_or_empty
 from barloom.llm.pii_examples import cut_examples, is_unambiguous, varied
 from barloom.llm.pii_patterns import KINDS, could_be, pattern_spans
 from barloom.llm.tagger import Example, Span, Tagger
-from barloom.operators.keyed import first_n
+from barloom.operators.keyed import earliest
 
 EXAMPLES_PER_KIND = 1_000
 TRAINING_STEPS = 1_000
@@ -58,16 +58,17 @@ def train_tagger(
 ) -> Tagger | None:
     """Fit a tagger to the ``text`` and ``spans`` of ``labelled``; none if it has no span to learn.
 
-    The sample is bounded: for each of ``kinds``, and for text without spans, the
-    ``examples_per_kind`` distinct short excerpts of least hash. It doesn't depend on partitioning.
+    The sample is bounded: for each of ``kinds``, and for text without spans, short excerpts are
+    hashed into ``examples_per_kind`` slots that keep one each, whatever the partitioning.
     Null texts are empty, and spans that are null, empty or of other kinds are ignored.
     """
     usable = F.filter("spans", lambda s: s["kind"].isin(list(kinds)) & (s["start"] < s["end"]))
     rows = labelled.select(text_or_empty().alias("text"), usable.alias("spans"))
-    excerpts = rows.mapInArrow(_cut_excerpts, f"text string, spans {SPANS}").distinct()
-    ranked = excerpts.withColumns({"kind": F.get("spans", 0)["kind"], "draw": F.xxhash64("*")})
-    sample = first_n(ranked, ["kind"], ["draw"], examples_per_kind).select("draw", "text", "spans")
-    drawn = sorted(sample.collect())
+    excerpts = rows.mapInArrow(_cut_excerpts, f"text string, spans {SPANS}")
+    kind, draw = F.get("spans", 0)["kind"], F.xxhash64("text", "spans")
+    slot = F.struct(kind, F.pmod(draw, examples_per_kind))
+    lots = excerpts.select(draw.alias("draw"), "text", "spans", slot.alias("slot"))
+    drawn = sorted(earliest(lots, ["slot"], "draw").drop("slot").collect())
     examples = [Example(text, [Span(*span) for span in spans]) for _, text, spans in drawn]
     if not any(example.spans for example in examples):
         return None
