@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from barloom.llm.arrays import blocks
 from barloom.llm.bit_slices import BITS, bit_matrix, bucket_roots
 from barloom.llm.expressions import text_or_empty
-from barloom.llm.frames import ROW_KEY, apply_findings, row_key
+from barloom.llm.frames import apply_findings, row_key
 from barloom.operators.components import connected_components
 from barloom.operators.keyed import earliest, look_up
 from barloom.sources.scratch import settle, workspace
@@ -79,9 +79,11 @@ def drop_near_duplicates(
     """
     groups = _group_rows(docs, shingle_words, radius, max_bucket)
     chosen = earliest(groups, ["root"], F.asc_nulls_last("doc_id"), "text_key")
-    packed = docs.select(F.struct(*row_key()).alias("key"), F.struct("*").alias("doc"))
-    kept = packed.join(chosen.select(F.struct(*ROW_KEY).alias("key")), "key", "semi")
-    return earliest(kept, ["key"], "key").select("doc.*")
+    # With plain keys that are never null, dropping repeated rows reuses the shuffle of the join.
+    keys, id_key = ["text_key", "id_key"], F.xxhash64("doc_id").alias("id_key")
+    packed = docs.select(*row_key(), F.struct("*").alias("doc")).select("text_key", id_key, "doc")
+    kept = packed.join(chosen.select("text_key", id_key), keys, "semi")
+    return earliest(kept, keys, "id_key").select("doc.*")
 
 
 def link_fingerprints(

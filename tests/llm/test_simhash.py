@@ -20,7 +20,7 @@ from tests.llm.support import (
     table_rows,
     with_clashing_columns,
 )
-from tests.support import frame, least_reachable, rows_of
+from tests.support import frame, least_reachable, plan_of, rows_of, settings
 
 
 def plain_fingerprint(text):
@@ -89,3 +89,9 @@ def test_odd_rows(spark):
     kept = drop_near_duplicates(docs).collect()
     assert sorted(row.doc_id or 0 for row in kept) == [0, 1, 4]
     assert has_clashing_columns_intact(kept)
+
+
+def test_dropping_shuffles_the_texts_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(documents(spark, ["a", "b", "a"])))
+    assert "SortMergeJoin" in plan and "Exchange" not in plan.partition("SortMergeJoin")[0]
