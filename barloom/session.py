@@ -12,7 +12,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark recurses once per branch of a UNION; the JVM's default stack ends at about a thousand.
+DEEP_STACK = "-Xss8m"
 SETTINGS = {
+    "spark.driver.extraJavaOptions": DEEP_STACK,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -46,7 +49,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-Xmn512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": f"{DEEP_STACK} -Xmn512m -XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -100,8 +100,9 @@ def test_postgres_habits_in_generated_sql_still_run(spark):
     assert rows_of(result) == rows_of(month_end_close_with_change(prices, 2024)) != []
 
 
-def test_a_very_long_union_is_judged_by_its_branches(spark):
-    union = " UNION ALL ".join(["SELECT close FROM stock_data"] * 1100)
+@pytest.mark.parametrize("branches", [1100, 3000])
+def test_a_very_long_union_is_judged_by_its_branches(spark, branches):
+    union = " UNION ALL ".join(["SELECT close FROM stock_data"] * branches)
     assert refusal(spark, union) is None
     assert refusal(spark, f"SELECT 1 FROM secrets UNION ALL {union}") == "it reads secrets"
 
