@@ -12,13 +12,13 @@ from collections import deque
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.expressions import constant
 from barloom.llm.frames import ROW_KEY, row_key
 from barloom.llm.tokens import Tokenizer
-from barloom.operators.keyed import null_safe_join, number_rows
+from barloom.operators.keyed import earliest, null_safe_join, number_rows, salted_join
 from barloom.sources.scratch import settle
 
 MAX_LENGTH = 4_096
@@ -70,24 +70,28 @@ def plan_batches(
 def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The batches of ``plan_batches``: ``batch_id``, true ``lengths`` and padded ``input_ids``.
 
-    The end-of-text token pads.
+    The end-of-text token pads. Repeated rows are encoded once and fill a slot each; the slots of a
+    sequence that is repeated very often are shared out over many tasks. No plan gives no batches.
     """
-    places = plan.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("*")).alias("places"))
-    texts = docs.select(*row_key(), "text").dropDuplicates(ROW_KEY)
-    encoded = null_safe_join(texts, places, ROW_KEY, "inner").select(
-        "places", tokenizer.ids(F.col("text")).alias("ids")
+    extent = F.struct("token_start", "n_tokens")
+    cuts = plan.groupBy(*ROW_KEY).agg(F.collect_set(extent).alias("cuts"))
+    texts = earliest(docs.select(*row_key(), "text"), ROW_KEY, "text_key")
+    encoded = null_safe_join(texts, cuts, ROW_KEY, "inner").select(
+        *ROW_KEY, "cuts", tokenizer.ids(F.col("text")).alias("ids")
     )
 
-    def sequence(place):
-        start, length = place["token_start"].cast("int"), place["n_tokens"].cast("int")
-        padding = F.array_repeat(
-            F.lit(tokenizer.end_of_text), place["bucket_length"].cast("int") - length
-        )
-        ids = F.concat(F.slice("ids", start + 1, length), padding)
-        row = F.struct(place["slot"].alias("slot"), length.alias("length"), ids.alias("ids"))
-        return F.struct(place["batch_id"].alias("batch_id"), row.alias("row"))
-
-    rows = encoded.select(F.inline(F.transform("places", sequence)))
+    def sequence(cut: Column) -> Column:
+        ids = F.slice("ids", cut["token_start"].cast("int") + 1, cut["n_tokens"].cast("int"))
+        return F.struct(_sequence_key(cut["token_start"]), ids.alias("ids"))
+
+    sequences = encoded.select(F.inline(F.transform("cuts", sequence)))
+    slots = plan.select(_sequence_key(F.col("token_start")), "bucket_length", "batch_id", "slot")
+    filled = salted_join(slots, sequences, ["sequence"], "inner", spread_by=["batch_id", "slot"])
+    length = F.size("ids")
+    missing = F.col("bucket_length").cast("int") - length
+    padded = F.concat("ids", F.array_repeat(F.lit(tokenizer.end_of_text), missing))
+    row = F.struct("slot", length.alias("length"), padded.alias("ids"))
+    rows = filled.select("batch_id", row.alias("row"))
     batches = rows.groupBy("batch_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
     return batches.select(
         "batch_id", F.col("rows.length").alias("lengths"), F.col("rows.ids").alias("input_ids")
@@ -140,6 +144,11 @@ def _add_bucket(
     return best, previous
 
 
+def _sequence_key(token_start: Column) -> Column:
+    """What tells sequences apart. Inside a struct, null ids match each other in a join."""
+    return F.struct(*ROW_KEY, token_start.alias("token_start")).alias("sequence")
+
+
 def _layout(histogram: Mapping[int, int], lengths: Sequence[int], batch_tokens: int) -> list[dict]:
     """Per bucket: how many sequences make a batch, and its first row and batch."""
     counts = [0] * len(lengths)

@@ -63,6 +63,15 @@ def test_odd_rows_reach_the_batches_whole_however_they_are_partitioned(spark, to
     assert sorted(packed) == sorted(e[at : at + 64] for e in encoded for at in range(0, len(e), 64))
 
 
+def test_every_copy_of_a_much_repeated_row_fills_a_slot(spark, tokenizer):
+    docs = documents(spark, [(None, "the same page")] * 3_000 + [(1, "another page")])
+    plan = plan_batches(docs, tokenizer, max_length=8, n_buckets=1, batch_tokens=64)
+    batches = fill_batches(docs, plan, tokenizer).collect()
+    packed = Counter(tuple(ids) for batch in batches for ids in batch.input_ids)
+    assert sorted(packed.values()) == [1, 3_000]
+    assert fill_batches(docs, plan.limit(0), tokenizer).isEmpty()
+
+
 def test_very_long_texts_are_counted_whole(spark, tokenizer):
     docs = documents(spark, [" word" * PART_CHARS, " " * (11 * PART_CHARS) + "x"])
     [(_, worded), (_, blank)] = rows_of(docs.select("doc_id", tokenizer.count(F.col("text"))))
