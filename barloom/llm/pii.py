@@ -7,6 +7,8 @@ reads every character of every text, in the task that scans it; nothing is shuff
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import islice
 from random import Random
 
 import pyarrow as pa
@@ -22,6 +24,9 @@ from barloom.operators.keyed import earliest
 
 EXAMPLES_PER_KIND = 1_000
 TRAINING_STEPS = 1_000
+TRAINING_STARTS = 6
+
+_VALIDATION_EXAMPLES = 3_000
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -55,13 +60,20 @@ def train_tagger(
     examples_per_kind: int = EXAMPLES_PER_KIND,
     steps: int = TRAINING_STEPS,
     seed: int = 0,
+    starts: int = TRAINING_STARTS,
 ) -> Tagger | None:
     """Fit a tagger to the ``text`` and ``spans`` of ``labelled``; none if it has no span to learn.
 
     The sample is bounded: for each of ``kinds``, and for text without spans, short excerpts are
     hashed into ``examples_per_kind`` slots that keep one each, whatever the partitioning.
     Null texts are empty, and spans that are null, empty or of other kinds are ignored.
+
+    From about half of all random starts, so small a network ends up confusing kinds of numbers.
+    So ``starts`` networks are fitted, one per task, and the one that scores best on variations of
+    the sample that none was trained on is returned; ties go to the first.
     """
+    if starts < 1:
+        raise ValueError("starts must be positive")
     usable = F.filter("spans", lambda s: s["kind"].isin(list(kinds)) & (s["start"] < s["end"]))
     rows = labelled.select(text_or_empty().alias("text"), usable.alias("spans"))
     excerpts = rows.mapInArrow(_cut_excerpts, f"text string, spans {SPANS}")
@@ -72,7 +84,20 @@ def train_tagger(
     examples = [Example(text, [Span(*span) for span in spans]) for _, text, spans in drawn]
     if not any(example.spans for example in examples):
         return None
-    return tagger.train(varied(examples, Random(seed)), kinds, steps, seed)
+    seeds = labelled.sparkSession.range(seed * starts, (seed + 1) * starts, numPartitions=starts)
+    fit = partial(_fit_from_seeds, examples, kinds, steps)
+    fitted = seeds.mapInArrow(fit, "score double, model binary").collect()
+    return Tagger.from_bytes(max(fitted, key=lambda row: row["score"])["model"])
+
+
+def _fit_from_seeds(
+    examples: list[Example], kinds: Sequence[str], steps: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    unseen = list(islice(varied(examples, Random("validation")), _VALIDATION_EXAMPLES))
+    for batch in batches:
+        for seed in batch["id"].to_pylist():
+            model = tagger.train(varied(examples, Random(seed)), kinds, steps, seed)
+            yield pa.record_batch({"score": [model.score(unseen)], "model": [model.to_bytes()]})
 
 
 def _with_patterns(text: str, guessed: list[Span]) -> tuple[list[Span], list[Span]]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from io import BytesIO
 from itertools import batched
 from string import ascii_lowercase, digits, punctuation
 from typing import NamedTuple
@@ -61,12 +62,32 @@ class Tagger:
     kinds: Sequence[str]
     network: bilstm.Network
 
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> Tagger:
+        """The tagger that ``to_bytes`` saved."""
+        arrays = dict(np.load(BytesIO(saved)))
+        return cls(arrays.pop("kinds").tolist(), bilstm.Network(**arrays))
+
+    def to_bytes(self) -> bytes:
+        """The kinds and weights, as a NumPy archive."""
+        archive = BytesIO()
+        np.savez(archive, kinds=list(self.kinds), **self.network._asdict())
+        return archive.getvalue()
+
     def spans(self, texts: Sequence[str]) -> Iterator[list[Span]]:
         """The spans of each text, which don't depend on the other texts."""
         n_windows = np.array([-(-(len(text) + _MARGIN) // _STRIDE) for text in texts], np.intp)
         for part in blocks(n_windows, _WINDOWS_AT_ONCE):
             yield from self._tag_block(texts[part], n_windows[part] * _STRIDE)
 
+    def score(self, examples: Sequence[Example]) -> float:
+        """The F1 score of exact spans, on those examples that hold all their spans whole."""
+        whole = [e for e in examples if all(0 <= s.start and s.end <= len(e.text) for s in e.spans)]
+        truth = {(n, span) for n, example in enumerate(whole) for span in example.spans}
+        guesses = self.spans([example.text for example in whole])
+        found = {(n, span) for n, spans in enumerate(guesses) for span in spans}
+        return 2 * len(found & truth) / max(len(found) + len(truth), 1)
+
     def _tag_block(self, texts: Sequence[str], widths: np.ndarray) -> list[list[Span]]:
         stream = "".join(text.ljust(width, "\n") for text, width in zip(texts, widths))
         places, scores = map(np.concatenate, zip(*self._uncertain(_symbols(stream))))

@@ -12,7 +12,7 @@ import pytest
 from barloom.llm import bilstm, crf, pii, queries
 from barloom.llm.pii_patterns import KINDS, could_be, pattern_spans
 from barloom.llm.tables import load_corpus_table
-from barloom.llm.tagger import WINDOW
+from barloom.llm.tagger import WINDOW, Example, Span
 from tests.llm.support import (
     documents,
     has_clashing_columns_intact,
@@ -126,6 +126,12 @@ def test_the_tagger_adds_to_the_patterns_even_among_odd_rows(spark, model):
     assert values == [[]] * 2 + [[("email", "ann@mail.example.org"), ("phone", "415-555-0132")]] * 3
 
 
+def test_the_score_counts_exact_spans_of_whole_examples(model):
+    text = "the end at (415) 555-0132 and on"
+    right, wrong, cut_off = (Example(text, [Span("phone", 11, end)]) for end in (25, 20, 99))
+    assert [model.score(some) for some in ([right, cut_off], [right, wrong], [])] == [1, 0.5, 0]
+
+
 def test_without_labelled_spans_there_is_no_tagger(spark):
     assert pii.train_tagger(pii.find_personal_data(documents(spark, [None, "", "plain"]))) is None
 
