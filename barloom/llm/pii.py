@@ -7,7 +7,6 @@ reads every character of every text, in the task that scans it; nothing is shuff
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import islice
 from random import Random
 
@@ -25,6 +24,7 @@ from barloom.operators.keyed import earliest
 EXAMPLES_PER_KIND = 1_000
 TRAINING_STEPS = 1_000
 TRAINING_STARTS = 6
+GOOD_SCORE = 0.97
 
 _VALIDATION_EXAMPLES = 3_000
 
@@ -69,8 +69,8 @@ def train_tagger(
     Null texts are empty, and spans that are null, empty or of other kinds are ignored.
 
     From about half of all random starts, so small a network ends up confusing kinds of numbers.
-    So ``starts`` networks are fitted, one per task, and the one that scores best on variations of
-    the sample that none was trained on is returned; ties go to the first.
+    So up to ``starts`` networks are fitted, until one reaches ``GOOD_SCORE`` on fresh variations of
+    the sample. The best is returned; ties go to the first.
     """
     if starts < 1:
         raise ValueError("starts must be positive")
@@ -84,20 +84,15 @@ def train_tagger(
     examples = [Example(text, [Span(*span) for span in spans]) for _, text, spans in drawn]
     if not any(example.spans for example in examples):
         return None
-    seeds = labelled.sparkSession.range(seed * starts, (seed + 1) * starts, numPartitions=starts)
-    fit = partial(_fit_from_seeds, examples, kinds, steps)
-    fitted = seeds.mapInArrow(fit, "score double, model binary").collect()
-    return Tagger.from_bytes(max(fitted, key=lambda row: row["score"])["model"])
-
-
-def _fit_from_seeds(
-    examples: list[Example], kinds: Sequence[str], steps: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
     unseen = list(islice(varied(examples, Random("validation")), _VALIDATION_EXAMPLES))
-    for batch in batches:
-        for seed in batch["id"].to_pylist():
-            model = tagger.train(varied(examples, Random(seed)), kinds, steps, seed)
-            yield pa.record_batch({"score": [model.score(unseen)], "model": [model.to_bytes()]})
+    best, best_score = None, -1.0
+    for start in range(seed * starts, (seed + 1) * starts):
+        model = tagger.train(varied(examples, Random(start)), kinds, steps, start)
+        if (score := model.score(unseen)) > best_score:
+            best, best_score = model, score
+        if best_score >= GOOD_SCORE:
+            break
+    return best
 
 
 def _with_patterns(text: str, guessed: list[Span]) -> tuple[list[Span], list[Span]]:
