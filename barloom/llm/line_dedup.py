@@ -1,4 +1,4 @@
-"""Deletes later repeats of runs of lines, found by winnowing.
+"""Deletes later repeats of lines, or only of longer runs of lines, found by winnowing.
 
 Each ``gram`` consecutive lines are hashed, and the least hash of every window of such grams is a
 fingerprint. A window covers ``min_run`` lines, so two equal runs of that length always pick the
@@ -9,6 +9,9 @@ Positions with equal fingerprints are extended both ways over those lines. This
 not per pair: positions that still agree after the same extension form a smaller group, and all but
 its earliest are repeats. Overlapping repeats add up to the maximal match. So the work stays linear
 when a third of the corpus has one footer, and no match is lost to an earlier, shorter one.
+
+By default a run is one line, since a line is often a whole paragraph or footer. Every line is then
+a fingerprint and only its first occurrence stays, however short or rare it is.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ from barloom.llm.frames import ROW_KEY, apply_findings, row_key
 from barloom.operators.keyed import look_up, with_earliest
 from barloom.sources.scratch import settle, workspace
 
-MIN_RUN = 3
-GRAM = 2
+MIN_RUN = 1
+GRAM = 1
 
 
 def remove_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN, gram: int = GRAM) -> DataFrame:

@@ -22,7 +22,7 @@ from barloom.sources.scratch import scratch_folder, settle
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred earlier."""
+    """Every document without the lines that occurred earlier."""
     return remove_repeated_runs(_texts(spark, data_dir))
 
 

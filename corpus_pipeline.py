@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, and drop the documents that lose all their words.
+    """Delete later repeats of lines, and drop the documents that lose all their words.
 
     ``n_chars`` follows the text. Rows that lose nothing, such as null texts, pass unchanged.
     """

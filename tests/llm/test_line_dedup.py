@@ -1,13 +1,16 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barloom.llm import queries
 from barloom.llm.expressions import WHITE_SPACE
 from barloom.llm.line_dedup import fingerprints, remove_repeated_runs
 from tests.llm.support import (
     documents,
     has_clashing_columns_intact,
+    prose,
     table_rows,
     with_clashing_columns,
     words,
@@ -15,7 +18,7 @@ from tests.llm.support import (
 from tests.support import rows_of
 
 
-def brute_force(rows, min_run=3):
+def brute_force(rows, min_run=1):
     first_seen, result = {}, []
     for doc_id, text in sorted(rows):
         lines, cut = text.split("\n"), set()
@@ -46,6 +49,17 @@ def test_the_query_equals_brute_force(spark, data_dir):
     assert rows_of(queries.line_dedup(spark, data_dir)) == expected
 
 
+def test_repeats_of_one_or_two_lines_are_removed(spark):
+    passage = prose(Random(0), 60)
+    texts = [f"a\n{passage}\nb\nc\nfooter", "d\nfooter", passage, "e\nb\nc\nf\ne"]
+    docs = documents(spark, texts)
+    expected = [(0, texts[0], 0), (1, "d", 1), (2, "", 1), (3, "e\nf", 3)]
+    assert rows_of(remove_repeated_runs(docs)) == expected
+    docs = docs.withColumns({"lang": F.lit("en"), "source": F.lit(""), "n_chars": F.length("text")})
+    kept = corpus_pipeline.dedup_lines(spark, docs, "")
+    assert rows_of(kept, "doc_id", "text") == [(0, texts[0]), (1, "d"), (3, "e\nf")]
+
+
 def test_only_a_share_of_the_grams_become_fingerprints(spark):
     docs = documents(spark, ["\n".join(words(Random(0), 2000))])
     assert fingerprints(docs, min_run=10, gram=2).count() == pytest.approx(2000 * 2 / 10, rel=0.15)
