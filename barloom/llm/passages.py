@@ -2,7 +2,8 @@
 
 A *run* is ``PassageRule.length`` consecutive shingles and is named by its start. An *alignment*
 (source, shift, first, last) sets the runs from first to last against those ``shift`` places on in
-the document ``source``.
+the document ``source``. A *stretch* holds the shingles of consecutive runs from ``start``, with a
+bit set in ``unmatched`` for each run that has no match yet.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from barloom.llm.compact_windows import (
 
 # Sources are fetched for verification in tiles of this many words.
 TILE = 256
+# The runs of a stretch are the bits of a positive long.
+STRETCH_RUNS = 63
 
 
 def _list_of(**fields: pa.DataType) -> pa.DataType:
@@ -34,13 +37,13 @@ _INT, _LONG = pa.int32(), pa.int64()
 CANDIDATES = pa.struct(
     {
         "alignments": _list_of(source=_LONG, shift=_INT, first=_INT, last=_INT),
-        "unanimous": _list_of(start=_INT, end=_INT),
+        "elected": _list_of(start=_INT, end=_INT),
     }
 )
 VERDICTS = pa.struct(
     {
         "passages": _list_of(start=_INT, end=_INT, source_doc_id=_LONG, similarity=pa.float64()),
-        "unexplained": _list_of(start=_INT, run=_LONG),
+        "stretches": _list_of(start=_INT, shingles=pa.list_(_LONG), unmatched=_LONG),
     }
 )
 
@@ -85,7 +88,7 @@ def join_intervals(links: np.ndarray, rule: PassageRule) -> tuple[list, list]:
             _, _, first, reached = merged.pop()
             last = max(last, reached)
         merged.append((source, shift, first, last))
-    return merged, true_runs(votes >= rule.n_hashes)
+    return merged, true_runs(votes >= rule.min_votes)
 
 
 def tiles_of(text: bytes) -> list[bytes]:
@@ -95,13 +98,18 @@ def tiles_of(text: bytes) -> list[bytes]:
 
 
 def verify(case: Mapping, rule: PassageRule) -> tuple[list, list]:
-    """The ``VERDICTS`` on a text's ``CANDIDATES``, from its ``tiles`` and others' ``excerpts``."""
+    """The ``VERDICTS`` on a text's ``CANDIDATES``, from its ``tiles`` and others' ``excerpts``.
+
+    The stretches hold every elected run that isn't a verbatim repeat. Near repeats are among them,
+    because a later run may match one of those but not its source.
+    """
     own = _shingles(case["tiles"], rule)
     own_runs = run_hashes(own, rule.length)
     excerpts = {(one["source"], one["tile"]): one["hashes"] for one in case["excerpts"] or ()}
     is_first = np.zeros(len(own), bool)
     is_first[np.unique(own, return_index=True)[1]] = True
     passages, explained = [], np.zeros(len(own_runs), bool)
+    matched = np.zeros_like(explained)
     for alignment in case["alignments"]:
         source, shift, first, last = alignment.values()
         if explained[first : last + 1].all():
@@ -119,13 +127,28 @@ def verify(case: Mapping, rule: PassageRule) -> tuple[list, list]:
         if _may_match(is_first[first : last + rule.length] & ~is_common, rule):
             offset = first + shift - low * TILE
             similarity = _similarities(mine, theirs, offset, verbatim, rule.length)
-            for start, end, least in _chains(similarity, is_common, rule):
+            matched[first : last + 1] |= similarity >= rule.similarity
+            for start, end, least in chains(similarity, is_common, rule):
                 passages.append((first + start, first + end, source, least))
-    unanimous = np.zeros_like(explained)
-    for span in case["unanimous"]:
-        unanimous[span["start"] : span["end"]] = True
-    starts = np.flatnonzero(unanimous & ~explained)
-    return passages, list(zip(starts.tolist(), own_runs[starts].view(np.int64).tolist()))
+    elected = np.zeros_like(explained)
+    for span in case["elected"]:
+        elected[span["start"] : span["end"]] = True
+    return passages, list(_stretches(own, elected & ~explained, ~matched, rule.length))
+
+
+def run_bits(chosen: np.ndarray) -> np.ndarray:
+    """The chosen runs of a stretch, along the first axis, as the bits of a number."""
+    return (1 << np.arange(len(chosen), dtype=np.int64)) @ chosen
+
+
+def _stretches(
+    shingles: np.ndarray, wanted: np.ndarray, unmatched: np.ndarray, length: int
+) -> Iterator[tuple]:
+    for first, end in true_runs(wanted):
+        for start in range(first, end, STRETCH_RUNS):
+            stop = min(start + STRETCH_RUNS, end)
+            own = shingles[start : stop + length - 1].view(np.int64)
+            yield start, own, int(run_bits(unmatched[start:stop]))
 
 
 def _among(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
@@ -160,7 +183,7 @@ def _similarities(
     return similarity
 
 
-def _chains(
+def chains(
     similarity: np.ndarray, is_common: np.ndarray, rule: PassageRule
 ) -> Iterator[tuple[int, int, float]]:
     """Each chain of matching runs as words, from its first common shingle to its last."""

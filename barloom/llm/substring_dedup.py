@@ -5,15 +5,17 @@
 3. An interval join within each text finds the runs of words at which the linked windows of enough
    hash functions overlap. Each of those links gives a source and an alignment to verify.
 4. The exact Jaccard similarity is computed along each alignment.
-5. A run whose min-hashes all occur earlier, but which is not found verbatim at its sources, may be
-   pieced together from common phrases. Such runs are compared with each other by their own hash.
+5. Two similar runs may both be linked only to still earlier texts that aren't similar. Then both
+   are elected, so the elected runs are also searched among themselves, exactly (``similar_runs``).
 
-So a verbatim repeat is always found, and a near one unless its min-hashes are unlucky or all belong
-to still earlier texts that aren't similar. Every passage that is reported has been verified.
+So a verbatim repeat is always found, and a near one unless its min-hashes are unlucky or an edit
+shifts it off its alignment. Every passage that is reported has been verified.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,6 +34,7 @@ from barloom.llm.passages import (
     verify,
 )
 from barloom.llm.shared_windows import shared_windows
+from barloom.llm.similar_runs import similar_runs
 from barloom.operators.keyed import earliest, look_up, with_earliest
 from barloom.sources.scratch import settle, workspace
 
@@ -80,16 +83,13 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     texts = docs.select(*row_key(), F.col("text").cast("binary")).dropna(subset=["doc_id", "text"])
     with workspace(docs.sparkSession) as keep:
         verdicts = _verdicts(texts, _candidates(texts, rule), rule)
-        runs = verdicts.select(*ROW_KEY, F.inline("unexplained"))
-        later = with_earliest(runs, ["run"], ["doc_id"]).where("doc_id > earliest.doc_id")
-        verbatim = later.select(
-            *ROW_KEY, "start", F.col("start") + rule.min_words, "earliest.doc_id", F.lit(1.0)
-        )
-        return keep(verdicts.select(*ROW_KEY, F.inline("passages")).union(verbatim))
+        linked = verdicts.select(*ROW_KEY, F.inline("passages"))
+        hidden = similar_runs(verdicts.select(*ROW_KEY, F.inline("stretches")), rule)
+        return keep(reduce(DataFrame.unionByName, hidden, linked))
 
 
 def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per ``doc_id``: the ``alignments`` to verify, and the runs on which all hashes agree."""
+    """Per ``doc_id``: the ``alignments`` to verify, and the runs ``elected`` by enough hashes."""
 
     @F.arrow_udf(from_arrow_type(CANDIDATES))
     def elect(links: pa.Array) -> pa.Array:
@@ -115,7 +115,7 @@ def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _verdicts(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per candidate text: its verified ``passages`` and its ``unexplained`` unanimous runs."""
+    """Per candidate text: its verified ``passages`` and the ``stretches`` to search further."""
 
     @F.arrow_udf("array<binary>")
     def tiled(cells: pa.Array) -> pa.Array:
@@ -131,7 +131,7 @@ def _verdicts(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> Dat
         own = earliest(texts.join(involved, "doc_id", "semi"), ROW_KEY, "text_key")
         hashed = settle(own.select(*ROW_KEY, tiled("text").alias("tiles")))
         cases = hashed.join(candidates, "doc_id").join(_fetch(needs, hashed), "doc_id", "left")
-        verdict = judge(F.struct("tiles", "alignments", "unanimous", "excerpts"))
+        verdict = judge(F.struct("tiles", "alignments", "elected", "excerpts"))
         return keep(cases.select(*ROW_KEY, F.inline(F.array(verdict))))
 
 

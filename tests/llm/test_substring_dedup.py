@@ -98,6 +98,32 @@ def test_a_repeat_is_found_behind_earlier_texts_that_each_have_a_part_of_it(spar
     assert words_found(spark, [*texts, passage, passage]) == {(5, word) for word in range(50)}
 
 
+def test_near_repeats_are_found_behind_earlier_texts_that_each_have_a_part(spark):
+    rng = Random(6)
+    parts, copies = [], []
+    for changed in (0, 7, 25, 41, 49):
+        passage = words(rng, 50)
+        parts += [words(rng, 2) + passage[at : at + 20] * 3 for at in range(0, 31, 10)]
+        copies += [passage, [*passage[:changed], "changed", *passage[changed + 1 :]]]
+    texts = parts + copies
+    near = brute_force(texts, 0.8)
+    changed_ends = {(len(parts) + 1, 0), (len(texts) - 1, 49)}
+    assert len(near) == 250
+    assert words_found(spark, texts) == near - changed_ends
+
+
+def test_near_repeats_made_of_common_lines_equal_brute_force(spark):
+    rng = Random(7)
+    lines = [words(rng, 10) for _ in range(6)]
+    texts = [(a + b) * 3 for a in lines for b in lines if a != b]
+    pages = [sum(rng.sample(lines, 5), []) for _ in range(150)]
+    texts += pages + [[*page[:25], f"own{n}", *page[26:]] for n, page in enumerate(pages)]
+    found, near = words_found(spark, texts), brute_force(texts, 0.8)
+    copies = range(len(texts) - len(pages), len(texts))
+    assert {(number, word) for number in copies for word in range(50)} <= found
+    assert found == near
+
+
 def test_the_query_removes_every_verbatim_repeat_and_spares_the_rest(spark, data_dir):
     found = {row.doc_id: row for row in queries.substring_dedup(spark, data_dir).collect()}
     first_with = {}
